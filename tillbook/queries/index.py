@@ -13,12 +13,13 @@ from tillbook.queries import (
     estimates,
     feeds,
     loads,
+    predictions,
     products,
     reports,
     streams,
 )
 
-AREAS = (reports, customers, churn, products, dashboard, checks, loads, feeds, streams, estimates)
+AREAS = (reports, customers, churn, products, dashboard, checks, loads, feeds, streams, estimates, predictions)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
