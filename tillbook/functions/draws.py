@@ -18,12 +18,13 @@ class Draws:
     seed: int
     key: str
 
-    def bits(self, purpose: str) -> Column:
-        return F.xxhash64(F.lit(f"{self.seed}:{purpose}"), self.key)
-
     def between(self, purpose: str, low: int, high: int | Column) -> Column:
         """A whole number from `low` to `high`, both included."""
-        return F.pmod(self.bits(purpose), F.lit(high - low + 1)) + low
+        return F.pmod(F.xxhash64(F.lit(f"{self.seed}:{purpose}"), self.key), F.lit(high - low + 1)) + low
+
+    def fraction(self, purpose: str) -> Column:
+        """A number from 0 up to, but not including, 1."""
+        return self.between(purpose, 0, 2**53 - 1) / 2**53
 
     def day(self, purpose: str, first: Column, last: Column) -> Column:
         """A day from `first` to `last`, or `first` itself if that is the later one."""

@@ -43,7 +43,11 @@ def list_total() -> Column:
 def _scaled_quotient(numerator: ColumnOrName, denominator: ColumnOrName, scale: int) -> Column:
     # Decimal `/` and `avg` give an already rounded value, which can lift 0.004999... to a half.
     # Integral division cuts off after the third place instead, so only the true quotient decides.
-    dividend = as_column(numerator).cast(_WIDE) * (1000 * scale)
-    divisor = as_column(denominator).cast(_WIDE)
-    thousandths = F.call_function("div", dividend, F.when(divisor != 0, divisor))
+    dividend = as_column(numerator).cast(_WIDE) * (100 * 1000 * scale)
+    divisor = F.when(as_column(denominator) != 0, as_column(denominator).cast(_WIDE) * 100)
+    thousandths = F.coalesce(
+        # Many times faster than dividing decimals, and null only for operands beyond 64 bits.
+        F.call_function("div", dividend.try_cast("long"), divisor.try_cast("long")),
+        F.call_function("div", dividend, divisor),
+    )
     return F.round(thousandths * Decimal("0.001"), 2).cast(TOTAL)

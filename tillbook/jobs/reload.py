@@ -35,11 +35,11 @@ def reload_shop(warehouse: Warehouse, extract: Shop) -> None:
             ["new_product_id", "price"],
         )
         reason = F.coalesce(*(F.when(fault, name) for name, fault in order_faults().items())).alias("reason")
-        judged = stage(linked.select(*ORDERS.columns, "new_customer_id", "new_product_id", reason))
-        sound = judged.where("reason IS NULL").withColumns(
+        vetted = stage(linked.select(*ORDERS.columns, "new_customer_id", "new_product_id", reason))
+        sound = vetted.where("reason IS NULL").withColumns(
             {parent.key: F.col(f"new_{parent.key}") for parent in ORDERS.parents}
         )
-        refused = judged.where("reason IS NOT NULL").select(*ORDERS.columns, "reason")
+        refused = vetted.where("reason IS NOT NULL").select(*ORDERS.columns, "reason")
         draft.replace_all({ORDERS.name: _rekeyed(sound, ORDERS), REFUSED_ORDERS: refused})
 
         extracted = dict(table_row_counts(extract).collect())

@@ -50,7 +50,7 @@ def _measures() -> list[Column]:
     """The aspects on a signed log scale, on which refunds and bulk orders both stand out."""
 
     def signed_log(value: Column) -> Column:
-        return F.asinh(value.cast("double"))
+        return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
     amount = signed_log(F.col("total_amount"))
     recording_gap = F.abs(F.datediff(F.col("created_at").cast("date"), "order_date"))

@@ -1,9 +1,10 @@
 """Products to recommend to each buyer.
 
-A product's score is its strongest reason, each measured as an expected number of purchases:
+A product's score is the stronger of two reasons, each measured as an expected number of purchases:
 
-* other customers often bought it right before or after something that this buyer has;
-* it is popular on a shelf that this buyer uses. Every category is a shelf, and so is the whole shop.
+* habit: other customers often bought it right before or after something that this buyer has;
+* popularity on the buyer's shelf, which is the category they buy from most. Where that has too few
+  products left to offer, the shelf is the whole shop.
 
 On a shelf from which a buyer has n products, the n + 10 most popular include the best ten that are
 new to them. Looking that far finds the exact top ten without scoring every product for everyone.
@@ -25,8 +26,7 @@ from tillbook.plans.staging import stage
 # A link counts as a habit if it was seen this often and makes up this share of its product's links.
 _MIN_LINK_WEIGHT = 3
 _MIN_LINK_SHARE = 0.02
-# How many purchases the whole shop's taste is worth against a buyer's own.
-_SHOP_SHELF_WEIGHT = 0.5
+_WHOLE_SHOP = "shop"
 _PLACES_PER_BLOCK = 10_000
 
 
@@ -34,21 +34,20 @@ def recommend_products(
     orders: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date, count: int = 10
 ) -> DataFrame:
     """For each buyer, the best `count` products that they had not bought by `cutoff` and someone else had."""
-    history = stage(
-        with_known_parents(orders.where(F.col("order_date") <= cutoff), customers, products, [], ["category"])
-        .select("order_id", "order_date", "customer_id", "product_id", "category")
-    )
-    owned = history.select("customer_id", "product_id", "category").distinct()
-    reasons = [
+    known = with_known_parents(orders.where(F.col("order_date") <= cutoff), customers, products, [], ["category"])
+    shelf = F.concat_ws(":", F.lit("category"), "category").alias("shelf")
+    history = stage(known.select("order_id", "order_date", "customer_id", "product_id", shelf))
+    owned = stage(history.select("customer_id", "product_id", "shelf").distinct())
+    evidence = [
         _by_habit(owned, history),
-        _by_shelf(owned, count),
+        _by_popularity(owned, count),
         owned.select("customer_id", "product_id", F.lit(True).alias("owned")),
     ]
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        union_all(reasons)
+        union_all(evidence)
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+        .agg(F.greatest(F.sum("habit"), F.max("popularity")).alias("score"), F.max("owned").alias("owned"))
         .where(F.col("owned").isNull())
         .select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id")
         .where(F.col("recommendation_rank") <= count)
@@ -68,44 +67,54 @@ def _by_habit(owned: DataFrame, history: DataFrame) -> DataFrame:
     habits = stage(
         lookup(links.where(F.col("weight") >= _MIN_LINK_WEIGHT), totals, "product_id", spread="neighbour")
         .where(share >= _MIN_LINK_SHARE)
-        .select("product_id", "neighbour", _as_score(share))
-    )
-    return (
-        lookup(owned, habits, "product_id", spread="customer_id", skew_of=history)
-        .groupBy("customer_id", F.col("neighbour").alias("product_id"))
-        .agg(F.sum("score").alias("score"))
+        .select("product_id", "neighbour", _as_score(share).alias("habit"))
     )
+    followed = lookup(owned, habits, "product_id", spread="customer_id")
+    return followed.select("customer_id", F.col("neighbour").alias("product_id"), "habit")
 
 
-def _by_shelf(owned: DataFrame, count: int) -> DataFrame:
-    whole_shop = F.lit("shop")
-    shelves = F.explode(F.array(whole_shop, F.concat_ws(":", F.lit("category"), "category"))).alias("shelf")
-    stocked = stage(owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers")).select("*", shelves))
+def _by_popularity(owned: DataFrame, count: int) -> DataFrame:
+    stocked = stage(
+        owned.groupBy("product_id", "shelf")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+    )
+    sizes = stocked.groupBy("shelf").agg(F.count("*").alias("products"), F.sum("buyers").alias("purchases"))
     placed = number_rows(stocked, "place", [-F.col("buyers"), "product_id"], partition_by=["shelf"])
-    sizes = stocked.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    offers = stage(
-        lookup(placed, sizes, "shelf", spread="product_id", skew_of=stocked).select(
-            "shelf", "place", "product_id", (F.col("buyers") / F.col("shelf_buyers")).alias("share")
-        )
+    offers = lookup(placed, sizes, "shelf", spread="product_id", skew_of=stocked).select(
+        "shelf", "place", "product_id", (F.col("buyers") / F.col("purchases")).alias("share")
     )
 
     depth = F.col("bought") + count
     # A very large account's places are listed in blocks, which are spread over the tasks.
-    block_end = F.least(F.col("block") + _PLACES_PER_BLOCK - 1, depth)
     browsed = (
-        owned.select("customer_id", shelves)
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("bought"))
+        _shelves(owned, sizes, count)
         .withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
         .repartition(shuffle_partitions(owned), "customer_id", "block")
-        .withColumn("place", F.explode(F.sequence("block", block_end)))
+        .withColumn("place", F.explode(F.sequence("block", F.least(F.col("block") + _PLACES_PER_BLOCK - 1, depth))))
+    )
+    return lookup(browsed, stage(offers), ["shelf", "place"], spread="customer_id").select(
+        "customer_id", "product_id", _as_score(F.col("bought") * F.col("share")).alias("popularity")
+    )
+
+
+def _shelves(owned: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Each buyer's `shelf` and how many of its products they have `bought`."""
+    favourites = (
+        owned.groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("bought"))
+        .groupBy("customer_id")
+        .agg(F.max(F.struct("bought", "shelf")).alias("favourite"), F.sum("bought").alias("bought_in_all"))
+        .select("customer_id", "favourite.*", "bought_in_all")
     )
-    weight = F.when(F.col("shelf") == whole_shop, _SHOP_SHELF_WEIGHT).otherwise(F.col("bought"))
-    return lookup(browsed, offers, ["shelf", "place"], spread="customer_id").select(
-        "customer_id", "product_id", _as_score(weight * F.col("share"))
+    runs_short = F.col("products") - F.col("bought") < count
+    return lookup(favourites, sizes, "shelf", spread="customer_id", skew_of=owned).select(
+        "customer_id",
+        F.when(runs_short, _WHOLE_SHOP).otherwise(F.col("shelf")).alias("shelf"),
+        F.when(runs_short, F.col("bought_in_all")).otherwise(F.col("bought")).alias("bought"),
     )
 
 
 def _as_score(purchases: Column) -> Column:
     """Whole billionths, so that sums and ties come out the same in any order."""
-    return (purchases * 1e9).cast("long").alias("score")
+    return (purchases * 1e9).cast("long")

@@ -188,19 +188,22 @@ def top_products_by_country(
 def preview_sample(orders: DataFrame, customers: DataFrame, per_country: int = 100, seed: int = 42) -> DataFrame:
     """A uniform sample of each country's orders that is the same for any row order or partitioning.
 
-    The orders with the lowest seeded hashes are drawn. Spark keeps the lowest of each task before
-    the shuffle, so a large country sends no more rows than a small one.
+    The orders with the lowest seeded hashes are drawn. Only hashes below a bound are sorted, and the
+    bound is so generous that the chance of too few passing it is below 1e-40.
     """
     # Nulls are equal inside a struct, so the null country finds its count too.
-    located = with_customer(orders, customers, "country").withColumn("stratum", F.struct("country"))
-    counts = located.groupBy("stratum").agg(F.count("*").alias("country_orders"))
+    stratum = F.struct("country").alias("stratum")
+    counts = customer_activity(customers, orders).groupBy(stratum).agg(F.sum("total_orders").alias("country_orders"))
+    located = lookup(customers.select("*", stratum), stage(counts), "stratum", spread="customer_id")
+
+    luck = Draws(seed, "order_id").fraction("preview")
     country = Window.partitionBy("country")
-    draw = F.row_number().over(country.orderBy(Draws(seed, "order_id").bits("preview"), "order_id"))
     return (
-        located.withColumn("draw", draw)
+        with_customer(orders, located, "country", "country_orders")
+        .where(luck * F.col("country_orders") <= 3 * per_country + 100)
+        .withColumn("draw", F.row_number().over(country.orderBy(luck, "order_id")))
         .where(F.col("draw") <= per_country)
         .withColumn("slot", F.row_number().over(country.orderBy("order_id")))
-        .join(counts, "stratum")
         .select("country", "slot", "country_orders", "order_id", "customer_id", "order_date", "total_amount")
     )
 

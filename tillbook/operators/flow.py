@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import union_all
 from tillbook.plans.joins import SALT, Salting, lookup
 from tillbook.plans.ordering import accumulate
+from tillbook.plans.probing import is_small
 from tillbook.plans.staging import stage
 
 _ITERATIONS_PER_PLAN = 5
@@ -33,12 +34,16 @@ def product_flow_rank(orders: DataFrame, iterations: int = 20, damping: float =
     products = stage(_link_totals(orders, links))
     product_count, dead_ends = products.agg(F.count("*"), F.count_if(F.col("outgoing_weight") == 0)).first()
     even_share = 1 / max(product_count, 1)
+
     flows = stage(_flows(links, products, even_share, damping))
     salting = Salting.probed(flows, ["source"], spread="target")
     flows = salting.split(flows).withColumnsRenamed({"source": "origin", SALT: "origin_salt"})
+    if is_small(flows):
+        # One broadcast then serves all iterations of a plan, instead of one of the scores for each.
+        flows = F.broadcast(flows)
 
-    pool = orders.sparkSession.range(1).select(F.lit(1 - damping + damping * dead_ends * even_share))
-    scores = union_all([products.select("product_id", F.lit(even_share)).toDF("source", "score"), pool.toDF("score")])
+    pool = _pool(orders, score=1 - damping + damping * dead_ends * even_share)
+    scores = union_all([products.select("product_id", F.lit(even_share)).toDF("source", "score"), pool])
     from_source = F.col("origin").eqNullSafe(F.col("source")) & (F.col("origin_salt") == F.col(SALT))
     undamped = F.when(F.col("target").isNull(), 1 - damping).otherwise(0.0)
     new_score = F.sum(F.col("score") * F.col("share")) + undamped
@@ -69,9 +74,12 @@ def _flows(links: DataFrame, products: DataFrame, even_share: float, damping: fl
     from_pool = products.select(F.col("product_id").alias("target"), F.lit(even_share).alias("share"))
     to_products = union_all([along_links, from_pool])
     dead_ends = products.where("outgoing_weight = 0").selectExpr("product_id AS target")
-    to_pool = (
-        lookup(to_products, dead_ends, "target", "left_semi", spread="source", skew_of=links)
-        .groupBy("source")
-        .agg((damping * F.sum("share")).alias("share"))
-    )
-    return union_all([to_products, to_pool])
+    to_dead_ends = lookup(to_products, dead_ends, "target", "left_semi", spread="source", skew_of=links)
+    # The empty flow keeps the pool among the scores when there are no dead ends to feed it.
+    to_pool = union_all([to_dead_ends, _pool(links, share=0.0)]).groupBy("source")
+    return union_all([to_products, to_pool.agg((damping * F.sum("share")).alias("share"))])
+
+
+def _pool(beside: DataFrame, **values: float) -> DataFrame:
+    """One row of `values`, which becomes the pool's when a union fills in its ids with nulls."""
+    return beside.sparkSession.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in values.items()))

@@ -77,7 +77,7 @@ def stock_cover(products: DataFrame, orders: DataFrame, as_of: date, days: int =
 
 
 def implied_price_history(orders: DataFrame) -> DataFrame:
-    """Each product's price periods, judged by the unit price that most of a day's orders paid."""
+    """Each product's price periods, going by the unit price that most of a day's orders paid."""
     daily = (
         orders.where("quantity > 0 AND total_amount > 0")
         .groupBy("product_id", "order_date", ratio("total_amount", "quantity").cast(AMOUNT).alias("unit_price"))

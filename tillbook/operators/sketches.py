@@ -68,21 +68,16 @@ def heavy_hitters(orders: DataFrame, share: float = 0.01) -> DataFrame:
     quarter of `share`, and the line is drawn midway between the two guarantees.
     """
     tracked, reported = int(16 / share), int(2 / share)
-    kinds = {"customer": "customer_id", "product": "product_id"}
-
-    def accumulated(key: str):
-        return F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked))
-
-    def estimated(kind: str):
-        merged = F.call_function("approx_top_k_combine", F.col(kind), F.lit(tracked))
-        return F.call_function("approx_top_k_estimate", merged, F.lit(reported))
-
+    kinds = ["customer", "product"]
+    sketches = (F.expr(f"approx_top_k_accumulate({kind}_id, {tracked})").alias(kind) for kind in kinds)
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
         orders.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("orders"), *(accumulated(key).alias(kind) for kind, key in kinds.items()))
-        .agg(F.sum("orders").alias("orders"), *(estimated(kind).alias(kind) for kind in kinds))
-        .unpivot("orders", list(kinds), "kind", "leaders")
+        .agg(F.count("*").alias("orders"), *sketches)
+        .unpivot("orders", kinds, "kind", "sketch")
+        .groupBy("kind")
+        .agg(F.sum("orders").alias("orders"), leaders.alias("leaders"))
         .select("kind", "orders", F.inline("leaders").alias("entity_id", "estimated_orders"))
         .where(F.col("estimated_orders") >= 0.75 * share * F.col("orders"))
         .drop("orders")

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_since
-from tillbook.functions.money import TOTAL, or_zero, percent, ratio, total
+from tillbook.functions.money import TOTAL, percent, ratio, total
 from tillbook.functions.status import ACTIVE, STANDARD_POLICY, ChurnPolicy
 from tillbook.operators.parents import buyer_profiles, customer_activity, with_customer
-from tillbook.plans.joins import lookup
-from tillbook.plans.ordering import accumulate, number_rows
+from tillbook.plans.ordering import accumulate, dense_ranks
 from tillbook.plans.staging import stage
 
+_BEYOND_ANY_TOTAL = Decimal(10**18)
+
 
 def customer_spending(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer's order count, spend and average order value; 0, null and null without orders."""
@@ -28,22 +29,22 @@ def customer_spending(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def spending_rank(spending: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def spending_rank(spending: DataFrame, by: Sequence[str] = (), top_percent: float | None = None) -> DataFrame:
     """Add `spending_rank` and `percentile` to one row per customer, within each value of `by`.
 
     The rank is dense, by descending `total_spent`, and customers without orders share the last one.
-    The percentile is 100 * rank / customers. Only the distinct spends are ranked, and across tasks,
-    so neither the table nor a crowd with equal spends meets in one place.
+    The percentile is 100 * rank / customers to 2 places; `top_percent` keeps the rows up to that one.
     """
-    spending = stage(spending)
-    levels = spending.select(*by, "total_spent").distinct()
-    descending = [F.col("total_spent").isNull(), -or_zero("total_spent")]
-    ranks = _with_customer_count(number_rows(levels, "spending_rank", descending, partition_by=by), spending, by)
-
-    # Nulls are equal inside a struct, so this key matches a null country or spend as well.
-    level = F.struct(*by, "total_spent").alias("level")
-    ranks = ranks.select(level, "spending_rank", percent("spending_rank", "customers").alias("percentile"))
-    return lookup(spending.select("*", level), ranks, "level", spread="customer_id").drop("level")
+    highest_first = F.coalesce(-F.col("total_spent"), F.lit(_BEYOND_ANY_TOTAL))
+    # A rank just beyond the share still counts if its percentile, to 2 places, does not exceed it.
+    max_share = None if top_percent is None else (top_percent + 0.01) / 100
+    ranked = (
+        dense_ranks(stage(spending), highest_first, "customer_id", partition_by=by, max_share=max_share)
+        .withColumn("percentile", percent("dense_rank", "group_size"))
+        .withColumnRenamed("dense_rank", "spending_rank")
+        .drop("group_size")
+    )
+    return ranked if top_percent is None else ranked.where(F.col("percentile") <= Decimal(str(top_percent)))
 
 
 def top_spenders(customers: DataFrame, orders: DataFrame, top_percent: float = 5) -> DataFrame:
@@ -52,8 +53,7 @@ def top_spenders(customers: DataFrame, orders: DataFrame, top_percent: float = 5
     Equal spends are in or out together, so ties can admit more than that share of customers.
     """
     return (
-        spending_rank(customer_spending(customers, orders))
-        .where(_within(top_percent))
+        spending_rank(customer_spending(customers, orders), top_percent=top_percent)
         .drop("percentile")
         .withColumn("segment", F.lit(f"Top {top_percent:g}%"))
         .orderBy(F.desc_nulls_last("total_spent"), "customer_id")
@@ -63,8 +63,7 @@ def top_spenders(customers: DataFrame, orders: DataFrame, top_percent: float = 5
 def top_spenders_by_country(customers: DataFrame, orders: DataFrame, top_percent: float = 5) -> DataFrame:
     """The top spenders of each country, ranked against that country's customers."""
     spending = customer_activity(customers, orders).select("customer_id", "country", "total_spent")
-    ranked = spending_rank(spending, by=["country"])
-    return ranked.where(_within(top_percent)).withColumnRenamed("spending_rank", "country_rank")
+    return spending_rank(spending, ["country"], top_percent).withColumnRenamed("spending_rank", "country_rank")
 
 
 def lapsing_top_spenders(
@@ -80,8 +79,7 @@ def lapsing_top_spenders(
     )
     idle_days = days_since("last_order_date", as_of)
     lapsing = stage(
-        spending_rank(spending)
-        .where(_within(top_percent))
+        spending_rank(spending, top_percent=top_percent)
         .withColumns({"days_since_last_order": idle_days, "churn_status": policy.status(idle_days)})
         .where(idle_days.isNotNull() & (F.col("churn_status") != ACTIVE))
         .drop("percentile", "last_order_date")
@@ -126,16 +124,3 @@ def rfm_scores(customers: DataFrame, orders: DataFrame, as_of: date, levels: int
         return F.array_max(F.array(F.lit(1), *reached))
 
     return buyers.withColumns({name: scored(name) for name in merits})
-
-
-def _with_customer_count(ranks: DataFrame, spending: DataFrame, by: Sequence[str]) -> DataFrame:
-    if not by:
-        return ranks.withColumn("customers", spending.agg(F.count("*")).scalar())
-    group = F.struct(*by).alias("group")
-    counts = spending.groupBy(*by).agg(F.count("*").alias("customers")).select(group, "customers")
-    customers = spending.select(group, "total_spent")
-    return lookup(ranks.select("*", group), counts, "group", spread="total_spent", skew_of=customers)
-
-
-def _within(top_percent: float) -> Column:
-    return F.col("percentile") <= Decimal(str(top_percent))

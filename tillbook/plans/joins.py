@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.plans.probing import probe, shuffle_partitions
+from tillbook.plans.probing import is_small, probe, shuffle_partitions
 
 SALT = "_salt"
 
@@ -35,19 +35,13 @@ def lookup(
     table instead of running the earlier joins once more.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not will_broadcast(dimension):
+    if not is_small(dimension):
         salting = Salting.probed(facts if skew_of is None else skew_of, keys, spread)
         if salting.hot:
             return salting.split(facts).join(salting.repeat(dimension), [*keys, SALT], how).drop(SALT)
     return facts.join(dimension, keys, how)
 
 
-def will_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 @dataclass(frozen=True)
 class Salting:
     """How to cut each hot key of a join into `parts`. `hot` holds the hashes of those keys."""
@@ -62,7 +56,7 @@ class Salting:
         """Find the keys that would fill a quarter of a shuffle partition or more on their own."""
         parts = _SALTS_PER_PARTITION * shuffle_partitions(facts)
         hashed = facts.select(F.xxhash64(*keys).alias("key"), F.xxhash64(spread).alias("spread"))
-        rows = probe(hashed, ["key", "spread"], parts * _PROBE_HITS_OF_A_HOT_KEY)
+        rows = [] if is_small(facts) else probe(hashed, parts * _PROBE_HITS_OF_A_HOT_KEY)
         hits = Counter(row.key for row in rows)
         hot = sorted(key for key, count in hits.items() if count > 1 and count * parts >= len(rows))
         return cls(dict(facts.select(*keys).dtypes), spread, parts, tuple(hot))

@@ -1,9 +1,12 @@
-"""Running sums, row numbers and lags over groups of any size.
+"""Running sums, row numbers, lags and ranks over groups of any size.
 
 A window puts each group, or without `partitionBy` the whole table, into one task. Here large groups
 are cut into slices along their order. Each slice gets a window of its own, and a summary with one row
 per slice carries what came before it. A row's slice follows from its values alone, so a recomputed
 partition lands where it did the first time.
+
+Orders are ascending and their columns never null. The input is shuffled once but read three times, so
+stage it first if it is costly to compute.
 """
 
 import json
@@ -11,7 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from tillbook.functions.columns import ColumnOrName, as_column
 from tillbook.plans.probing import probe, shuffle_partitions
@@ -30,48 +33,32 @@ def accumulate(
 ) -> DataFrame:
     """Add the running `sums`, current row included, and the previous row's `lags` under the given names.
 
-    `order_by` is ascending, never null, and tells all rows of a group apart. `df` is read three times,
-    so stage it first if it is costly to compute.
+    `order_by` must tell all rows of a group apart, and the summed values must not be null.
     """
     sums, lags = sums or {}, lags or {}
-    group_hash = F.xxhash64(F.lit(0), *partition_by)
-    keys = [as_column(key).alias(f"key_{index}") for index, key in enumerate(order_by)]
-    place = [group_hash.alias("group_hash"), *keys]
-    places = df.select(*place)
-    cuts = _cuts(places)
-    sliced = df.withColumn("_slice", _cuts_passed(F.struct(*place), cuts, places.schema))
-
-    within = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by)
+    slices = _Slices(df, partition_by, order_by)
+    summaries = slices.cut_rows.groupBy(*slices.key).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max_by(value, F.struct(*order_by)).alias(name) for name, value in lags.items()),
+    )
+    carried = {name: F.sum(name).over(slices.earlier) for name in sums}
+    carried |= {name: F.lag(name).over(slices.in_order) for name in lags}
+
+    within = Window.partitionBy(*slices.key).orderBy(*order_by)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns(
+    local = slices.rows.withColumns(
         {name: F.sum(value).over(so_far) for name, value in sums.items()}
         | {name: F.lag(value).over(within) for name, value in lags.items()}
         | {"_opens_slice": F.row_number().over(within) == 1}
     )
-
-    cut_groups = sliced.where(group_hash.isin(sorted({cut.group_hash for cut in cuts})))
-    summaries = cut_groups.groupBy(*partition_by, "_slice").agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(F.max_by(value, F.struct(*keys)).alias(name) for name, value in lags.items()),
-    )
-    slices = Window.partitionBy(*partition_by).orderBy("_slice")
-    carried = F.struct(
-        *(F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in sums),
-        *(F.lag(name).over(slices).alias(name) for name in lags),
-    )
-    slice_key = F.struct(*partition_by, "_slice").alias("_slice_key")
-    # At most two rows per cut, and the probe bounds the cuts.
-    carry = F.broadcast(summaries.select(slice_key, carried.alias("_carried")))
-
-    before = F.col("_carried")
+    before, opens_slice = F.col("_carried"), F.col("_opens_slice")
     return (
-        local.select("*", slice_key)
-        .join(carry, "_slice_key", "left")
+        slices.with_carried(local, summaries, carried)
         .withColumns(
             {name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in sums}
-            | {name: F.when(F.col("_opens_slice"), before[name]).otherwise(F.col(name)) for name in lags}
+            | {name: F.when(opens_slice, before[name]).otherwise(F.col(name)) for name in lags}
         )
-        .drop("_slice", "_slice_key", "_opens_slice", "_carried")
+        .drop("_slice", "_opens_slice", "_carried")
     )
 
 
@@ -82,20 +69,85 @@ def number_rows(
     return accumulate(df, order_by, partition_by=partition_by, sums={name: F.lit(1)})
 
 
+def dense_ranks(
+    df: DataFrame,
+    value: Column,
+    row_key: str,
+    *,
+    partition_by: Sequence[str] = (),
+    max_share: float | None = None,
+) -> DataFrame:
+    """Add each row's `dense_rank` by `value` and its group's `group_size`.
+
+    A crowd with one value is cut along `row_key`. With `max_share`, only rows whose rank is at most
+    that share of the group size are returned, and slices beyond it are not even shuffled.
+    """
+    slices = _Slices(df, partition_by, [value, row_key])
+    ends_here = F.col("_slice") == F.col("last_slice")
+    summaries = (
+        slices.cut_rows.groupBy(*partition_by, value)
+        .agg(F.min("_slice").alias("first_slice"), F.max("_slice").alias("last_slice"), F.count("*").alias("rows"))
+        .withColumn("_slice", F.explode(F.sequence("first_slice", "last_slice")))
+        .groupBy(*slices.key)
+        .agg(F.count_if(ends_here).alias("values"), F.sum(F.when(ends_here, F.col("rows"))).alias("rows"))
+    )
+    carried = {"ranks": F.sum("values").over(slices.earlier), "size": F.sum("rows").over(slices.of_group)}
+    rows = slices.with_carried(slices.rows, summaries, carried)
+    ranks_before, size = F.col("_carried.ranks"), F.col("_carried.size")
+    if max_share is not None:
+        rows = rows.where(ranks_before.isNull() | (ranks_before < max_share * size))
+
+    within = Window.partitionBy(*slices.key)
+    ranked = rows.withColumns(
+        {
+            "dense_rank": F.coalesce(ranks_before, F.lit(0)) + F.dense_rank().over(within.orderBy(value)),
+            "group_size": F.coalesce(size, F.count("*").over(within)),
+        }
+    ).drop("_slice", "_carried")
+    return ranked if max_share is None else ranked.where(F.col("dense_rank") <= max_share * F.col("group_size"))
+
+
+class _Slices:
+    """`rows` is a frame with each row's `_slice`; `cut_rows` are those of the groups that have several."""
+
+    def __init__(self, df: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName]):
+        group_hash = F.xxhash64(F.lit(0), *partition_by)
+        keys = (as_column(key).alias(f"key_{index}") for index, key in enumerate(order_by))
+        placed = df.withColumn("_place", F.struct(group_hash.alias("group_hash"), *keys))
+        cuts = _cuts(placed.select("_place.*"))
+
+        self.rows = _with_slice(placed, cuts).drop("_place")
+        self.cut_rows = self.rows.where(group_hash.isin(sorted({cut.group_hash for cut in cuts})))
+        self.key = [*partition_by, "_slice"]
+        self.of_group = Window.partitionBy(*partition_by)
+        self.in_order = self.of_group.orderBy("_slice")
+        self.earlier = self.in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def with_carried(self, rows: DataFrame, summaries: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
+        """Give `rows` the struct `_carried`, worked out over the summaries; null in groups without a cut."""
+        # Nulls are equal inside a struct, so the null group finds its summaries too.
+        key = F.struct(*self.key).alias("_key")
+        values = F.struct(*(column.alias(name) for name, column in carried.items())).alias("_carried")
+        # There are at most two summaries per cut, and the probe's size bounds the cuts.
+        return rows.select("*", key).join(F.broadcast(summaries.select(key, values)), "_key", "left").drop("_key")
+
+
 def _cuts(places: DataFrame) -> list[Row]:
     """Evenly spaced places in the row order, leaving out those in groups too small to need a cut."""
     slices = _SLICES_PER_PARTITION * shuffle_partitions(places)
-    seen = sorted(probe(places, places.columns, slices * _PROBE_ROWS_PER_SLICE))
+    seen = sorted(probe(places, slices * _PROBE_ROWS_PER_SLICE))
     spaced = range(_PROBE_ROWS_PER_SLICE, len(seen), _PROBE_ROWS_PER_SLICE)
     return [seen[index] for index in spaced if seen[index].group_hash == seen[index - 1].group_hash]
 
 
-def _cuts_passed(place: Column, cuts: list[Row], schema: StructType) -> Column:
-    """How many of the sorted `cuts` lie at or before `place`, by binary search."""
-    literal = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(schema))
-    steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(literal, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Count the sorted `cuts` at or before each row's `_place`, by a binary search in generated code."""
+    as_json = json.dumps([cut.asDict() for cut in cuts], default=str)
+    literal = F.from_json(F.lit(as_json), ArrayType(placed.schema["_place"].dataType))
+    passed = F.col("_slice")
+    sliced = placed.withColumn("_slice", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        further = passed + 2**power
+        reached = F.get(literal, further - 1) <= F.col("_place")
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
+    return sliced

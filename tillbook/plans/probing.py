@@ -1,6 +1,4 @@
-"""A fixed-size look at a frame, used only to decide how to split it. No result depends on it."""
-
-from collections.abc import Sequence
+"""Bounded looks at a frame, used only to decide how to split it. No result depends on them."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,13 +10,19 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def probe(df: DataFrame, identity: Sequence[str], size: int) -> list[Row]:
-    """Up to `size` rows, picked uniformly among the distinct values of the `identity` columns.
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def probe(df: DataFrame, size: int) -> list[Row]:
+    """Up to `size` rows, picked uniformly among the distinct rows.
 
     Rows are hashed into `size` slots and each slot keeps its lowest hash. That takes one partially
     aggregated pass and, unlike `DataFrame.sample`, needs no row count beforehand.
     """
-    drawn = df.withColumn("_draw", F.xxhash64(*identity))
+    drawn = df.withColumn("_draw", F.xxhash64(*df.columns))
     slot = F.pmod("_draw", F.lit(min(size, MAX_PROBE_ROWS))).alias("_slot")
     picks = [F.min_by(name, "_draw").alias(name) for name in df.columns]
     return drawn.groupBy(slot).agg(*picks).drop("_slot").collect()

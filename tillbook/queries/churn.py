@@ -92,7 +92,8 @@ today AS (
     WHERE month_end = {sql.TODAY} GROUP BY ALL
 ),
 rates AS (
-    SELECT t.country, churn_status, target, coalesce(avg((to_status = target)::INT), (churn_status = target)::INT) AS rate
+    SELECT t.country, churn_status, target,
+           coalesce(avg((to_status = target)::INT), (churn_status = target)::INT) AS rate
     FROM (SELECT *, unnest(['Active', 'At Risk', 'Churned']) AS target FROM today) t
     LEFT JOIN (FROM moves WHERE month_end > {sql.TODAY} - INTERVAL 1 YEAR) m
            ON m.country IS NOT DISTINCT FROM t.country AND from_status = churn_status

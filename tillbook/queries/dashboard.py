@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.dashboard import MART_EXPORT, export_mart, publish_mart, read_dashboard, refresh_dashboard
+from tillbook.jobs.dashboard import MART_EXPORT, MART_VIEW, export_mart, publish_mart, read_dashboard, refresh_dashboard
 from tillbook.operators import dashboard
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.defaults import AS_OF, warehouse_at
@@ -20,13 +20,14 @@ def customer_order_view(
     output: str | None = None,
     as_of: date = AS_OF,
     database: str = "shop_inputs",
+    name: str = MART_VIEW,
 ) -> DataFrame:
     """Publish the consolidated customer, order and churn view over the input tables, and read through it."""
     inputs = Inputs(spark, Folder(spark, folder).path)
     catalog.create_database(spark, database, f"{warehouse_at(spark, output).root}/database")
     for spec in (CUSTOMERS, ORDERS):
         catalog.register_table(spark, database, spec, inputs.path(spec))
-    return spark.table(publish_mart(spark, database, as_of))
+    return spark.table(publish_mart(spark, database, as_of, name))
 
 
 CUSTOMER_ORDER_VIEW_SQL = f"""

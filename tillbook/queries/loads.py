@@ -35,11 +35,11 @@ def shop_analysis_run(
 
 
 SHOP_ANALYSIS_RUN_SQL = f"""
-WITH judged AS (SELECT *, {sql.KNOWN_CUSTOMER} AND {sql.KNOWN_PRODUCT} AS sound FROM shop_orders)
+WITH vetted AS (SELECT *, {sql.KNOWN_CUSTOMER} AND {sql.KNOWN_PRODUCT} AS sound FROM shop_orders)
 SELECT 'rejected_orders' AS output_name, count(*) AS row_count, sum(total_amount) AS amount
-FROM judged WHERE NOT sound
+FROM vetted WHERE NOT sound
 UNION ALL (
-    WITH shop_orders AS (FROM judged WHERE sound)
+    WITH shop_orders AS (FROM vetted WHERE sound)
     SELECT 'table_row_counts', count(*), NULL FROM ({TABLE_ROW_COUNTS_SQL})
     UNION ALL SELECT 'sales_kpis', count(*), sum(total_revenue) FROM ({SALES_KPIS_SQL})
     UNION ALL SELECT 'customer_churn', count(*), NULL FROM ({CUSTOMER_CHURN_SQL})

@@ -1,6 +1,7 @@
-"""The streaming jobs, each run until the files that have arrived are worked off.
+"""The streaming jobs.
 
-Given the same `output` again, a job resumes and reads only the files that are new.
+Each works off the files that have arrived and ends, or keeps running with a batch `every` interval,
+such as '1 minute'. Given the same `output` again, it resumes and reads only the files that are new.
 """
 
 from datetime import date
@@ -18,11 +19,13 @@ from tillbook.streaming.intake import FeedHealth, OrderIntake
 from tillbook.streaming.sales import DailySales, RevenueGrowth, TrendingProducts
 
 
-def stream_order_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_order_intake(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Validate arriving order lines, add country and category, and land each line exactly once."""
     inputs = Inputs(spark, folder)
     job = OrderIntake(warehouse_at(spark, output), inputs.customers, inputs.products)
-    return job.catch_up(inputs.stream(ORDER_FEED))
+    return job.run(inputs.stream(ORDER_FEED), every)
 
 
 STREAM_ORDER_INTAKE_SQL = f"""
@@ -33,11 +36,13 @@ WHERE fault IS NULL
 """
 
 
-def stream_feed_health(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Watch the order feed by hour for redeliveries, missing values and unknown customers or products."""
     inputs = Inputs(spark, folder)
     job = FeedHealth(warehouse_at(spark, output), inputs.customers, inputs.products)
-    return job.catch_up(inputs.stream(ORDER_FEED))
+    return job.run(inputs.stream(ORDER_FEED), every)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -56,10 +61,12 @@ FROM order_feed GROUP BY hour_start
 """
 
 
-def stream_sales_kpis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_sales_kpis(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each country's daily order volume, revenue and average order value current."""
     inputs = Inputs(spark, folder)
-    return DailySales(warehouse_at(spark, output), inputs.customers).catch_up(inputs.stream(ORDERS))
+    return DailySales(warehouse_at(spark, output), inputs.customers).run(inputs.stream(ORDERS), every)
 
 
 STREAM_SALES_KPIS_SQL = f"""
@@ -69,17 +76,21 @@ FROM {sql.KNOWN_ORDERS} GROUP BY country, order_date
 """
 
 
-def stream_revenue_growth(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_revenue_growth(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep monthly revenue and growth current, restating earlier months when late orders arrive."""
-    return RevenueGrowth(warehouse_at(spark, output)).catch_up(Inputs(spark, folder).stream(ORDERS))
+    return RevenueGrowth(warehouse_at(spark, output)).run(Inputs(spark, folder).stream(ORDERS), every)
 
 
 STREAM_REVENUE_GROWTH_SQL = REVENUE_GROWTH_SQL
 
 
-def stream_trending_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_trending_products(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the ten best-selling products of every trailing seven days current."""
-    return TrendingProducts(warehouse_at(spark, output)).catch_up(Inputs(spark, folder).stream(ORDERS))
+    return TrendingProducts(warehouse_at(spark, output)).run(Inputs(spark, folder).stream(ORDERS), every)
 
 
 STREAM_TRENDING_PRODUCTS_SQL = """
@@ -93,11 +104,11 @@ QUALIFY product_rank <= 10
 
 
 def stream_churn_status(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Keep every customer's order count, spend, last order and churn status current."""
     inputs = Inputs(spark, folder)
-    return ChurnStatus(warehouse_at(spark, output), inputs.customers, as_of).catch_up(inputs.stream(ORDERS))
+    return ChurnStatus(warehouse_at(spark, output), inputs.customers, as_of).run(inputs.stream(ORDERS), every)
 
 
 STREAM_CHURN_STATUS_SQL = f"""
@@ -108,10 +119,10 @@ FROM {sql.ACTIVITY}
 
 
 def stream_churn_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Raise an alert on the day a buyer turns At Risk, churns or comes back."""
-    return ChurnAlerts(warehouse_at(spark, output), as_of).catch_up(Inputs(spark, folder).stream(ORDERS))
+    return ChurnAlerts(warehouse_at(spark, output), as_of).run(Inputs(spark, folder).stream(ORDERS), every)
 
 
 STREAM_CHURN_ALERTS_SQL = f"""
@@ -129,11 +140,13 @@ FROM statuses QUALIFY from_status <> to_status
 """
 
 
-def stream_signup_conversion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_signup_conversion(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match arriving customers with arriving orders to track who buys within 30 days of registering."""
     inputs = Inputs(spark, folder)
     arrivals = SignupConversion.arrivals(inputs.stream(CUSTOMERS), inputs.stream(ORDERS))
-    return SignupConversion(warehouse_at(spark, output)).catch_up(arrivals)
+    return SignupConversion(warehouse_at(spark, output)).run(arrivals, every)
 
 
 STREAM_SIGNUP_CONVERSION_SQL = """

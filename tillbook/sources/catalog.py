@@ -29,7 +29,8 @@ def register_table(spark: SparkSession, database: str, spec: TableSpec, location
 def publish_view(spark: SparkSession, database: str, name: str, definition: str) -> str:
     """Create or replace a view and return the name under which to read it."""
     view = qualified(database, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {definition}")
+    # A view bound to its first schema casts its varchar columns, which keeps filters from the scan.
+    spark.sql(f"CREATE OR REPLACE VIEW {view} WITH SCHEMA TYPE EVOLUTION AS {definition}")
     return view
 
 

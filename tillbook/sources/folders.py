@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         unqualified = self._new_path(str(path))
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(unqualified)

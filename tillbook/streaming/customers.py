@@ -119,7 +119,8 @@ class SignupConversion(LiveJob):
         )
         with cached(relevant):
             first_order = F.min(F.struct("order_date", "order_id")).alias("first_order")
-            self.EARLY_ORDERS.add(draft, relevant.where(delay.isNotNull()).groupBy("customer_id").agg(*sums, first_order))
+            early = relevant.where(delay.isNotNull()).groupBy("customer_id").agg(*sums, first_order)
+            self.EARLY_ORDERS.add(draft, early)
             draft.replace(self.WAITING, relevant.where(delay.isNull()).drop("registration_date"))
 
     def result(self, release: Release) -> DataFrame:

@@ -21,7 +21,7 @@ from tillbook.streaming.live import FoldedTable, LiveJob, cached
 
 
 class _OrderFeedJob(LiveJob):
-    """Judges lines against the customers and products that it was started with."""
+    """Vets lines against the customers and products that it was started with."""
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, products: DataFrame):
         super().__init__(warehouse)
@@ -37,9 +37,9 @@ class OrderIntake(_OrderFeedJob):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         fresh = _unseen_lines(batch, draft, [self.LANDED, self.QUARANTINE])
         days_late = F.datediff(F.col("received_at").cast("date"), "order_date")
-        with cached(screen_orders(fresh, *self._parents, ["country"], ["category"], skew_of=batch)) as judged:
-            landed = accepted(judged, ORDER_FEED).withColumn("days_late", days_late)
-            draft.append_all({self.LANDED: landed, self.QUARANTINE: rejected(judged, ORDER_FEED)})
+        with cached(screen_orders(fresh, *self._parents, ["country"], ["category"], skew_of=batch)) as vetted:
+            landed = accepted(vetted, ORDER_FEED).withColumn("days_late", days_late)
+            draft.append_all({self.LANDED: landed, self.QUARANTINE: rejected(vetted, ORDER_FEED)})
 
     def result(self, release: Release) -> DataFrame:
         return release.read(self.LANDED).drop("batch_id", "received_at")

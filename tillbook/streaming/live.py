@@ -49,9 +49,9 @@ class LiveJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Work off everything that has arrived and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """`start` the job, wait until it ends or is stopped, and return its result."""
+        self.start(stream, every).awaitTermination()
         if self.name not in self.warehouse.current().notes:
             # No file has arrived yet. An empty batch gives readers empty tables rather than none.
             self._publish(self.warehouse.spark.createDataFrame([], self.prepare(stream).schema), batch_id=-1)

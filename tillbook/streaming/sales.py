@@ -86,6 +86,8 @@ class TrendingProducts(LiveJob):
         sales = (
             draft.read(self.SALES.name)
             .where(F.col("order_date").between(*span.first()))
+            # Shuffling a day's sales before they are copied into their periods moves a seventh of the rows.
+            .repartition("product_id")
             .select(period_end, "product_id", "orders", "revenue")
             .join(touched, "period_end", "left_semi")
             .groupBy("period_end", "product_id")
