@@ -27,6 +27,8 @@ HOSTILE_TEXTS = (
     "\n",
     "\ttab",
     "#hash",
+    "nul\0byte",
+    "next\x85line\u2028",
     "\ufeffmark",
     "Зорвана 🌿",
     "🌿" * 100,

@@ -1,6 +1,7 @@
 """The skew-safe plan shapes give the results of their plain forms, and really spread a hot key."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -89,6 +90,15 @@ def test_row_numbers_do_not_depend_on_the_partitioning(facts):
     assert rows_of(numbered, "order_id", "number") == [(row, 6000 - row) for row in range(6000)]
 
 
+def test_thousands_of_slices_are_planned_quickly(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2500"}):
+        numbered = number_rows(spark.range(150_000), "number", ["id"])
+        started = time.monotonic()
+        plan_of(numbered)
+        assert time.monotonic() - started < 30
+        assert numbered.where("number <> id + 1").count() == 0
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(2).sample(range(1000), 150)

@@ -147,6 +147,13 @@ def test_first_orders_go_by_date_not_key(shop):
     assert [row.order_id for row in first.collect()] == [15, 14, 11, 1, 7, 3, 5, 12, 2, 8]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_first_orders_look_past_any_number_of_unknown_customers(spark):
+    orders = [order(key, customer_id=1 if key == 7 or key > 500 else 99) for key in range(600)]
+    shop = shop_of(spark, [customer(1)], orders=orders)
+    assert lines(sales.first_orders(shop.orders, shop.customers, count=3), "order_id") == ["7", "501", "502"]
+
+
 def test_dashboard_datasets(shop):
     regions = dashboard.regional_performance(shop.customers, shop.orders).orderBy("revenue")
     assert lines(regions, "country", "revenue") == [

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillbook.functions.status import ACTIVE, AT_RISK, CHURNED, STANDARD_POLICY, ChurnPolicy
-from tillbook.plans.joins import Salting
+from tillbook.plans.joins import SALT, Salting
 
 
 def customer_order_mart(
@@ -21,7 +21,7 @@ def customer_order_mart(
 
 
 def busy_accounts(orders: DataFrame) -> Salting:
-    return Salting.probed(orders.selectExpr("BIGINT(customer_id)", "order_id"), ["customer_id"], "order_id")
+    return Salting.probed(orders, ["customer_id"], spread="order_id")
 
 
 def mart_definition(
@@ -33,8 +33,6 @@ def mart_definition(
     speed only: the rows are the same for any list.
     """
     today = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
-    hashes = ", ".join(f"{value}L" for value in busy.hot)
-    salts = f"IF(xxhash64(BIGINT(customer_id)) IN ({hashes}), {busy.parts}, 1)" if busy.hot else "1"
     return f"""
         SELECT
             customer_id, customer_name, email, country, registration_date,
@@ -46,11 +44,11 @@ def mart_definition(
                 ELSE '{CHURNED}'
             END AS churn_status
         FROM (
-            SELECT *, datediff({today}, last_order_date) AS idle_days, explode(sequence(0, {salts} - 1)) AS salt
+            SELECT *, datediff({today}, last_order_date) AS idle_days, {busy.every_salt()}
             FROM {customers}
             LEFT JOIN (SELECT customer_id, max(order_date) AS last_order_date FROM {orders} GROUP BY ALL)
             USING (customer_id)
         )
-        LEFT JOIN (SELECT *, pmod(hash(order_id), {salts}) AS salt FROM {orders}) USING (customer_id, salt)
-        WHERE order_id IS NOT NULL OR (last_order_date IS NULL AND salt = 0)
+        LEFT JOIN (SELECT *, {busy.one_salt()} FROM {orders}) USING (customer_id, {SALT})
+        WHERE order_id IS NOT NULL OR (last_order_date IS NULL AND {SALT} = 0)
     """

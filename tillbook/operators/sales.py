@@ -9,6 +9,8 @@ from tillbook.functions.columns import union_all
 from tillbook.functions.dates import month_label, month_of
 from tillbook.functions.money import or_zero, percent, ratio, total
 from tillbook.operators.parents import with_customer
+from tillbook.plans.probing import is_small
+from tillbook.plans.staging import stage_and_count
 from tillbook.schema import Shop
 
 GROWTH_COLUMNS = ("monthly_revenue", "previous_month_revenue", "mom_growth_percentage", "trend")
@@ -43,21 +45,25 @@ def table_row_counts(shop: Shop) -> DataFrame:
 
 
 def first_orders(orders: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
-    """The earliest orders of known customers, by date and then key, with the customer's name."""
-    return (
-        with_customer(orders, customers, "customer_name")
-        .select(
-            "order_id",
-            "order_date",
-            "customer_id",
-            "customer_name",
-            "product_id",
-            "quantity",
-            F.col("total_amount").alias("total_order_value"),
-        )
-        .orderBy("order_date", "order_id")
-        .limit(count)
-    )
+    """The earliest orders of known customers, by date and then key, with the customer's name.
+
+    Where joining all orders would shuffle them, the earliest few are tried first. They settle the
+    answer unless nearly all of them have unknown customers.
+    """
+
+    def earliest(rows: DataFrame, limit: int) -> DataFrame:
+        return rows.orderBy("order_date", "order_id").limit(limit)
+
+    def report(named: DataFrame) -> DataFrame:
+        shown = "order_id", "order_date", "customer_id", "customer_name", "product_id", "quantity"
+        return earliest(named.select(*shown, F.col("total_amount").alias("total_order_value")), count)
+
+    if not is_small(customers):
+        front = F.broadcast(earliest(orders, 10 * count))
+        named, found = stage_and_count(customers.select("customer_id", "customer_name").join(front, "customer_id"))
+        if found >= count:
+            return report(named)
+    return report(with_customer(orders, customers, "customer_name"))
 
 
 def monthly_revenue(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:

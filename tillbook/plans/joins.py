@@ -1,18 +1,21 @@
 """Joins from a large, skewed table to the table that describes its keys."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans.probing import is_small, probe, shuffle_partitions
 
 SALT = "_salt"
 
-_SALTS_PER_PARTITION = 4
-_PROBE_HITS_OF_A_HOT_KEY = 20
+# The probe takes this many rows per shuffle partition, up to its own limit. A key is hot if it would
+# fill a quarter of a partition on its own, and is cut into parts that fill a sixteenth at most.
+_PROBE_ROWS_PER_PARTITION = 80
+_ROWS_OF_A_HOT_KEY = _PROBE_ROWS_PER_PARTITION // 4
+_ROWS_PER_PART = _PROBE_ROWS_PER_PARTITION // 16
 
 
 def lookup(
@@ -37,39 +40,53 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if not is_small(dimension):
         salting = Salting.probed(facts if skew_of is None else skew_of, keys, spread)
-        if salting.hot:
+        if salting.has_hot_keys:
             return salting.split(facts).join(salting.repeat(dimension), [*keys, SALT], how).drop(SALT)
     return facts.join(dimension, keys, how)
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How to cut each hot key of a join into `parts`. `hot` holds the hashes of those keys."""
+    """How to cut the hot keys of a join. `parts` is a SQL expression for the number of parts of a row's key.
+
+    Each key gets parts in proportion to its rows, so all of them together add at most 32 dimension
+    rows per shuffle partition.
+    """
 
-    key_types: dict[str, str]
     spread: str
-    parts: int
-    hot: tuple[int, ...]
+    parts: str = "1"
 
     @classmethod
     def probed(cls, facts: DataFrame, keys: Sequence[str], spread: str) -> "Salting":
-        """Find the keys that would fill a quarter of a shuffle partition or more on their own."""
-        parts = _SALTS_PER_PARTITION * shuffle_partitions(facts)
-        hashed = facts.select(F.xxhash64(*keys).alias("key"), F.xxhash64(spread).alias("spread"))
-        rows = [] if is_small(facts) else probe(hashed, parts * _PROBE_HITS_OF_A_HOT_KEY)
-        hits = Counter(row.key for row in rows)
-        hot = sorted(key for key, count in hits.items() if count > 1 and count * parts >= len(rows))
-        return cls(dict(facts.select(*keys).dtypes), spread, parts, tuple(hot))
+        if is_small(facts):
+            return cls(spread)
+        # Equal keys hash alike only if both sides have the same type.
+        typed = (f"try_cast({name} AS {key_type})" for name, key_type in facts.select(*keys).dtypes)
+        key_hash = f"xxhash64({', '.join(typed)})"
+        hashed = facts.selectExpr(f"{key_hash} AS key", f"xxhash64({spread}) AS spread")
+        hits = Counter(row.key for row in probe(hashed, _PROBE_ROWS_PER_PARTITION * shuffle_partitions(facts)))
+
+        by_parts = defaultdict(list)
+        for key, count in sorted(hits.items()):
+            if count >= _ROWS_OF_A_HOT_KEY:
+                by_parts[2 ** (count // _ROWS_PER_PART).bit_length()].append(f"{key}L")
+        cases = [f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {parts}" for parts, hot in by_parts.items()]
+        return cls(spread, f"CASE {' '.join(cases)} ELSE 1 END") if cases else cls(spread)
+
+    @property
+    def has_hot_keys(self) -> bool:
+        return self.parts != "1"
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
-        return facts.withColumn(SALT, F.pmod(F.hash(self.spread), self._salts()))
+        return facts.selectExpr("*", self.one_salt())
 
     def repeat(self, dimension: DataFrame) -> DataFrame:
         """Give each row every one of its key's salts."""
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+        return dimension.selectExpr("*", self.every_salt())
+
+    def one_salt(self) -> str:
+        return f"pmod(hash({self.spread}), {self.parts}) AS {SALT}"
 
-    def _salts(self) -> Column:
-        # Equal keys hash alike only if they have the same type.
-        key_hash = F.xxhash64(*(F.col(name).try_cast(key_type) for name, key_type in self.key_types.items()))
-        return F.when(key_hash.isin(*self.hot), self.parts).otherwise(1)
+    def every_salt(self) -> str:
+        return f"explode(sequence(0, {self.parts} - 1)) AS {SALT}"

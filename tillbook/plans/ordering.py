@@ -150,4 +150,6 @@ def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
         further = passed + 2**power
         reached = F.get(literal, further - 1) <= F.col("_place")
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
-    return sliced
+    # The optimiser traces join keys back through projections, which would triple this one's size per
+    # step of the search. It does not look behind a generator.
+    return sliced.withColumn("_slice", F.explode(F.array(passed)))
