@@ -25,6 +25,15 @@ def total_where(condition: Column, amount: ColumnOrName) -> Column:
     return or_zero(F.sum(F.when(condition, as_column(amount))))
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """Whole cents, which add and sort far faster than wide decimals. Worth it before rows are copied."""
+    return (as_column(amount) * 100).cast("long")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    return (as_column(cents) * Decimal("0.01")).cast(TOTAL)
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient to 2 places with halves going away from zero; null for a zero denominator."""
     return _scaled_quotient(numerator, denominator, scale=1)

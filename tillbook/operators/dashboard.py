@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_of
 from tillbook.functions.draws import Draws
-from tillbook.functions.money import percent, ratio, total
+from tillbook.functions.money import from_cents, percent, ratio, to_cents, total
 from tillbook.functions.status import STANDARD_POLICY, STATUSES, ChurnPolicy
 from tillbook.operators.churn import customer_statuses
 from tillbook.operators.parents import customer_activity, with_customer, with_known_parents, with_product
@@ -113,9 +113,10 @@ def filtered_kpis(
     )
     requests = (
         with_customer(orders, accounts, "country", "churn_status")
+        .withColumn("cents", to_cents("total_amount"))
         .withColumn("country", F.explode(F.array_distinct(F.array("country", F.lit(None)))))
         .withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
-        .select("order_id", "customer_id", "order_date", "total_amount", "churn_status", *_selection_key())
+        .select("order_id", "customer_id", "order_date", "cents", "churn_status", *_selection_key())
     )
     in_period = F.col("order_date").between(
         F.coalesce("date_from", "order_date"), F.coalesce("date_to", "order_date")
@@ -127,7 +128,7 @@ def filtered_kpis(
         .agg(
             F.count("*").alias("total_orders"),
             F.count_distinct("customer_id").alias("buyers"),
-            total("total_amount").alias("total_revenue"),
+            from_cents(F.sum("cents")).alias("total_revenue"),
         )
     )
     return (
@@ -144,11 +145,11 @@ def revenue_cube(customers: DataFrame, orders: DataFrame, products: DataFrame) -
     A customer has one country, so buyers add up across countries. Only the four subsets of month and
     category are therefore worked out per customer, and inside the partitions of the customer join.
     """
-    sums = F.sum("orders").alias("orders"), total("revenue").alias("revenue")
+    sums = F.sum("orders").alias("orders"), F.sum("cents").alias("cents")
     cells = (
         with_product(orders, products, "category", how="left")
         .groupBy("customer_id", month_of("order_date").alias("month"), "category")
-        .agg(F.count("*").alias("orders"), total("total_amount").alias("revenue"))
+        .agg(F.count("*").alias("orders"), F.sum(to_cents("total_amount")).alias("cents"))
         .repartition("customer_id")
         .join(customers.select("customer_id", "country"), "customer_id")
     )
@@ -165,7 +166,7 @@ def revenue_cube(customers: DataFrame, orders: DataFrame, products: DataFrame) -
         "category",
         "orders",
         "buyers",
-        "revenue",
+        from_cents("cents").alias("revenue"),
     )
 
 

@@ -1,13 +1,12 @@
 """Synthetic customers, products and orders of any size. The rows depend on the seed and sizes alone."""
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.draws import Draws
-from tillbook.functions.money import list_total
+from tillbook.functions.money import from_cents, list_total
 from tillbook.plans.joins import lookup
 from tillbook.plans.ordering import number_rows
 from tillbook.plans.staging import stage
@@ -61,7 +60,7 @@ def generate_products(spark: SparkSession, count: int, seed: int = DEFAULT_SEED)
         {
             "product_name": F.concat_ws(" ", style, kind, F.col("product_id").cast("string")),
             "category": draws.choice("kind", list(kinds.values())),
-            "price": (draws.between("price", *PRICE_CENTS) * Decimal("0.01")).cast(AMOUNT),
+            "price": from_cents(draws.between("price", *PRICE_CENTS)).cast(AMOUNT),
             "stock_quantity": draws.between("stock", *STOCK_UNITS).cast("int"),
         }
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import ratio, total
+from tillbook.functions.money import from_cents, ratio, to_cents, total
 from tillbook.operators.parents import with_customer
 from tillbook.operators.products import best_sellers
 from tillbook.operators.sales import growth_report, monthly_revenue
@@ -62,7 +62,7 @@ class TrendingProducts(LiveJob):
     A batch adds to the sales per day and product, and only the periods that it touches are ranked anew.
     """
 
-    SALES = FoldedTable("daily_product_sales", ["order_date", "product_id"], {"orders": F.sum, "revenue": total})
+    SALES = FoldedTable("daily_product_sales", ["order_date", "product_id"], {"orders": F.sum, "cents": F.sum})
     LEADERBOARD = "trending_products"
 
     def __init__(self, warehouse: Warehouse, days: int = 7, count: int = 10):
@@ -75,7 +75,7 @@ class TrendingProducts(LiveJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         sold = batch.groupBy("order_date", "product_id").agg(
-            F.count("*").alias("orders"), total("total_amount").alias("revenue")
+            F.count("*").alias("orders"), F.sum(to_cents("total_amount")).alias("cents")
         )
         self.SALES.add(draft, sold)
 
@@ -88,13 +88,13 @@ class TrendingProducts(LiveJob):
             .where(F.col("order_date").between(*span.first()))
             # Shuffling a day's sales before they are copied into their periods moves a seventh of the rows.
             .repartition("product_id")
-            .select(period_end, "product_id", "orders", "revenue")
+            .select(period_end, "product_id", "orders", "cents")
             .join(touched, "period_end", "left_semi")
             .groupBy("period_end", "product_id")
-            .agg(F.sum("orders").alias("orders"), total("revenue").alias("revenue"))
+            .agg(F.sum("orders").alias("orders"), F.sum("cents").alias("revenue"))
         )
         leaders = best_sellers(sales, ["period_end"], self._count).select(
-            "period_end", "product_rank", "product_id", "orders", "revenue"
+            "period_end", "product_rank", "product_id", "orders", from_cents("revenue").alias("revenue")
         )
         if self.LEADERBOARD in draft:
             leaders = leaders.unionByName(draft.read(self.LEADERBOARD).join(touched, "period_end", "left_anti"))
