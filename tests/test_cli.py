@@ -16,6 +16,13 @@ def test_options_reach_the_query_and_the_result_is_saved(spark, small_shop, tmp_
     assert [row.customer_status for row in statuses.collect()] == ["Churned"]
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_failed_gate_shows_in_the_exit_status_and_the_log(awkward_shop, empty_shop, caplog):
+    assert main(["quality_gate", empty_shop]) == 0
+    assert main(["quality_gate", awkward_shop]) == 1
+    assert "wrong_total" in caplog.text
+
+
 @pytest.mark.usefixtures("spark")
 def test_an_existing_folder_is_never_overwritten(small_shop, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

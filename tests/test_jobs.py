@@ -16,7 +16,7 @@ from tillbook.operators.maintenance import assign_keys
 from tillbook.queries.defaults import AS_OF
 from tillbook.queries.index import QUERIES, statement_of
 from tillbook.queries.loads import shop_analysis_run
-from tillbook.schema import CUSTOMER_FEED, CUSTOMERS, ORDERS, PRODUCTS
+from tillbook.schema import CUSTOMER_FEED, CUSTOMERS, ORDERS, PRODUCT_FEED, PRODUCTS
 from tillbook.sources.folders import Folder
 from tillbook.sources.inputs import Inputs
 
@@ -67,7 +67,16 @@ def test_a_feed_loaded_in_overlapping_parts_equals_the_whole(spark, awkward_shop
     added = warehouse.read(CUSTOMERS.name).exceptAll(inputs.customers).collect()
     assert len(added) == outcomes.where("outcome = 'loaded'").count()
     assert len({row.created_at for row in added}) == 2
-    assert warehouse.read(feeds.quarantine_table(CUSTOMER_FEED)).drop("outcome").subtract(lines).isEmpty()
+    assert warehouse.read(CUSTOMER_FEED.quarantine).drop("outcome").subtract(lines).isEmpty()
+
+
+def test_a_feed_loads_afresh_into_a_replaced_table(spark, awkward_shop, warehouse):
+    inputs = Inputs(spark, awkward_shop)
+    feeds.append_product_feed(warehouse, inputs.read(PRODUCT_FEED), inputs.products)
+    loaded = warehouse.read(PRODUCT_FEED.ledger).count()
+    tables.create_tables(warehouse, replace=True)
+    feeds.append_product_feed(warehouse, inputs.read(PRODUCT_FEED))
+    assert rows_of(warehouse.read(PRODUCTS.name), "product_id") == [(key + 1,) for key in range(loaded)]
 
 
 def test_running_out_of_keys_is_an_error(spark):

@@ -1,7 +1,6 @@
 """Results worked out by hand: for a shop of eight customers, and for the edge of each rule."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
@@ -12,24 +11,24 @@ from tillbook.schema import ORDERS
 
 TODAY = date(2024, 5, 10)
 
-# The worked example: prices of products 1 to 8, then (customer, product, day, quantity) of orders 1 to 15.
+# The worked example: the prices of products 1 to 8, then (customer, product, day, quantity, total) of orders 1 to 15.
 PRICES = ["1299.99", "29.99", "12.99", "399.99", "89.99", "59.99", "19.99", "39.99"]
 PURCHASES = [
-    (1, 1, date(2024, 1, 10), 1),
-    (1, 2, date(2024, 2, 15), 2),
-    (2, 4, date(2024, 1, 20), 1),
-    (2, 5, date(2024, 3, 5), 1),
-    (3, 1, date(2024, 2, 1), 1),
-    (3, 6, date(2024, 4, 10), 2),
-    (4, 3, date(2024, 1, 15), 5),
-    (4, 5, date(2024, 2, 28), 1),
-    (5, 2, date(2024, 3, 12), 3),
-    (5, 7, date(2024, 4, 8), 2),
-    (6, 1, date(2024, 1, 5), 1),
-    (6, 4, date(2024, 2, 10), 1),
-    (6, 6, date(2024, 3, 22), 1),
-    (7, 2, date(2023, 12, 20), 1),
-    (8, 5, date(2023, 10, 15), 1),
+    (1, 1, "2024-01-10", 1, "1299.99"),
+    (1, 2, "2024-02-15", 2, "59.98"),
+    (2, 4, "2024-01-20", 1, "399.99"),
+    (2, 5, "2024-03-05", 1, "89.99"),
+    (3, 1, "2024-02-01", 1, "1299.99"),
+    (3, 6, "2024-04-10", 2, "119.98"),
+    (4, 3, "2024-01-15", 5, "64.95"),
+    (4, 5, "2024-02-28", 1, "89.99"),
+    (5, 2, "2024-03-12", 3, "89.97"),
+    (5, 7, "2024-04-08", 2, "39.98"),
+    (6, 1, "2024-01-05", 1, "1299.99"),
+    (6, 4, "2024-02-10", 1, "399.99"),
+    (6, 6, "2024-03-22", 1, "59.99"),
+    (7, 2, "2023-12-20", 1, "29.99"),
+    (8, 5, "2023-10-15", 1, "89.99"),
 ]
 
 
@@ -40,7 +39,10 @@ def shop(spark):
         spark,
         [customer(key, country, date(2023 if key < 7 else 2024, 1, 15)) for key, country in enumerate(countries, 1)],
         [product(key, price) for key, price in enumerate(PRICES, 1)],
-        [order(key, *bought, bought[3] * Decimal(PRICES[bought[1] - 1])) for key, bought in enumerate(PURCHASES, 1)],
+        [
+            order(key, buyer, item, date.fromisoformat(day), quantity, amount)
+            for key, (buyer, item, day, quantity, amount) in enumerate(PURCHASES, 1)
+        ],
     )
 
 

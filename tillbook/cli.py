@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -33,11 +34,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one query. The exit status is 1 if it reports a check that has not `passed`, for schedulers to see."""
     options = vars(build_parser().parse_args(arguments))
     query, save, rows = QUERIES[options.pop("query")], options.pop("save"), options.pop("rows")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+
     result = query(build_session(), **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(rows, truncate=False)
+    return int("passed" in result.columns and not result.where("NOT passed").isEmpty())

@@ -1,4 +1,4 @@
-"""Calendar expressions. None depends on the session's time zone."""
+"""Calendar expressions. Stored days and moments give the same results in any session time zone."""
 
 from datetime import date, datetime, timezone
 
@@ -28,9 +28,14 @@ def months_through(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 
-def days_since(day: ColumnOrName, as_of: date) -> Column:
-    """Days from `day` to `as_of`, negative for a later day."""
-    return F.datediff(F.lit(as_of), day)
+def today(as_of: date | None) -> Column:
+    """`as_of`, or without it the day on which the query runs."""
+    return F.current_date() if as_of is None else F.lit(as_of)
+
+
+def days_since(day: ColumnOrName, as_of: date | None) -> Column:
+    """Days from `day` to `today(as_of)`, negative for a later day."""
+    return F.datediff(today(as_of), day)
 
 
 def hour_start(moment: ColumnOrName) -> Column:

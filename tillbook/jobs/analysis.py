@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import union_all
 from tillbook.functions.money import TOTAL, total
 from tillbook.jobs.dashboard import MART_VIEW, publish_mart
+from tillbook.jobs.tables import start_over
 from tillbook.operators import churn, sales, spending
 from tillbook.operators.parents import with_parents
 from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Shop
@@ -35,13 +36,11 @@ def run_analysis(warehouse: Warehouse, source: Shop, as_of: date, database: str)
     appear in one release; the catalog is pointed at them afterwards.
     """
     with warehouse.publishing() as draft:
-        draft.replace_all({CUSTOMERS.name: source.customers, PRODUCTS.name: source.products})
+        start_over(draft, {CUSTOMERS: source.customers, PRODUCTS: source.products})
         linked = with_parents(source.orders, draft.read(CUSTOMERS.name), draft.read(PRODUCTS.name))
         sound = F.col("known_customer") & F.col("known_product")
-        draft.replace_all(
-            {ORDERS.name: linked.where(sound).select(*ORDERS.columns), REJECTED_ORDERS: linked.where(~sound)}
-        )
-        draft.replace_all(reports(draft.read_shop(), as_of))
+        start_over(draft, {ORDERS: linked.where(sound).select(*ORDERS.columns)})
+        draft.replace_all({REJECTED_ORDERS: linked.where(~sound), **reports(draft.read_shop(), as_of)})
 
     spark = warehouse.spark
     catalog.create_database(spark, database, f"{warehouse.root}/database")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import load_time
-from tillbook.jobs.tables import verify_load
+from tillbook.jobs.tables import start_over, verify_load
 from tillbook.operators.generate import DEFAULT_SEED, generate_customers, generate_orders, generate_products
 from tillbook.operators.maintenance import apply_defaults, assign_keys
 from tillbook.operators.parents import with_parents
@@ -26,7 +26,7 @@ def reload_shop(warehouse: Warehouse, extract: Shop) -> None:
     registration or a wrong total go to `refused_orders` with their `reason`.
     """
     with warehouse.publishing() as draft:
-        draft.replace_all({spec.name: _rekeyed(extract.by_spec()[spec], spec) for spec in ORDERS.parents})
+        start_over(draft, {spec: _rekeyed(extract.by_spec()[spec], spec) for spec in ORDERS.parents})
         linked = with_parents(
             extract.orders,
             _by_source_key(draft.read(CUSTOMERS.name), CUSTOMERS),
@@ -40,7 +40,8 @@ def reload_shop(warehouse: Warehouse, extract: Shop) -> None:
             {parent.key: F.col(f"new_{parent.key}") for parent in ORDERS.parents}
         )
         refused = vetted.where("reason IS NOT NULL").select(*ORDERS.columns, "reason")
-        draft.replace_all({ORDERS.name: _rekeyed(sound, ORDERS), REFUSED_ORDERS: refused})
+        start_over(draft, {ORDERS: _rekeyed(sound, ORDERS)})
+        draft.replace(REFUSED_ORDERS, refused)
 
         extracted = dict(table_row_counts(extract).collect())
         expected = {spec: extracted[spec.label] for spec in TABLES}
@@ -63,9 +64,9 @@ def load_synthetic_shop(
             CUSTOMERS: generate_customers(spark, customers, seed),
             PRODUCTS: generate_products(spark, products, seed),
         }
-        draft.replace_all({spec.name: _as_stored(rows, spec, loaded_at) for spec, rows in parents.items()})
+        start_over(draft, {spec: _as_stored(rows, spec, loaded_at) for spec, rows in parents.items()})
         generated = generate_orders(draft.read(CUSTOMERS.name), draft.read(PRODUCTS.name), orders, as_of, seed)
-        draft.replace(ORDERS.name, _as_stored(generated, ORDERS, loaded_at))
+        start_over(draft, {ORDERS: _as_stored(generated, ORDERS, loaded_at)})
         sizes = {CUSTOMERS: customers, PRODUCTS: products, ORDERS: orders if customers and products else 0}
         verify_load(draft, sizes)
 

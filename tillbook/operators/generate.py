@@ -1,5 +1,6 @@
 """Synthetic customers, products and orders of any size. The rows depend on the seed and sizes alone."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,12 @@ def generate_customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED
     )
 
 
-def generate_products(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Products keyed from 1, each with a name that suits its category and a uniform price and stock."""
+def generate_products(
+    spark: SparkSession, count: int, seed: int = DEFAULT_SEED, catalogue: Mapping[str, Sequence[str]] = PRODUCT_KINDS
+) -> DataFrame:
+    """Products keyed from 1, each one of the `catalogue`'s kinds by category, at a uniform price and stock."""
     draws = Draws(seed, "product_id")
-    kinds = {kind: category for category, kinds in PRODUCT_KINDS.items() for kind in kinds}
+    kinds = {kind: category for category, listed in catalogue.items() for kind in listed}
     style, kind = draws.choice("style", PRODUCT_STYLES), draws.choice("kind", list(kinds))
     return _keys(spark, count, "product_id").withColumns(
         {

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.dashboard import MART_EXPORT, MART_VIEW, export_mart, publish_mart, read_dashboard, refresh_dashboard
-from tillbook.operators import dashboard
+from tillbook.operators import dashboard, filters
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.defaults import AS_OF, warehouse_at
 from tillbook.schema import CUSTOMERS, ORDERS
@@ -144,20 +144,53 @@ FROM {sql.ACTIVITY} GROUP BY country, churn_status
 def filtered_kpis(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Order volume, buyers, revenue and average order value under each saved cross-filter."""
     inputs = Inputs(spark, folder)
-    return dashboard.filtered_kpis(inputs.dashboard_filters, inputs.customers, inputs.orders, as_of)
+    return filters.filtered_kpis(inputs.dashboard_filters, inputs.customers, inputs.orders, as_of)
 
 
-FILTERED_KPIS_SQL = f"""
-SELECT filter_id, count(order_id) AS total_orders, count(DISTINCT customer_id) AS buyers,
-       sum(order_total_value) AS total_revenue, {sql.ratio("total_revenue", "total_orders")} AS avg_order_value
-FROM dashboard_filters f
-LEFT JOIN (FROM ({CUSTOMER_ORDER_VIEW_SQL}) WHERE order_id IS NOT NULL) v
-       ON (countries IS NULL OR list_contains(countries, country))
+_FILTERED_ORDERS = f"""(
+    SELECT filter_id, v.* FROM dashboard_filters f, ({CUSTOMER_ORDER_VIEW_SQL}) v
+    WHERE order_id IS NOT NULL
+      AND (countries IS NULL OR list_contains(countries, country))
       AND (statuses IS NULL OR list_contains(statuses, churn_status))
       AND (f.product_id IS NULL OR f.product_id = v.product_id)
       AND (date_from IS NULL OR date_from <= order_date)
       AND (date_to IS NULL OR order_date <= date_to)
-GROUP BY filter_id
+)"""
+
+FILTERED_KPIS_SQL = f"""
+SELECT filter_id, count(order_id) AS total_orders, count(DISTINCT customer_id) AS buyers,
+       sum(order_total_value) AS total_revenue, {sql.ratio("total_revenue", "total_orders")} AS avg_order_value
+FROM dashboard_filters LEFT JOIN {_FILTERED_ORDERS} USING (filter_id) GROUP BY filter_id
+"""
+
+
+def filtered_revenue_trend(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The revenue trend that the dashboard shows under each saved cross-filter."""
+    inputs = Inputs(spark, folder)
+    return filters.filtered_revenue_trend(inputs.dashboard_filters, inputs.customers, inputs.orders, as_of)
+
+
+FILTERED_REVENUE_TREND_SQL = f"""
+SELECT *, {sql.growth("PARTITION BY filter_id ORDER BY month_year")}
+FROM (
+    SELECT filter_id, {sql.MONTH} AS month_year, count(*) AS orders, sum(order_total_value) AS monthly_revenue
+    FROM {_FILTERED_ORDERS} GROUP BY ALL
+)
+"""
+
+
+def filtered_top_products(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The ten best-selling products that the dashboard shows under each saved cross-filter."""
+    inputs = Inputs(spark, folder)
+    return filters.filtered_top_products(inputs.dashboard_filters, inputs.customers, inputs.orders, as_of)
+
+
+FILTERED_TOP_PRODUCTS_SQL = f"""
+SELECT filter_id,
+       row_number() OVER (PARTITION BY filter_id ORDER BY sum(order_total_value) DESC, product_id) AS product_rank,
+       product_id, sum(quantity)::BIGINT AS units, sum(order_total_value) AS revenue
+FROM {_FILTERED_ORDERS} GROUP BY filter_id, product_id
+QUALIFY product_rank <= 10
 """
 
 

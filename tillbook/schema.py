@@ -79,6 +79,21 @@ class FeedSpec:
     table: TableSpec
     sends_key: bool = False
 
+    @property
+    def ledger(self) -> str:
+        """The table that tells which row each appended line became."""
+        return f"{self.name}_ledger"
+
+    @property
+    def quarantine(self) -> str:
+        """The table of all lines that an append refused, as sent and with their outcome."""
+        return f"{self.name}_quarantine"
+
+    @property
+    def unmerged(self) -> str:
+        """The table of the lines that the latest merge could not use, as sent and with their outcome."""
+        return f"{self.name}_unmerged"
+
     @property
     def fields(self) -> tuple[Field, ...]:
         """The target columns that a line carries."""

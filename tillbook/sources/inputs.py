@@ -65,11 +65,11 @@ class Inputs:
     def read(self, spec: TableSpec | FeedSpec) -> DataFrame:
         return self._read(_file_name(spec), spec.schema)
 
-    def stream(self, spec: TableSpec | FeedSpec, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+    def stream(self, spec: TableSpec | FeedSpec, files_per_batch: int = 1_000) -> DataFrame:
         """The table as a stream of its files. A backlog is worked off in batches of bounded size."""
         # A file stream refuses the path of a single file, but takes a pattern that matches just it.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._folder)
-        reader = self._spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self._spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{folder}/{{{_file_name(spec)}.parquet}}")
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:

@@ -12,6 +12,7 @@ can simply run again. One job writes to a warehouse at a time. Nothing is ever d
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,8 @@ from tillbook.schema import TABLES, Shop
 from tillbook.sources.folders import Folder
 from tillbook.sources.formats import FORMATS, PARQUET, FileFormat
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -86,6 +89,10 @@ class Draft(Release):
     def append_all(self, frames: Mapping[str, DataFrame]) -> None:
         self._side_by_side(self.append, frames)
 
+    def drop(self, name: str) -> None:
+        """Leave the table, if there is one, out of this release."""
+        self.tables.pop(name, None)
+
     def _write(
         self, name: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str], file_format: FileFormat
     ) -> None:
@@ -130,6 +137,8 @@ class Warehouse:
             tables = {name: asdict(table) for name, table in draft.tables.items()}
             text = json.dumps({"tables": tables, "notes": draft.notes})
             self._releases.create_text(f"{draft.number:010d}.json", text)
+            written = sorted(name for name, table in draft.tables.items() if table != base.tables.get(name))
+            _log.info("Published release %d of %s: %s", draft.number, self.root, ", ".join(written))
 
     def expired(self, keep: int = 2) -> list[str]:
         """The paths that none of the last `keep` releases needs. Ask while no job is writing."""

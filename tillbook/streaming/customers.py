@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
-from tillbook.functions.dates import days_since
+from tillbook.functions.dates import days_since, today
 from tillbook.functions.money import total
 from tillbook.functions.status import STANDARD_POLICY, ChurnPolicy
 from tillbook.operators.churn import status_changes
@@ -45,7 +45,7 @@ class ChurnStatus(LiveJob):
         self.TOTALS.add(draft, batch)
 
     def result(self, release: Release) -> DataFrame:
-        idle_days = days_since("last_order_date", self._as_of or date.today())
+        idle_days = days_since("last_order_date", self._as_of)
         return (
             self._customers.select("customer_id")
             .join(self.TOTALS.read(release), "customer_id", "left")
@@ -79,7 +79,7 @@ class ChurnAlerts(LiveJob):
 
     def result(self, release: Release) -> DataFrame:
         alerts = self.ALERTS.read(release).select("customer_id", F.inline("alerts"))
-        return alerts.where(F.col("alert_date") <= (self._as_of or date.today()))
+        return alerts.where(F.col("alert_date") <= today(self._as_of))
 
 
 class SignupConversion(LiveJob):
