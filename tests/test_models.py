@@ -72,6 +72,18 @@ def test_forecast_beats_repeating_the_last_four_weeks(spark, large_shop):
     assert model_error < 0.9 * sum(abs(float(baseline[row[0]]) - float(row[3])) for row in rows)
 
 
+def test_one_huge_day_is_not_expected_to_repeat(spark, medium_shop):
+    customers, _, orders = Inputs(spark, medium_shop).shop
+    cutoff = days_ago(180)
+    sale = orders.where(F.col("order_date") <= cutoff).withColumn("order_date", F.lit(days_ago(190)))
+    for model, predicted, actual in [
+        (predict_value, "predicted_spend", "actual_spend"),
+        (forecast_revenue, "forecast_revenue", "actual_revenue"),
+    ]:
+        totals = model(orders.union(sale), customers, cutoff).groupBy().sum(predicted, actual).first()
+        assert 0.7 < totals[0] / float(totals[1]) < 1.4
+
+
 def test_expected_orders_repeat_a_weekly_rhythm():
     history = {-back: 2000 if back % 7 == 0 else 1000 for back in range(800)}
     assert [expected_orders(history, ahead) for ahead in (6, 7, 8)] == pytest.approx([1000, 2000, 1000], rel=0.01)
@@ -115,7 +127,8 @@ def test_a_shop_too_young_to_learn_from_still_gets_predictions(spark):
     silent, recent, _ = rows_of(predict_churn(orders, customers, AS_OF))
     assert 1 > silent[1] > recent[1] > 0
     refunded, paying, _ = rows_of(predict_value(orders, customers, AS_OF))
-    assert paying[2] > refunded[2] == 0
+    assert paying[2] > refunded[2] > 0
+    assert rows_of(predict_value(orders.where("total_amount < 0"), customers, AS_OF), "predicted_spend") == [(0,)]
     assert [row[-1] for row in rows_of(segment_buyers(orders, customers, AS_OF))] == [2, 1, 1]
 
 

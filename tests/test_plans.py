@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, settings
 from tillbook.plans.components import connected_components
-from tillbook.plans.joins import SALT, lookup
+from tillbook.plans.joins import SALT, lookup, narrowed
 from tillbook.plans.ordering import accumulate, dense_ranks, number_rows
 from tillbook.plans.staging import stage, stage_and_count
 from tillbook.queries.index import QUERIES
@@ -60,6 +60,11 @@ def test_lookup_leaves_a_small_dimension_to_a_broadcast(spark, facts):
     assert "BroadcastHashJoin" in plan and SALT not in plan
 
 
+def test_a_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, facts):
+    assert narrowed(facts, spark.range(3).toDF("order_id"), "order_id").count() == 3
+    assert narrowed(facts, spark.range(10**9).toDF("order_id"), "order_id") is facts
+
+
 @pytest.mark.parametrize("groups", [[], ["key"]])
 @pytest.mark.usefixtures("many_partitions")
 def test_accumulate_equals_the_plain_window_and_spreads_the_work(facts, groups):

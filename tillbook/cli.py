@@ -11,6 +11,14 @@ from tillbook.session import build_session
 
 _CONVERTERS = {date: date.fromisoformat, int: int, float: float}
 
+_OPTION_HELP = {
+    "output": "the warehouse folder for the job's tables; without it they are temporary",
+    "as_of": "the day that stands in for today (default: %(default)s)",
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
+    "database": "the catalog database in which to register the tables (default: %(default)s)",
+    "jdbc_url": "the JDBC address of the database",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per named query, whose options are that query's keyword parameters."""
@@ -29,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
                     f"--{parameter.name.replace('_', '-')}",
                     type=_CONVERTERS.get(parameter.annotation, str),
                     default=parameter.default,
-                    help="default: %(default)s",
+                    help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
                 )
     return parser
 

@@ -6,12 +6,14 @@ Later orders therefore never influence a prediction.
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import days_since
 from tillbook.functions.money import total_where
 from tillbook.plans.staging import stage
 
@@ -38,24 +40,40 @@ def predict_churn(orders: DataFrame, customers: DataFrame, cutoff: date, horizon
 def predict_value(orders: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int = 180) -> DataFrame:
     """For each buyer, the spend expected in the horizon after `cutoff`, between past and actual spend.
 
-    The expectation is the chance of staying times the buyer's pace times their order value, scaled so
-    that it would have matched the total spend of the horizon before.
+    Each buyer gets a part of the expected total in proportion to their chance of staying times their
+    pace times their order value.
     """
     backtest = _backtest(orders, customers, cutoff, horizon_days)
-    spend = F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
-    spent, ordered, spent_next = backtest.training.groupBy().sum("past_spend", "orders", "actual_spend").first()
+    spent, ordered = backtest.scoring.groupBy().sum("past_spend", "orders").first()
     usual_value = max(float(spent) / ordered, 0.0) if ordered else 0.0
-
-    order_value = (spend + _PRIOR_ORDERS * usual_value) / (F.col("orders") + (_PRIOR_ORDERS if ordered else 0))
+    own_spend = F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
+    order_value = (own_spend + _PRIOR_ORDERS * usual_value) / (F.col("orders") + _PRIOR_ORDERS)
     expected = (1 - backtest.churn_probability) * _daily_pace() * horizon_days * order_value
+
     # Summing as decimals gives the same total in any order.
-    expected_next = backtest.training.agg(F.sum(expected.cast("decimal(28,2)"))).first()[0]
-    scale = float(spent_next / expected_next) if expected_next and spent_next > 0 else 1.0
+    unscaled_total = backtest.scoring.agg(F.sum(expected.cast("decimal(28,2)"))).first()[0]
+    expected_total = _expected_total(orders, backtest.training, cutoff, horizon_days)
+    scale = expected_total / float(unscaled_total) if unscaled_total and expected_total > 0 else 1.0
     return backtest.scoring.select(
         "customer_id", "past_spend", (scale * expected).alias("predicted_spend"), "actual_spend"
     )
 
 
+def _expected_total(orders: DataFrame, training: DataFrame, cutoff: date, horizon_days: int) -> float:
+    """The shop's recent run rate times the share of the last horizon's revenue that earlier buyers made.
+
+    The run rate is a median over weeks, so that a flash sale or a backfill is not expected to repeat.
+    """
+    age = days_since("order_date", cutoff)
+    last_horizon = orders.where(F.col("order_date").between(cutoff - timedelta(days=horizon_days - 1), cutoff))
+    weekly = dict(last_horizon.groupBy(F.floor(age / 7)).sum("total_amount").collect())
+    if (revenue := sum(weekly.values())) <= 0:
+        return 0.0
+    usual_week = median(weekly.get(week, 0) for week in range(max(horizon_days // 14, 1)))
+    from_earlier_buyers = training.agg(F.sum("actual_spend")).first()[0] or 0
+    return float(usual_week) / 7 * horizon_days * float(from_earlier_buyers / revenue)
+
+
 def _backtest(orders: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int) -> _Backtest:
     training_cutoff = cutoff - timedelta(days=horizon_days)
     histories = stage(_histories(orders, customers, [training_cutoff, cutoff], horizon_days))

@@ -6,6 +6,7 @@ the weekly rhythm and the season come from the whole shop's order counts, which
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ _SHARE_DAYS = 182
 _RHYTHM_WEEKS = 52
 _SEASON_YEARS = 2
 _YEAR_DAYS = 365
+_SPIKE_FACTOR = 4
 # A weekday or season is only believed to differ from the others as far as it outweighs this many orders.
 _PRIOR_ORDERS = 10
 
@@ -35,7 +37,8 @@ def forecast_revenue(orders: DataFrame, customers: DataFrame, cutoff: date, days
     remembered = daily.where(day.between(-_SEASON_YEARS * _YEAR_DAYS - _LEVEL_DAYS, 0))
     shop_orders = dict(remembered.groupBy("day").sum("orders").collect())
     recent_orders = max(_orders_in(shop_orders, last_day=0, days=_SHARE_DAYS), 1)
-    parts_of_recent = [expected_orders(shop_orders, ahead) / recent_orders for ahead in range(1, days + 1)]
+    ordinary = without_spikes(shop_orders)
+    parts_of_recent = [expected_orders(ordinary, ahead) / recent_orders for ahead in range(1, days + 1)]
 
     countries = daily.groupBy("country").agg(
         F.min(day).alias("first_day"),
@@ -55,6 +58,15 @@ def forecast_revenue(orders: DataFrame, customers: DataFrame, cutoff: date, days
     )
 
 
+def without_spikes(history: Mapping[int, int]) -> dict[int, int]:
+    """Orders by day, with a flash sale or a backfill put back to the median of the days around it."""
+    ordinary = {}
+    for day, orders in history.items():
+        usual = median_low(history.get(near, 0) for near in range(day - 7, min(day + 7, 0) + 1))
+        ordinary[day] = usual if usual and orders > _SPIKE_FACTOR * usual + _PRIOR_ORDERS else orders
+    return ordinary
+
+
 def expected_orders(history: Mapping[int, int], ahead: int) -> float:
     """The orders expected `ahead` days after the cutoff. `history` counts orders by day, the cutoff being 0."""
     level = _orders_in(history, last_day=0, days=_LEVEL_DAYS) / _LEVEL_DAYS

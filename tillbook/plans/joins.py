@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.plans.probing import is_small, probe, shuffle_partitions
 
@@ -44,6 +45,16 @@ def lookup(
     return facts.join(dimension, keys, how)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`table` without the rows whose `key` is not in `wanted`, if a broadcast can tell; else all of it.
+
+    An outer join or a grouping with a small feed shuffles the whole stored table. After this step it
+    only scans it.
+    """
+    keys = wanted.select(key).distinct()
+    return table.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else table
+
+
 @dataclass(frozen=True)
 class Salting:
     """How to cut the hot keys of a join. `parts` is a SQL expression for the number of parts of a row's key.

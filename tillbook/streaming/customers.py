@@ -11,6 +11,7 @@ from tillbook.functions.money import total
 from tillbook.functions.status import STANDARD_POLICY, ChurnPolicy
 from tillbook.operators.churn import status_changes
 from tillbook.operators.parents import customer_totals
+from tillbook.plans.joins import narrowed
 from tillbook.sources.warehouse import Draft, Release, Warehouse
 from tillbook.streaming.live import FoldedTable, LiveJob, cached, latest
 
@@ -114,9 +115,9 @@ class SignupConversion(LiveJob):
         sums = F.sum("orders").alias("orders"), total("revenue").alias("revenue")
         daily = unsettled.groupBy("customer_id", "order_date").agg(F.min("order_id").alias("order_id"), *sums)
         delay = F.datediff("order_date", "registration_date")
-        relevant = daily.join(self.SIGNUPS.read(draft), "customer_id", "left").where(
-            delay.isNull() | delay.between(0, self._days)
-        )
+        # A customer arrives once, so the sign-ups need no folding.
+        signups = narrowed(draft.read(self.SIGNUPS.name).drop("release"), unsettled, "customer_id")
+        relevant = daily.join(signups, "customer_id", "left").where(delay.isNull() | delay.between(0, self._days))
         with cached(relevant):
             first_order = F.min(F.struct("order_date", "order_id")).alias("first_order")
             early = relevant.where(delay.isNotNull()).groupBy("customer_id").agg(*sums, first_order)
