@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, days_ago, order, rows_of, write_ta
 from tillbook.queries import streams
 from tillbook.queries.index import QUERIES, statement_of
 from tillbook.sources.folders import Folder
-from tillbook.streaming.live import FoldedTable, latest
+from tillbook.streaming.tables import FoldedTable, GrowingTable, latest
 
 STREAMED_TABLES = {
     "stream_order_intake": ["order_feed"],
@@ -80,12 +80,17 @@ def test_a_lost_checkpoint_stops_the_job_rather_than_skipping_batches(spark, sma
         streams.stream_revenue_growth(spark, small_shop, warehouse.root)
 
 
-def test_folding_a_table_keeps_its_content(spark, warehouse):
-    table = FoldedTable("totals", ["key"], {"sum": F.sum, "last": latest}, max_parts=2)
-    parts = []
-    for batch in ([(1, 1, "a"), (2, 1, "a")], [(1, 2, "b")], [(1, 4, "c"), (3, 1, "c")], [(3, 8, None)]):
+def test_merging_keeps_the_content_and_bounds_the_folders(spark, warehouse):
+    log = GrowingTable("log", ["key"], fan_in=3)
+    totals = FoldedTable("totals", ["key"], {"sum": F.sum, "last": latest}, fan_in=3)
+    rows = [(batch % 2, 2**batch, str(batch) if batch < 9 else None) for batch in range(10)]
+    folders = []
+    for row in rows:
         with warehouse.publishing() as draft:
-            table.add(draft, spark.createDataFrame(batch, "key long, sum long, last string"))
-        parts.append(len(draft.folders(table.name)))
-    assert parts == [1, 2, 1, 2]
-    assert rows_of(table.read(warehouse.current())) == [(1, 7, "c"), (2, 1, "a"), (3, 9, None)]
+            batch = spark.sql("SELECT ? AS key, BIGINT(?) AS sum, STRING(?) AS last", list(row))
+            log.add(draft, batch)
+            totals.add(draft, batch)
+        folders.append(len(draft.folders(log.name)))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(log.read(warehouse.current())) == sorted(rows)
+    assert rows_of(totals.read(warehouse.current())) == [(0, 341, "8"), (1, 682, None)]

@@ -19,6 +19,9 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._location, name))
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""
         if not self._files.exists(self._location):
@@ -48,6 +51,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._new_path(self._location, name)
-        if self._files.exists(target) or not self._files.rename(hidden, target):
+        if name in self or not self._files.rename(hidden, self._new_path(self._location, name)):
             raise FileExistsError(f"{self.path}/{name}")

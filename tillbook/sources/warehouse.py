@@ -58,9 +58,7 @@ class Release:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"{self.root} has no table {name!r}; it has {sorted(self.tables)}")
-        table = self.tables[name]
-        reader = self.spark.read.format(table.format).options(**FORMATS[table.format].read_options)
-        return reader.schema(StructType.fromJson(table.schema)).load(self.folders(name))
+        return self._scan(self.tables[name], self.folders(name))
 
     def read_or(self, name: str, initial: DataFrame | None) -> DataFrame:
         """The table, or the `initial` rows that it starts from while the warehouse doesn't have it."""
@@ -69,6 +67,10 @@ class Release:
     def read_shop(self) -> Shop:
         return Shop(*(self.read(spec.name) for spec in TABLES))
 
+    def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.format(table.format).options(**FORMATS[table.format].read_options)
+        return reader.schema(StructType.fromJson(table.schema)).load(folders)
+
 
 class Draft(Release):
     """The next release while it is written. Its own job can read and check it; nobody else sees it."""
@@ -89,6 +91,12 @@ class Draft(Release):
     def append_all(self, frames: Mapping[str, DataFrame]) -> None:
         self._side_by_side(self.append, frames)
 
+    def take_latest(self, name: str, appends: int) -> DataFrame:
+        """Take the rows of the table's last `appends` out of this release, to append them again as one."""
+        table, taken = self.tables[name], self.folders(name)[-appends:]
+        self.tables[name] = StoredTable(table.folders[:-appends], table.schema, table.format)
+        return self._scan(table, taken)
+
     def drop(self, name: str) -> None:
         """Leave the table, if there is one, out of this release."""
         self.tables.pop(name, None)
@@ -117,12 +125,17 @@ class Warehouse:
         self.spark = spark
         self._root = Folder(spark, root)
         self._releases = self._root / "releases"
+        self._last_seen = 0
         self.root = self._root.path
 
     def current(self) -> Release:
         """The latest release, which has no tables in a new warehouse."""
-        names = self._releases.names()
-        return self._load(names[-1]) if names else Release(self.spark, self.root)
+        # A stream asks once per batch, so the releases are listed only when there is none to go on from.
+        if _file_name(self._last_seen) not in self._releases:
+            self._last_seen = max(self._numbers(), default=0)
+        while _file_name(self._last_seen + 1) in self._releases:
+            self._last_seen += 1
+        return self._load(self._last_seen) if self._last_seen else Release(self.spark, self.root)
 
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
@@ -136,7 +149,7 @@ class Warehouse:
         if (draft.tables, draft.notes) != (base.tables, base.notes):
             tables = {name: asdict(table) for name, table in draft.tables.items()}
             text = json.dumps({"tables": tables, "notes": draft.notes})
-            self._releases.create_text(f"{draft.number:010d}.json", text)
+            self._releases.create_text(_file_name(draft.number), text)
             written = sorted(name for name, table in draft.tables.items() if table != base.tables.get(name))
             _log.info("Published release %d of %s: %s", draft.number, self.root, ", ".join(written))
 
@@ -144,14 +157,21 @@ class Warehouse:
         """The paths that none of the last `keep` releases needs. Ask while no job is writing."""
         if keep < 1:
             raise ValueError("the current release must be kept")
-        names = self._releases.names()
-        kept = [self._load(name) for name in names[-keep:]]
+        numbers = self._numbers()
+        kept = map(self._load, numbers[-keep:])
         needed = {folder for release in kept for table in release.tables for folder in release.folders(table)}
         stored = [f"{self.root}/tables/{name}" for name in (self._root / "tables").names()]
-        old_releases = [f"{self._releases.path}/{name}" for name in names[:-keep]]
+        old_releases = [f"{self._releases.path}/{_file_name(number)}" for number in numbers[:-keep]]
         return old_releases + [folder for folder in stored if folder not in needed]
 
-    def _load(self, file_name: str) -> Release:
-        content = json.loads(self._releases.read_text(file_name))
+    def _numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._releases.names()]
+
+    def _load(self, number: int) -> Release:
+        content = json.loads(self._releases.read_text(_file_name(number)))
         tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
-        return Release(self.spark, self.root, int(file_name.removesuffix(".json")), tables, content["notes"])
+        return Release(self.spark, self.root, number, tables, content["notes"])
+
+
+def _file_name(release_number: int) -> str:
+    return f"{release_number:010d}.json"

@@ -13,7 +13,8 @@ from tillbook.operators.churn import status_changes
 from tillbook.operators.parents import customer_totals
 from tillbook.plans.joins import narrowed
 from tillbook.sources.warehouse import Draft, Release, Warehouse
-from tillbook.streaming.live import FoldedTable, LiveJob, cached, latest
+from tillbook.streaming.live import LiveJob, cached
+from tillbook.streaming.tables import FoldedTable, GrowingTable, latest
 
 
 class ChurnStatus(LiveJob):
@@ -90,7 +91,7 @@ class SignupConversion(LiveJob):
     A stream-to-stream join would instead hold every order for good, as no watermark may expire it.
     """
 
-    SIGNUPS = FoldedTable("signups", ["customer_id"], {"registration_date": F.min})
+    SIGNUPS = GrowingTable("signups", ["customer_id"])
     EARLY_ORDERS = FoldedTable(
         "signup_orders", ["customer_id"], {"orders": F.sum, "revenue": total, "first_order": F.min}
     )
@@ -107,7 +108,7 @@ class SignupConversion(LiveJob):
         return union_all([customers.select("customer_id", "registration_date"), placed])
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        self.SIGNUPS.add(draft, batch.where(F.col("registration_date").isNotNull()))
+        self.SIGNUPS.add(draft, batch.select("customer_id", "registration_date").dropna())
 
         unsettled = batch.where(F.col("order_id").isNotNull()).drop("registration_date")
         if self.WAITING in draft:
@@ -115,8 +116,7 @@ class SignupConversion(LiveJob):
         sums = F.sum("orders").alias("orders"), total("revenue").alias("revenue")
         daily = unsettled.groupBy("customer_id", "order_date").agg(F.min("order_id").alias("order_id"), *sums)
         delay = F.datediff("order_date", "registration_date")
-        # A customer arrives once, so the sign-ups need no folding.
-        signups = narrowed(draft.read(self.SIGNUPS.name).drop("release"), unsettled, "customer_id")
+        signups = narrowed(self.SIGNUPS.read(draft), unsettled, "customer_id")
         relevant = daily.join(signups, "customer_id", "left").where(delay.isNull() | delay.between(0, self._days))
         with cached(relevant):
             first_order = F.min(F.struct("order_date", "order_id")).alias("first_order")

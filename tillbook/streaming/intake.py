@@ -15,9 +15,11 @@ from tillbook.functions.dates import hour_start
 from tillbook.functions.parsing import any_missing
 from tillbook.operators.feeds import accepted, rejected, screen_orders
 from tillbook.operators.parents import with_parents
+from tillbook.plans.joins import narrowed
 from tillbook.schema import ORDER_FEED
 from tillbook.sources.warehouse import Draft, Release, Warehouse
-from tillbook.streaming.live import FoldedTable, LiveJob, cached
+from tillbook.streaming.live import LiveJob, cached
+from tillbook.streaming.tables import FoldedTable, GrowingTable
 
 
 class _OrderFeedJob(LiveJob):
@@ -31,51 +33,56 @@ class _OrderFeedJob(LiveJob):
 class OrderIntake(_OrderFeedJob):
     """Lands each usable line once, typed and enriched, and quarantines each other line once."""
 
-    LANDED = "order_lines"
-    QUARANTINE = "order_lines_quarantine"
+    LANDED = GrowingTable("order_lines", ["line_id"])
+    QUARANTINE = GrowingTable("order_lines_quarantine", ["line_id"])
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         fresh = _unseen_lines(batch, draft, [self.LANDED, self.QUARANTINE])
         days_late = F.datediff(F.col("received_at").cast("date"), "order_date")
         with cached(screen_orders(fresh, *self._parents, ["country"], ["category"], skew_of=batch)) as vetted:
-            landed = accepted(vetted, ORDER_FEED).withColumn("days_late", days_late)
-            draft.append_all({self.LANDED: landed, self.QUARANTINE: rejected(vetted, ORDER_FEED)})
+            self.LANDED.add(draft, accepted(vetted, ORDER_FEED).withColumn("days_late", days_late))
+            self.QUARANTINE.add(draft, rejected(vetted, ORDER_FEED))
 
     def result(self, release: Release) -> DataFrame:
-        return release.read(self.LANDED).drop("batch_id", "received_at")
+        return self.LANDED.read(release).drop("batch_id", "received_at")
 
 
 class FeedHealth(_OrderFeedJob):
     """Counts per hour of receipt: deliveries, distinct lines, and lines with missing or unknown values."""
 
     COUNTS = ("deliveries", "line_count", "missing_lines", "unknown_customer_lines", "unknown_product_lines")
-    HOURS = FoldedTable("feed_health", ["hour_start"], dict.fromkeys(COUNTS, F.sum), max_parts=1)
-    SEEN = FoldedTable("feed_health_lines", ["line_id"], {})
+    HOURS = FoldedTable("feed_health", ["hour_start"], dict.fromkeys(COUNTS, F.sum), small=True)
+    SEEN = GrowingTable("feed_health_lines", ["line_id"])
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         hour = hour_start("received_at").alias("hour_start")
-        deliveries = batch.groupBy(hour).agg(F.count("*").alias("deliveries"))
-        with cached(_unseen_lines(batch, draft, [self.SEEN.name])) as fresh:
-            linked = with_parents(fresh, *self._parents, spread="line_id", skew_of=batch)
-            lines = linked.groupBy(hour).agg(
+        missing = any_missing(ORDER_FEED.fields).alias("missing")
+        deliveries = batch.select("line_id", hour, missing, "customer_id", "product_id")
+        fresh = _unseen_lines(deliveries, draft, [self.SEEN])
+        lines = (
+            with_parents(fresh, *self._parents, spread="line_id", skew_of=deliveries)
+            .groupBy("hour_start")
+            .agg(
                 F.count("*").alias("line_count"),
-                F.count_if(any_missing(ORDER_FEED.fields)).alias("missing_lines"),
+                F.count_if("missing").alias("missing_lines"),
                 (F.count("customer_id") - F.count_if("known_customer")).alias("unknown_customer_lines"),
                 (F.count("product_id") - F.count_if("known_product")).alias("unknown_product_lines"),
             )
-            self.HOURS.add(draft, deliveries.join(lines, "hour_start", "left").fillna(0))
-            self.SEEN.add(draft, fresh)
+        )
+        hours = deliveries.groupBy("hour_start").agg(F.count("*").alias("deliveries"))
+        self.HOURS.add(draft, hours.join(lines, "hour_start", "left").fillna(0))
+        self.SEEN.add(draft, fresh.select("line_id"))
 
     def result(self, release: Release) -> DataFrame:
         return self.HOURS.read(release)
 
 
-def _unseen_lines(batch: DataFrame, draft: Draft, tables: Sequence[str]) -> DataFrame:
+def _unseen_lines(batch: DataFrame, draft: Draft, tables: Sequence[GrowingTable]) -> DataFrame:
     """The batch's distinct lines that are in none of `tables`."""
     lines = batch.distinct()
-    if tables[0] not in draft:
+    if tables[0].name not in draft:
         return lines
-    # Line ids mostly rise, so this range lets Parquet's statistics skip nearly all earlier files.
-    lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
-    seen = union_all(draft.read(name).select("line_id") for name in tables)
-    return lines.join(seen.where(F.col("line_id").between(lowest, highest)), "line_id", "left_anti")
+    # Line ids mostly rise, so this range lets Parquet's statistics skip nearly all earlier rows.
+    in_range = F.col("line_id").between(*batch.agg(F.min("line_id"), F.max("line_id")).first())
+    seen = union_all(table.read(draft).select("line_id") for table in tables).where(in_range)
+    return lines.join(narrowed(seen, batch, "line_id"), "line_id", "left_anti")

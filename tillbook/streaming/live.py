@@ -1,12 +1,10 @@
-"""What all streaming jobs share: exactly-once publishing, and tables that take small updates cheaply."""
+"""What all streaming jobs share: starting, resuming and publishing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.warehouse import Draft, Release, Warehouse
@@ -73,42 +71,6 @@ class LiveJob(ABC):
                 )
 
 
-@dataclass(frozen=True)
-class FoldedTable:
-    """A table with one row per key to which a batch adds only its own rows.
-
-    Readers fold the rows of a key into one, with an aggregate per column. Once there are `max_parts`
-    additions the table is rewritten folded, which bounds what reading costs.
-    """
-
-    name: str
-    keys: Sequence[str]
-    folds: Mapping[str, Callable[[str], Column]]
-    max_parts: int = 32
-
-    def add(self, draft: Draft, rows: DataFrame) -> None:
-        """Add a batch's rows, at most one per key."""
-        rows = rows.select(*self.keys, *self.folds, F.lit(draft.number).alias("release"))
-        if len(draft.folders(self.name)) < self.max_parts:
-            draft.append(self.name, rows)
-        else:
-            folded = self._fold(draft.read(self.name).union(rows))
-            draft.replace(self.name, folded.sortWithinPartitions(*self.keys))
-
-    def read(self, release: Release) -> DataFrame:
-        rows = release.read(self.name)
-        return (rows if len(release.folders(self.name)) == 1 else self._fold(rows)).drop("release")
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        folds = {**self.folds, "release": F.max}
-        return rows.groupBy(*self.keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
-
-
-def latest(column: str) -> Column:
-    """The fold of a `FoldedTable` under which the most recently added value wins."""
-    return F.max_by(column, "release")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several writes of one batch. Lost blocks are recomputed from the batch's files."""

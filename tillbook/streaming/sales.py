@@ -8,7 +8,8 @@ from tillbook.operators.parents import with_customer
 from tillbook.operators.products import best_sellers
 from tillbook.operators.sales import growth_report, monthly_revenue
 from tillbook.sources.warehouse import Draft, Release, Warehouse
-from tillbook.streaming.live import FoldedTable, LiveJob
+from tillbook.streaming.live import LiveJob
+from tillbook.streaming.tables import FoldedTable
 
 
 class DailySales(LiveJob):
@@ -18,7 +19,7 @@ class DailySales(LiveJob):
     """
 
     DAYS = FoldedTable(
-        "daily_sales", ["country", "order_date"], {"total_orders": F.sum, "total_revenue": total}, max_parts=1
+        "daily_sales", ["country", "order_date"], {"total_orders": F.sum, "total_revenue": total}, small=True
     )
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame):
