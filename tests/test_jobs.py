@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, customer, frame, order, product, rows_of, shop_of
 from tillbook.jobs import churn_state, feeds, reload, tables
 from tillbook.jobs.dashboard import read_dashboard, refresh_dashboard
+from tillbook.jobs.deletes import delete_customers
 from tillbook.jobs.tables import ChecksFailed
 from tillbook.operators.churn import customer_statuses
 from tillbook.operators.maintenance import assign_keys
 from tillbook.queries.defaults import AS_OF
 from tillbook.queries.index import QUERIES, statement_of
 from tillbook.queries.loads import shop_analysis_run
-from tillbook.schema import CUSTOMER_FEED, CUSTOMERS, ORDERS, PRODUCT_FEED, PRODUCTS
+from tillbook.schema import CUSTOMER_FEED, CUSTOMERS, ORDER_FEED, ORDERS, PRODUCT_FEED, PRODUCTS
 from tillbook.sources.folders import Folder
 from tillbook.sources.inputs import Inputs
 
@@ -70,6 +71,18 @@ def test_a_feed_loaded_in_overlapping_parts_equals_the_whole(spark, awkward_shop
     assert warehouse.read(CUSTOMER_FEED.quarantine).drop("outcome").subtract(lines).isEmpty()
 
 
+def test_orders_are_checked_against_the_customers_that_earlier_jobs_left(spark, warehouse, sound_shop):
+    moment = datetime(2026, 1, 2)
+    signup = (1, 1, moment, "Person 21", "p21@shop.test", None, "2026-01-02")
+    feeds.append_customer_feed(warehouse, frame(spark, CUSTOMER_FEED, [signup]), sound_shop.customers)
+    delete_customers(warehouse, spark.range(10, 11).toDF("customer_id"), initial_orders=sound_shop.orders)
+
+    lines = [(buyer, 1, moment, 100 + buyer, buyer, 5, "2026-01-02", "1", "10") for buyer in (10, 21)]
+    feeds.append_order_feed(warehouse, frame(spark, ORDER_FEED, lines), sound_shop)
+    outcomes = feeds.line_outcomes(warehouse.current(), ORDER_FEED)
+    assert rows_of(outcomes, "line_id", "outcome") == [(10, "unknown_customer"), (21, "loaded")]
+
+
 def test_a_feed_loads_afresh_into_a_replaced_table(spark, awkward_shop, warehouse):
     inputs = Inputs(spark, awkward_shop)
     feeds.append_product_feed(warehouse, inputs.read(PRODUCT_FEED), inputs.products)

@@ -64,8 +64,9 @@ class Release:
         """The table, or the `initial` rows that it starts from while the warehouse doesn't have it."""
         return initial if initial is not None and name not in self else self.read(name)
 
-    def read_shop(self) -> Shop:
-        return Shop(*(self.read(spec.name) for spec in TABLES))
+    def read_shop(self, initial: Shop | None = None) -> Shop:
+        stand_ins = initial.by_spec() if initial else {}
+        return Shop(*(self.read_or(spec.name, stand_ins.get(spec)) for spec in TABLES))
 
     def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(table.format).options(**FORMATS[table.format].read_options)
@@ -121,6 +122,8 @@ class Draft(Release):
 
 
 class Warehouse:
+    """The releases under `root`, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
