@@ -42,6 +42,13 @@ def test_sets_count_the_largest_account_and_reach_any_size(spark):
     assert rows_of(frequent_product_sets(orders_of(spark, baskets), min_buyers=4, min_share=0)) == expected
 
 
+def test_a_billion_possible_pairs_of_a_few_accounts_are_never_listed(spark):
+    catalogue = range(30_000)
+    baskets = [set(catalogue)] * 4 + [set(catalogue[start : start + 10]) for start in catalogue[::10]]
+    found = product_pairs(orders_of(spark, baskets)).groupBy("shared_buyers").count()
+    assert rows_of(found) == [(5, 3000 * 45)]
+
+
 def test_the_share_of_buyers_is_compared_exactly(spark):
     baskets = [{1, 2}] * 7 + [{3, 4}] * 6 + [{5}] * 87
     assert rows_of(product_pairs(orders_of(spark, baskets), min_share=0.07), "product_a", "product_b") == [(1, 2)]

@@ -11,6 +11,8 @@ from tillbook.jobs.dashboard import MART_VIEW, publish_mart
 from tillbook.jobs.tables import start_over
 from tillbook.operators import churn, sales, spending
 from tillbook.operators.parents import with_parents
+from tillbook.plans.probing import is_small
+from tillbook.plans.staging import stage
 from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Shop
 from tillbook.sources import catalog
 from tillbook.sources.warehouse import Release, Warehouse
@@ -37,7 +39,11 @@ def run_analysis(warehouse: Warehouse, source: Shop, as_of: date, database: str)
     """
     with warehouse.publishing() as draft:
         start_over(draft, {CUSTOMERS: source.customers, PRODUCTS: source.products})
-        linked = with_parents(source.orders, draft.read(CUSTOMERS.name), draft.read(PRODUCTS.name))
+        parent_keys = [draft.read(parent.name).select(parent.key) for parent in ORDERS.parents]
+        linked = with_parents(source.orders, *parent_keys)
+        if not all(map(is_small, parent_keys)):
+            # The loaded and the rejected orders would otherwise each repeat the joins' shuffles.
+            linked = stage(linked)
         sound = F.col("known_customer") & F.col("known_product")
         start_over(draft, {ORDERS: linked.where(sound).select(*ORDERS.columns)})
         draft.replace_all({REJECTED_ORDERS: linked.where(~sound), **reports(draft.read_shop(), as_of)})

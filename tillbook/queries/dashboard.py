@@ -148,8 +148,8 @@ def filtered_kpis(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Data
 
 
 _FILTERED_ORDERS = f"""(
-    SELECT filter_id, v.* FROM dashboard_filters f, ({CUSTOMER_ORDER_VIEW_SQL}) v
-    WHERE order_id IS NOT NULL
+    SELECT filter_id, v.* FROM dashboard_filters f JOIN ({CUSTOMER_ORDER_VIEW_SQL}) v
+       ON order_id IS NOT NULL
       AND (countries IS NULL OR list_contains(countries, country))
       AND (statuses IS NULL OR list_contains(statuses, churn_status))
       AND (f.product_id IS NULL OR f.product_id = v.product_id)

@@ -81,7 +81,7 @@ class TrendingProducts(LiveJob):
         self.SALES.add(draft, sold)
 
         period_end = F.explode(F.sequence("order_date", F.date_add("order_date", self._reach))).alias("period_end")
-        # One row per calendar day at most.
+        # The calendar bounds this, however large the batch is.
         touched = F.broadcast(batch.select("order_date").distinct().select(period_end))
         span = batch.agg(F.date_sub(F.min("order_date"), self._reach), F.date_add(F.max("order_date"), self._reach))
         sales = (
