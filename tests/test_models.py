@@ -132,6 +132,17 @@ def test_a_shop_too_young_to_learn_from_still_gets_predictions(spark):
     assert [row[-1] for row in rows_of(segment_buyers(orders, customers, AS_OF))] == [2, 1, 1]
 
 
+@pytest.mark.parametrize("leavers_idle_days, expected", [(100, [0.5, 0.5]), (300, [0, 1])])
+def test_buyers_who_are_all_alike_or_cleanly_split_can_be_learned(spark, leavers_idle_days, expected):
+    stayers = [order(2 * key + again, key, day=days_ago(100 - 50 * again)) for key in range(30) for again in (0, 1)]
+    leavers = [order(key, key, day=days_ago(leavers_idle_days)) for key in range(100, 130)]
+    # These two look today as the stayers and the leavers did 90 days ago.
+    lookalikes = [order(900, 900, day=days_ago(10)), order(901, 901, day=days_ago(leavers_idle_days - 90))]
+    shop = shop_of(spark, map(customer, range(902)), orders=stayers + leavers + lookalikes)
+    predicted = rows_of(predict_churn(shop.orders, shop.customers, AS_OF))
+    assert [row[1] for row in predicted[-2:]] == pytest.approx(expected, abs=0.05)
+
+
 @pytest.mark.parametrize("shop", ["awkward_shop", "medium_shop"])
 @pytest.mark.usefixtures("without_broadcasts")
 def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, request, shop):

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from statistics import median
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,7 +123,10 @@ def _fit_churn(training: DataFrame) -> Column:
 
     features = _features()
     rows = training.select(array_to_vector(F.array(*features)), F.col("churned").cast("double"))
-    model = LogisticRegression(regParam=0.003, tol=1e-4).fit(rows.toDF("features", "label"))
+    # A small shop's weights are held back more firmly; the floor keeps the fit stable where features overlap.
+    shrinkage = max(_MIN_EXAMPLES_PER_OUTCOME / sum(examples.values()), 0.001)
+    # With so few features, reweighted least squares takes far fewer passes than `LogisticRegression`.
+    model = GeneralizedLinearRegression(family="binomial", regParam=shrinkage).fit(rows.toDF("features", "label"))
     # The last digits vary with the order in which tasks finish; without them a rerun repeats exactly.
     intercept, *weights = (round(float(value), 5) for value in (model.intercept, *model.coefficients))
     log_odds = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))

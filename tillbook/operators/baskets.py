@@ -31,7 +31,7 @@ class _Baskets:
 def product_pairs(orders: DataFrame, min_buyers: int = 5, min_share: float = 0.001) -> DataFrame:
     """Pairs of products with enough common buyers, in number and as a share of all, with their lift."""
     baskets = _baskets(orders, min_buyers, min_share)
-    lift = F.col("shared_buyers") * float(baskets.customers) / F.col("buyers_a") / F.col("buyers_b")
+    lift = F.col("shared_buyers") * float(baskets.customers) / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
     return (
         _frequent_pairs(baskets)
         .join(baskets.products.toDF("product_a", "buyers_a"), "product_a")
