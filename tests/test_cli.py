@@ -1,7 +1,9 @@
 import pytest
 
+from tests.support import settings
 from tillbook.cli import build_parser, main
 from tillbook.queries.index import QUERIES
+from tillbook.session import build_session
 
 
 def test_help_lists_every_query():
@@ -9,6 +11,12 @@ def test_help_lists_every_query():
     assert [name for name in QUERIES if name not in listing] == []
 
 
+def test_a_chosen_setting_outranks_the_default(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_options_reach_the_query_and_the_result_is_saved(spark, small_shop, tmp_path):
     target = str(tmp_path / "result")
     main(["customer_churn", small_shop, "--as-of", "2030-01-01", "--save", target])

@@ -35,7 +35,7 @@ def exact_quotient(numerator, denominator):
 money = st.one_of(st.integers(-400, 400), st.integers(-(10**13), 10**13)).map(lambda cents: Decimal(cents) / 100)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(pairs=st.lists(st.tuples(money, money), min_size=30, max_size=60))
 def test_quotients_equal_exact_fractions(spark, pairs):
     results = evaluate(spark, F.array(ratio("a", "b"), percent("a", "b")), TWO_TOTALS, pairs)

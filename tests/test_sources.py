@@ -11,6 +11,8 @@ from tillbook.jobs.database import copy_shop
 from tillbook.operators.mart import customer_order_mart
 from tillbook.queries.dashboard import customer_order_view
 from tillbook.queries.defaults import AS_OF
+from tillbook.schema import ORDERS
+from tillbook.sources.catalog import register_table
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.jdbc import embedded_database
 from tillbook.sources.layout import OrderLayout, write_order_layout
@@ -70,6 +72,16 @@ def test_the_view_follows_its_tables_and_passes_filters_down(spark, tmp_path):
     assert "EqualTo(country,Ardovia)" in plan_of(view.where("country = 'Ardovia'"))
 
 
+def test_publishing_again_picks_up_moved_and_added_files(spark, tmp_path):
+    folder = write_tables(tmp_path, {"shop_customers": [customer(1)], "shop_orders": [order(1)]})
+    assert customer_order_view(spark, folder, database="moving").count() == 1
+    write_tables(folder, {"shop_orders": [order(2)]})
+    assert customer_order_view(spark, folder, database="moving").count() == 2
+
+    register_table(spark, "moving", ORDERS, str(tmp_path / "gone"))
+    assert customer_order_view(spark, folder, database="moving").count() == 2
+
+
 def test_an_export_is_plain_csv_that_reads_back_whole_and_replaces_the_last(spark, warehouse):
     people = [customer(key, name=text, country=text) for key, text in enumerate(HOSTILE_TEXTS)]
     customers, _, orders = shop_of(spark, people, orders=[order(1)])

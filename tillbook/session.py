@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # A second line of defence behind `plans.joins.lookup`, worth an extra shuffle when it fires.
@@ -19,7 +19,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+}
+
+# Settings that can only be made before a session starts.
+_AT_START = {
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -31,6 +35,11 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. `DEFAULTS` give way to `settings`, `spark-submit` and the cluster's own."""
+    builder = SparkSession.builder.appName("tillbook").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in DEFAULTS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark
