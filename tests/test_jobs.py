@@ -1,4 +1,7 @@
-"""What the batch jobs leave behind when they stop, fail a check or run again."""
+"""What the batch jobs leave behind when they stop, fail a check or run again.
+
+The names and addresses are made up for the tests.
+"""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -7,13 +10,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, customer, frame, order, product, rows_of, shop_of
+from tests.support import assert_matches_sql, customer, frame, order, product, rows_of, shop_of, write_tables
 from tillbook.jobs import churn_state, feeds, reload, tables
 from tillbook.jobs.dashboard import read_dashboard, refresh_dashboard
 from tillbook.jobs.deletes import delete_customers
 from tillbook.jobs.tables import ChecksFailed
 from tillbook.operators.churn import customer_statuses
 from tillbook.operators.maintenance import assign_keys
+from tillbook.queries.churn import churn_incremental_refresh
 from tillbook.queries.defaults import AS_OF
 from tillbook.queries.index import QUERIES, statement_of
 from tillbook.queries.loads import shop_analysis_run
@@ -129,6 +133,16 @@ def test_an_append_that_breaks_a_rule_adds_nothing(spark, warehouse, sound_shop,
     assert warehouse.current().number == draft.number
 
 
+def test_an_append_ignores_old_faults_but_not_a_misspelt_column(spark, warehouse):
+    with warehouse.publishing() as draft:
+        draft.replace(CUSTOMERS.name, frame(spark, CUSTOMERS, [customer(1), customer(1)]))
+    newcomer = frame(spark, CUSTOMERS, [customer(2)])
+    with pytest.raises(ValueError, match="no column county"):
+        tables.append_rows(warehouse, CUSTOMERS, newcomer.withColumnRenamed("country", "county"))
+    tables.append_rows(warehouse, CUSTOMERS, newcomer)
+    assert warehouse.read(CUSTOMERS.name).count() == 3
+
+
 def test_the_gate_releases_sound_tables_only(spark, warehouse, sound_shop):
     assert tables.release_if_sound(warehouse, sound_shop).released
     gate = tables.release_if_sound(warehouse, sound_shop._replace(orders=frame(spark, ORDERS, [order(1, 10, 99)])))
@@ -184,3 +198,13 @@ def test_a_refreshed_churn_state_equals_a_full_rebuild(spark, awkward_shop, ware
         churn_state.refresh_churn_state(warehouse, customers, new_orders, AS_OF)
         assert rows_of(warehouse.read(churn_state.CHURN_STATE)) == rebuilt
         assert warehouse.read(churn_state.CHURN_CHANGES).isEmpty() != changes_expected
+
+
+def test_a_monthly_refresh_does_not_need_the_earlier_orders(spark, tmp_path, warehouse):
+    def refresh(as_of, orders):
+        folder = write_tables(tmp_path / str(as_of), {"shop_customers": [customer(1)], "shop_orders": orders})
+        return rows_of(churn_incremental_refresh(spark, folder, warehouse.root, as_of), "old_status", "new_status")
+
+    november = [order(1, day=date(2025, 11, 20), recorded=datetime(2025, 11, 20))]
+    assert refresh(date(2025, 11, 30), november) == [("Churned", "Active")]
+    assert refresh(date(2025, 12, 31), []) == [("Active", "At Risk")]

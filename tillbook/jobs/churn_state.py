@@ -11,12 +11,21 @@ from tillbook.sources.warehouse import Warehouse
 CHURN_STATE = "churn_state"
 CHURN_CHANGES = "churn_changes"
 
+_AS_OF_NOTE = "churn_state as of"
+
+
+def has_churn_state(warehouse: Warehouse, as_of: date) -> bool:
+    """Whether the stored state is the one for that day."""
+    return warehouse.current().notes.get(_AS_OF_NOTE) == as_of.isoformat()
+
 
 def rebuild_churn_state(warehouse: Warehouse, customers: DataFrame, orders: DataFrame, as_of: date) -> None:
     """Publish every customer's last order date and status, from the full order history."""
     state = customer_statuses(customers, orders, as_of).select("customer_id", "last_order_date", "churn_status")
     with warehouse.publishing() as draft:
         draft.replace(CHURN_STATE, state)
+        draft.drop(CHURN_CHANGES)
+        draft.notes[_AS_OF_NOTE] = as_of.isoformat()
 
 
 def refresh_churn_state(warehouse: Warehouse, customers: DataFrame, new_orders: DataFrame, as_of: date) -> None:
@@ -30,3 +39,4 @@ def refresh_churn_state(warehouse: Warehouse, customers: DataFrame, new_orders:
             "old_last_order_date IS DISTINCT FROM new_last_order_date OR old_status IS DISTINCT FROM new_status"
         )
         draft.replace_all({CHURN_STATE: state, CHURN_CHANGES: changes})
+        draft.notes[_AS_OF_NOTE] = as_of.isoformat()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
@@ -147,7 +147,7 @@ def daily_rolling_kpis(
     days_in_order = Window.orderBy("calendar_date")
     trailing_revenue = F.sum("revenue").over(days_in_order.rowsBetween(1 - revenue_days, 0))
 
-    def marks_until(name: str, days_back: int):
+    def marks_until(name: str, days_back: int) -> Column:
         frame = days_in_order.rowsBetween(Window.unboundedPreceding, -days_back)
         return F.coalesce(F.sum(name).over(frame), F.lit(0))
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs.churn_state import CHURN_CHANGES, rebuild_churn_state, refresh_churn_state
+from tillbook.jobs.churn_state import CHURN_CHANGES, has_churn_state, rebuild_churn_state, refresh_churn_state
 from tillbook.operators import churn
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.defaults import AS_OF, warehouse_at
@@ -113,13 +113,17 @@ FROM outlook WHERE months_ahead > 0
 def churn_incremental_refresh(
     spark: SparkSession, folder: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store last month's churn state, roll it forward from the orders recorded since, and list who changed."""
+    """Roll last month's churn state forward from the orders recorded since, and list who changed.
+
+    Earlier orders are read only if `output` does not hold the state of last month's end.
+    """
     inputs, warehouse = Inputs(spark, folder), warehouse_at(spark, output)
     month_start = as_of.replace(day=1)
     recorded_since = F.col("created_at") >= F.lit(month_start).cast("timestamp_ntz")
     recorded_before = F.col("created_at").isNull() | ~recorded_since
     last_month_end = month_start - timedelta(days=1)
-    rebuild_churn_state(warehouse, inputs.customers, inputs.orders.where(recorded_before), last_month_end)
+    if not has_churn_state(warehouse, last_month_end):
+        rebuild_churn_state(warehouse, inputs.customers, inputs.orders.where(recorded_before), last_month_end)
     refresh_churn_state(warehouse, inputs.customers, inputs.orders.where(recorded_since), as_of)
     return warehouse.read(CHURN_CHANGES)
 
