@@ -71,7 +71,10 @@ def write_tables(folder, tables, files=1):
         directory = Path(folder) / f"{name}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
         for index in range(files):
-            pq.write_table(arrow_table(SCHEMAS[name], rows[index::files]), directory / f"{uuid.uuid4()}.parquet")
+            # Hidden until it is complete, so that a running stream never reads half a file.
+            unfinished = directory / "_unfinished"
+            pq.write_table(arrow_table(SCHEMAS[name], rows[index::files]), unfinished)
+            unfinished.rename(directory / f"{uuid.uuid4()}.parquet")
     return str(folder)
 
 

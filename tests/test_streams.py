@@ -9,10 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, days_ago, order, rows_of, write_tables
+from tests.support import assert_matches_sql, customer, days_ago, order, rows_of, write_tables
 from tillbook.queries import streams
 from tillbook.queries.index import QUERIES, statement_of
+from tillbook.schema import ORDERS
 from tillbook.sources.folders import Folder
+from tillbook.sources.inputs import Inputs
+from tillbook.streaming.sales import DailySales
 from tillbook.streaming.tables import FoldedTable, GrowingTable, latest
 
 STREAMED_TABLES = {
@@ -68,6 +71,22 @@ def test_a_late_order_withdraws_the_alerts_it_disproves(spark, tmp_path, warehou
     assert deliver_and_run(order(3, day=days_ago(69)), order(4, day=days_ago(9))) == []
 
 
+def test_a_running_stream_sees_customers_added_since_its_start(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "input", {"shop_customers": [customer(1)], "shop_orders": [order(1, 1)]})
+    inputs = Inputs(spark, folder)
+    job = DailySales(warehouse, inputs)
+    query = job.start(inputs.stream(ORDERS), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_tables(folder, {"shop_customers": [customer(2, "Belmarra")], "shop_orders": [order(2, 2)]})
+        # The first wait can end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(warehouse.current()), "country", "total_orders") == [("Ardovia", 1), ("Belmarra", 1)]
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     Path(tmp_path, "shop_orders.parquet").mkdir()
     assert streams.stream_revenue_growth(spark, str(tmp_path)).collect() == []

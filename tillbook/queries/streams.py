@@ -24,8 +24,7 @@ def stream_order_intake(
 ) -> DataFrame:
     """Validate arriving order lines, add country and category, and land each line exactly once."""
     inputs = Inputs(spark, folder)
-    job = OrderIntake(warehouse_at(spark, output), inputs.customers, inputs.products)
-    return job.run(inputs.stream(ORDER_FEED), every)
+    return OrderIntake(warehouse_at(spark, output), inputs).run(inputs.stream(ORDER_FEED), every)
 
 
 STREAM_ORDER_INTAKE_SQL = f"""
@@ -41,8 +40,7 @@ def stream_feed_health(
 ) -> DataFrame:
     """Watch the order feed by hour for redeliveries, missing values and unknown customers or products."""
     inputs = Inputs(spark, folder)
-    job = FeedHealth(warehouse_at(spark, output), inputs.customers, inputs.products)
-    return job.run(inputs.stream(ORDER_FEED), every)
+    return FeedHealth(warehouse_at(spark, output), inputs).run(inputs.stream(ORDER_FEED), every)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -66,7 +64,7 @@ def stream_sales_kpis(
 ) -> DataFrame:
     """Keep each country's daily order volume, revenue and average order value current."""
     inputs = Inputs(spark, folder)
-    return DailySales(warehouse_at(spark, output), inputs.customers).run(inputs.stream(ORDERS), every)
+    return DailySales(warehouse_at(spark, output), inputs).run(inputs.stream(ORDERS), every)
 
 
 STREAM_SALES_KPIS_SQL = f"""
@@ -108,7 +106,7 @@ def stream_churn_status(
 ) -> DataFrame:
     """Keep every customer's order count, spend, last order and churn status current."""
     inputs = Inputs(spark, folder)
-    return ChurnStatus(warehouse_at(spark, output), inputs.customers, as_of).run(inputs.stream(ORDERS), every)
+    return ChurnStatus(warehouse_at(spark, output), inputs, as_of).run(inputs.stream(ORDERS), every)
 
 
 STREAM_CHURN_STATUS_SQL = f"""

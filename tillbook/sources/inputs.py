@@ -17,7 +17,7 @@ DASHBOARD_FILTERS_SCHEMA = (
 
 
 class Inputs:
-    """The tables of one input folder. Only those that a job asks for need to exist."""
+    """The tables of one input folder, each as it is when asked for. The others need not exist."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark

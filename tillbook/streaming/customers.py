@@ -12,6 +12,7 @@ from tillbook.functions.status import STANDARD_POLICY, ChurnPolicy
 from tillbook.operators.churn import status_changes
 from tillbook.operators.parents import customer_totals
 from tillbook.plans.joins import narrowed
+from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Draft, Release, Warehouse
 from tillbook.streaming.live import LiveJob, cached
 from tillbook.streaming.tables import FoldedTable, GrowingTable, latest
@@ -29,14 +30,10 @@ class ChurnStatus(LiveJob):
     )
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        customers: DataFrame,
-        as_of: date | None = None,
-        policy: ChurnPolicy = STANDARD_POLICY,
+        self, warehouse: Warehouse, inputs: Inputs, as_of: date | None = None, policy: ChurnPolicy = STANDARD_POLICY
     ):
         super().__init__(warehouse)
-        self._customers = customers
+        self._inputs = inputs
         self._as_of = as_of
         self._policy = policy
 
@@ -49,7 +46,7 @@ class ChurnStatus(LiveJob):
     def result(self, release: Release) -> DataFrame:
         idle_days = days_since("last_order_date", self._as_of)
         return (
-            self._customers.select("customer_id")
+            self._inputs.customers.select("customer_id")
             .join(self.TOTALS.read(release), "customer_id", "left")
             .fillna({"total_orders": 0})
             .withColumn("churn_status", self._policy.status(idle_days))

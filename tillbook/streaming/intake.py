@@ -17,17 +17,22 @@ from tillbook.operators.feeds import accepted, rejected, screen_orders
 from tillbook.operators.parents import with_parents
 from tillbook.plans.joins import narrowed
 from tillbook.schema import ORDER_FEED
+from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Draft, Release, Warehouse
 from tillbook.streaming.live import LiveJob, cached
 from tillbook.streaming.tables import FoldedTable, GrowingTable
 
 
 class _OrderFeedJob(LiveJob):
-    """Vets lines against the customers and products that it was started with."""
+    """Vets lines against the customers and products that `inputs` holds when their batch runs."""
 
-    def __init__(self, warehouse: Warehouse, customers: DataFrame, products: DataFrame):
+    def __init__(self, warehouse: Warehouse, inputs: Inputs):
         super().__init__(warehouse)
-        self._parents = customers, products
+        self._inputs = inputs
+
+    @property
+    def _parents(self) -> tuple[DataFrame, DataFrame]:
+        return self._inputs.customers, self._inputs.products
 
 
 class OrderIntake(_OrderFeedJob):

@@ -7,6 +7,7 @@ from tillbook.functions.money import from_cents, ratio, to_cents, total
 from tillbook.operators.parents import with_customer
 from tillbook.operators.products import best_sellers
 from tillbook.operators.sales import growth_report, monthly_revenue
+from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Draft, Release, Warehouse
 from tillbook.streaming.live import LiveJob
 from tillbook.streaming.tables import FoldedTable
@@ -15,23 +16,24 @@ from tillbook.streaming.tables import FoldedTable
 class DailySales(LiveJob):
     """Orders, revenue and average order value per country and order date, for known customers.
 
-    Customers are joined batch by batch, because a join inside the stream cannot split a busy account.
+    The customers of `inputs` are joined batch by batch. A join inside the stream would neither see
+    those added since the start nor split a busy account.
     """
 
     DAYS = FoldedTable(
         "daily_sales", ["country", "order_date"], {"total_orders": F.sum, "total_revenue": total}, small=True
     )
 
-    def __init__(self, warehouse: Warehouse, customers: DataFrame):
+    def __init__(self, warehouse: Warehouse, inputs: Inputs):
         super().__init__(warehouse)
-        self._customers = customers
+        self._inputs = inputs
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("order_id", "customer_id", "order_date", "total_amount")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         sales = (
-            with_customer(batch, self._customers, "country")
+            with_customer(batch, self._inputs.customers, "country")
             .groupBy("country", "order_date")
             .agg(F.count("*").alias("total_orders"), total("total_amount").alias("total_revenue"))
         )
