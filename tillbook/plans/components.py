@@ -5,6 +5,8 @@ constant share per pass whatever its shape, so a chain of a million links needs
 over ever less data, where passing labels along it would need a million.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,20 @@ from tillbook.plans.joins import lookup
 from tillbook.plans.staging import stage, stage_and_count
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """Label the nodes of undirected `links` (node, neighbour) as (node, component).
 
-    A component is named after one of its nodes. Nodes linked only to themselves are left out.
+    A component is named after one of its nodes. Nodes linked only to themselves are left out. If
+    `finish` is given, it labels the contracted graph once at most `finish_at` links remain.
     """
     edges, remaining = stage_and_count(_simplified(links))
     merges = []
     while remaining:
+        if finish and remaining <= finish_at:
+            merges.append(stage(finish(edges)))
+            break
         merges.append(stage(_merge_targets(edges, seed=len(merges))))
         edges, remaining = stage_and_count(_simplified(_renamed(edges, merges[-1])))
     if not merges:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from pyspark.sql import functions as F
 from tillbook.session import is_local
 from tillbook.sources.folders import Folder
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under `spark.checkpoint.dir`. It is removed when the application ends."""
@@ -23,10 +29,7 @@ def stage(df: DataFrame) -> DataFrame:
     This cuts the lineage as `checkpoint()` does. In addition later readers prune its columns, and
     Spark knows its true size when choosing a join.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, f"{scratch_folder(df.sparkSession)}/rows")
 
 
 def stage_and_count(df: DataFrame) -> tuple[DataFrame, int]:
@@ -36,6 +39,28 @@ def stage_and_count(df: DataFrame) -> tuple[DataFrame, int]:
     return staged, written.get["rows"]
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
+    """A function like `stage` whose tables are removed when the block ends.
+
+    Within the block Spark also frees each step's shuffle files as soon as its table is written, so a
+    job of many steps needs the disk of its largest step rather than of them all. Whatever is to be
+    read after the block must go through `stage` inside it.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with Folder(spark, _shared_root(spark)).temporary_child() as folder:
+            yield lambda df: _written(df, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

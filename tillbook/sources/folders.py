@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,16 @@ class Folder:
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator["Folder"]:
+        """Create a folder of a new name in this one, and remove it again when the block ends."""
+        child = self / f"tillbook-{uuid.uuid4().hex}"
+        child.create_temporary()
+        try:
+            yield child
+        finally:
+            self._files.delete(child._location, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._location, name))
         try:
