@@ -55,8 +55,9 @@ def test_a_crowd_of_copies_and_near_copies_is_tiled_without_losing_or_doubling_a
     chain = [others[1:2]]
     for _ in range(10):
         chain.append(turned(chain[-1], 0.97, random))
-    vectors = np.vstack([others, crowd, 3 * crowd[:5], turned(crowd, 0.99999, random), *chain[1:]])
-    assert found(spark, vectors, part_values=40 * 32, sample_values=20 * 32) == by_brute_force(vectors)
+    near_copies = [turned(crowd, cosine, random) for cosine in (0.9999, 0.99, 0.975)]
+    vectors = np.vstack([others, crowd, 3 * crowd[:5], *near_copies, *chain[1:]])
+    assert found(spark, vectors, part_values=60 * 32) == by_brute_force(vectors)
 
 
 def test_odd_vectors_null_ids_repeated_rows_and_clashing_columns(spark):

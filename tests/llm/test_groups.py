@@ -3,12 +3,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import smallest_reachable, table
 from tests.support import rows_of
 from tillbook.llm.groups import components
 from tillbook.llm.tiles import TILE, in_tiles
+from tillbook.plans.staging import stage
 
 
 @pytest.mark.parametrize("links_per_task", [60, 1000])
@@ -19,10 +19,11 @@ def test_components_are_the_same_however_far_joins_contract_the_graph(spark, lin
     assert dict(rows_of(found)) == smallest_reachable(ids, links)
 
 
-def test_tiles_are_bounded_and_hold_each_pair_once_unless_both_members_are_settled(spark):
-    members = table(spark, [(int(one >= 300), one, 1) for one in range(310)], "cell long, id long, weight long")
+def test_tiles_are_bounded_and_hold_each_pair_once_unless_both_have_the_commonest_label(spark):
+    rows = [(int(one >= 300), one, 1, max(one, 199)) for one in range(310)]
+    members = table(spark, rows, "cell long, id long, weight long, label long")
     tiles = defaultdict(list)
-    for *tile, part, one in rows_of(in_tiles(members, 30, settled=F.col("id") < 200), *TILE, "part", "id"):
+    for *tile, part, one in rows_of(in_tiles(members, 30, stage), *TILE, "part", "id"):
         tiles[tuple(tile)].append((one, part))
     met = Counter(
         (one, other)

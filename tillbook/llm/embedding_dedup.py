@@ -4,6 +4,9 @@ Equal vectors are first folded into one. Each distinct vector then goes to its f
 that two close vectors nearly always share one, and a pair counts only in the first cell that it
 shares. A crowded cell is cut into tiles. A tile returns one row per linked vector, never its pairs.
 
+The vectors within half the linking angle of a centroid form its core. By the triangle inequality they
+all link with each other, so a huge group of near copies is counted instead of compared.
+
 There are a few cells per square root of the vectors, which balances assigning against comparing.
 """
 
@@ -18,13 +21,16 @@ from pyspark.sql import functions as F
 from tillbook.llm.groups import copy_classes, united, with_components
 from tillbook.llm.tiles import TILE, in_tiles
 from tillbook.llm.words import numbered
+from tillbook.plans.joins import lookup
 from tillbook.plans.probing import shuffle_partitions
-from tillbook.plans.staging import stage, temporary_stages
+from tillbook.plans.staging import Stage, stage, temporary_stages
 
 _CELLS_PER_ROOT = 3
 _SAMPLE_PER_CELL = 16
 _ITERATIONS = 8
 _PRODUCTS_PER_BLOCK = 2**20
+# Centroids are unit vectors only to single precision.
+_ROUNDING_MARGIN = 1e-5
 
 
 def embedding_duplicates(
@@ -52,8 +58,9 @@ def embedding_duplicates(
         members = hold(rows.groupBy("id").agg(F.max("digest").alias("digest")))
         vectors = rows.dropna(subset="digest").drop("id").dropDuplicates(["digest"])
         classes = hold(copy_classes(members).join(vectors, "digest"))
-        placed = hold(_with_cells(classes.drop("digest"), _fit_centroids(classes, sample_values), probes))
-        links = hold(_links(placed, threshold, part_values))
+        centroids = _kept_apart(_fit_centroids(classes, sample_values), threshold)
+        placed = hold(_with_cells(classes.drop("digest"), centroids, probes, threshold))
+        links = hold(_core_links(placed).union(_compared_links(placed, threshold, part_values, hold)))
         linked = links.groupBy("id").agg(F.sum("linked_copies").alias("linked_copies"))
         grouped = with_components(members, classes.drop("embedding").join(linked, "id", "left"), links)
         return stage(
@@ -94,26 +101,50 @@ def _fit_centroids(classes: DataFrame, sample_values: int) -> np.ndarray:
     return spherical_k_means(_directions(sample["embedding"].combine_chunks(), width).astype(np.float32), cells)
 
 
-def _with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
-    """Add each vector's nearest `cells`. Each vector length has cell numbers of its own."""
+def _kept_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """Without centroids that link with one kept before. They would scatter a group of near copies over many cells."""
+    kept = centroids[:0]
+    for block in _blocks(centroids, len(centroids)):
+        fresh = block[(block @ kept.T < threshold).all(axis=1)]
+        stays = np.ones(len(fresh), bool)
+        for index, cosines in enumerate(fresh @ fresh.T):
+            stays[index] = (cosines[:index][stays[:index]] < threshold).all()
+        kept = np.concatenate([kept, fresh[stays]])
+    return kept
+
+
+def _with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int, threshold: float) -> DataFrame:
+    """Add each vector's nearest `cells`, and its `core` if it is in one. Each vector length has cells of its own."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+    core_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+
+    @F.arrow_udf("cells array<long>, core long")
+    def place(embeddings: pa.Array) -> pa.Array:
+        (count, width), lengths = shared.value.shape, embeddings.value_lengths().to_numpy().astype(np.int64)
+        points = _directions(embeddings, width)
+        nearest = _nearest(points.astype(np.float32), shared.value, min(probes, count))
+        in_core = (lengths == width) & (np.einsum("ij,ij->i", points, shared.value[nearest[:, 0]]) >= core_cosine)
+        numbers = nearest + count * lengths[:, None]
+        cells = pa.ListArray.from_arrays(np.arange(len(numbers) + 1) * numbers.shape[1], numbers.ravel())
+        return pa.StructArray.from_arrays([cells, pa.array(numbers[:, 0], mask=~in_core)], ["cells", "core"])
+
+    return vectors.withColumn("place", place("embedding")).select(*vectors.columns, "place.*")
 
-    @F.arrow_udf("array<long>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        cells, width = shared.value.shape
-        nearest = _nearest(_directions(embeddings, width).astype(np.float32), shared.value, min(probes, cells))
-        numbers = nearest + cells * embeddings.value_lengths().to_numpy().astype(np.int64)[:, None]
-        return pa.ListArray.from_arrays(np.arange(len(numbers) + 1) * numbers.shape[1], numbers.ravel())
 
-    return vectors.withColumn("cells", cells_of("embedding"))
+def _core_links(placed: DataFrame) -> DataFrame:
+    members = placed.dropna(subset="core").select("id", "core", "copies")
+    cores = members.groupBy("core").agg(F.min("id").alias("linked_id"), F.sum("copies").alias("in_core"))
+    others = (F.col("in_core") - F.col("copies")).alias("linked_copies")
+    return lookup(members, cores, "core", spread="id").select("id", "linked_id", others)
 
 
-def _links(placed: DataFrame, threshold: float, part_values: int) -> DataFrame:
-    """Per tile and linked vector: how many `linked_copies` it has there, and one `linked_id` that it can reach."""
+def _compared_links(placed: DataFrame, threshold: float, part_values: int, hold: Stage) -> DataFrame:
+    """Per tile and vector: how many `linked_copies` it has there outside its core, and a `linked_id` it can reach."""
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
         cell, low_part, high_part = (value.as_py() for value in key)
         ids, copies, parts = (tile[name].to_numpy() for name in ("id", "copies", "part"))
+        cores = tile["core"].fill_null(-1).to_numpy()
         embeddings = tile["embedding"].combine_chunks()
         cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         sides = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
@@ -121,6 +152,7 @@ def _links(placed: DataFrame, threshold: float, part_values: int) -> DataFrame:
         linked_copies, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
         for left, right in _close_pairs(_scaled(embeddings, len(embeddings[0])), *sides, threshold):
             counts_here = (left < right) | (low_part != high_part)
+            counts_here &= (cores[left] < 0) | (cores[left] != cores[right])
             for probed in cells[left].T:
                 counts_here &= (probed >= cell) | (probed[:, None] != cells[right]).all(axis=1)
             left, right = left[counts_here], right[counts_here]
@@ -129,9 +161,11 @@ def _links(placed: DataFrame, threshold: float, part_values: int) -> DataFrame:
             roots = united(roots, left, right)
         return pa.table({"id": ids, "linked_id": ids[roots], "linked_copies": linked_copies}).filter(linked_copies > 0)
 
-    members = placed.select("*", F.explode("cells").alias("cell"), F.size("embedding").alias("weight"))
+    label = F.struct("core", F.when(F.col("core").isNull(), F.col("id")).alias("id")).alias("label")
+    members = placed.select("id", label, F.explode("cells").alias("cell"), F.size("embedding").alias("weight"))
+    loaded = in_tiles(hold(members), part_values, hold).select(*TILE, "part", "id").join(placed, "id")
     # A tile is far more work than its bytes suggest, so its partitions are not left to be merged by size.
-    tiles = in_tiles(members, part_values).repartition(shuffle_partitions(placed), *TILE).groupBy(*TILE)
+    tiles = loaded.repartition(shuffle_partitions(placed), *TILE).groupBy(*TILE)
     return tiles.applyInArrow(compare, "id long, linked_id long, linked_copies long")
 
 
@@ -147,8 +181,15 @@ def _close_pairs(
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    blocks = _blocks(points, len(centroids))
-    return np.concatenate([np.argpartition(block @ centroids.T, -count)[:, -count:].copy() for block in blocks])
+    """The `count` nearest centroids of each point, the nearest first."""
+    found = []
+    for block in _blocks(points, len(centroids)):
+        cosines, nearest = block @ centroids.T, np.empty((len(block), count), np.int64)
+        for place in range(count):
+            nearest[:, place] = cosines.argmax(axis=1)
+            cosines[np.arange(len(block)), nearest[:, place]] = -np.inf
+        found.append(nearest)
+    return np.concatenate(found)
 
 
 def _blocks(rows: np.ndarray, products_per_row: int) -> list[np.ndarray]:

@@ -142,9 +142,7 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, capacity: i
 
     known = crowded.join(components(within_parts), "id", "left")
     labelled = hold(known.select(*members.columns, F.coalesce("component_id", "id").alias("label")))
-    sizes = labelled.groupBy("cell", "label").count()
-    largest = sizes.groupBy("cell").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    tiled = in_tiles(hold(lookup(labelled, largest, "cell", spread="id")), capacity, F.col("label") == F.col("largest"))
+    tiled = in_tiles(labelled, capacity, hold)
     return within_parts.union(hold(_searched(tiled, TILE, F.col("label"), sets, threshold)))
 
 

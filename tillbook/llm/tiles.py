@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans.joins import lookup
+from tillbook.plans.staging import Stage
 
 TILE = ["cell", "low_part", "high_part"]
 
@@ -15,27 +16,37 @@ TILE = ["cell", "low_part", "high_part"]
 def in_parts(members: DataFrame, capacity: int, settled: Column | None = None) -> DataFrame:
     """Add each member's `part`, of about `capacity` weight at most, and its cell's number of `parts`.
 
-    Members that are `settled` get parts of their own, numbered after the cell's `open_parts`.
+    In a cell that must be cut, `settled` members get parts of their own, numbered after its `open_parts`.
     """
     settled = F.lit(False) if settled is None else settled
 
     def parts_for(wanted: Column) -> Column:
         return F.ceil(F.sum(F.when(wanted, F.least("weight", F.lit(capacity))).otherwise(0)) / capacity)
 
+    is_cut = parts_for(F.lit(True)) > 1
     cells = members.groupBy("cell").agg(
-        parts_for(~settled).alias("open_parts"), (parts_for(~settled) + parts_for(settled)).alias("parts")
+        F.when(is_cut, parts_for(~settled)).otherwise(1).alias("open_parts"),
+        F.when(is_cut, parts_for(~settled) + parts_for(settled)).otherwise(1).alias("parts"),
     )
     draw, parts, open_parts = F.xxhash64("cell", "id"), F.col("parts"), F.col("open_parts")
-    part = F.when(settled, open_parts + F.pmod(draw, parts - open_parts)).otherwise(F.pmod(draw, open_parts))
+    set_apart = settled & (parts > open_parts)
+    part = F.when(set_apart, open_parts + F.pmod(draw, parts - open_parts)).otherwise(F.pmod(draw, open_parts))
     return lookup(members, cells, "cell", spread="id").withColumn("part", part)
 
 
-def in_tiles(members: DataFrame, capacity: int, settled: Column | None = None) -> DataFrame:
-    """Each member, with its `part`, once for each of its tiles. `settled` members need not meet one another."""
-    parted = in_parts(members, capacity, settled).where("open_parts > 0")
+def in_tiles(members: DataFrame, capacity: int, hold: Stage) -> DataFrame:
+    """Each member, with its `part`, once for each of its tiles.
+
+    Members with one `label` need not meet, and those with a cell's commonest label don't. So a cell that
+    is nearly all one group of copies gets tiles in proportion to its size, not to the square of it.
+    """
+    sizes = members.groupBy("cell", "label").count()
+    commonest = sizes.groupBy("cell").agg(F.max_by("label", F.struct("count", "label")).alias("commonest"))
+    marked = hold(lookup(members, commonest, "cell", spread="id"))
+    parted = in_parts(marked, capacity, F.col("label") == F.col("commonest")).where("open_parts > 0")
     partners = F.when(F.col("part") < F.col("open_parts"), F.col("parts")).otherwise(F.col("open_parts"))
     return (
         parted.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
-        .drop("partner", "parts", "open_parts")
+        .drop("partner", "parts", "open_parts", "commonest")
     )
