@@ -74,6 +74,14 @@ def test_fold_ignores_case_and_accents_and_nothing_else(spark):
         ["οδός", "ΟΔΟΣ"],
         ["ёж", "ЕЖ"],
         ["istanbul", "İSTANBUL"],
+        ["kir", "KIR"],
+        ["kır", "Kır"],
+        ["राम"],
+        ["रमा"],
+        ["กิน"],
+        ["กัน"],
+        ["か"],
+        ["が"],
         ["한"],
         ["하"],
         [""],
