@@ -52,6 +52,35 @@ def test_churn_model_beats_recency_and_the_base_rate(spark, medium_shop):
     assert ((buyers.churn_probability - buyers.churned) ** 2).mean() < 0.7 * buyers.churned.var()
 
 
+@pytest.mark.parametrize("days_of_history", [30, 90, 150])
+def test_churn_is_learned_from_a_history_shorter_than_the_horizon(spark, large_shop, days_of_history):
+    customers, _, orders = Inputs(spark, large_shop).shop
+    cutoff, orders = days_ago(90), orders.where(F.col("order_date") > days_ago(90 + days_of_history))
+    recency = orders.where(F.col("order_date") <= cutoff).groupBy("customer_id").agg(
+        F.datediff(F.lit(cutoff), F.max("order_date")).alias("idle_days")
+    )
+    buyers = predict_churn(orders, customers, cutoff).join(recency, "customer_id").toPandas()
+    by_model, by_recency = (area_under_roc(scores, buyers.churned) for scores in (buyers.churn_probability, buyers.idle_days))
+    error = ((buyers.churn_probability - buyers.churned) ** 2).mean()
+    assert by_model > by_recency - 0.02 and error < buyers.churned.var(ddof=0), (by_model, by_recency, error)
+
+
+def test_every_year_of_history_shapes_the_season_and_older_ones_less():
+    def with_busy_week(years_ago):
+        return expected_orders({-back: 100 + 100 * (0 < 365 * years_ago - back < 8) for back in range(3000)}, 4)
+
+    assert with_busy_week(1) > with_busy_week(3) > with_busy_week(6) > with_busy_week(99)
+
+
+def test_a_link_seen_once_still_counts(spark):
+    bought = [(1, 1), (1, 2), (2, 1), *((3, item) for item in range(3, 400))]
+    placed = [order(key, *purchase) for key, purchase in enumerate(bought)]
+    products = [product(item, category="Toys" if item == 2 else "Garden") for item in range(400)]
+    shop = shop_of(spark, map(customer, (1, 2, 3)), products, placed)
+    recommended = recommend_products(shop.orders, shop.customers, shop.products, AS_OF, count=2)
+    assert rows_of(recommended.where("customer_id = 2")) == [(2, 1, 2), (2, 2, 3)]
+
+
 def test_value_model_beats_past_spend_and_gets_the_total_about_right(spark, medium_shop):
     predicted = predictions.customer_value_prediction(spark, medium_shop).toPandas()
     buyers = predicted.merge(buyers_at(medium_shop, days_ago(180)), how="outer").astype(float)

@@ -1,7 +1,8 @@
 """What each buyer will do next, predicted at a past cutoff and shown beside what happened.
 
-A model is fitted one horizon before the cutoff, where its outcomes were already known by the cutoff.
-Later orders therefore never influence a prediction.
+The model learns from each buyer as they were one horizon before the cutoff, when what followed was known
+by the cutoff. A newer buyer is looked at halfway through their history instead, so a shop of any age is
+fitted in the same way. Later orders never influence a prediction.
 """
 
 from dataclasses import dataclass
@@ -10,15 +11,16 @@ from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_since
 from tillbook.functions.money import total_where
-from tillbook.plans.staging import stage
+from tillbook.plans.staging import stage, stage_and_count
 
 _RECENT_DAYS = (30, 90, 365)
-_MIN_EXAMPLES_PER_OUTCOME = 20
+# The weights are held back as firmly as this many examples pull on them.
+_SHRINKAGE_EXAMPLES = 20
 # A customer's own pace and order value outweigh the shop's after this many days and orders.
 _PRIOR_DAYS = 90
 _PRIOR_ORDERS = 3
@@ -75,28 +77,40 @@ def _expected_total(orders: DataFrame, training: DataFrame, cutoff: date, horizo
 
 
 def _backtest(orders: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int) -> _Backtest:
-    training_cutoff = cutoff - timedelta(days=horizon_days)
-    histories = stage(_histories(orders, customers, [training_cutoff, cutoff], horizon_days))
-    training = histories.where(F.col("cutoff") == training_cutoff)
-    return _Backtest(training, histories.where(F.col("cutoff") == cutoff), _fit_churn(training))
+    histories = stage(_histories(orders, customers, cutoff, horizon_days))
+    churn_probability = _fit_churn(histories.where("days_back > 0"))
+    return _Backtest(histories.where(F.col("days_back") == horizon_days), histories.where("days_back = 0"), churn_probability)
 
 
-def _histories(orders: DataFrame, customers: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
-    """Per cutoff and known customer who had ordered by then: their past, and the horizon that followed."""
-    age = F.col("age")
-    past, following = age >= 0, age.between(-horizon_days, -1)
+def _histories(orders: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """Each known buyer at the cutoff and `days_back` before it: their past, and the `watched_days` that followed.
+
+    Orders are summed per day first, so the calendar bounds a customer's window.
+    """
+    daily = orders.groupBy("customer_id", days_since("order_date", cutoff).alias("age")).agg(
+        F.count("*").alias("placed"), F.sum("total_amount").alias("spent")
+    )
+    tenure = F.max("age").over(Window.partitionBy("customer_id"))
+    earlier = F.when(tenure >= horizon_days, horizon_days).when(tenure > 0, F.ceil(tenure / 2)).otherwise(0)
+    age, days_back = F.col("age") - F.col("days_back"), F.col("days_back")
+    past, following = age >= 0, age.between(-F.col("watched_days"), -1)
+
+    def placed(when: Column) -> Column:
+        return F.sum(F.when(when, F.col("placed")).otherwise(0))
+
     return (
-        orders.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .withColumn("age", F.datediff("cutoff", "order_date"))
-        .groupBy("customer_id", "cutoff")
+        daily.withColumn("earlier", earlier)
+        .withColumn("days_back", F.explode(F.array_distinct(F.array(F.lit(0), "earlier"))))
+        .withColumn("watched_days", F.when(days_back > 0, days_back).otherwise(horizon_days))
+        .groupBy("customer_id", "days_back", "watched_days")
         .agg(
-            F.count_if(past).alias("orders"),
-            *(F.count_if(past & (age < days)).alias(f"orders_{days}d") for days in _RECENT_DAYS),
+            placed(past).alias("orders"),
+            *(placed(past & (age < days)).alias(f"orders_{days}d") for days in _RECENT_DAYS),
             F.min(F.when(past, age)).alias("idle_days"),
             F.max(age).alias("tenure_days"),
-            total_where(past, "total_amount").alias("past_spend"),
-            total_where(following, "total_amount").alias("actual_spend"),
-            (F.count_if(following) == 0).alias("churned"),
+            total_where(past, "spent").alias("past_spend"),
+            total_where(following, "spent").alias("actual_spend"),
+            (placed(following) == 0).alias("churned"),
         )
         .where("orders > 0")
         .join(customers, "customer_id", "left_semi")
@@ -116,18 +130,24 @@ def _features() -> list[Column]:
 
 
 def _fit_churn(training: DataFrame) -> Column:
-    """A logistic regression as a column expression. With too few examples, silence alone decides."""
-    examples = dict(training.groupBy("churned").count().collect())
-    if min(examples.get(outcome, 0) for outcome in (True, False)) < _MIN_EXAMPLES_PER_OUTCOME:
-        return (F.col("idle_days") + 10) / (F.col("idle_days") + 50)
-
-    features = _features()
-    rows = training.select(array_to_vector(F.array(*features)), F.col("churned").cast("double"))
-    # A small shop's weights are held back more firmly; the floor keeps the fit stable where features overlap.
-    shrinkage = max(_MIN_EXAMPLES_PER_OUTCOME / sum(examples.values()), 0.001)
+    """A logistic regression as a column expression.
+
+    It corrects a first guess: that the odds of another order are the buyer's pace times the days watched.
+    That guess also carries what was learned over a few days to a whole horizon.
+    """
+    features, first_guess = _features(), -F.log(_daily_pace() * F.col("watched_days"))
+    rows = training.select(F.array(*features).alias("values"), first_guess.alias("offset"), "churned")
+    # An average buyer who goes each way once keeps the fit defined where an outcome has no example.
+    average = F.array(*(F.zeroifnull(F.avg(feature)) for feature in features))
+    undecided = training.agg(average, F.lit(0.0)).withColumn("churned", F.explode(F.lit([True, False])))
+    examples, count = stage_and_count(rows.union(undecided))
     # With so few features, reweighted least squares takes far fewer passes than `LogisticRegression`.
-    model = GeneralizedLinearRegression(family="binomial", regParam=shrinkage).fit(rows.toDF("features", "label"))
+    # The floor under its shrinkage keeps features that overlap from pulling apart on longer histories.
+    shrinkage = max(_SHRINKAGE_EXAMPLES / count, 0.05)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=shrinkage, offsetCol="offset")
+    label = F.col("churned").cast("double").alias("label")
+    model = regression.fit(examples.select(array_to_vector(F.col("values")).alias("features"), "offset", label))
     # The last digits vary with the order in which tasks finish; without them a rerun repeats exactly.
     intercept, *weights = (round(float(value), 5) for value in (model.intercept, *model.coefficients))
-    log_odds = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
+    log_odds = sum((weight * feature for weight, feature in zip(weights, features)), first_guess + intercept)
     return 1 / (1 + F.exp(-log_odds))

@@ -2,6 +2,8 @@
 
 A single country's days are mostly noise, so only its share of revenue is taken from them. The level,
 the weekly rhythm and the season come from the whole shop's order counts, which no bulk order distorts.
+Rhythm and season are learned from all of its history, in which each year counts half as much as the next.
+The calendar bounds that series.
 """
 
 from collections.abc import Mapping
@@ -18,8 +20,6 @@ from tillbook.plans.staging import stage
 
 _LEVEL_DAYS = 28
 _SHARE_DAYS = 182
-_RHYTHM_WEEKS = 52
-_SEASON_YEARS = 2
 _YEAR_DAYS = 365
 _SPIKE_FACTOR = 4
 # A weekday or season is only believed to differ from the others as far as it outweighs this many orders.
@@ -34,8 +34,7 @@ def forecast_revenue(orders: DataFrame, customers: DataFrame, cutoff: date, days
         .agg(F.count("*").alias("orders"), total("total_amount").alias("revenue"))
     )
     day = F.col("day")
-    remembered = daily.where(day.between(-_SEASON_YEARS * _YEAR_DAYS - _LEVEL_DAYS, 0))
-    shop_orders = dict(remembered.groupBy("day").sum("orders").collect())
+    shop_orders = dict(daily.where(day <= 0).groupBy("day").sum("orders").collect())
     recent_orders = max(_orders_in(shop_orders, last_day=0, days=_SHARE_DAYS), 1)
     ordinary = without_spikes(shop_orders)
     parts_of_recent = [expected_orders(ordinary, ahead) / recent_orders for ahead in range(1, days + 1)]
@@ -71,18 +70,22 @@ def expected_orders(history: Mapping[int, int], ahead: int) -> float:
     """The orders expected `ahead` days after the cutoff. `history` counts orders by day, the cutoff being 0."""
     level = _orders_in(history, last_day=0, days=_LEVEL_DAYS) / _LEVEL_DAYS
 
-    weeks = range(0, -7 * _RHYTHM_WEEKS, -1)
-    on_weekday = sum(history.get(day, 0) for day in weeks if (ahead - day) % 7 == 0)
-    rhythm = _shrunk_ratio(on_weekday, _orders_in(history, last_day=0, days=len(weeks)) / 7)
+    weighted = {day: orders * _weight(day) for day, orders in sorted(history.items())}
+    on_weekday = sum(orders for day, orders in weighted.items() if (ahead - day) % 7 == 0)
+    rhythm = _shrunk_ratio(on_weekday, sum(weighted.values()) / 7)
 
     # How the week around the same date compared with the level before it, in the years that had one.
-    anniversaries = [-years * _YEAR_DAYS for years in range(1, _SEASON_YEARS + 1)]
-    levels = {day: _orders_in(history, day, _LEVEL_DAYS) / _LEVEL_DAYS for day in anniversaries}
-    that_week = sum(_orders_in(history, day + ahead + 3, days=7) for day in anniversaries if levels[day])
-    season = _shrunk_ratio(that_week, 7 * sum(levels.values()))
+    anniversaries = range(-_YEAR_DAYS, min(history, default=0) - 1, -_YEAR_DAYS)
+    levels = {day: then for day in anniversaries if (then := _orders_in(history, day, _LEVEL_DAYS) / _LEVEL_DAYS)}
+    that_week = sum(_weight(day + _YEAR_DAYS) * _orders_in(history, day + ahead + 3, days=7) for day in levels)
+    season = _shrunk_ratio(that_week, 7 * sum(_weight(day + _YEAR_DAYS) * levels[day] for day in levels))
     return level * rhythm * season
 
 
+def _weight(day: int) -> float:
+    return 0.5 ** (-day / _YEAR_DAYS)
+
+
 def _orders_in(history: Mapping[int, int], last_day: int, days: int) -> int:
     return sum(history.get(last_day - back, 0) for back in range(days))
 

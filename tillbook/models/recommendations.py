@@ -2,12 +2,13 @@
 
 A product's score is the stronger of two reasons, each measured as an expected number of purchases:
 
-* habit: other customers often bought it right before or after something that this buyer has;
+* habit: how often customers bought it right before or after the product that this buyer bought last;
 * popularity on the buyer's shelf, which is the category they buy from most. Where that has too few
   products left to offer, the shelf is the whole shop.
 
-On a shelf from which a buyer has n products, the n + 10 most popular include the best ten that are
-new to them. Looking that far finds the exact top ten without scoring every product for everyone.
+Both are learned from every purchase, and each is a ranked list of products. For a buyer who has n of a
+list's products, its first n + 10 include the best ten that are new to them. Looking that far finds the
+exact top ten without scoring every product for everyone.
 """
 
 from datetime import date
@@ -23,9 +24,10 @@ from tillbook.plans.ordering import number_rows
 from tillbook.plans.probing import shuffle_partitions
 from tillbook.plans.staging import stage
 
-# A link counts as a habit if it was seen this often and makes up this share of its product's links.
-_MIN_LINK_WEIGHT = 3
-_MIN_LINK_SHARE = 0.02
+# Most links are seen once, by chance. Discounting each count, and doubting a product with few links,
+# ranks those low without dropping them.
+_LINK_DISCOUNT = 0.9
+_PRIOR_LINKS = 20
 _WHOLE_SHOP = "shop"
 _PLACES_PER_BLOCK = 10_000
 
@@ -39,7 +41,7 @@ def recommend_products(
     history = stage(known.select("order_id", "order_date", "customer_id", "product_id", shelf))
     owned = stage(history.select("customer_id", "product_id", "shelf").distinct())
     evidence = [
-        _by_habit(owned, history),
+        _by_habit(owned, history, count),
         _by_popularity(owned, count),
         owned.select("customer_id", "product_id", F.lit(True).alias("owned")),
     ]
@@ -54,7 +56,7 @@ def recommend_products(
     )
 
 
-def _by_habit(owned: DataFrame, history: DataFrame) -> DataFrame:
+def _by_habit(owned: DataFrame, history: DataFrame, count: int) -> DataFrame:
     both_ways = F.expr("stack(2, source, target, target, source) AS (product_id, neighbour)")
     links = stage(
         purchase_links(history)
@@ -63,13 +65,17 @@ def _by_habit(owned: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
     )
     totals = links.groupBy("product_id").agg(F.sum("weight").alias("all_weight"))
-    share = F.col("weight") / F.col("all_weight")
-    habits = stage(
-        lookup(links.where(F.col("weight") >= _MIN_LINK_WEIGHT), totals, "product_id", spread="neighbour")
-        .where(share >= _MIN_LINK_SHARE)
-        .select("product_id", "neighbour", _as_score(share).alias("habit"))
+    share = (F.col("weight") - _LINK_DISCOUNT) / (F.col("all_weight") + _PRIOR_LINKS)
+    placed = number_rows(links, "place", [-F.col("weight"), "neighbour"], partition_by=["product_id"])
+    habits = lookup(placed, totals, "product_id", spread="neighbour", skew_of=links).select(
+        "product_id", "place", "neighbour", _as_score(share).alias("habit")
     )
-    followed = lookup(owned, habits, "product_id", spread="customer_id")
+
+    latest = F.max_by("product_id", F.struct("order_date", "order_id")).alias("product_id")
+    buyers = history.groupBy("customer_id").agg(latest)
+    bought = owned.groupBy("customer_id").agg(F.count("*").alias("bought"))
+    browsed = _places(stage(buyers.join(bought, "customer_id")), count)
+    followed = lookup(browsed, stage(habits), ["product_id", "place"], spread="customer_id")
     return followed.select("customer_id", F.col("neighbour").alias("product_id"), "habit")
 
 
@@ -85,17 +91,21 @@ def _by_popularity(owned: DataFrame, count: int) -> DataFrame:
         "shelf", "place", "product_id", (F.col("buyers") / F.col("purchases")).alias("share")
     )
 
+    browsed = _places(_shelves(owned, sizes, count), count)
+    return lookup(browsed, stage(offers), ["shelf", "place"], spread="customer_id").select(
+        "customer_id", "product_id", _as_score(F.col("bought") * F.col("share")).alias("popularity")
+    )
+
+
+def _places(buyers: DataFrame, count: int) -> DataFrame:
+    """Each buyer once for every `place` of a list that can hold one of their best `count` new products."""
     depth = F.col("bought") + count
     # A very large account's places are listed in blocks, which are spread over the tasks.
-    browsed = (
-        _shelves(owned, sizes, count)
-        .withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
-        .repartition(shuffle_partitions(owned), "customer_id", "block")
+    return (
+        buyers.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
+        .repartition(shuffle_partitions(buyers), "customer_id", "block")
         .withColumn("place", F.explode(F.sequence("block", F.least(F.col("block") + _PLACES_PER_BLOCK - 1, depth))))
     )
-    return lookup(browsed, stage(offers), ["shelf", "place"], spread="customer_id").select(
-        "customer_id", "product_id", _as_score(F.col("bought") * F.col("share")).alias("popularity")
-    )
 
 
 def _shelves(owned: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
