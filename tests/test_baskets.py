@@ -52,3 +52,11 @@ def test_a_billion_possible_pairs_of_a_few_accounts_are_never_listed(spark):
 def test_the_share_of_buyers_is_compared_exactly(spark):
     baskets = [{1, 2}] * 7 + [{3, 4}] * 6 + [{5}] * 87
     assert rows_of(product_pairs(orders_of(spark, baskets), min_share=0.07), "product_a", "product_b") == [(1, 2)]
+
+
+def test_the_sets_of_accounts_that_bought_everything_are_never_listed(spark):
+    catalogue = range(30_000)
+    groups = [catalogue[start : start + 4] for start in catalogue[::4]]
+    orders = orders_of(spark, [set(catalogue)] * 4 + [set(group) for group in groups])
+    found = frequent_product_sets(orders, min_buyers=5, min_share=0).groupBy("set_size", "buyers").count()
+    assert rows_of(found) == [(3, 5, 4 * len(groups)), (4, 5, len(groups))]

@@ -33,7 +33,7 @@ def product_pairs(orders: DataFrame, min_buyers: int = 5, min_share: float = 0.0
     baskets = _baskets(orders, min_buyers, min_share)
     lift = F.col("shared_buyers") * float(baskets.customers) / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
     return (
-        _frequent_pairs(baskets)
+        _frequent_pairs(baskets, *_expansion_limit(baskets))
         .join(baskets.products.toDF("product_a", "buyers_a"), "product_a")
         .join(baskets.products.toDF("product_b", "buyers_b"), "product_b")
         .select("product_a", "product_b", "shared_buyers", "buyers_a", "buyers_b", lift.alias("lift"))
@@ -45,25 +45,30 @@ def frequent_product_sets(orders: DataFrame, min_buyers: int = 10, min_share: fl
 
     Sets grow by one product per pass, and only by products that were a frequent ending of the same
     start in the pass before (Apriori). Each pass is a join and a partially aggregated count, so no
-    task holds all buyers of a product, as it would under FP-growth.
+    task holds all buyers of a product, as it would under FP-growth. As for pairs, outsized baskets are
+    never expanded, only asked about the sets that the others bring within reach.
     """
     baskets = _baskets(orders, min_buyers, min_share)
-    pairs = _frequent_pairs(baskets)
+    size_limit, outsized = _expansion_limit(baskets)
+    pairs = _frequent_pairs(baskets, size_limit, outsized)
     frequent = stage(pairs.select(F.array("product_a").alias("start"), F.col("product_b").alias("ending")))
     holdings = (
-        baskets.rows.where(F.size("items") >= 3)
+        baskets.rows.where(F.size("items").between(3, size_limit))
         .select("customer_id", "items", F.explode("items").alias("item"))
         .select("customer_id", F.array("item").alias("start"), "items")
     )
     levels = []
     while True:
         holdings = stage(_extended(holdings, frequent))
-        frequent, found = stage_and_count(
+        counts = (
             holdings.select("start", F.explode("items").alias("ending"))
             .groupBy("start", "ending")
             .agg(F.count("*").alias("buyers"))
-            .where(F.col("buyers") >= baskets.support)
+            .where(F.col("buyers") + outsized >= baskets.support)
         )
+        if outsized:
+            counts = _with_outsized_buyers(counts, _outsized_purchases(baskets, size_limit))
+        frequent, found = stage_and_count(counts.where(F.col("buyers") >= baskets.support))
         levels.append(frequent)
         # A set one product larger needs as many frequent subsets as it has products.
         if found < len(levels) + 3:
@@ -94,13 +99,12 @@ def _baskets(orders: DataFrame, min_buyers: int, min_share: float) -> _Baskets:
     return _Baskets(stage(rows), products, customers, support)
 
 
-def _frequent_pairs(baskets: _Baskets) -> DataFrame:
+def _frequent_pairs(baskets: _Baskets, size_limit: int, outsized: int) -> DataFrame:
     """Exact (product_a, product_b, shared_buyers) without listing the pairs of outsized baskets.
 
     Fewer baskets are set aside than the support asks for, so every frequent pair also occurs in an
     ordinary basket. The outsized ones are only asked whether they hold the pairs that are still in reach.
     """
-    size_limit, outsized = _expansion_limit(baskets)
     counts = (
         baskets.rows.where(F.size("items") <= size_limit)
         .select("items", F.posexplode("items").alias("position", "product_a"))
@@ -111,7 +115,7 @@ def _frequent_pairs(baskets: _Baskets) -> DataFrame:
     )
     if not outsized:
         return counts
-    held = baskets.rows.where(F.size("items") > size_limit).select("customer_id", F.explode("items"))
+    held = _outsized_purchases(baskets, size_limit)
     confirmed = (
         counts.join(held.toDF("customer_id", "product_a"), "product_a")
         .join(held.toDF("customer_id", "product_b"), ["customer_id", "product_b"], "left_semi")
@@ -125,6 +129,24 @@ def _frequent_pairs(baskets: _Baskets) -> DataFrame:
     )
 
 
+def _outsized_purchases(baskets: _Baskets, size_limit: int) -> DataFrame:
+    return baskets.rows.where(F.size("items") > size_limit).select("customer_id", F.explode("items").alias("item"))
+
+
+def _with_outsized_buyers(counts: DataFrame, held: DataFrame) -> DataFrame:
+    """Add to each set's `buyers` the accounts in `held` that have its ending and all of its start."""
+    confirmed = (
+        counts.join(held.toDF("customer_id", "ending"), "ending")
+        .withColumn("item", F.explode("start"))
+        .join(held, ["customer_id", "item"], "left_semi")
+        .groupBy("start", "ending", "customer_id")
+        .count()
+        .where(F.col("count") == F.size("start"))
+        .select("start", "ending", F.lit(1).alias("buyers"))
+    )
+    return counts.unionByName(confirmed).groupBy("start", "ending").agg(F.sum("buyers").alias("buyers"))
+
+
 def _expansion_limit(baskets: _Baskets) -> tuple[int, int]:
     """The lowest power of two that fewer baskets than the support exceed in size, and how many do."""
     size_class = F.pow(2, F.ceil(F.log2(F.size("items")))).cast("long").alias("up_to")
