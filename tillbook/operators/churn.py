@@ -31,10 +31,16 @@ def customer_churn(
     Someone who never ordered has not lapsed, so this report calls them active, whereas the dashboard
     counts them as churned. `as_of` stands in for today and does not hide later orders.
     """
+    return churn_report(customer_activity(customers, orders), as_of, policy, without_orders)
+
+
+def churn_report(
+    activity: DataFrame, as_of: date | None, policy: ChurnPolicy = STANDARD_POLICY, without_orders: str = ACTIVE
+) -> DataFrame:
+    """`customer_churn` from the rows of `customer_activity`."""
     idle_days = days_since("last_order_date", as_of)
     return (
-        customer_activity(customers, orders)
-        .select(
+        activity.select(
             "customer_id",
             "customer_name",
             "email",

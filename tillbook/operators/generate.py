@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.draws import Draws
 from tillbook.functions.money import from_cents, list_total
-from tillbook.plans.joins import lookup
 from tillbook.plans.ordering import number_rows
 from tillbook.plans.staging import stage
 from tillbook.schema import AMOUNT
@@ -85,8 +84,10 @@ def generate_orders(
             "product_seat": draws.between("product", 1, max(good_seats, 1)),
         }
     )
+    # Uniform draws leave no key hot, so plain joins do.
     return (
-        lookup(lookup(orders, buyers, "customer_seat"), goods, "product_seat", skew_of=orders)
+        orders.join(buyers, "customer_seat")
+        .join(goods, "product_seat")
         .withColumn("order_date", draws.day("order day", F.col("registration_date"), F.lit(as_of)))
         .withColumn("quantity", draws.between("quantity", *ORDER_UNITS).cast("int"))
         .withColumn("total_amount", list_total())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_since
 from tillbook.functions.money import total
-from tillbook.plans.joins import lookup
+from tillbook.plans.joins import Salting, lookup
+from tillbook.plans.probing import is_small
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
@@ -32,11 +33,14 @@ def with_parents(
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Every order with the named columns of both parents, and `known_customer` and `known_product`."""
-    skew_of = orders if skew_of is None else skew_of
     customers = customers.select("customer_id", *customer_columns, F.lit(True).alias("known_customer"))
     products = products.select("product_id", *product_columns, F.lit(True).alias("known_product"))
-    joined = lookup(orders, customers, "customer_id", "left", spread=spread, skew_of=skew_of)
-    joined = lookup(joined, products, "product_id", "left", spread=spread, skew_of=skew_of)
+    by_customer = by_product = Salting(spread)
+    if not (is_small(customers) and is_small(products)):
+        probed = orders if skew_of is None else skew_of
+        by_customer, by_product = Salting.probed_together(probed, [["customer_id"], ["product_id"]], spread)
+    joined = by_customer.join(orders, customers, ["customer_id"], "left")
+    joined = by_product.join(joined, products, ["product_id"], "left")
     return joined.withColumns({flag: F.col(flag).isNotNull() for flag in ("known_customer", "known_product")})
 
 

@@ -19,14 +19,7 @@ _BEYOND_ANY_TOTAL = Decimal(10**18)
 
 def customer_spending(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer's order count, spend and average order value; 0, null and null without orders."""
-    return customer_activity(customers, orders).select(
-        "customer_id",
-        "customer_name",
-        "email",
-        "total_orders",
-        "total_spent",
-        ratio("total_spent", "total_orders").alias("avg_order_value"),
-    )
+    return customer_activity(customers, orders).select(*_spending_columns())
 
 
 def spending_rank(spending: DataFrame, by: Sequence[str] = (), top_percent: float | None = None) -> DataFrame:
@@ -35,16 +28,7 @@ def spending_rank(spending: DataFrame, by: Sequence[str] = (), top_percent: floa
     The rank is dense, by descending `total_spent`, and customers without orders share the last one.
     The percentile is 100 * rank / customers to 2 places; `top_percent` keeps the rows up to that one.
     """
-    highest_first = F.coalesce(-F.col("total_spent"), F.lit(_BEYOND_ANY_TOTAL))
-    # A rank just beyond the share still counts if its percentile, to 2 places, does not exceed it.
-    max_share = None if top_percent is None else (top_percent + 0.01) / 100
-    ranked = (
-        dense_ranks(stage(spending), highest_first, "customer_id", partition_by=by, max_share=max_share)
-        .withColumn("percentile", percent("dense_rank", "group_size"))
-        .withColumnRenamed("dense_rank", "spending_rank")
-        .drop("group_size")
-    )
-    return ranked if top_percent is None else ranked.where(F.col("percentile") <= Decimal(str(top_percent)))
+    return _ranked(stage(spending), by, top_percent)
 
 
 def top_spenders(customers: DataFrame, orders: DataFrame, top_percent: float = 5) -> DataFrame:
@@ -52,10 +36,16 @@ def top_spenders(customers: DataFrame, orders: DataFrame, top_percent: float = 5
 
     Equal spends are in or out together, so ties can admit more than that share of customers.
     """
+    spending = stage(customer_activity(customers.select("customer_id"), orders).drop("last_order_date"))
+    return top_spenders_report(spending, customers, top_percent)
+
+
+def top_spenders_report(activity: DataFrame, customers: DataFrame, top_percent: float = 5) -> DataFrame:
+    """`top_spenders` from a stored `customer_activity`. Only numbers are ranked; names join the admitted rows."""
     return (
-        spending_rank(customer_spending(customers, orders), top_percent=top_percent)
-        .drop("percentile")
-        .withColumn("segment", F.lit(f"Top {top_percent:g}%"))
+        _ranked(activity.select("customer_id", "total_orders", "total_spent"), (), top_percent)
+        .join(customers.select("customer_id", "customer_name", "email"), "customer_id")
+        .select(*_spending_columns(), "spending_rank", F.lit(f"Top {top_percent:g}%").alias("segment"))
         .orderBy(F.desc_nulls_last("total_spent"), "customer_id")
     )
 
@@ -124,3 +114,21 @@ def rfm_scores(customers: DataFrame, orders: DataFrame, as_of: date, levels: int
         return F.array_max(F.array(F.lit(1), *reached))
 
     return buyers.withColumns({name: scored(name) for name in merits})
+
+
+def _ranked(stored: DataFrame, by: Sequence[str], top_percent: float | None) -> DataFrame:
+    highest_first = F.coalesce(-F.col("total_spent"), F.lit(_BEYOND_ANY_TOTAL))
+    # A rank just beyond the share still counts if its percentile, to 2 places, does not exceed it.
+    max_share = None if top_percent is None else (top_percent + 0.01) / 100
+    ranked = (
+        dense_ranks(stored, highest_first, "customer_id", partition_by=by, max_share=max_share)
+        .withColumn("percentile", percent("dense_rank", "group_size"))
+        .withColumnRenamed("dense_rank", "spending_rank")
+        .drop("group_size")
+    )
+    return ranked if top_percent is None else ranked.where(F.col("percentile") <= Decimal(str(top_percent)))
+
+
+def _spending_columns() -> list[Column | str]:
+    average = ratio("total_spent", "total_orders").alias("avg_order_value")
+    return ["customer_id", "customer_name", "email", "total_orders", "total_spent", average]

@@ -38,11 +38,9 @@ def lookup(
     table instead of running the earlier joins once more.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_small(dimension):
-        salting = Salting.probed(facts if skew_of is None else skew_of, keys, spread)
-        if salting.has_hot_keys:
-            return salting.split(facts).join(salting.repeat(dimension), [*keys, SALT], how).drop(SALT)
-    return facts.join(dimension, keys, how)
+    if is_small(dimension):
+        return facts.join(dimension, keys, how)
+    return Salting.probed(facts if skew_of is None else skew_of, keys, spread).join(facts, dimension, keys, how)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -68,25 +66,33 @@ class Salting:
 
     @classmethod
     def probed(cls, facts: DataFrame, keys: Sequence[str], spread: str) -> "Salting":
+        return cls.probed_together(facts, [keys], spread)[0]
+
+    @classmethod
+    def probed_together(cls, facts: DataFrame, joins: Sequence[Sequence[str]], spread: str) -> list["Salting"]:
+        """A salting for the keys of each of several joins, from a single pass over `facts`."""
         if is_small(facts):
-            return cls(spread)
+            return [cls(spread)] * len(joins)
         # Equal keys hash alike only if both sides have the same type.
-        typed = (f"try_cast({name} AS {key_type})" for name, key_type in facts.select(*keys).dtypes)
-        key_hash = f"xxhash64({', '.join(typed)})"
-        hashed = facts.selectExpr(f"{key_hash} AS key", f"xxhash64({spread}) AS spread")
-        hits = Counter(row.key for row in probe(hashed, _PROBE_ROWS_PER_PARTITION * shuffle_partitions(facts)))
-
-        by_parts = defaultdict(list)
-        for key, count in sorted(hits.items()):
-            if count >= _ROWS_OF_A_HOT_KEY:
-                by_parts[2 ** (count // _ROWS_PER_PART).bit_length()].append(f"{key}L")
-        cases = [f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {parts}" for parts, hot in by_parts.items()]
-        return cls(spread, f"CASE {' '.join(cases)} ELSE 1 END") if cases else cls(spread)
+        typed = ([f"try_cast({name} AS {key_type})" for name, key_type in facts.select(*keys).dtypes] for keys in joins)
+        key_hashes = [f"xxhash64({', '.join(keys)})" for keys in typed]
+        named = (f"{key_hash} AS key_{index}" for index, key_hash in enumerate(key_hashes))
+        hashed = facts.selectExpr(*named, f"xxhash64({spread}) AS spread")
+        seen = probe(hashed, _PROBE_ROWS_PER_PARTITION * shuffle_partitions(facts))
+        return [
+            cls(spread, _parts(key_hash, Counter(row[index] for row in seen)))
+            for index, key_hash in enumerate(key_hashes)
+        ]
 
     @property
     def has_hot_keys(self) -> bool:
         return self.parts != "1"
 
+    def join(self, facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        if not self.has_hot_keys or is_small(dimension):
+            return facts.join(dimension, list(keys), how)
+        return self.split(facts).join(self.repeat(dimension), [*keys, SALT], how).drop(SALT)
+
     def split(self, facts: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
         return facts.selectExpr("*", self.one_salt())
@@ -100,3 +106,12 @@ class Salting:
 
     def every_salt(self) -> str:
         return f"explode(sequence(0, {self.parts} - 1)) AS {SALT}"
+
+
+def _parts(key_hash: str, hits: Counter) -> str:
+    by_parts = defaultdict(list)
+    for key, count in sorted(hits.items()):
+        if count >= _ROWS_OF_A_HOT_KEY:
+            by_parts[2 ** (count // _ROWS_PER_PART).bit_length()].append(f"{key}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {parts}" for parts, hot in by_parts.items()]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"

@@ -85,10 +85,12 @@ class TrendingProducts(LiveJob):
         period_end = F.explode(F.sequence("order_date", F.date_add("order_date", self._reach))).alias("period_end")
         # The calendar bounds this, however large the batch is.
         touched = F.broadcast(batch.select("order_date").distinct().select(period_end))
-        span = batch.agg(F.date_sub(F.min("order_date"), self._reach), F.date_add(F.max("order_date"), self._reach))
+        around = F.sequence(F.date_sub("order_date", self._reach), F.date_add("order_date", self._reach))
+        needed_days = batch.select("order_date").distinct().select(F.explode(around)).distinct().collect()
+        needed = ", ".join(f"DATE '{day}'" for (day,) in needed_days)
         sales = (
             draft.read(self.SALES.name)
-            .where(F.col("order_date").between(*span.first()))
+            .where(f"order_date IN ({needed or 'NULL'})")
             # Shuffling a day's sales before they are copied into their periods moves a seventh of the rows.
             .repartition("product_id")
             .select(period_end, "product_id", "orders", "cents")
