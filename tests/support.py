@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.queries.defaults import AS_OF
 from tillbook.schema import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, TABLES, Shop
+from tillbook.sources.folders import Folder
 
 _ID, _MOMENT, _TEXTS = pa.int64(), pa.timestamp("us"), pa.list_(pa.string())
 
@@ -104,6 +106,21 @@ def plan_of(df):
     return df.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=df).first()[0]
 
 
+def with_rows_read(spark, action):
+    """The result of `action`, and how many rows its tasks took from scans."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return result, sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key) for key in values}
@@ -116,5 +133,17 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+def stopping(after_publishing):
+    """Interrupts a job at its next release."""
+    publish = Folder.create_text
+
+    def stop(*arguments):
+        if after_publishing:
+            publish(*arguments)
+        raise InterruptedError
+
+    return patch.object(Folder, "create_text", stop)
+
+
 def _in_order(rows):
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])

@@ -1,6 +1,8 @@
+from datetime import date, datetime
+
 import pytest
 
-from tests.support import settings
+from tests.support import rows_of, settings, write_tables
 from tillbook.cli import build_parser, main
 from tillbook.queries.index import QUERIES
 from tillbook.session import build_session
@@ -35,3 +37,26 @@ def test_a_failed_gate_shows_in_the_exit_status_and_the_log(awkward_shop, empty_
 def test_an_existing_folder_is_never_overwritten(small_shop, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(["sales_kpis", small_shop, "--save", str(tmp_path)])
+
+
+def test_reports_and_the_view_follow_a_generated_shop_through_a_load_and_an_erasure(spark, tmp_path, warehouse):
+    today, moment = date.today(), datetime(2026, 1, 2)
+    feed = [(1, 1, moment, 900, 7, 1, today.isoformat(), "1", "10")]
+    incoming = write_tables(tmp_path / "incoming", {"order_feed": feed, "customer_deletes": [(1, 7, moment)]})
+    view = "workflow.customer_order_view"
+
+    def orders_after(job, folder, *options):
+        main([job, folder, "--output", warehouse.root, *options])
+        main(["sales_kpis", warehouse.root, "--save", str(tmp_path / job)])
+        return spark.read.parquet(str(tmp_path / job)).first().total_orders
+
+    assert orders_after("synthetic_shop_load", incoming, "--customers", "20", "--products", "3", "--orders", "50") == 50
+    assert orders_after("customer_order_view", warehouse.root, "--database", "workflow", "--as-of", "today") == 50
+    assert orders_after("order_feed_load", incoming) == spark.table(view).dropna(subset="order_id").count() == 51
+    theirs = rows_of(spark.table(view).where("customer_id = 7"), "days_since_last_order")
+    assert all(abs(days) <= 1 for (days,) in theirs)
+
+    assert orders_after("customer_delete_cascade", incoming) == 51 - len(theirs)
+    assert spark.table(view).where("customer_id = 7").isEmpty()
+    expired = tuple(path.removeprefix("file:") for path in warehouse.expired(keep=1))
+    assert expired and not [file for file in spark.table(view).inputFiles() if file.removeprefix("file://").startswith(expired)]

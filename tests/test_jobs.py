@@ -10,7 +10,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, customer, frame, order, product, rows_of, shop_of, write_tables
+from tests.support import assert_matches_sql, customer, frame, order, product, rows_of, shop_of, stopping, write_tables
 from tillbook.jobs import churn_state, feeds, reload, tables
 from tillbook.jobs.dashboard import read_dashboard, refresh_dashboard
 from tillbook.jobs.deletes import delete_customers
@@ -22,12 +22,11 @@ from tillbook.queries.defaults import AS_OF
 from tillbook.queries.index import QUERIES, statement_of
 from tillbook.queries.loads import shop_analysis_run
 from tillbook.schema import CUSTOMER_FEED, CUSTOMERS, ORDER_FEED, ORDERS, PRODUCT_FEED, PRODUCTS
-from tillbook.sources.folders import Folder
 from tillbook.sources.inputs import Inputs
 
 
-def stopping_before_publishing():
-    return patch.object(Folder, "create_text", side_effect=InterruptedError)
+def all_tables(warehouse):
+    return {name: rows_of(warehouse.read(name)) for name in warehouse.current().tables}
 
 
 @pytest.fixture
@@ -36,29 +35,72 @@ def sound_shop(spark):
 
 
 @pytest.mark.parametrize(
-    "name, table",
+    "name",
     [
-        ("customer_feed_load", CUSTOMERS),
-        ("product_feed_load", PRODUCTS),
-        ("order_feed_load", ORDERS),
-        ("customer_upsert", CUSTOMERS),
-        ("order_corrections_merge", ORDERS),
-        ("customer_delete_cascade", ORDERS),
-        ("product_delete_restrict", PRODUCTS),
+        "customer_feed_load",
+        "product_feed_load",
+        "order_feed_load",
+        "customer_upsert",
+        "order_corrections_merge",
+        "customer_delete_cascade",
+        "product_delete_restrict",
+        "churn_incremental_refresh",
+        "shop_update_run",
+        "shop_analysis_run",
+        "shop_reload",
+        "star_schema_build",
+        "dashboard_refresh",
+        "customer_order_extract",
     ],
 )
-def test_a_stopped_job_leaves_nothing_and_a_repeated_one_changes_nothing(spark, awkward_shop, warehouse, name, table):
+def test_a_stopped_job_leaves_nothing_and_a_repeated_one_changes_nothing(spark, awkward_shop, warehouse, name):
     def run():
         return QUERIES[name](spark, awkward_shop, output=warehouse.root)
 
-    with stopping_before_publishing(), pytest.raises(InterruptedError):
+    with stopping(after_publishing=False), pytest.raises(InterruptedError):
         run()
     assert not warehouse.current().tables
+    with stopping(after_publishing=True), pytest.raises(InterruptedError):
+        run()
 
     assert_matches_sql(run(), awkward_shop, statement_of(name))
-    stored = rows_of(warehouse.read(table.name), *table.columns)
-    run()
-    assert rows_of(warehouse.read(table.name), *table.columns) == stored
+    stored = all_tables(warehouse)
+    assert_matches_sql(run(), awkward_shop, statement_of(name))
+    assert all_tables(warehouse) == stored
+
+
+def test_an_edit_rewrites_only_the_months_that_it_touches(spark, warehouse):
+    placed = [order(month, 10 + 10 * (month == 3), 5, date(2025, month, 1)) for month in (1, 2, 3, 4)]
+    reload.reload_shop(warehouse, shop_of(spark, [customer(10), customer(20)], [product(5)], placed))
+    january, february, march, april = warehouse.current().folders(ORDERS.name)
+
+    correction = (1, 1, datetime(2026, 1, 2), 1, 1, 1, "2025-02-02", "1", "10")
+    feeds.merge_order_feed(warehouse, frame(spark, ORDER_FEED, [correction]))
+    delete_customers(warehouse, spark.sql("SELECT 1L AS request_id, 2L AS customer_id"))
+    assert warehouse.current().folders(ORDERS.name)[:-1] == [february, april]
+    assert set(warehouse.expired(keep=1)) & {january, february, march, april} == {january, march}
+    assert warehouse.read(ORDERS.name).columns == [*ORDERS.columns, "source_order_id"]
+    stored = rows_of(warehouse.read(ORDERS.name), "source_order_id", "order_date")
+    assert stored == [(1, date(2025, 2, 2)), (2, date(2025, 2, 1)), (4, date(2025, 4, 1))]
+
+
+def test_an_old_request_does_not_erase_the_next_holder_of_its_key(spark, warehouse, sound_shop):
+    request = spark.sql("SELECT 1L AS request_id, 11L AS customer_id")
+    delete_customers(warehouse, request, frame(spark, CUSTOMERS, [customer(10), customer(11)]), sound_shop.orders)
+    signup = (1, 1, datetime(2026, 1, 2), "Newcomer", "new@shop.test", None, "2026-01-02")
+    feeds.append_customer_feed(warehouse, frame(spark, CUSTOMER_FEED, [signup]))
+    delete_customers(warehouse, request)
+    assert rows_of(warehouse.read(CUSTOMERS.name), "customer_id", "customer_name") == [(10, "Person 10"), (11, "Newcomer")]
+
+
+@pytest.mark.parametrize("job, renes_name", [(feeds.append_customer_feed, "stored"), (feeds.merge_customer_feed, "sent")])
+def test_emails_that_differ_in_a_vowel_belong_to_different_people(spark, warehouse, job, renes_name):
+    known, new = ["rené@x.test", "राम@x.test", "กิน@x.test", "kır@x.test"], ["रमा@x.test", "กัน@x.test", "kir@x.test"]
+    stored = [customer(key, name="stored", email=email) for key, email in enumerate(known)]
+    lines = [(key, 1, datetime(2026, 1, 2), "sent", email, None, "2026-01-02") for key, email in enumerate([*new, "RENE@x.test"])]
+    job(warehouse, frame(spark, CUSTOMER_FEED, lines), frame(spark, CUSTOMERS, stored))
+    names = dict(rows_of(warehouse.read(CUSTOMERS.name), "email", "customer_name"))
+    assert names == dict.fromkeys(known, "stored") | dict.fromkeys(new, "sent") | {"rené@x.test": renes_name}
 
 
 def test_a_feed_loaded_in_overlapping_parts_equals_the_whole(spark, awkward_shop, warehouse):
@@ -79,7 +121,8 @@ def test_orders_are_checked_against_the_customers_that_earlier_jobs_left(spark,
     moment = datetime(2026, 1, 2)
     signup = (1, 1, moment, "Person 21", "p21@shop.test", None, "2026-01-02")
     feeds.append_customer_feed(warehouse, frame(spark, CUSTOMER_FEED, [signup]), sound_shop.customers)
-    delete_customers(warehouse, spark.range(10, 11).toDF("customer_id"), initial_orders=sound_shop.orders)
+    request = spark.sql("SELECT 1L AS request_id, 10L AS customer_id")
+    delete_customers(warehouse, request, initial_orders=sound_shop.orders)
 
     lines = [(buyer, 1, moment, 100 + buyer, buyer, 5, "2026-01-02", "1", "10") for buyer in (10, 21)]
     feeds.append_order_feed(warehouse, frame(spark, ORDER_FEED, lines), sound_shop)
@@ -184,7 +227,7 @@ def test_a_new_analysis_run_replaces_the_database(spark, small_shop, awkward_sho
 def test_a_stopped_refresh_leaves_the_previous_dashboard(warehouse, sound_shop):
     refresh_dashboard(warehouse, sound_shop.customers, sound_shop.orders, AS_OF)
     previous = rows_of(read_dashboard(warehouse.current()))
-    with stopping_before_publishing(), pytest.raises(InterruptedError):
+    with stopping(after_publishing=False), pytest.raises(InterruptedError):
         refresh_dashboard(warehouse, sound_shop.customers, sound_shop.orders.limit(0), AS_OF)
     assert rows_of(read_dashboard(warehouse.current())) == previous
 
@@ -194,10 +237,11 @@ def test_a_refreshed_churn_state_equals_a_full_rebuild(spark, awkward_shop, ware
     new_orders = orders.where(F.col("created_at") > datetime(2025, 10, 1))
     churn_state.rebuild_churn_state(warehouse, customers, orders.subtract(new_orders), date(2025, 9, 30))
     rebuilt = rows_of(customer_statuses(customers, orders, AS_OF), "customer_id", "last_order_date", "churn_status")
-    for changes_expected in (True, False):
-        churn_state.refresh_churn_state(warehouse, customers, new_orders, AS_OF)
-        assert rows_of(warehouse.read(churn_state.CHURN_STATE)) == rebuilt
-        assert warehouse.read(churn_state.CHURN_CHANGES).isEmpty() != changes_expected
+    churn_state.refresh_churn_state(warehouse, customers, new_orders, AS_OF)
+    refreshed = all_tables(warehouse)
+    assert refreshed[churn_state.CHURN_STATE] == rebuilt and refreshed[churn_state.CHURN_CHANGES]
+    churn_state.refresh_churn_state(warehouse, customers, new_orders, AS_OF)
+    assert all_tables(warehouse) == refreshed
 
 
 def test_a_monthly_refresh_does_not_need_the_earlier_orders(spark, tmp_path, warehouse):
@@ -207,4 +251,11 @@ def test_a_monthly_refresh_does_not_need_the_earlier_orders(spark, tmp_path, war
 
     november = [order(1, day=date(2025, 11, 20), recorded=datetime(2025, 11, 20))]
     assert refresh(date(2025, 11, 30), november) == [("Churned", "Active")]
-    assert refresh(date(2025, 12, 31), []) == [("Active", "At Risk")]
+    for _ in range(2):
+        assert refresh(date(2025, 12, 31), []) == [("Active", "At Risk")]
+        assert rows_of(warehouse.read(churn_state.CHURN_STATE)) == [(1, date(2025, 11, 20), "At Risk")]
+
+    in_a_skipped_month = [order(2, day=date(2026, 1, 31), recorded=datetime(2026, 1, 31))]
+    assert refresh(date(2026, 2, 28), in_a_skipped_month) == [("At Risk", "Active")]
+    with pytest.raises(ValueError, match="as of 2026-02-28"):
+        refresh(date(2026, 1, 31), [])

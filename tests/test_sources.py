@@ -3,15 +3,27 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_shop import HOSTILE_TEXTS
-from tests.support import customer, days_ago, order, plan_of, rows_of, shop_of, write_tables
+from tests.support import (
+    customer,
+    days_ago,
+    frame,
+    order,
+    plan_of,
+    product,
+    rows_of,
+    shop_of,
+    with_rows_read,
+    write_tables,
+)
 from tillbook.jobs.dashboard import MART_EXPORT, export_mart
-from tillbook.jobs.database import copy_shop
+from tillbook.jobs.database import copy_shop, load_constrained, quarantine_of
 from tillbook.operators.mart import customer_order_mart
 from tillbook.queries.dashboard import customer_order_view
 from tillbook.queries.defaults import AS_OF
-from tillbook.schema import ORDERS
+from tillbook.schema import ORDERS, TABLES
 from tillbook.sources.catalog import register_table
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.jdbc import embedded_database
@@ -115,6 +127,36 @@ def test_layout_lookups_reach_the_scan(spark, small_shop, warehouse):
 
     by_date = plan_of(layout.between(date(2025, 11, 24), date(2025, 12, 7)))
     assert any("PartitionFilters" in line and "2025-11-01" in line for line in by_date.splitlines())
-    assert "In(product_id, [1,2])" in plan_of(layout.matching(spark.range(1, 3).toDF("product_id"), "product_id"))
     many = layout.matching(spark.range(2000).toDF("customer_id"), "customer_id")
     assert rows_of(many) == rows_of(orders.where("customer_id < 2000"))
+
+
+def test_lookups_of_few_and_of_many_ids_read_a_fraction_of_the_rows(spark, warehouse):
+    orders = frame(spark, ORDERS, [order(0)]).withColumn("order_id", F.explode(F.sequence(F.lit(0), F.lit(199_999))))
+    keys = {"customer_id": F.col("order_id") % 100_000, "product_id": F.floor(F.col("order_id") / 2)}
+    write_order_layout(warehouse, orders.withColumns({name: key.cast("long") for name, key in keys.items()}))
+    layout = OrderLayout(warehouse)
+    for key in keys:
+        for ids in (spark.range(0, 100_000, 10_000), spark.range(0, 3000, 3).union(spark.range(70_000, 71_000))):
+            found, read = with_rows_read(spark, lambda: rows_of(layout.matching(ids.toDF(key), key)))
+            assert len(found) == 2 * ids.count() < read < 40_000
+
+
+def test_a_constrained_database_keeps_its_rules_through_reloads(spark, warehouse):
+    people = [customer(1, None, name="🙂" * 100), customer(2, email="P1@shóp.test"), customer(3, "c" * 51)]
+    placed = [order(1, 1), order(2, 2), order(3, 1, 2), order(4, 9, 9)]
+    shop = shop_of(spark, people, [product(1, category=None), product(2, name="n" * 151)], placed)
+    with embedded_database(spark) as database:
+        load_constrained(shop_of(spark, [customer(8)], [product(8)], [order(8, 8, 8)]), database, warehouse)
+        copied = copy_shop(load_constrained(shop, database, warehouse), database)
+        assert [rows_of(table) for table in copied] == [rows_of(table)[:1] for table in shop]
+        for breaking, rule in [(order(1), "primary key"), (order(5, 9), "foreign key"), (order(5, 1, 9), "foreign key")]:
+            with pytest.raises(Exception, match=rule):
+                database.append(ORDERS.name, frame(spark, ORDERS, [breaking]), ORDERS.key)
+        index = "SELECT COUNT(*) AS n FROM sys.sysconglomerates WHERE conglomeratename = 'ORDERS_BY_ORDER_DATE'"
+        assert database.query(index).first()[0] == 1
+    assert [rows_of(warehouse.read(quarantine_of(spec)), spec.key, "outcome") for spec in TABLES] == [
+        [(2, "duplicate"), (3, "too_long")],
+        [(2, "too_long")],
+        [(2, "no_customer"), (3, "no_product"), (4, "no_customer")],
+    ]

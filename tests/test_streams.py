@@ -2,19 +2,19 @@
 
 import random
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, customer, days_ago, order, rows_of, write_tables
+from tests.support import assert_matches_sql, customer, days_ago, order, rows_of, stopping, write_tables
 from tillbook.queries import streams
+from tillbook.queries.defaults import AS_OF
 from tillbook.queries.index import QUERIES, statement_of
-from tillbook.schema import ORDERS
-from tillbook.sources.folders import Folder
+from tillbook.schema import CUSTOMERS, ORDERS
 from tillbook.sources.inputs import Inputs
+from tillbook.streaming.customers import ChurnAlerts, ChurnStatus, SignupConversion
 from tillbook.streaming.sales import DailySales
 from tillbook.streaming.tables import FoldedTable, GrowingTable, latest
 
@@ -24,23 +24,12 @@ STREAMED_TABLES = {
     "stream_sales_kpis": ["shop_orders"],
     "stream_revenue_growth": ["shop_orders"],
     "stream_trending_products": ["shop_orders"],
-    "stream_churn_status": ["shop_orders"],
+    "stream_churn_status": ["shop_customers", "shop_orders"],
     "stream_churn_alerts": ["shop_orders"],
     "stream_signup_conversion": ["shop_customers", "shop_orders"],
 }
 
 
-def stopping(after_publishing):
-    publish = Folder.create_text
-
-    def stop(*arguments):
-        if after_publishing:
-            publish(*arguments)
-        raise InterruptedError
-
-    return patch.object(Folder, "create_text", stop)
-
-
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_three_deliveries_and_two_stops_give_the_batch_result(spark, tmp_path, warehouse, name):
     tables = awkward_tables()
@@ -61,6 +50,27 @@ def test_three_deliveries_and_two_stops_give_the_batch_result(spark, tmp_path, w
     assert warehouse.current().number == 3
 
 
+@pytest.mark.parametrize("name", ["stream_churn_status", "stream_churn_alerts", "stream_signup_conversion"])
+def test_a_plain_reader_sees_the_current_result_while_the_stream_runs(spark, tmp_path, warehouse, name):
+    tables = {table: awkward_tables()[table] for table in ("shop_customers", "shop_orders")}
+    folder = write_tables(tmp_path / "input", tables, files=0)
+    customers, orders = map(Inputs(spark, folder).stream, (CUSTOMERS, ORDERS))
+    job, stream = {
+        "stream_churn_status": (ChurnStatus(warehouse, AS_OF), ChurnStatus.arrivals(customers, orders)),
+        "stream_churn_alerts": (ChurnAlerts(warehouse, AS_OF), orders),
+        "stream_signup_conversion": (SignupConversion(warehouse), SignupConversion.arrivals(customers, orders)),
+    }[name]
+    query = job.start(stream, every="200 milliseconds")
+    try:
+        for delivery in range(3):
+            write_tables(folder, {table: rows[delivery::3] for table, rows in tables.items()})
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_matches_sql(spark.table(f"shop_live.{job.view}"), folder, statement_of(name))
+    finally:
+        query.stop()
+
+
 def test_a_late_order_withdraws_the_alerts_it_disproves(spark, tmp_path, warehouse):
     def deliver_and_run(*orders):
         folder = write_tables(tmp_path / "input", {"shop_orders": orders})

@@ -9,14 +9,25 @@ from datetime import date
 from tillbook.queries.index import QUERIES
 from tillbook.session import build_session
 
-_CONVERTERS = {date: date.fromisoformat, int: int, float: float}
+
+def day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
+def day_or_clock(text: str) -> date | None:
+    """For jobs that publish a view, 'today' stands for whichever day the view is read on."""
+    return None if text == "today" else day(text)
+
+
+_CONVERTERS = {date: day, date | None: day_or_clock, int: int, int | None: int, float: float}
 
 _OPTION_HELP = {
     "output": "the warehouse folder for the job's tables; without it they are temporary",
-    "as_of": "the day that stands in for today (default: %(default)s)",
+    "as_of": "the day that stands in for today, or 'today' to follow the clock (default: %(default)s)",
     "every": "keep running, with a batch at this interval, such as '1 minute'",
     "database": "the catalog database in which to register the tables (default: %(default)s)",
     "jdbc_url": "the JDBC address of the database",
+    **{table: f"how many {table} to generate" for table in ("customers", "products", "orders")},
 }
 
 

@@ -33,6 +33,11 @@ def today(as_of: date | None) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of)
 
 
+def today_sql(as_of: date | None) -> str:
+    """`today` for the text of a view."""
+    return f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
+
+
 def days_since(day: ColumnOrName, as_of: date | None) -> Column:
     """Days from `day` to `today(as_of)`, negative for a later day."""
     return F.datediff(today(as_of), day)

@@ -34,5 +34,12 @@ class ChurnPolicy:
             .otherwise(ACTIVE)
         )
 
+    def status_sql(self, idle_days: str) -> str:
+        """`status` for the text of a view. Someone who never ordered is churned."""
+        return (
+            f"CASE WHEN {idle_days} <= {self.at_risk_days} THEN '{ACTIVE}' "
+            f"WHEN {idle_days} <= {self.churn_days} THEN '{AT_RISK}' ELSE '{CHURNED}' END"
+        )
+
 
 STANDARD_POLICY = ChurnPolicy()

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
+from tillbook.functions.dates import month_label
 from tillbook.functions.money import TOTAL, total
-from tillbook.jobs.dashboard import MART_VIEW, publish_mart
-from tillbook.jobs.tables import start_over
+from tillbook.jobs.dashboard import MART_VIEW, expose_shop
+from tillbook.jobs.tables import forget_history, start_over
 from tillbook.operators import churn, sales, spending
-from tillbook.operators.parents import with_parents
-from tillbook.plans.probing import is_small
+from tillbook.operators.parents import customer_activity, with_parents
 from tillbook.plans.staging import stage
-from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Shop
+from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, Shop
 from tillbook.sources import catalog
-from tillbook.sources.warehouse import Release, Warehouse
+from tillbook.sources.warehouse import SUBFOLDER, Release, Warehouse
 
 REJECTED_ORDERS = "rejected_orders"
 
+_KNOWN = ("known_customer", "known_product")
+
 # Each stored output, and the column of money that serves as its control total.
 _CONTROL_COLUMNS = {
     REJECTED_ORDERS: "total_amount",
@@ -31,38 +33,32 @@ _CONTROL_COLUMNS = {
 }
 
 
-def run_analysis(warehouse: Warehouse, source: Shop, as_of: date, database: str) -> None:
+def run_analysis(warehouse: Warehouse, source: Shop, as_of: date | None, database: str) -> None:
     """Load the three tables, write the six reports over them, and expose tables and view in `database`.
 
-    Orders with an unknown customer or product are set aside in `rejected_orders`. Tables and reports
-    appear in one release; the catalog is pointed at them afterwards.
+    Orders with an unknown customer or product are set aside in `rejected_orders`. Everything appears in
+    one release. Without `as_of`, the reports are as of today and the view as of the day it is read.
     """
     with warehouse.publishing() as draft:
         start_over(draft, {CUSTOMERS: source.customers, PRODUCTS: source.products})
-        parent_keys = [draft.read(parent.name).select(parent.key) for parent in ORDERS.parents]
-        linked = with_parents(source.orders, *parent_keys)
-        if not all(map(is_small, parent_keys)):
-            # The loaded and the rejected orders would otherwise each repeat the joins' shuffles.
-            linked = stage(linked)
+        linked = with_parents(source.orders, *(draft.read(parent.name) for parent in ORDERS.parents))
         sound = F.col("known_customer") & F.col("known_product")
-        start_over(draft, {ORDERS: linked.where(sound).select(*ORDERS.columns)})
-        draft.replace_all({REJECTED_ORDERS: linked.where(~sound), **reports(draft.read_shop(), as_of)})
-
-    spark = warehouse.spark
-    catalog.create_database(spark, database, f"{warehouse.root}/database")
-    for spec in TABLES:
-        (location,) = draft.folders(spec.name)
-        catalog.register_table(spark, database, spec, location)
-    publish_mart(spark, database, as_of)
+        destination = F.when(sound, month_label("order_date")).otherwise(REJECTED_ORDERS)
+        draft.replace(ORDERS.name, linked.select(*ORDERS.columns, *_KNOWN, destination.alias(SUBFOLDER)))
+        draft.split_off(ORDERS.name, REJECTED_ORDERS, own_columns=_KNOWN)
+        forget_history(draft, [ORDERS])
+        draft.replace_all(reports(draft.read_shop(), as_of))
+        expose_shop(draft, database, as_of)
 
 
-def reports(shop: Shop, as_of: date) -> dict[str, DataFrame]:
+def reports(shop: Shop, as_of: date | None) -> dict[str, DataFrame]:
     """The six standard reports, by name."""
+    activity = stage(customer_activity(shop.customers.select("customer_id", "customer_name", "email"), shop.orders))
     return {
         "table_row_counts": sales.table_row_counts(shop),
         "sales_kpis": sales.sales_kpis(shop.orders),
-        "customer_churn": churn.customer_churn(shop.customers, shop.orders, as_of),
-        "top_spenders": spending.top_spenders(shop.customers, shop.orders),
+        "customer_churn": churn.churn_report(activity, as_of),
+        "top_spenders": spending.top_spenders_report(activity, shop.customers),
         "revenue_growth": sales.revenue_growth(shop.orders),
         "first_orders": sales.first_orders(shop.orders, shop.customers),
     }

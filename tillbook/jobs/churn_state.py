@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.churn import customer_statuses, roll_forward
 from tillbook.plans.staging import stage
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Release, Warehouse
 
 CHURN_STATE = "churn_state"
 CHURN_CHANGES = "churn_changes"
@@ -14,9 +14,9 @@ CHURN_CHANGES = "churn_changes"
 _AS_OF_NOTE = "churn_state as of"
 
 
-def has_churn_state(warehouse: Warehouse, as_of: date) -> bool:
-    """Whether the stored state is the one for that day."""
-    return warehouse.current().notes.get(_AS_OF_NOTE) == as_of.isoformat()
+def churn_state_day(release: Release) -> date | None:
+    """The day as of which the stored state is, if there is one."""
+    return date.fromisoformat(release.notes[_AS_OF_NOTE]) if _AS_OF_NOTE in release.notes else None
 
 
 def rebuild_churn_state(warehouse: Warehouse, customers: DataFrame, orders: DataFrame, as_of: date) -> None:
@@ -29,8 +29,14 @@ def rebuild_churn_state(warehouse: Warehouse, customers: DataFrame, orders: Data
 
 
 def refresh_churn_state(warehouse: Warehouse, customers: DataFrame, new_orders: DataFrame, as_of: date) -> None:
-    """Move the stored state on to `as_of`, and publish as `churn_changes` whose date or status changed."""
+    """Move the stored state on to `as_of`, and publish as `churn_changes` whose date or status changed.
+
+    The state cannot move back. A run for its own day that finds nothing new leaves both tables as they are.
+    """
     with warehouse.publishing() as draft:
+        stored_day = churn_state_day(draft)
+        if stored_day and as_of < stored_day:
+            raise ValueError(f"The churn state is as of {stored_day}; rebuild it to go back to {as_of}.")
         compared = stage(roll_forward(draft.read(CHURN_STATE), customers, new_orders, as_of))
         state = compared.selectExpr(
             "customer_id", "new_last_order_date AS last_order_date", "new_status AS churn_status"
@@ -38,5 +44,6 @@ def refresh_churn_state(warehouse: Warehouse, customers: DataFrame, new_orders:
         changes = compared.where(
             "old_last_order_date IS DISTINCT FROM new_last_order_date OR old_status IS DISTINCT FROM new_status"
         )
-        draft.replace_all({CHURN_STATE: state, CHURN_CHANGES: changes})
-        draft.notes[_AS_OF_NOTE] = as_of.isoformat()
+        if as_of != stored_day or CHURN_CHANGES not in draft or not changes.isEmpty():
+            draft.replace_all({CHURN_STATE: state, CHURN_CHANGES: changes})
+            draft.notes[_AS_OF_NOTE] = as_of.isoformat()

@@ -9,10 +9,10 @@ from tillbook.functions.columns import union_all
 from tillbook.jobs.tables import ChecksFailed
 from tillbook.operators.dashboard import DATASETS, dashboard_datasets
 from tillbook.operators.mart import busy_accounts, customer_order_mart, mart_definition
-from tillbook.schema import CUSTOMERS, ORDERS
+from tillbook.schema import CUSTOMERS, ORDERS, TABLES
 from tillbook.sources import catalog
 from tillbook.sources.formats import CSV
-from tillbook.sources.warehouse import Release, Warehouse
+from tillbook.sources.warehouse import Draft, Release, Warehouse
 
 MART_VIEW = "customer_order_view"
 MART_EXPORT = "customer_order_extract"
@@ -20,9 +20,14 @@ MART_EXPORT = "customer_order_extract"
 
 def publish_mart(spark: SparkSession, database: str, as_of: date | None, name: str = MART_VIEW) -> str:
     """Create or replace the dashboard's view over the database's `customers` and `orders`; return its name."""
-    customers, orders = (catalog.qualified(database, spec.name) for spec in (CUSTOMERS, ORDERS))
-    definition = mart_definition(customers, orders, busy_accounts(spark.table(orders)), as_of)
-    return catalog.publish_view(spark, database, name, definition)
+    orders = spark.table(catalog.qualified(database, ORDERS.name))
+    return catalog.publish_view(spark, database, name, _mart_over(database, orders, as_of))
+
+
+def expose_shop(draft: Draft, database: str, as_of: date | None, name: str = MART_VIEW) -> None:
+    """Keep the three typed tables and the dashboard's view in `database`, following every later load and delete."""
+    view = _mart_over(database, draft.read(ORDERS.name), as_of)
+    draft.expose(database, [spec.name for spec in TABLES], {name: view})
 
 
 def export_mart(warehouse: Warehouse, customers: DataFrame, orders: DataFrame, as_of: date) -> None:
@@ -52,3 +57,8 @@ def read_dashboard(release: Release) -> DataFrame:
 
 def _dataset_table(dataset: str) -> str:
     return f"dashboard_{dataset}"
+
+
+def _mart_over(database: str, orders: DataFrame, as_of: date | None) -> str:
+    names = (catalog.qualified(database, spec.name) for spec in (CUSTOMERS, ORDERS))
+    return mart_definition(*names, busy_accounts(orders), as_of)

@@ -1,12 +1,17 @@
-"""Carrying out delete requests. `initial_*` are the rows that a table starts from in a new warehouse."""
+"""Carrying out delete requests. `initial_*` are the rows that a table starts from in a new warehouse.
 
-from pyspark.sql import DataFrame
+Every decision is kept by its `request_id`, and a request is judged only once. So a repeated run
+neither rewrites that record nor deletes a row that has since taken a requested key.
+"""
 
-from tillbook.operators.maintenance import delete_cascade, delete_restrict
-from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS
-from tillbook.sources.warehouse import Warehouse
+from pyspark.sql import DataFrame
 
-DELETE_DECISIONS = "product_delete_decisions"
+from tillbook.jobs.edits import edit_rows
+from tillbook.operators.maintenance import delete_restrict, deleted_keys, judge_erasures
+from tillbook.plans.joins import lookup
+from tillbook.plans.staging import stage_and_count
+from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
+from tillbook.sources.warehouse import Draft, Warehouse
 
 
 def delete_customers(
@@ -21,8 +26,9 @@ def delete_customers(
     """
     with warehouse.publishing() as draft:
         customers = draft.read_or(CUSTOMERS.name, initial_customers)
-        remaining = delete_cascade(customers, draft.read_or(ORDERS.name, initial_orders), requests)
-        draft.replace_all({CUSTOMERS.name: remaining.customers, ORDERS.name: remaining.orders})
+        leaving = _record(draft, CUSTOMERS, judge_erasures(customers, _undecided(draft, CUSTOMERS, requests)))
+        edit_rows(draft, CUSTOMERS, customers, leaving)
+        edit_rows(draft, ORDERS, draft.read_or(ORDERS.name, initial_orders), leaving)
 
 
 def delete_products(
@@ -33,6 +39,21 @@ def delete_products(
 ) -> None:
     """Delete the products of every request that no order blocks, and publish the decision on each."""
     with warehouse.publishing() as draft:
-        products = draft.read_or(PRODUCTS.name, initial_products)
-        result = delete_restrict(products, draft.read_or(ORDERS.name, initial_orders), requests)
-        draft.replace_all({PRODUCTS.name: result.products, DELETE_DECISIONS: result.decisions})
+        products, orders = draft.read_or(PRODUCTS.name, initial_products), draft.read_or(ORDERS.name, initial_orders)
+        decisions = delete_restrict(products, orders, _undecided(draft, PRODUCTS, requests)).decisions
+        edit_rows(draft, PRODUCTS, products, _record(draft, PRODUCTS, decisions))
+
+
+def _undecided(draft: Draft, spec: TableSpec, requests: DataFrame) -> DataFrame:
+    if spec.delete_decisions not in draft:
+        return requests
+    decided = draft.read(spec.delete_decisions).select("request_id").distinct()
+    return lookup(requests, decided, "request_id", "left_anti", spread=spec.key)
+
+
+def _record(draft: Draft, spec: TableSpec, decisions: DataFrame) -> DataFrame:
+    """Add the decisions to the earlier ones, and return the keys that they delete."""
+    decisions, count = stage_and_count(decisions)
+    if count or spec.delete_decisions not in draft:
+        draft.append(spec.delete_decisions, decisions)
+    return deleted_keys(decisions, spec.key)

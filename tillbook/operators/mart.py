@@ -8,7 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.status import ACTIVE, AT_RISK, CHURNED, STANDARD_POLICY, ChurnPolicy
+from tillbook.functions.dates import today_sql
+from tillbook.functions.status import STANDARD_POLICY, ChurnPolicy
 from tillbook.plans.joins import SALT, Salting
 
 
@@ -32,19 +33,14 @@ def mart_definition(
     The orders of the `busy` accounts are spread over many tasks. A list that has gone stale costs
     speed only: the rows are the same for any list.
     """
-    today = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
     return f"""
         SELECT
             customer_id, customer_name, email, country, registration_date,
             order_id, order_date, product_id, quantity, total_amount AS order_total_value,
             last_order_date, idle_days AS days_since_last_order,
-            CASE
-                WHEN idle_days <= {policy.at_risk_days} THEN '{ACTIVE}'
-                WHEN idle_days <= {policy.churn_days} THEN '{AT_RISK}'
-                ELSE '{CHURNED}'
-            END AS churn_status
+            {policy.status_sql("idle_days")} AS churn_status
         FROM (
-            SELECT *, datediff({today}, last_order_date) AS idle_days, {busy.every_salt()}
+            SELECT *, datediff({today_sql(as_of)}, last_order_date) AS idle_days, {busy.every_salt()}
             FROM {customers}
             LEFT JOIN (SELECT customer_id, max(order_date) AS last_order_date FROM {orders} GROUP BY ALL)
             USING (customer_id)

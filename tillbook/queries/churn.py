@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs.churn_state import CHURN_CHANGES, has_churn_state, rebuild_churn_state, refresh_churn_state
+from tillbook.jobs.churn_state import CHURN_CHANGES, churn_state_day, rebuild_churn_state, refresh_churn_state
 from tillbook.operators import churn
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.defaults import AS_OF, warehouse_at
@@ -115,15 +115,17 @@ def churn_incremental_refresh(
 ) -> DataFrame:
     """Roll last month's churn state forward from the orders recorded since, and list who changed.
 
-    Earlier orders are read only if `output` does not hold the state of last month's end.
+    Earlier orders are read only if `output` holds no state yet. An older state catches up on the months it missed.
     """
     inputs, warehouse = Inputs(spark, folder), warehouse_at(spark, output)
-    month_start = as_of.replace(day=1)
-    recorded_since = F.col("created_at") >= F.lit(month_start).cast("timestamp_ntz")
-    recorded_before = F.col("created_at").isNull() | ~recorded_since
-    last_month_end = month_start - timedelta(days=1)
-    if not has_churn_state(warehouse, last_month_end):
-        rebuild_churn_state(warehouse, inputs.customers, inputs.orders.where(recorded_before), last_month_end)
+    last_month_end = as_of.replace(day=1) - timedelta(days=1)
+    stored_day = churn_state_day(warehouse.current())
+    # A state made before the month's end has not seen the rest of its own day, so its month is read again.
+    first_unseen = (min(stored_day or as_of, last_month_end) + timedelta(days=1)).replace(day=1)
+    recorded_since = F.col("created_at") >= F.lit(first_unseen).cast("timestamp_ntz")
+    if stored_day is None:
+        earlier_orders = inputs.orders.where(F.col("created_at").isNull() | ~recorded_since)
+        rebuild_churn_state(warehouse, inputs.customers, earlier_orders, last_month_end)
     refresh_churn_state(warehouse, inputs.customers, inputs.orders.where(recorded_since), as_of)
     return warehouse.read(CHURN_CHANGES)
 

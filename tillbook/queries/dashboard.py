@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.dashboard import MART_EXPORT, MART_VIEW, export_mart, publish_mart, read_dashboard, refresh_dashboard
+from tillbook.jobs.dashboard import (
+    MART_EXPORT,
+    MART_VIEW,
+    export_mart,
+    expose_shop,
+    publish_mart,
+    read_dashboard,
+    refresh_dashboard,
+)
 from tillbook.operators import dashboard, filters
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.defaults import AS_OF, warehouse_at
@@ -18,12 +26,16 @@ def customer_order_view(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = AS_OF,
     database: str = "shop_inputs",
     name: str = MART_VIEW,
 ) -> DataFrame:
     """Publish the consolidated customer, order and churn view over the input tables, and read through it."""
     inputs = Inputs(spark, Folder(spark, folder).path)
+    if inputs.warehouse:
+        with inputs.warehouse.publishing() as draft:
+            expose_shop(draft, database, as_of, name)
+        return spark.table(catalog.qualified(database, name))
     catalog.create_database(spark, database, f"{warehouse_at(spark, output).root}/database")
     for spec in (CUSTOMERS, ORDERS):
         catalog.register_table(spark, database, spec, inputs.path(spec))

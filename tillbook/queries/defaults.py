@@ -9,6 +9,8 @@ from tillbook.sources.warehouse import Warehouse
 
 # The day at whose end the stored tables were copied.
 AS_OF = date(2025, 12, 31)
+# The day by which all feeds and delete requests had arrived.
+FEEDS_AS_OF = date(2026, 1, 28)
 
 
 def warehouse_at(spark: SparkSession, output: str | None) -> Warehouse:

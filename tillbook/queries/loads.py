@@ -1,6 +1,6 @@
 """Jobs that load, generate or copy whole tables."""
 
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
 from tillbook.jobs.analysis import control_totals, run_analysis
-from tillbook.jobs.database import copy_shop
+from tillbook.jobs.database import copy_shop, load_constrained, quarantine_of
 from tillbook.jobs.reload import load_synthetic_shop, reload_shop
+from tillbook.jobs.star import build_star, flatten_star
+from tillbook.jobs.update import list_outputs, run_update
 from tillbook.operators import generate
 from tillbook.operators.parents import with_known_parents
-from tillbook.operators.sales import table_row_counts
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.churn import CUSTOMER_CHURN_SQL
 from tillbook.queries.customers import TOP_SPENDERS_SQL
 from tillbook.queries.dashboard import CUSTOMER_ORDER_VIEW_SQL
-from tillbook.queries.defaults import AS_OF, warehouse_at
+from tillbook.queries.defaults import AS_OF, FEEDS_AS_OF, warehouse_at
+from tillbook.queries.feeds import (
+    CUSTOMER_FEED_LOAD_SQL,
+    ORDER_FEED_LOAD_SQL,
+    PRODUCT_DELETE_RESTRICT_SQL,
+    PRODUCT_FEED_LOAD_SQL,
+)
 from tillbook.queries.reports import FIRST_ORDERS_SQL, REVENUE_GROWTH_SQL, SALES_KPIS_SQL, TABLE_ROW_COUNTS_SQL
 from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES
 from tillbook.sources.inputs import Inputs
@@ -26,7 +33,7 @@ from tillbook.sources.layout import OrderLayout, write_order_layout
 
 
 def shop_analysis_run(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date = AS_OF, database: str = "shop"
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = AS_OF, database: str = "shop"
 ) -> DataFrame:
     """Build the shop database, write all six reports and publish the view; return their control totals."""
     warehouse = warehouse_at(spark, output)
@@ -51,6 +58,96 @@ UNION ALL (
 """
 
 
+def shop_update_run(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    as_of: date | None = FEEDS_AS_OF,
+    database: str = "shop",
+    customers: int | None = None,
+    products: int | None = None,
+    orders: int | None = None,
+) -> DataFrame:
+    """Load the feeds and apply the delete requests to one shop; list the six reports and the view after that.
+
+    The shop is the one in `output`. If there is none yet, it is generated at the given sizes, or without
+    any starts as the input's tables.
+    """
+    inputs, warehouse = Inputs(spark, folder), warehouse_at(spark, output)
+    if {customers, products, orders} != {None} and ORDERS.name not in warehouse.current():
+        load_synthetic_shop(warehouse, as_of or date.today(), *_sizes(inputs, customers, products, orders))
+    run_update(warehouse, inputs, as_of, database)
+    return list_outputs(warehouse.current(), database)
+
+
+def _applied(steps: list[tuple[str, str]], statement: str) -> str:
+    """`statement` over the tables as they are once each step has put its rows in place of its table."""
+    for table, rows in reversed(steps):
+        statement = f"WITH {table} AS MATERIALIZED ({rows}) FROM ({statement})"
+    return statement
+
+
+def _loaded(table: str, outcomes: str) -> tuple[str, str]:
+    added = f"SELECT * EXCLUDE (line_id, outcome) FROM ({outcomes}) WHERE outcome = 'loaded'"
+    return table, f"FROM {table} UNION ALL BY NAME {added}"
+
+
+_ERASED = "(FROM customer_deletes SEMI JOIN shop_customers USING (customer_id))"
+_DISCONTINUED = f"(FROM ({PRODUCT_DELETE_RESTRICT_SQL}) WHERE outcome = 'deleted')"
+
+SHOP_UPDATE_RUN_SQL = _applied(
+    [
+        _loaded("shop_customers", CUSTOMER_FEED_LOAD_SQL),
+        _loaded("shop_products", PRODUCT_FEED_LOAD_SQL),
+        _loaded("shop_orders", ORDER_FEED_LOAD_SQL),
+        ("shop_orders", f"FROM shop_orders ANTI JOIN {_ERASED} USING (customer_id)"),
+        ("shop_customers", "FROM shop_customers ANTI JOIN customer_deletes USING (customer_id)"),
+        ("shop_products", f"FROM shop_products ANTI JOIN {_DISCONTINUED} USING (product_id)"),
+    ],
+    f"""
+    SELECT 'sales_kpis' AS output_name, 'all' AS row_key, total_orders AS figure, total_revenue AS amount,
+           NULL::VARCHAR AS label
+    FROM ({SALES_KPIS_SQL})
+    UNION ALL SELECT 'table_row_counts', table_name, row_count, NULL, NULL FROM ({TABLE_ROW_COUNTS_SQL})
+    UNION ALL SELECT 'customer_churn', customer_id::VARCHAR, days_since_last_order, NULL, customer_status
+    FROM ({CUSTOMER_CHURN_SQL})
+    UNION ALL SELECT 'top_spenders', customer_id::VARCHAR, spending_rank, total_spent, email FROM ({TOP_SPENDERS_SQL})
+    UNION ALL SELECT 'revenue_growth', month_year, NULL, monthly_revenue, trend FROM ({REVENUE_GROWTH_SQL})
+    UNION ALL SELECT 'first_orders', order_id::VARCHAR, quantity, total_order_value, customer_name
+    FROM ({FIRST_ORDERS_SQL})
+    UNION ALL SELECT 'customer_order_view', churn_status, count(*), sum(order_total_value), NULL
+    FROM ({CUSTOMER_ORDER_VIEW_SQL}) GROUP BY churn_status
+    """.replace(sql.TODAY, f"DATE '{FEEDS_AS_OF}'"),
+)
+
+
+def star_schema_build(spark: SparkSession, folder: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """Publish the order facts with customer, product and date dimensions, and list them joined together."""
+    warehouse = warehouse_at(spark, output)
+    build_star(warehouse, Inputs(spark, folder).shop, as_of)
+    return flatten_star(warehouse.current()).select(
+        *("order_id", "customer_id", "product_id", "calendar_date", "quantity", "total_amount"),
+        *("customer_known", "country", "churn_status", "product_known", "product_name", "category", "month_year"),
+    )
+
+
+STAR_SCHEMA_BUILD_SQL = f"""
+WITH days AS (
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+    FROM shop_orders
+)
+SELECT order_id, customer_id, product_id, order_date AS calendar_date, quantity, total_amount,
+       if(customer_id IS NULL, NULL, email IS NOT NULL) AS customer_known, country,
+       if(email IS NULL, NULL, {sql.status("days_since_last_order")}) AS churn_status,
+       if(product_id IS NULL, NULL, product_name IS NOT NULL) AS product_known, product_name, category,
+       {sql.MONTH} AS month_year
+FROM shop_orders
+FULL JOIN {sql.ACTIVITY} USING (customer_id)
+FULL JOIN shop_products USING (product_id)
+FULL JOIN days USING (order_date)
+"""
+
+
 def shop_reload(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the three tables from a full extract with keys restarting at 1; return the loaded orders."""
     warehouse = warehouse_at(spark, output)
@@ -74,11 +171,16 @@ def synthetic_shop_load(
     output: str | None = None,
     as_of: date = AS_OF,
     seed: int = generate.DEFAULT_SEED,
+    customers: int | None = None,
+    products: int | None = None,
+    orders: int | None = None,
 ) -> DataFrame:
-    """Generate, load and verify a synthetic shop as large as the input; return its orders in full."""
+    """Generate, load and verify a synthetic shop; return its orders in full.
+
+    A table whose size is not given is as large as the input's. With all three sizes, no input is read.
+    """
     warehouse = warehouse_at(spark, output)
-    sizes = dict(table_row_counts(Inputs(spark, folder).shop).collect())
-    load_synthetic_shop(warehouse, as_of, seed=seed, **{spec.name: sizes[spec.label] for spec in TABLES})
+    load_synthetic_shop(warehouse, as_of, *_sizes(Inputs(spark, folder), customers, products, orders), seed)
     shop = warehouse.current().read_shop()
     orders = with_known_parents(
         shop.orders, shop.customers, shop.products, CUSTOMERS.value_columns, PRODUCTS.value_columns
@@ -112,7 +214,7 @@ def database_round_trip(spark: SparkSession, folder: str, jdbc_url: str | None =
 
     Without `jdbc_url` an in-process database is used, which works in a local session only.
     """
-    with nullcontext(Database(spark, jdbc_url)) if jdbc_url else embedded_database(spark) as database:
+    with _database_at(spark, jdbc_url) as database:
         copied = copy_shop(Inputs(spark, folder).shop, database)
     listed = union_all(
         rows.withColumnsRenamed({spec.key: "row_id", **_LISTED_AS[spec]}).withColumn("table_name", F.lit(spec.label))
@@ -135,6 +237,66 @@ SELECT 'Orders', order_id, NULL, NULL, order_date, quantity, total_amount, creat
 """
 
 
+# For each table, the common column under which `database_constrained_load` shows each of its own.
+_SHOWN_AS = {
+    CUSTOMERS: {"email": "row_text", "registration_date": "row_date"},
+    PRODUCTS: {"product_name": "row_text", "price": "amount"},
+    ORDERS: {"order_date": "row_date", "total_amount": "amount"},
+}
+
+
+def database_constrained_load(
+    spark: SparkSession, folder: str, jdbc_url: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Replace a database's rows while its keys, references and indexes stay; report what became of each row.
+
+    Refused rows are kept in `output`. Without `jdbc_url` an in-process database is used, which works in a
+    local session only.
+    """
+    warehouse = warehouse_at(spark, output)
+    with _database_at(spark, jdbc_url) as database:
+        loaded = load_constrained(Inputs(spark, folder).shop, database, warehouse)
+    listed = union_all(
+        rows.withColumnsRenamed({spec.key: "row_id", **_SHOWN_AS[spec]}).withColumn("table_name", F.lit(spec.label))
+        for spec, stored in loaded.by_spec().items()
+        for rows in (
+            stored.withColumn("outcome", F.lit("loaded")),
+            warehouse.read(quarantine_of(spec)).select(spec.key, "outcome"),
+        )
+    )
+    return listed.select("table_name", "row_id", "outcome", "row_text", "row_date", "amount")
+
+
+DATABASE_CONSTRAINED_LOAD_SQL = f"""
+WITH customers AS (
+    SELECT *, CASE WHEN too_long THEN 'too_long'
+                   WHEN customer_id > min(customer_id) OVER (PARTITION BY too_long, {sql.folded("email")})
+                   THEN 'duplicate' ELSE 'loaded' END AS outcome
+    FROM (
+        SELECT *, length(customer_name) > 100 OR length(email) > 100 OR length(coalesce(country, '')) > 50 AS too_long
+        FROM shop_customers
+    )
+),
+products AS (
+    SELECT *, if(length(product_name) > 150 OR length(category) > 100, 'too_long', 'loaded') AS outcome
+    FROM shop_products
+),
+vetted (table_name, row_id, outcome, row_text, row_date, amount) AS (
+    SELECT 'Customers', customer_id, outcome, email, registration_date, NULL::DECIMAL(10,2) FROM customers
+    UNION ALL SELECT 'Products', product_id, outcome, product_name, NULL, price FROM products
+    UNION ALL
+    SELECT 'Orders', order_id,
+           CASE WHEN customer_id NOT IN (SELECT customer_id FROM customers WHERE outcome = 'loaded') THEN 'no_customer'
+                WHEN product_id NOT IN (SELECT product_id FROM products WHERE outcome = 'loaded') THEN 'no_product'
+                ELSE 'loaded' END,
+           NULL, order_date, total_amount
+    FROM shop_orders
+)
+FROM vetted WHERE outcome = 'loaded'
+UNION ALL BY NAME SELECT table_name, row_id, outcome FROM vetted WHERE outcome <> 'loaded'
+"""
+
+
 def orders_layout_lookup(
     spark: SparkSession,
     folder: str,
@@ -163,3 +325,11 @@ SELECT 'date' AS lookup, * FROM stored WHERE order_date BETWEEN '2025-11-24' AND
 UNION ALL SELECT 'customer', * FROM stored SEMI JOIN customer_deletes USING (customer_id)
 UNION ALL SELECT 'product', * FROM stored SEMI JOIN product_deletes USING (product_id)
 """
+
+
+def _sizes(inputs: Inputs, *given: int | None) -> list[int]:
+    return [inputs.read(spec).count() if size is None else size for spec, size in zip(TABLES, given)]
+
+
+def _database_at(spark: SparkSession, jdbc_url: str | None) -> AbstractContextManager[Database]:
+    return nullcontext(Database(spark, jdbc_url)) if jdbc_url else embedded_database(spark)

@@ -14,7 +14,7 @@ from tillbook.queries.feeds import ORDER_LINES
 from tillbook.queries.reports import REVENUE_GROWTH_SQL
 from tillbook.schema import CUSTOMERS, ORDER_FEED, ORDERS
 from tillbook.sources.inputs import Inputs
-from tillbook.streaming.customers import ChurnAlerts, ChurnStatus, SignupConversion
+from tillbook.streaming.customers import LIVE_DATABASE, ChurnAlerts, ChurnStatus, SignupConversion
 from tillbook.streaming.intake import FeedHealth, OrderIntake
 from tillbook.streaming.sales import DailySales, RevenueGrowth, TrendingProducts
 
@@ -102,11 +102,17 @@ QUALIFY product_rank <= 10
 
 
 def stream_churn_status(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    as_of: date | None = AS_OF,
+    database: str = LIVE_DATABASE,
 ) -> DataFrame:
-    """Keep every customer's order count, spend, last order and churn status current."""
+    """Keep every customer's order count, spend, last order and churn status current, in the view `customer_status`."""
     inputs = Inputs(spark, folder)
-    return ChurnStatus(warehouse_at(spark, output), inputs, as_of).run(inputs.stream(ORDERS), every)
+    arrivals = ChurnStatus.arrivals(inputs.stream(CUSTOMERS), inputs.stream(ORDERS))
+    return ChurnStatus(warehouse_at(spark, output), as_of, database=database).run(arrivals, every)
 
 
 STREAM_CHURN_STATUS_SQL = f"""
@@ -117,10 +123,16 @@ FROM {sql.ACTIVITY}
 
 
 def stream_churn_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    as_of: date | None = AS_OF,
+    database: str = LIVE_DATABASE,
 ) -> DataFrame:
-    """Raise an alert on the day a buyer turns At Risk, churns or comes back."""
-    return ChurnAlerts(warehouse_at(spark, output), as_of).run(Inputs(spark, folder).stream(ORDERS), every)
+    """Raise an alert on the day a buyer turns At Risk, churns or comes back, in the view `churn_alerts`."""
+    job = ChurnAlerts(warehouse_at(spark, output), as_of, database=database)
+    return job.run(Inputs(spark, folder).stream(ORDERS), every)
 
 
 STREAM_CHURN_ALERTS_SQL = f"""
@@ -139,12 +151,12 @@ FROM statuses QUALIFY from_status <> to_status
 
 
 def stream_signup_conversion(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None, database: str = LIVE_DATABASE
 ) -> DataFrame:
-    """Match arriving customers with arriving orders to track who buys within 30 days of registering."""
+    """Track which arriving customers buy within 30 days of registering, in the view `signup_conversion`."""
     inputs = Inputs(spark, folder)
     arrivals = SignupConversion.arrivals(inputs.stream(CUSTOMERS), inputs.stream(ORDERS))
-    return SignupConversion(warehouse_at(spark, output)).run(arrivals, every)
+    return SignupConversion(warehouse_at(spark, output), database=database).run(arrivals, every)
 
 
 STREAM_SIGNUP_CONVERSION_SQL = """

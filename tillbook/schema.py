@@ -54,6 +54,11 @@ class TableSpec:
         """The table's name in reports and load manifests."""
         return self.name.capitalize()
 
+    @property
+    def delete_decisions(self) -> str:
+        """The table that keeps what became of every request to delete rows of this one."""
+        return f"{self.name.removesuffix('s')}_delete_decisions"
+
     @property
     def fields(self) -> tuple[Field, ...]:
         return (Field(self.key, KEY, required=True), *self.values, Field("created_at", MOMENT))
@@ -94,6 +99,11 @@ class FeedSpec:
         """The table of the lines that the latest merge could not use, as sent and with their outcome."""
         return f"{self.name}_unmerged"
 
+    @property
+    def changes(self) -> str:
+        """The table of the keys that the latest merge inserted or updated, with their `change_type`."""
+        return f"{self.name}_changes"
+
     @property
     def fields(self) -> tuple[Field, ...]:
         """The target columns that a line carries."""

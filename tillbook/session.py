@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets a task keep a sketch per country and month in memory instead of sorting its orders.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A table with a folder per month is listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Per-customer stream state outgrows the heap, so it is kept on the executors' disks.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

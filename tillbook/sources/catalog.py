@@ -4,6 +4,7 @@ Tables are registered as external, so the catalog never owns or removes their fi
 """
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.schema import Field, TableSpec
 
@@ -18,12 +19,16 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 def register_table(spark: SparkSession, database: str, spec: TableSpec, location: str) -> None:
     """Point the typed table of `spec` at the Parquet files in `location`, creating it if need be."""
-    table, place = qualified(database, spec.name), {"location": location}
+    point_table(spark, database, spec.name, spec, location)
+
+
+def point_table(spark: SparkSession, database: str, name: str, columns: TableSpec | StructType, location: str) -> None:
+    table, place = qualified(database, name), {"location": location}
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION :location", place)
     else:
-        columns = ", ".join(map(_column_definition, spec.fields))
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION :location", place)
+        typed = ", ".join(map(_column_definition, columns.fields)) if isinstance(columns, TableSpec) else columns.toDDL()
+        spark.sql(f"CREATE TABLE {table} ({typed}) USING parquet LOCATION :location", place)
 
 
 def publish_view(spark: SparkSession, database: str, name: str, definition: str) -> str:

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that the session can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern that matches only `path`."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, addressed as Spark addresses it."""
 

@@ -1,11 +1,14 @@
-"""The input folder: one `<name>.parquet` file or directory per table, read with declared schemas."""
+"""The input folder: one `<name>.parquet` file or directory per table, read with declared schemas.
 
-import re
+A warehouse serves as an input folder too, so every report can run on what the loads have left there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.schema import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, FeedSpec, Shop, TableSpec
+from tillbook.sources.folders import Folder, glob_escaped
+from tillbook.sources.warehouse import Warehouse
 
 LOAD_MANIFESTS_SCHEMA = "batch_id bigint, table_name string, expected_rows bigint"
 CUSTOMER_DELETES_SCHEMA = "request_id bigint, customer_id bigint, requested_at timestamp_ntz"
@@ -22,6 +25,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
+        self.warehouse = Warehouse(spark, folder) if "releases" in Folder(spark, folder) else None
 
     @property
     def customers(self) -> DataFrame:
@@ -37,6 +41,9 @@ class Inputs:
 
     @property
     def shop(self) -> Shop:
+        if self.warehouse:
+            stored = self.warehouse.current().read_shop()
+            return Shop(*(rows.select(*spec.columns) for spec, rows in stored.by_spec().items()))
         return Shop(self.customers, self.products, self.orders)
 
     @property
@@ -63,12 +70,14 @@ class Inputs:
         return f"{self._folder}/{_file_name(spec)}.parquet"
 
     def read(self, spec: TableSpec | FeedSpec) -> DataFrame:
+        if self.warehouse and isinstance(spec, TableSpec):
+            return self.warehouse.read(spec.name).select(*spec.columns)
         return self._read(_file_name(spec), spec.schema)
 
     def stream(self, spec: TableSpec | FeedSpec, files_per_batch: int = 1_000) -> DataFrame:
         """The table as a stream of its files. A backlog is worked off in batches of bounded size."""
         # A file stream refuses the path of a single file, but takes a pattern that matches just it.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._folder)
+        folder = glob_escaped(self._folder)
         reader = self._spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{folder}/{{{_file_name(spec)}.parquet}}")
 

@@ -1,57 +1,77 @@
-"""One copy of the orders, arranged so that lookups by date, customer and product each skip most of it.
+"""A copy of the orders in which lookups by date, customer and product each skip most of the rows.
 
-Months are folders. Within a month each file covers a narrow range of customers, and within a file the
-rows are sorted by product, so Parquet's statistics rule out files for a customer and row groups and
-pages for a product.
+No single order of rows serves all three, so there are two. One has a folder per month and is sorted by
+customer within it; the other is sorted by product. Parquet's statistics then rule out whole files, and
+within a file all pages but those that can hold a wanted id.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.plans.joins import lookup
+from tillbook.plans.ordering import accumulate
+from tillbook.plans.staging import stage
 from tillbook.schema import ORDERS
+from tillbook.sources.formats import FileFormat
 from tillbook.sources.warehouse import Warehouse
 
-TABLE = "orders_by_month"
+BY_MONTH = "orders_by_month"
+BY_PRODUCT = "orders_by_product"
 
 _MONTH = "order_month"
-_MAX_KEYS_PUSHED_TO_THE_SCAN = 1_000
+_SORTED_BY = {"customer_id": BY_MONTH, "product_id": BY_PRODUCT}
+_SMALL_PAGES = FileFormat("parquet", write_options={"parquet.page.row.count.limit": 1_000})
 
 
 def write_order_layout(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Replace the copy. Ranges end on the order key, so the busiest account spreads over many files."""
-    arranged = (
-        orders.select(*ORDERS.columns, month_of("order_date").alias(_MONTH))
-        .repartitionByRange(_MONTH, "customer_id", "order_id")
-        .sortWithinPartitions(_MONTH, "product_id")
-    )
+    """Replace the copy. Ranges end on the order key, so the busiest account or product spreads over many files."""
+
+    def in_order(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartitionByRange(*keys, "order_id").sortWithinPartitions(*keys)
+
+    rows = orders.select(*ORDERS.columns)
     with warehouse.publishing() as draft:
-        draft.replace(TABLE, arranged, partition_by=[_MONTH])
+        monthly = in_order(rows.withColumn(_MONTH, month_of("order_date")), _MONTH, "customer_id")
+        draft.replace(BY_MONTH, monthly, [_MONTH], _SMALL_PAGES)
+        draft.replace(BY_PRODUCT, in_order(rows, "product_id"), file_format=_SMALL_PAGES)
 
 
 class OrderLayout:
     """Lookups in the current copy."""
 
     def __init__(self, warehouse: Warehouse):
-        self._orders = warehouse.read(TABLE)
+        release = warehouse.current()
+        self._copies = {name: release.read(name) for name in (BY_MONTH, BY_PRODUCT)}
 
     def between(self, first: date, last: date) -> DataFrame:
         """The orders dated from `first` to `last`, both included."""
-        in_months = self._orders.where(F.col(_MONTH).between(first.replace(day=1), last))
+        in_months = self._copies[BY_MONTH].where(F.col(_MONTH).between(first.replace(day=1), last))
         return in_months.where(F.col("order_date").between(first, last)).select(*ORDERS.columns)
 
-    def matching(self, wanted: DataFrame, key: str) -> DataFrame:
+    def matching(self, wanted: DataFrame, key: str, max_ranges: int = 64) -> DataFrame:
         """The orders whose `key`, the customer or product id, occurs in `wanted`.
 
-        A short list of ids becomes a filter on the scan; a longer one is joined.
+        However many ids there are, the scan gets at most `max_ranges` ranges that cover them, cut at
+        their widest gaps. A join then picks the exact ids.
         """
-        ids = wanted.select(key).dropna().distinct()
-        few = ids.take(_MAX_KEYS_PUSHED_TO_THE_SCAN + 1)
-        if len(few) <= _MAX_KEYS_PUSHED_TO_THE_SCAN:
-            found = self._orders.where(F.col(key).isin([row[key] for row in few]))
-        else:
-            found = lookup(self._orders, ids, key, "left_semi")
-        return found.select(*ORDERS.columns)
+        ids = stage(wanted.select(key).dropna().distinct())
+        near = self._copies[_SORTED_BY[key]].where(_within(key, _covering_ranges(ids, key, max_ranges)))
+        return lookup(near, ids, key, "left_semi").select(*ORDERS.columns)
+
+
+def _covering_ranges(ids: DataFrame, key: str, count: int) -> list[tuple[int, int]]:
+    gaps = accumulate(ids, [key], lags={"previous": key})
+    width = F.col(key).cast("double") - F.col("previous")
+    openings = sorted(gaps.orderBy(width.desc_nulls_first(), key).select(key, "previous").take(count))
+    ends = [previous for _, previous in openings[1:]] + [ids.agg(F.max(key)).first()[0]]
+    return [(start, end) for (start, _), end in zip(openings, ends)]
+
+
+def _within(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    return reduce(or_, (F.col(key).between(*each) for each in ranges), F.lit(False))

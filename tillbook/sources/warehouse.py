@@ -9,27 +9,42 @@ then names the folders that make up the tables, and readers follow the highest n
 A job that stops or fails a check publishes nothing, so the previous tables stay readable and the job
 can simply run again. One job writes to a warehouse at a time. Nothing is ever deleted here;
 `Warehouse.expired` lists what a retention job may remove.
+
+A release also remembers the tables and views that it has in Spark's catalog, and every later job that
+publishes points them at its own folders.
 """
 
+import copy
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.schema import TABLES, Shop
-from tillbook.sources.folders import Folder
+from tillbook.sources import catalog
+from tillbook.sources.folders import Folder, glob_escaped
 from tillbook.sources.formats import FORMATS, PARQUET, FileFormat
 
+# Rows that have this column are written to a subfolder per value, each of which can be replaced alone.
+SUBFOLDER = "subfolder"
+
 _log = logging.getLogger(__name__)
 
 
+def holding_folder() -> Column:
+    """On a scan of a stored table, the name by which `Draft.take` knows each row's folder."""
+    return F.regexp_extract("_metadata.file_path", ".*/tables/(.+)/", 1)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     folders: list[str]
@@ -39,13 +54,17 @@ class StoredTable:
 
 @dataclass
 class Release:
-    """One consistent state of a warehouse. `notes` holds what a job must remember to resume."""
+    """One consistent state of a warehouse. `notes` holds what a job must remember to resume.
+
+    `databases` has, for each database in the catalog, the names of its `tables` and the SQL of its `views`.
+    """
 
     spark: SparkSession
     root: str
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    databases: dict[str, dict] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -55,6 +74,16 @@ class Release:
         relative = self.tables[name].folders if name in self else []
         return [f"{self.root}/tables/{folder}" for folder in relative]
 
+    def location(self, name: str) -> str:
+        """One path for all of the table's files: its folder, or a pattern that matches just its folders."""
+        if len(self.folders(name)) < 2:
+            return next(iter(self.folders(name)), f"{self.root}/no-rows")
+        by_parent = defaultdict(list)
+        for parent, _, child in (folder.partition("/") for folder in self.tables[name].folders):
+            by_parent[parent].append(child)
+        options = (f"{parent}/{{{','.join(inside)}}}" if all(inside) else parent for parent, inside in by_parent.items())
+        return f"{glob_escaped(self.root)}/tables/{{{','.join(options)}}}"
+
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"{self.root} has no table {name!r}; it has {sorted(self.tables)}")
@@ -79,11 +108,16 @@ class Draft(Release):
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: FileFormat = PARQUET
     ) -> None:
-        self._write(name, rows, [], partition_by, file_format)
+        self.tables[name] = self._written(name, rows, partition_by, file_format)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned Parquet table, new or not, without rewriting its earlier rows."""
-        self._write(name, rows, self.tables[name].folders if name in self else [], (), PARQUET)
+        """Add rows to an unpartitioned Parquet table, new or not, without rewriting its earlier rows.
+
+        The table keeps its columns; those that `rows` lacks are null in them.
+        """
+        earlier = self.tables.get(name)
+        added = self._written(name, rows, (), PARQUET)
+        self.tables[name] = replace(earlier, folders=earlier.folders + added.folders) if earlier else added
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side, so that no job's last tasks leave the cluster idle."""
@@ -92,23 +126,43 @@ class Draft(Release):
     def append_all(self, frames: Mapping[str, DataFrame]) -> None:
         self._side_by_side(self.append, frames)
 
+    def take(self, name: str, folders: Collection[str]) -> DataFrame:
+        """Take the rows in some of the table's folders out of this release, to append what becomes of them."""
+        table = self.tables[name]
+        self.tables[name] = replace(table, folders=[folder for folder in table.folders if folder not in folders])
+        return self._scan(table, [f"{self.root}/tables/{folder}" for folder in folders])
+
     def take_latest(self, name: str, appends: int) -> DataFrame:
-        """Take the rows of the table's last `appends` out of this release, to append them again as one."""
-        table, taken = self.tables[name], self.folders(name)[-appends:]
-        self.tables[name] = StoredTable(table.folders[:-appends], table.schema, table.format)
-        return self._scan(table, taken)
+        return self.take(name, self.tables[name].folders[-appends:])
+
+    def split_off(self, name: str, subfolder: str, own_columns: Collection[str] = ()) -> None:
+        """Make one subfolder of a table into a table of that name, which alone keeps `own_columns`."""
+        table = self.tables[name]
+        leaving = [folder for folder in table.folders if folder.endswith(f"/{SUBFOLDER}={subfolder}")]
+        staying = [folder for folder in table.folders if folder not in leaving]
+        fields = [column for column in table.schema["fields"] if column["name"] not in own_columns]
+        self.tables[subfolder] = replace(table, folders=leaving)
+        self.tables[name] = replace(table, folders=staying, schema=table.schema | {"fields": fields})
 
     def drop(self, name: str) -> None:
         """Leave the table, if there is one, out of this release."""
         self.tables.pop(name, None)
 
-    def _write(
-        self, name: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str], file_format: FileFormat
-    ) -> None:
+    def expose(self, database: str, tables: Collection[str], views: Mapping[str, str] | None = None) -> None:
+        """Keep these Parquet tables, and views over them, in the catalog's `database` from this release on."""
+        exposed = self.databases.setdefault(database, {"tables": [], "views": {}})
+        exposed["tables"] = sorted({*exposed["tables"], *tables})
+        exposed["views"].update(views or {})
+
+    def _written(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: FileFormat) -> StoredTable:
         folder = f"{name}-{uuid.uuid4().hex}"
-        writer = rows.write.format(file_format.name).options(**file_format.write_options)
-        writer.partitionBy(*partition_by).save(f"{self.root}/tables/{folder}")
-        self.tables[name] = StoredTable([*kept, folder], rows.schema.jsonValue(), file_format.name)
+        path, split = f"{self.root}/tables/{folder}", SUBFOLDER in rows.columns
+        # Rebalancing gives each subfolder few files, and still spreads a large one over many tasks.
+        writer = rows.hint("rebalance", SUBFOLDER).write if split else rows.write
+        writer = writer.partitionBy(*[SUBFOLDER] if split else partition_by)
+        writer.format(file_format.name).options(**file_format.write_options).save(path)
+        folders = [f"{folder}/{child}" for child in Folder(self.spark, path).names()] if split else [folder]
+        return StoredTable(folders, rows.drop(SUBFOLDER).schema.jsonValue(), file_format.name)
 
     def _side_by_side(self, write: Callable[[str, DataFrame], None], frames: Mapping[str, DataFrame]) -> None:
         with ThreadPoolExecutor() as pool:
@@ -129,6 +183,7 @@ class Warehouse:
         self._root = Folder(spark, root)
         self._releases = self._root / "releases"
         self._last_seen = 0
+        self._in_catalog: dict[tuple[str, str], object] = {}
         self.root = self._root.path
 
     def current(self) -> Release:
@@ -147,25 +202,48 @@ class Warehouse:
     def publishing(self) -> Iterator[Draft]:
         """Yield a draft that starts as the current release, and publish it unless the block raises."""
         base = self.current()
-        draft = Draft(self.spark, self.root, base.number + 1, dict(base.tables), dict(base.notes))
+        carried = copy.deepcopy((base.tables, base.notes, base.databases))
+        draft = Draft(self.spark, self.root, base.number + 1, *carried)
         yield draft
-        if (draft.tables, draft.notes) != (base.tables, base.notes):
+        if (draft.tables, draft.notes, draft.databases) != (base.tables, base.notes, base.databases):
             tables = {name: asdict(table) for name, table in draft.tables.items()}
-            text = json.dumps({"tables": tables, "notes": draft.notes})
+            text = json.dumps({"tables": tables, "notes": draft.notes, "databases": draft.databases})
             self._releases.create_text(_file_name(draft.number), text)
-            written = sorted(name for name, table in draft.tables.items() if table != base.tables.get(name))
-            _log.info("Published release %d of %s: %s", draft.number, self.root, ", ".join(written))
+            for name in sorted(name for name, table in draft.tables.items() if table != base.tables.get(name)):
+                _log.info("Release %d has %s at %s", draft.number, name, draft.location(name))
+        self._update_catalog(draft)
+
+    def attach(self) -> None:
+        """Put the exposed tables and views into this session's catalog, as of the current release."""
+        self._update_catalog(self.current())
 
     def expired(self, keep: int = 2) -> list[str]:
-        """The paths that none of the last `keep` releases needs. Ask while no job is writing."""
+        """The paths that neither the last `keep` releases nor the catalog need. Ask while no job is writing."""
         if keep < 1:
             raise ValueError("the current release must be kept")
-        numbers = self._numbers()
+        # A job that stopped right after publishing has left the catalog one release behind.
+        self.attach()
+        numbers, tables = self._numbers(), self._root / "tables"
         kept = map(self._load, numbers[-keep:])
-        needed = {folder for release in kept for table in release.tables for folder in release.folders(table)}
-        stored = [f"{self.root}/tables/{name}" for name in (self._root / "tables").names()]
+        needed = {folder for release in kept for table in release.tables.values() for folder in table.folders}
+        split = {folder.partition("/")[0] for folder in needed} - needed
+        stored = [name for name in tables.names() if name not in split]
+        stored += [f"{parent}/{child}" for parent in sorted(split) for child in (tables / parent).names()]
         old_releases = [f"{self._releases.path}/{_file_name(number)}" for number in numbers[:-keep]]
-        return old_releases + [folder for folder in stored if folder not in needed]
+        return old_releases + [f"{self.root}/tables/{folder}" for folder in stored if folder not in needed]
+
+    def _update_catalog(self, release: Release) -> None:
+        for database, exposed in release.databases.items():
+            catalog.create_database(self.spark, database, f"{self.root}/database")
+            for name in exposed["tables"]:
+                if self._in_catalog.get((database, name)) != (table := release.tables[name]):
+                    columns = next((spec for spec in TABLES if spec.name == name), StructType.fromJson(table.schema))
+                    catalog.point_table(self.spark, database, name, columns, release.location(name))
+                    self._in_catalog[database, name] = table
+            for name, definition in exposed["views"].items():
+                if self._in_catalog.get((database, name)) != definition:
+                    catalog.publish_view(self.spark, database, name, definition)
+                    self._in_catalog[database, name] = definition
 
     def _numbers(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._releases.names()]
@@ -173,7 +251,7 @@ class Warehouse:
     def _load(self, number: int) -> Release:
         content = json.loads(self._releases.read_text(_file_name(number)))
         tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
-        return Release(self.spark, self.root, number, tables, content["notes"])
+        return Release(self.spark, self.root, number, tables, content["notes"], content.get("databases", {}))
 
 
 def _file_name(release_number: int) -> str:

@@ -1,59 +1,107 @@
-"""Per-customer results that follow the stream of orders. A batch writes only the customers that it changes."""
+"""Per-customer results that follow the stream of orders.
 
+A batch writes only the customers that it changes. Each job's result is a view in Spark's catalog over
+what it has written, so any SQL reader sees one current row per key while the stream runs.
+"""
+
+from abc import abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
-from tillbook.functions.dates import days_since, today
-from tillbook.functions.money import total
+from tillbook.functions.dates import today_sql
+from tillbook.functions.money import TOTAL, total
 from tillbook.functions.status import STANDARD_POLICY, ChurnPolicy
 from tillbook.operators.churn import status_changes
-from tillbook.operators.parents import customer_totals
 from tillbook.plans.joins import narrowed
-from tillbook.sources.inputs import Inputs
+from tillbook.sources.catalog import qualified
 from tillbook.sources.warehouse import Draft, Release, Warehouse
 from tillbook.streaming.live import LiveJob, cached
 from tillbook.streaming.tables import FoldedTable, GrowingTable, latest
 
+LIVE_DATABASE = "shop_live"
+
+
+class _LiveView(LiveJob):
+    """A job whose result is published as `view` in `database`."""
+
+    view: str
+    tables: tuple[GrowingTable, ...]
 
-class ChurnStatus(LiveJob):
-    """Every customer's order count, spend, last order and status.
+    def __init__(self, warehouse: Warehouse, database: str):
+        super().__init__(warehouse)
+        self._database = database
+
+    @abstractmethod
+    def store(self, batch: DataFrame, draft: Draft) -> None:
+        """Add to `tables` what the batch changes."""
+
+    @abstractmethod
+    def definition(self) -> str:
+        """The view's query, with the name of each of `tables` in braces."""
+
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        self.store(batch, draft)
+        names = {table.name: qualified(self._database, table.name) for table in self.tables}
+        draft.expose(self._database, names, {self.view: self.definition().format(**names)})
+
+    def result(self, release: Release) -> DataFrame:
+        return release.spark.sql(self.definition(), **{table.name: release.read(table.name) for table in self.tables})
+
+
+class ChurnStatus(_LiveView):
+    """Every customer's order count, spend, last order and status, from the stream that `arrivals` makes.
 
     Time alone changes a status, so it is worked out on reading: for `as_of`, or else for that day.
     """
 
     output_mode = "update"
     TOTALS = FoldedTable(
-        "customer_totals", ["customer_id"], dict.fromkeys(("total_orders", "total_spent", "last_order_date"), latest)
+        "customer_totals",
+        ["customer_id"],
+        dict.fromkeys(("known", "total_orders", "total_spent", "last_order_date"), latest),
     )
+    view, tables = "customer_status", (TOTALS,)
 
     def __init__(
-        self, warehouse: Warehouse, inputs: Inputs, as_of: date | None = None, policy: ChurnPolicy = STANDARD_POLICY
+        self,
+        warehouse: Warehouse,
+        as_of: date | None = None,
+        policy: ChurnPolicy = STANDARD_POLICY,
+        database: str = LIVE_DATABASE,
     ):
-        super().__init__(warehouse)
-        self._inputs = inputs
+        super().__init__(warehouse, database)
         self._as_of = as_of
         self._policy = policy
 
+    @staticmethod
+    def arrivals(customers: DataFrame, orders: DataFrame) -> DataFrame:
+        """Both streams as one. Orders are counted at once, and show as soon as their customer has arrived."""
+        return union_all([customers.select("customer_id", F.lit(True).alias("known")), orders])
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return customer_totals(stream)
+        return stream.groupBy("customer_id").agg(
+            (F.count("known") > 0).alias("known"),
+            F.count("order_id").alias("total_orders"),
+            total("total_amount").alias("total_spent"),
+            F.max("order_date").alias("last_order_date"),
+        )
 
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
+    def store(self, batch: DataFrame, draft: Draft) -> None:
         self.TOTALS.add(draft, batch)
 
-    def result(self, release: Release) -> DataFrame:
-        idle_days = days_since("last_order_date", self._as_of)
-        return (
-            self._inputs.customers.select("customer_id")
-            .join(self.TOTALS.read(release), "customer_id", "left")
-            .fillna({"total_orders": 0})
-            .withColumn("churn_status", self._policy.status(idle_days))
-        )
+    def definition(self) -> str:
+        status = self._policy.status_sql(f"datediff({today_sql(self._as_of)}, max(last_order_date))")
+        return f"""
+            SELECT customer_id, max(total_orders) AS total_orders, max_by(total_spent, release) AS total_spent,
+                max(last_order_date) AS last_order_date, {status} AS churn_status
+            FROM {{customer_totals}} WHERE known GROUP BY customer_id
+        """
 
 
-class ChurnAlerts(LiveJob):
+class ChurnAlerts(_LiveView):
     """An alert for each day on which a buyer turns at risk, churns or comes back.
 
     The state is each customer's set of order days, which the calendar bounds. A new order replaces all
@@ -62,10 +110,17 @@ class ChurnAlerts(LiveJob):
     """
 
     output_mode = "update"
-    ALERTS = FoldedTable("churn_alerts", ["customer_id"], {"alerts": latest})
+    ALERTS = FoldedTable("alerts_by_customer", ["customer_id"], {"alerts": latest})
+    view, tables = "churn_alerts", (ALERTS,)
 
-    def __init__(self, warehouse: Warehouse, as_of: date | None = None, policy: ChurnPolicy = STANDARD_POLICY):
-        super().__init__(warehouse)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        as_of: date | None = None,
+        policy: ChurnPolicy = STANDARD_POLICY,
+        database: str = LIVE_DATABASE,
+    ):
+        super().__init__(warehouse, database)
         self._as_of = as_of
         self._policy = policy
 
@@ -73,15 +128,20 @@ class ChurnAlerts(LiveJob):
         history = stream.groupBy("customer_id").agg(F.sort_array(F.collect_set("order_date")).alias("days"))
         return history.select("customer_id", status_changes(F.col("days"), self._policy).alias("alerts"))
 
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
+    def store(self, batch: DataFrame, draft: Draft) -> None:
         self.ALERTS.add(draft, batch)
 
-    def result(self, release: Release) -> DataFrame:
-        alerts = self.ALERTS.read(release).select("customer_id", F.inline("alerts"))
-        return alerts.where(F.col("alert_date") <= today(self._as_of))
+    def definition(self) -> str:
+        return f"""
+            SELECT * FROM (
+                SELECT customer_id, inline(alerts)
+                FROM (SELECT customer_id, max_by(alerts, release) AS alerts FROM {{alerts_by_customer}} GROUP BY ALL)
+            )
+            WHERE alert_date <= {today_sql(self._as_of)}
+        """
 
 
-class SignupConversion(LiveJob):
+class SignupConversion(_LiveView):
     """Every customer's orders within `days` of registering, from the stream that `arrivals` makes.
 
     Orders that come before their customer wait, summed per day, and all others are settled at once.
@@ -93,9 +153,10 @@ class SignupConversion(LiveJob):
         "signup_orders", ["customer_id"], {"orders": F.sum, "revenue": total, "first_order": F.min}
     )
     WAITING = "orders_awaiting_signup"
+    view, tables = "signup_conversion", (SIGNUPS, EARLY_ORDERS)
 
-    def __init__(self, warehouse: Warehouse, days: int = 30):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, days: int = 30, database: str = LIVE_DATABASE):
+        super().__init__(warehouse, database)
         self._days = days
 
     @staticmethod
@@ -104,7 +165,7 @@ class SignupConversion(LiveJob):
         placed = orders.selectExpr("customer_id", "order_date", "order_id", "1L AS orders", "total_amount AS revenue")
         return union_all([customers.select("customer_id", "registration_date"), placed])
 
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
+    def store(self, batch: DataFrame, draft: Draft) -> None:
         self.SIGNUPS.add(draft, batch.select("customer_id", "registration_date").dropna())
 
         unsettled = batch.where(F.col("order_id").isNotNull()).drop("registration_date")
@@ -121,11 +182,9 @@ class SignupConversion(LiveJob):
             self.EARLY_ORDERS.add(draft, early)
             draft.replace(self.WAITING, relevant.where(delay.isNull()).drop("registration_date"))
 
-    def result(self, release: Release) -> DataFrame:
-        return (
-            self.SIGNUPS.read(release)
-            .join(self.EARLY_ORDERS.read(release), "customer_id", "left")
-            .fillna({"orders": 0})
-            .withColumn("first_order_id", F.col("first_order.order_id"))
-            .drop("first_order")
-        )
+    def definition(self) -> str:
+        return f"""
+            SELECT customer_id, registration_date, coalesce(sum(orders), 0) AS orders,
+                CAST(sum(revenue) AS {TOTAL}) AS revenue, min(first_order).order_id AS first_order_id
+            FROM {{signups}} LEFT JOIN {{signup_orders}} USING (customer_id) GROUP BY customer_id, registration_date
+        """
