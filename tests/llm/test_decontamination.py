@@ -65,7 +65,8 @@ def test_an_item_in_a_third_of_all_documents_is_found_and_a_stock_phrase_is_not(
 
 def test_odd_texts_nulls_ties_repeated_rows_and_clashing_columns(spark):
     item = prose(1, 12)
-    items = [(8, item), (7, item), (7, item), (None, prose(2, 12)), (3, None), (4, "two words"), (5, "just three words")]
+    items = [(8, item), (7, item), (7, item), (None, prose(2, 12)), (3, None)]
+    items += [(4, "two words"), (5, "just three words")]
     documents = [(1, item), (1, item), (1, "clean"), (2, prose(2, 12)), (3, "Just three words."), (None, item)]
     documents += [(4, text) for text in ODD_TEXTS]
     flagged = flag_contamination(with_clashes(table(spark, documents)), with_clashes(table(spark, items, ITEMS)))

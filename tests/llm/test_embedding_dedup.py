@@ -26,7 +26,7 @@ def by_brute_force(vectors):
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     np.fill_diagonal(linked, False)
     component = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    return [(one, links, component[one], component[one] == one) for one, links in enumerate(linked.sum(axis=1).tolist())]
+    return [(one, int(links.sum()), component[one], component[one] == one) for one, links in enumerate(linked)]
 
 
 def found(spark, vectors, **options):
@@ -42,8 +42,9 @@ def test_the_sample_vectors_match_brute_force(spark, medium_shop):
 def test_pairs_just_above_the_threshold_are_recalled_and_none_just_below_is_linked(spark, width):
     random = np.random.default_rng(1)
     originals = unit(random.normal(size=(2000, width)))
-    vectors = np.vstack([originals, turned(originals[:1500], 0.95 + 1e-9, random), turned(originals[1500:], 0.95 - 1e-9, random)])
-    links, true_links = (np.array([row[1] for row in rows]) for rows in (found(spark, vectors), by_brute_force(vectors)))
+    above, below = turned(originals[:1500], 0.95 + 1e-9, random), turned(originals[1500:], 0.95 - 1e-9, random)
+    vectors = np.vstack([originals, above, below])
+    links, true_links = np.array(found(spark, vectors))[:, 1], np.array(by_brute_force(vectors))[:, 1]
     assert (links <= true_links).all()
     assert links.sum() >= 0.99 * true_links.sum()
 
@@ -63,7 +64,8 @@ def test_a_crowd_of_copies_and_near_copies_is_tiled_without_losing_or_doubling_a
 def test_odd_vectors_null_ids_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     rows = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [1e300, 1e300]), (3, [1e-300, 1e-300]), (None, [1.0, 1.0])]
-    rows += [(4, [1.0, 1.0, 0.0]), (5, [0.0, 0.0, 2.0]), (6, [0.0, 0.0, 3.0]), (7, [-1.0, -1.0]), *enumerate(unusable, 8)]
+    rows += [(4, [1.0, 1.0, 0.0]), (5, [0.0, 0.0, 2.0]), (6, [0.0, 0.0, 3.0]), (7, [-1.0, -1.0])]
+    rows += enumerate(unusable, 8)
     assert rows_of(embedding_duplicates(with_clashes(table(spark, rows, VECTORS)))) == [
         (1, 2, 1, True),
         (2, 2, 1, False),

@@ -41,7 +41,7 @@ def test_a_record_is_plain_warc_and_writing_it_again_changes_nothing(spark, tmp_
     assert record.endswith("Content-Length: 9\r\n\r\n<p>é</p>\r\n\r\n")
 
 
-def test_every_kind_of_damage_is_located_as_a_comparison_of_all_bytes_locates_it(spark, archive, tmp_path, without_broadcasts):
+def test_every_kind_of_damage_is_found_where_the_bytes_differ(spark, archive, tmp_path, without_broadcasts):
     original, manifest = archive
     replicas = {name: shutil.copytree(original, tmp_path / name) for name in ("east", "west")}
     files = sorted(original.iterdir(), key=lambda file: -file.stat().st_size)
@@ -78,7 +78,8 @@ def test_a_sound_replica_has_no_findings_whatever_else_the_manifest_holds(spark,
 
 
 def test_the_descent_visits_one_node_per_level_for_one_bad_leaf(spark):
-    leaves = [(replica, "f", node, "bad" if (replica, node) == ("b", 27) else str(node)) for replica in "ab" for node in range(64)]
+    leaves = [(replica, "f", node, str(node)) for replica in "ab" for node in range(64)]
+    leaves[27] = ("a", "f", 27, "bad")
     levels = merkle_levels(table(spark, leaves, "replica string, file string, node long, digest string"), 4)
     visited = []
 

@@ -33,13 +33,14 @@ def test_held_out_documents_are_recognised(spark, medium_shop, documents):
 
 def test_labels_of_held_out_documents_are_not_learned(spark, tmp_path):
     held_out = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in range(30)]
-    rows = [(doc_id, "zzz" if hidden else "aaa", "hidden" if hidden else "seen") for doc_id, hidden in enumerate(held_out)]
+    rows = [(key, "zzz", "hidden") if hidden else (key, "aaa", "seen") for key, hidden in enumerate(held_out)]
     table(spark, rows, LABELLED).write.parquet(str(tmp_path / "documents.parquet"))
     assert set(rows_of(queries.language_id(spark, str(tmp_path)), "lang_pred")) == {("seen",)}
 
 
 def test_scores_of_single_words_are_calibrated_and_rejection_raises_precision(documents, model):
-    cases = [(word, lang) for text, lang in rows_of(documents.where("doc_id >= 700"), "text", "lang") for word in text.split()[20:30]]
+    unseen = rows_of(documents.where("doc_id >= 700"), "text", "lang")
+    cases = [(word, lang) for text, lang in unseen for word in text.split()[20:30]]
     texts, truth = zip(*cases)
     languages, scores = (np.array(field.to_pylist()) for field in model.predict(pa.array(texts)).flatten())
     right = languages == truth
@@ -48,7 +49,8 @@ def test_scores_of_single_words_are_calibrated_and_rejection_raises_precision(do
 
 
 def test_an_unknown_script_is_rejected_and_the_end_of_a_long_text_counts(spark, documents, model):
-    english, french = (" ".join(text for (text,) in rows_of(documents.where(f"lang = '{lang}'"), "text")) for lang in ("en", "fr"))
+    labelled = rows_of(documents, "text", "lang")
+    english, french = (" ".join(text for text, lang in labelled if lang == wanted) for wanted in ("en", "fr"))
     unknown = "Съешь же ещё этих мягких французских булок да выпей чаю"
     found = identify_languages(table(spark, [(1, unknown), (2, english[:50_000] + french * 12)]), model)
     assert rows_of(found.where("NOT rejected"), "doc_id", "lang_pred") == [(2, "fr")]

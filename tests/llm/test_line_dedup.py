@@ -31,7 +31,8 @@ def by_brute_force(documents, min_lines, min_chars):
 
 
 def test_the_suffix_array_sorts_suffixes_and_measures_their_common_prefixes(spark):
-    stretches = [[int(word[1:]) for word in words(seed, 1 + seed, 2)] for seed in range(24)] + [[0] * 23, [0] * 15 + [1]]
+    stretches = [[int(word[1:]) for word in words(seed, 1 + seed, 2)] for seed in range(24)]
+    stretches += [[0] * 23, [0] * 15 + [1]]
     # Two stretches make one sequence, with a gap between them.
     suffixes = [
         (stretch[at:], number // 2, 100 * (number % 2) + at)
@@ -75,7 +76,7 @@ def test_nested_overlapping_periodic_and_very_common_runs(spark, without_broadca
 def test_runs_are_maximal_and_name_their_first_occurrence(spark):
     documents = [(1, "x\nb\nc"), (2, "a\nb\nc\nd"), (3, "y\na\nb\n\nc\nd\nz\nb")]
     runs = repeated_runs(table(spark, documents), min_lines=2, min_chars=0)
-    assert rows_of(runs, "doc_id", "start", "end", "source_doc_id", "source_start") == [(2, 1, 3, 1, 1), (3, 1, 5, 2, 0)]
+    assert rows_of(runs.drop("variant", "new_from")) == [(2, 1, 3, 1, 1), (3, 1, 5, 2, 0)]
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):

@@ -33,8 +33,10 @@ TEXTS = {
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(doc_id, text, {3: None, 5: "bb"}.get(doc_id, "aa"), None, len(text or "")) for doc_id, text in TEXTS.items()]
-    table(spark, [*rows, rows[1], (None, ORIGINAL, None, None, None)], COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    languages = dict.fromkeys(TEXTS, "aa") | {3: None, 5: "bb"}
+    rows = [(doc_id, text, languages[doc_id], None, len(text or "")) for doc_id, text in TEXTS.items()]
+    rows += [rows[1], (None, ORIGINAL, None, None, None)]
+    table(spark, rows, COLUMNS).write.parquet(f"{folder}/documents.parquet")
     table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

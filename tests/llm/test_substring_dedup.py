@@ -66,7 +66,8 @@ def test_colliding_edges_remove_nothing(spark, monkeypatch):
 
 
 def test_layout_null_ids_repeated_rows_and_clashing_columns(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (1, "a b c d"), (2, " x\ta  b\nc y\n\nz "), (2, "q a b"), (None, "a b c"), (3, None)]
+    rows = [(1, "a b c"), (1, "a b c"), (1, "a b c d"), (2, " x\ta  b\nc y\n\nz "), (2, "q a b")]
+    rows += [(None, "a b c"), (3, None)]
     cut = remove_repeated_substrings(with_clashes(table(spark, rows)), window=3)
     assert rows_of(cut, "doc_id", "text", "n_words", "n_removed", "spans") == [
         (1, "a b c", 3, 0, "extra"),

@@ -54,7 +54,7 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 @given(st.text("ab", max_size=30), st.permutations(["a a", "a b", "b a", "aa b", "ab ab", "b aa", "aa aa"]))
 def test_the_heap_merges_as_a_search_for_the_lowest_rank_does(piece, merges):
     symbols = list(piece)
-    while ranked := [(merges.index(pair), at) for at in range(len(symbols)) if (pair := " ".join(symbols[at : at + 2])) in merges]:
-        _, at = min(ranked)
+    while present := set(merges) & set(pairs := list(map(" ".join, zip(symbols, symbols[1:])))):
+        at = pairs.index(min(present, key=merges.index))
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
     assert MergeTable(pair.split() for pair in merges).count(piece) == len(symbols)

@@ -14,7 +14,7 @@ PAGES = "page_id long, url string"
 
 
 def made_up_urls(seed, count):
-    """A URL is bad if `win` in its host meets `prize` in its path, though either alone is harmless. 3% are mislabelled."""
+    """A URL is bad if `win` in its host meets `prize` in its path; either alone is harmless. 3% are mislabelled."""
     draw = random.Random(seed)
     for number in range(count):
         host, path = draw.choice(["win", "news", "shop"]), draw.choice(["prize", "help", "about"])
@@ -24,26 +24,31 @@ def made_up_urls(seed, count):
 
 @pytest.fixture(scope="module")
 def mined(spark):
-    noise = [(None, "block"), ("https://x.test/", None), ("https://x.test/", "maybe"), *[("https://one.test/", "block")] * 50]
+    noise = [(None, "block"), ("https://x.test/", None), ("https://x.test/", "maybe")]
+    noise += [("https://one.test/", "block")] * 50
     return mine_url_rules(with_clashes(table(spark, [*made_up_urls(1, 900), *noise], LABELLED)))
 
 
 def test_the_mined_rules_match_brute_force(mined):
     examples = []
     for url, verdict in [*made_up_urls(1, 900), ("https://one.test/", "block")]:
-        _, _, host, path = url.split("/", 3)
-        tokens = {f"{part}:{word}" for part, text in (("host", host), ("path", path)) for word in re.findall("[a-z]+", text)}
-        examples.append((tokens, verdict))
-    confident = {}
-    for some, verdict in {(some, v) for tokens, v in examples for n in range(1, 5) for some in combinations(sorted(tokens), n)}:
+        parts = zip(("host", "path"), url.split("/", 3)[2:])
+        examples.append(({f"{part}:{word}" for part, text in parts for word in re.findall("[a-z]+", text)}, verdict))
+
+    def subsets(tokens):
+        return [some for size in range(1, len(tokens) + 1) for some in combinations(sorted(tokens), size)]
+
+    def right_and_confidence(some, verdict):
         verdicts = [given for tokens, given in examples if tokens.issuperset(some)]
-        if verdicts.count(verdict) >= max(10, 0.8 * len(verdicts)):
-            confident[some, verdict] = (verdicts.count(verdict) / len(examples), verdicts.count(verdict) / len(verdicts))
-    assert rows_of(mined, "tokens", "verdict", "support", "confidence") == sorted(
-        (list(some), verdict, support, confidence)
-        for (some, verdict), (support, confidence) in confident.items()
-        if not any(v == verdict and set(fewer) < set(some) and c >= confidence for (fewer, v), (_, c) in confident.items())
-    )
+        return verdicts.count(verdict), verdicts.count(verdict) / len(verdicts)
+
+    expected = []
+    for some, verdict in {(some, verdict) for tokens, verdict in examples for some in subsets(tokens)}:
+        right, confidence = right_and_confidence(some, verdict)
+        outdone = any(right_and_confidence(fewer, verdict)[1] >= confidence for fewer in subsets(some)[:-1])
+        if right >= 10 and confidence >= 0.8 and not outdone:
+            expected.append((list(some), verdict, right / len(examples), confidence))
+    assert rows_of(mined, "tokens", "verdict", "support", "confidence") == sorted(expected)
 
 
 def test_unseen_urls_are_blocked_by_the_combination_only(spark, mined, without_broadcasts):

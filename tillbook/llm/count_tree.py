@@ -65,7 +65,8 @@ class CountTree:
             yield from self._search(child, queries, threshold, labels)
         for member in () if node.children else node.members:
             others = queries[(queries < member) & (labels[queries] != labels[member])]
-            overlap, summed = self._overlap_bound(others, self._points[member]), self._sizes[others] + self._sizes[member]
+            overlap = self._overlap_bound(others, self._points[member])
+            summed = self._sizes[others] + self._sizes[member]
             survives = similar_enough(overlap, summed, threshold)
             yield member, others[survives][np.argsort(-overlap[survives] / summed[survives])]
 

@@ -72,7 +72,8 @@ def benchmark_matches(
             F.collect_list(F.struct("item_id", "start", "end", "words")).alias("passages")
         )
         aligned = _alignments(narrowed(texts, passages, "doc_id").join(wanted, DOCUMENT), min_score)
-        best = F.min_by(F.struct("score", "start_word", "end_word"), F.struct(-F.col("score"), "start_word", "end_word"))
+        span = "start_word", "end_word"
+        best = F.min_by(F.struct("score", *span), F.struct(-F.col("score"), *span))
         return stage(aligned.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*"))
 
 
@@ -169,8 +170,9 @@ def _passages(hits: DataFrame, seed_words: int) -> DataFrame:
 
 def _alignments(texts: DataFrame, min_score: float) -> DataFrame:
     """Align each of a text's `passages` with its item. A second alignment, backwards, finds where a match starts."""
-    number = pa.int64()
-    schema = pa.schema({"doc_id": number, "item_id": number, "score": pa.float64(), "start_word": number, "end_word": number})
+    schema = pa.schema(
+        {"doc_id": "int64", "item_id": "int64", "score": "double", "start_word": "int64", "end_word": "int64"}
+    )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

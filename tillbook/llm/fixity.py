@@ -91,7 +91,7 @@ def _expected_ranges(manifest: DataFrame) -> DataFrame:
 
 
 def _found_ranges(expected: DataFrame, replicas: Mapping[str, str]) -> DataFrame:
-    """What each replica holds of each range. The empty range takes in all that follows; a missing file has no length."""
+    """What each replica holds of each range. The empty one takes in all that follows; a lost file has no length."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,9 +25,9 @@ def with_components(members: DataFrame, classes: DataFrame, links: DataFrame) ->
 
     A member without a digest is in no class and a component of its own.
     """
-    labelled = classes.join(components(links), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    joined = lookup(members, labelled.drop("id"), "digest", "left", spread="id")
-    return joined.withColumn("component_id", F.coalesce("component_id", "id"))
+    or_alone = {"component_id": F.coalesce("component_id", "id")}
+    labelled = classes.join(components(links), "id", "left").withColumns(or_alone)
+    return lookup(members, labelled.drop("id"), "digest", "left", spread="id").withColumns(or_alone)
 
 
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

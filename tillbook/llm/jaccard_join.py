@@ -75,10 +75,11 @@ def _shingle_sets(texts: DataFrame, shingle_words: int, share: Fraction = Fracti
         for batch in in_slices(batches):
             sets = _sorted_sets(Words.of(pc.ascii_lower(batch["text"])), shingle_words)
             wanted = [hashes[: hashes.searchsorted(highest, "right")] for hashes in sets]
+            digests = [xxhash.xxh3_128_digest(hashes) if len(hashes) else None for hashes in sets]
             yield pa.record_batch(
                 {
                     "id": batch["id"],
-                    "digest": pa.array([xxhash.xxh3_128_digest(each) if len(each) else None for each in sets], "binary"),
+                    "digest": pa.array(digests, pa.binary()),
                     "size": [len(hashes) for hashes in sets],
                     "shingles": pa.ListArray.from_arrays(bounds_of(list(map(len, wanted))), np.concatenate(wanted)),
                 }
@@ -120,7 +121,8 @@ def _cells(sets: DataFrame, threshold: Fraction, hold: Stage) -> DataFrame:
     """Rows (cell, id, weight) such that similar sets share a cell."""
     tokens = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     shared = lookup(tokens, tokens.groupBy("shingle").count().where("count > 1"), "shingle", spread="id")
-    by_rarity = shared.groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    by_rarity = shared.groupBy("id", "size").agg(rarest_first.alias("shared"))
     # A set's own shingles are its rarest. They take up the start of its prefix and can match nothing.
     length = _spare(threshold) + 1 - (F.col("size") - F.size("shared"))
     prefix = F.slice("shared.shingle", 1, F.greatest(length, F.lit(0)).cast("int"))

@@ -26,7 +26,7 @@ MAX_LANGUAGES = 10_000
 _BUCKETS = 2**16
 _DIMENSIONS = 16
 _LONGEST_SUBWORD = 4
-_BYTES_PER_SLICE = 4 * 2**20
+_BYTES_PER_SLICE = 2 * 2**20
 _CALIBRATION_EVERY = 4
 _EXCERPT_WORDS = (1, 2, 4, 8)
 
@@ -157,7 +157,7 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and their shares of its subwords."""
-    for rows in text_slices(texts, _BYTES_PER_SLICE // 4):
+    for rows in text_slices(texts, _BYTES_PER_SLICE):
         vocabulary, words, bounds = _letter_words(texts[rows])
         buckets, word_bounds = _subwords(vocabulary)
         of_word = pa.LargeListArray.from_arrays(word_bounds, buckets.astype(np.int32))
@@ -182,7 +182,9 @@ def _descend(
         model.weights[:] -= step * np.outer(mean, error) / (1 + mean @ mean)
 
 
-def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> LanguageModel:
+def _calibrated(
+    model: LanguageModel, texts: pa.Array, labels: np.ndarray, random: np.random.Generator
+) -> LanguageModel:
     """The model with the temperature that best explains unseen texts, and a few words from each of them."""
     excerpts = []
     for text in texts:
@@ -190,7 +192,7 @@ def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, rando
         start = random.integers(max(1, len(words) - size + 1))
         excerpts.append(" ".join(words[start : start + size]))
     cases = pa.concat_arrays([texts, pa.array(excerpts, texts.type)])
-    scored = [model.logits(cases[rows]) for rows in text_slices(cases, _BYTES_PER_SLICE // 4)]
+    scored = [model.logits(cases[rows]) for rows in text_slices(cases, _BYTES_PER_SLICE)]
     logits, sizes = map(np.concatenate, zip(*scored))
     # One case's worth of doubt, so that a sample without errors does not make the model certain.
     doubt = 1 / (len(cases) + 1)

@@ -78,7 +78,8 @@ GROUP BY doc_id
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, by a model that has not seen the held-out third of them."""
     documents = read_table(spark, folder, "documents")
-    predicted = identify_languages(documents.select("doc_id", "text"), fit_language_model(documents.where(~_held_out())))
+    model = fit_language_model(documents.where(~_held_out()))
+    predicted = identify_languages(documents.select("doc_id", "text"), model)
     return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 

@@ -74,8 +74,9 @@ def mine_url_rules(
 
         telling = F.struct(F.abs(F.col("blocked") - F.lit(examples.agg(blocked).first()[0] or 0)), "token")
         best = F.slice(F.sort_array(F.collect_list(telling), asc=False).token, 1, basket_tokens)
-        baskets = lookup(tokens, frequent, "token", spread="url").groupBy("url", "verdict")
-        proposed = _frequent_combinations(hold(baskets.agg(F.array_append(best, F.col("verdict")).alias("items"))), needed)
+        items = F.array_append(best, F.col("verdict")).alias("items")
+        baskets = lookup(tokens, frequent, "token", spread="url").groupBy("url", "verdict").agg(items)
+        proposed = _frequent_combinations(hold(baskets), needed)
 
         right = F.count_if(F.col("verdict") == F.col("rule.verdict"))
         measured = _matches(examples, hold(_indexed(proposed, frequent)), "url").groupBy("rule").agg(
@@ -160,7 +161,8 @@ def _fitting_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(depths))
         .select("url", F.expr("substring_index(host, '.', -depth)").alias("domain"))
     )
-    fitting = lookup(domains, rules, "domain", spread="url").where(url_part(F.col("url"), "path").startswith(F.col("prefix")))
+    fits_path = url_part(F.col("url"), "path").startswith(F.col("prefix"))
+    fitting = lookup(domains, rules, "domain", spread="url").where(fits_path)
     return fitting.select("url", F.concat("domain", "prefix").alias("rule"), "verdict")
 
 
