@@ -59,4 +59,5 @@ def test_reports_and_the_view_follow_a_generated_shop_through_a_load_and_an_eras
     assert orders_after("customer_delete_cascade", incoming) == 51 - len(theirs)
     assert spark.table(view).where("customer_id = 7").isEmpty()
     expired = tuple(path.removeprefix("file:") for path in warehouse.expired(keep=1))
-    assert expired and not [file for file in spark.table(view).inputFiles() if file.removeprefix("file://").startswith(expired)]
+    in_use = [file.removeprefix("file://") for file in spark.table(view).inputFiles()]
+    assert expired and in_use and not any(file.startswith(expired) for file in in_use)

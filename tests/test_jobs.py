@@ -90,14 +90,18 @@ def test_an_old_request_does_not_erase_the_next_holder_of_its_key(spark, warehou
     signup = (1, 1, datetime(2026, 1, 2), "Newcomer", "new@shop.test", None, "2026-01-02")
     feeds.append_customer_feed(warehouse, frame(spark, CUSTOMER_FEED, [signup]))
     delete_customers(warehouse, request)
-    assert rows_of(warehouse.read(CUSTOMERS.name), "customer_id", "customer_name") == [(10, "Person 10"), (11, "Newcomer")]
+    names = rows_of(warehouse.read(CUSTOMERS.name), "customer_id", "customer_name")
+    assert names == [(10, "Person 10"), (11, "Newcomer")]
 
 
-@pytest.mark.parametrize("job, renes_name", [(feeds.append_customer_feed, "stored"), (feeds.merge_customer_feed, "sent")])
+@pytest.mark.parametrize(
+    "job, renes_name", [(feeds.append_customer_feed, "stored"), (feeds.merge_customer_feed, "sent")]
+)
 def test_emails_that_differ_in_a_vowel_belong_to_different_people(spark, warehouse, job, renes_name):
     known, new = ["rené@x.test", "राम@x.test", "กิน@x.test", "kır@x.test"], ["रमा@x.test", "กัน@x.test", "kir@x.test"]
     stored = [customer(key, name="stored", email=email) for key, email in enumerate(known)]
-    lines = [(key, 1, datetime(2026, 1, 2), "sent", email, None, "2026-01-02") for key, email in enumerate([*new, "RENE@x.test"])]
+    sent = enumerate([*new, "RENE@x.test"])
+    lines = [(key, 1, datetime(2026, 1, 2), "sent", email, None, "2026-01-02") for key, email in sent]
     job(warehouse, frame(spark, CUSTOMER_FEED, lines), frame(spark, CUSTOMERS, stored))
     names = dict(rows_of(warehouse.read(CUSTOMERS.name), "email", "customer_name"))
     assert names == dict.fromkeys(known, "stored") | dict.fromkeys(new, "sent") | {"rené@x.test": renes_name}

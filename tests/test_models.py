@@ -60,9 +60,10 @@ def test_churn_is_learned_from_a_history_shorter_than_the_horizon(spark, large_s
         F.datediff(F.lit(cutoff), F.max("order_date")).alias("idle_days")
     )
     buyers = predict_churn(orders, customers, cutoff).join(recency, "customer_id").toPandas()
-    by_model, by_recency = (area_under_roc(scores, buyers.churned) for scores in (buyers.churn_probability, buyers.idle_days))
+    by_model = area_under_roc(buyers.churn_probability, buyers.churned)
+    by_recency = area_under_roc(buyers.idle_days, buyers.churned)
     error = ((buyers.churn_probability - buyers.churned) ** 2).mean()
-    assert by_model > by_recency - 0.02 and error < buyers.churned.var(ddof=0), (by_model, by_recency, error)
+    assert by_model > by_recency - 0.02 and error < buyers.churned.var(ddof=0)
 
 
 def test_every_year_of_history_shapes_the_season_and_older_ones_less():

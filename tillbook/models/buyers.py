@@ -78,8 +78,8 @@ def _expected_total(orders: DataFrame, training: DataFrame, cutoff: date, horizo
 
 def _backtest(orders: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int) -> _Backtest:
     histories = stage(_histories(orders, customers, cutoff, horizon_days))
-    churn_probability = _fit_churn(histories.where("days_back > 0"))
-    return _Backtest(histories.where(F.col("days_back") == horizon_days), histories.where("days_back = 0"), churn_probability)
+    a_horizon_ago, now = (histories.where(F.col("days_back") == days) for days in (horizon_days, 0))
+    return _Backtest(a_horizon_ago, now, _fit_churn(histories.where("days_back > 0")))
 
 
 def _histories(orders: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:

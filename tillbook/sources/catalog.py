@@ -27,7 +27,8 @@ def point_table(spark: SparkSession, database: str, name: str, columns: TableSpe
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION :location", place)
     else:
-        typed = ", ".join(map(_column_definition, columns.fields)) if isinstance(columns, TableSpec) else columns.toDDL()
+        has_rules = isinstance(columns, TableSpec)
+        typed = ", ".join(map(_column_definition, columns.fields)) if has_rules else columns.toDDL()
         spark.sql(f"CREATE TABLE {table} ({typed}) USING parquet LOCATION :location", place)
 
 

@@ -81,7 +81,7 @@ class Release:
         by_parent = defaultdict(list)
         for parent, _, child in (folder.partition("/") for folder in self.tables[name].folders):
             by_parent[parent].append(child)
-        options = (f"{parent}/{{{','.join(inside)}}}" if all(inside) else parent for parent, inside in by_parent.items())
+        options = (f"{parent}/{{{','.join(parts)}}}" if all(parts) else parent for parent, parts in by_parent.items())
         return f"{glob_escaped(self.root)}/tables/{{{','.join(options)}}}"
 
     def read(self, name: str) -> DataFrame:
