@@ -49,7 +49,8 @@ def test_the_sample_documents_fill_hardly_more_sequences_than_they_must(spark, m
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER])
 def test_odd_and_long_texts_come_back_from_their_sequences(spark, name):
-    documents = list(enumerate([*ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 20_000)]))
+    delicate = ["a\x01 \x01 b", "<|ENDOFTEXT|>. WE'RE! A\u030a. J\u030c"]
+    documents = list(enumerate([*ODD_TEXTS, *delicate, "a " * 63, "a " * 64, prose(1, 20_000)]))
     documents += [documents[3], (None, "no id")]
     placed = pack_best_fit(token_pieces(with_clashes(table(spark, documents)), tokenizer_file(name), 64, 1), 64)
     sequences = dict(rows_of(assemble_sequences(placed), "sequence_id", "token_ids"))

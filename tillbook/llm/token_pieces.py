@@ -1,9 +1,12 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,7 +19,9 @@ TOKEN_ID = np.dtype("<u4")
 _BYTES_PER_SLICE = 32 * 2**20
 _WORDS_PER_CALL = 1024
 _PIECES_PER_BATCH = 1024
-_SPACING_PROBE = " It's  one,\ttwo.\n\nThree 45 6\r\n(seven)\v-\feight "
+_SEPARATOR = "\x01"
+_CLOSING_SIGNS = r"([a-z])([!#$%&*,.:;?]+)$"
+_PROBE = " It's  ONE,\ttwo.\n\nThree?! 45 6\r\n(seven)\v-\feight; a#$%&*: "
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -35,10 +40,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the tokenizer must not start a thread for each of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _encode_by_word if _ignores_spacing(tokenizer) else _encode_whole
+        encode = _encode_by_word if _is_indifferent(tokenizer) else _encode_whole
         pieces = []
         for batch in in_slices(batches, _BYTES_PER_SLICE):
             for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(tokenizer, batch["text"])):
@@ -56,10 +63,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and drops it, so that a word has the same ids anywhere."""
-    whole = tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
-    return whole.ids == tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False).ids
+def _is_indifferent(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer ignores spacing and case and splits off signs, so a word encodes alike anywhere."""
+    probe = pa.array([_PROBE])
+    return np.array_equal(*_encode_whole(tokenizer, probe), *_encode_by_word(tokenizer, probe))
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -68,14 +75,37 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Encode each distinct word once, which spares the tokenizer some nine words in ten."""
-    vocabulary, words, bounds = distinct_words(texts)
+    """Encode each distinct word once, whatever its case and closing signs. That spares the tokenizer most words."""
+    spellings, words, bounds = distinct_words(texts)
+    plain = pc.replace_substring_regex(pc.ascii_lower(spellings), _CLOSING_SIGNS, r"\1 \2")
+    # Case does decide whether a word holds an added token, and whether a letter and its mark compose.
+    added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    delicate = pc.match_substring_regex(spellings, "|".join([r"\pM", *added]), ignore_case=True)
+    vocabulary, parts, part_bounds = distinct_words(pc.if_else(delicate, spellings, plain))
+
     ids, counts = [np.zeros(0, TOKEN_ID)], [np.zeros(0, np.int64)]
     for start in range(0, len(vocabulary), _WORDS_PER_CALL):
         some = vocabulary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN_ID))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    ids_of_word = pa.LargeListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids))
+        some_ids, some_counts = _encode_words(tokenizer, some)
+        ids.append(some_ids)
+        counts.append(some_counts)
+    of_parts = pa.ListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids)).take(parts)
+    ids_of_word = pa.ListArray.from_arrays(of_parts.offsets.take(part_bounds), of_parts.values)
     for start, end in zip(bounds, bounds[1:]):
         yield ids_of_word.take(words[start:end]).values.to_numpy()
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all `words` in a row, and how many each has.
+
+    One text with a separator after each word encodes far faster than the words do singly. They are
+    encoded singly only if the separator's id also turns up in a word.
+    """
+    joined = f" {_SEPARATOR} ".join([*words, ""])
+    separator, ids = (each.ids for each in tokenizer.encode_batch_fast([_SEPARATOR, joined], add_special_tokens=False))
+    ids = np.array(ids, TOKEN_ID)
+    ends = np.flatnonzero(np.isin(ids, separator))
+    if len(separator) == 1 and len(ends) == len(words):
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    singly = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return np.array(singly.ids, TOKEN_ID), np.bincount(np.array(singly.word_ids, np.int64), minlength=len(words))

@@ -13,10 +13,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # For each byte value, whether it belongs to a word.
 NOT_SPACE = bytes(byte not in SPACES for byte in range(256))
 
+_BYTES_PER_SLICE = 2**20
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
     """The rows in batches with at most `max_bytes` in the column `text`, or one longer text."""
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
@@ -81,11 +82,20 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, all words as indexes into those, and each text's bounds among them.
 
-    White space at either end of a text yields an empty word.
+    White space at either end of a text yields an empty word. Only a small slice of the texts is held as
+    single words at a time.
     """
-    lists = pc.ascii_split_whitespace(texts)
-    encoded = lists.flatten().dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    vocabularies, indexes, counts = [], [], []
+    for rows in text_slices(texts, _BYTES_PER_SLICE):
+        lists = pc.ascii_split_whitespace(texts[rows])
+        encoded = lists.flatten().dictionary_encode()
+        vocabularies.append(encoded.dictionary)
+        indexes.append(encoded.indices.to_numpy().copy())
+        counts.append(lists.value_lengths().fill_null(0).to_numpy())
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    for own, start in zip(indexes, bounds_of(list(map(len, vocabularies)))):
+        own[:] = merged.indices.to_numpy()[start:][own]
+    return merged.dictionary, np.concatenate(indexes), bounds_of(np.concatenate(counts))
 
 
 @dataclass(frozen=True)
