@@ -18,45 +18,32 @@ from tillbook.operators.sales import monthly_revenue, with_growth
 from tillbook.plans.joins import lookup
 from tillbook.plans.staging import stage
 
-# Join columns without nulls, for a chosen country and product in which null stands for any.
-_SELECTION = {
-    "any_country": "chosen_country IS NULL",
-    "chosen_country": "coalesce(chosen_country, '')",
-    "any_product": "chosen_product IS NULL",
-    "chosen_product": "coalesce(chosen_product, 0)",
-}
-
 
 def filtered_orders(
     filters: DataFrame, customers: DataFrame, orders: DataFrame, as_of: date, policy: ChurnPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Each order of a known customer once per `filter_id` that admits it, with `country` and `churn_status`.
 
-    The status follows from all of the customer's orders, whatever the filter. Filters are unfolded
-    into (status, country, product) selections and each order asks for the four that could admit it,
-    so the two meet in an equi-join and no order is tested against every filter.
+    The status follows from all of the customer's orders, whatever the filter. Country and status are
+    matched once per segment of customers who share both. An order then meets only the filters of its
+    segment, and is tested for product and date.
     """
-    selection = {name: F.expr(value) for name, value in _SELECTION.items()}
-    statuses = F.array_distinct(F.coalesce("statuses", F.lit(list(STATUSES))))
-    countries = F.coalesce(F.array_distinct(F.array_compact("countries")), F.array(F.lit(None)))
-    offered = (
-        filters.withColumn("churn_status", F.explode(statuses))
-        .withColumn("chosen_country", F.explode(countries))
-        .withColumnRenamed("product_id", "chosen_product")
-        .withColumns(selection)
-        .select("filter_id", "date_from", "date_to", "churn_status", *selection)
-    )
-
+    segment = {"has_country": F.col("country").isNotNull(), "country_name": F.ifnull("country", F.lit(""))}
     buyers = customer_statuses(customers, orders, as_of, policy).where("total_orders > 0")
     buyers = stage(buyers.select("customer_id", "country", "churn_status"))
-    asked = (
-        with_customer(orders, buyers, "country", "churn_status")
-        .withColumn("chosen_country", F.explode(F.expr("IF(country IS NULL, array(NULL), array(country, NULL))")))
-        .withColumn("chosen_product", F.explode(F.array("product_id", F.lit(None))))
-        .withColumns(selection)
+
+    statuses = F.array_distinct(F.coalesce("statuses", F.lit(list(STATUSES))))
+    offered = stage(
+        filters.withColumn("churn_status", F.explode(statuses))
+        .join(buyers.select("country", "churn_status").distinct(), "churn_status")
+        .where("countries IS NULL OR array_contains(countries, country)")
+        .withColumns({**segment, "chosen_product": F.col("product_id")})
+        .select("filter_id", "chosen_product", "date_from", "date_to", "churn_status", *segment)
     )
+    asked = with_customer(orders, buyers, "country", "churn_status").withColumns(segment)
     return (
-        lookup(asked, offered, ["churn_status", *selection])
+        lookup(asked, offered, ["churn_status", *segment])
+        .where("chosen_product IS NULL OR chosen_product = product_id")
         .where("order_date BETWEEN coalesce(date_from, order_date) AND coalesce(date_to, order_date)")
         .select("filter_id", *orders.columns, "country", "churn_status")
     )
