@@ -2,17 +2,20 @@
 
 import random
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, settings
+from tests.support import plan_of, rows_of, settings, with_rows_read
 from tillbook.plans.components import connected_components
 from tillbook.plans.joins import SALT, lookup, narrowed
 from tillbook.plans.ordering import accumulate, dense_ranks, number_rows
-from tillbook.plans.staging import stage, stage_and_count
+from tillbook.plans.staging import stage, stage_and_count, temporary_stages
 from tillbook.queries.index import QUERIES
+from tillbook.queries.reports import revenue_reconciliation
+from tillbook.sources.inputs import Inputs
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +134,19 @@ def test_staged_rows_lie_in_the_checkpoint_folder(spark):
 )
 def test_pruning_and_limits_reach_the_plan(spark, small_shop, name, expected):
     assert expected in plan_of(QUERIES[name](spark, small_shop))
+
+
+def test_temporary_stages_go_with_their_block_even_if_it_fails(spark):
+    with pytest.raises(InterruptedError), temporary_stages(spark) as hold:
+        held = hold(spark.range(3))
+        kept = stage(held)
+        raise InterruptedError
+    assert rows_of(kept) == [(0,), (1,), (2,)]
+    assert not any(Path(file.removeprefix("file://")).exists() for file in held.inputFiles())
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_both_parents_cost_one_probe_of_the_orders(spark, small_shop):
+    customers, products, orders = (table.count() for table in Inputs(spark, small_shop).shop)
+    _, read = with_rows_read(spark, lambda: rows_of(revenue_reconciliation(spark, small_shop)))
+    assert read <= 2 * orders + customers + products

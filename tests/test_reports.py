@@ -6,7 +6,10 @@ import pytest
 
 from tests.support import customer, days_ago, frame, order, product, rows_of, shop_of
 from tillbook.operators import churn, dashboard, maintenance, quality, sales, spending
+from tillbook.operators.flow import product_flow_rank
 from tillbook.operators.mart import customer_order_mart
+from tillbook.operators.products import implied_price_history
+from tillbook.operators.revenue import revenue_bridge
 from tillbook.schema import ORDERS
 
 TODAY = date(2024, 5, 10)
@@ -217,3 +220,40 @@ def test_transitions_stop_at_the_last_closed_month(shop):
         "2024-04-30 At Risk At Risk 2",
         "2024-04-30 Churned Churned 2",
     ]
+
+
+def test_the_bridge_tells_new_continuing_lost_and_returning_customers_apart(spark):
+    spent = [(1, 1, 100), (2, 1, 50), (1, 2, 70), (3, 2, 5), (2, 4, 8)]
+    placed = [order(key, buyer, 1, date(2025, month, 9), 1, amount) for key, (buyer, month, amount) in enumerate(spent)]
+    assert rows_of(revenue_bridge(frame(spark, ORDERS, placed))) == [
+        ("2025-01", 150, 150, 0, 0, 0),
+        ("2025-02", 75, 5, 0, -30, 50),
+        ("2025-03", 0, 0, 0, 0, 75),
+        ("2025-04", 8, 0, 8, 0, 0),
+    ]
+
+
+def test_a_price_period_follows_each_days_commonest_price_and_the_lowest_in_a_tie(spark):
+    paid = [(1, 2, 20), (5, 1, 10), (5, 1, 10), (5, 1, 7), (9, 1, 12), (9, 1, 13), (15, 1, -3), (20, 3, 30)]
+    placed = [order(key, 1, 1, date(2025, 1, day), *purchase) for key, (day, *purchase) in enumerate(paid)]
+    assert rows_of(implied_price_history(frame(spark, ORDERS, placed))) == [
+        (1, date(2025, 1, 1), date(2025, 1, 8), 10, 4),
+        (1, date(2025, 1, 9), date(2025, 1, 19), 12, 2),
+        (1, date(2025, 1, 20), None, 10, 1),
+    ]
+
+
+def test_one_step_of_flow_follows_the_weights_and_spreads_a_dead_end_evenly(spark):
+    placed = [order(key, 1, item) for key, item in enumerate([1, 2, 1, 2, 2, 1, 3])]
+    received = [1 / 3 + 1 / 9, 2 / 9 + 1 / 9, 1 / 9 + 1 / 9]
+    _, scores, weights = zip(*rows_of(product_flow_rank(frame(spark, ORDERS, placed), iterations=1)))
+    assert scores == pytest.approx([0.05 + 0.85 * share for share in received])
+    assert weights == (2, 2, 1)
+
+
+def test_the_outlook_applies_the_observed_moves_month_after_month(spark):
+    # Both were active at the end of November, and one of them is at risk a month later.
+    placed = [order(1, 1, day=days_ago(40)), order(2, 2, day=days_ago(40)), order(3, 2, day=days_ago(5))]
+    customers, _, orders = shop_of(spark, [customer(1), customer(2)], orders=placed)
+    outlook = churn.churn_outlook(customers, orders, days_ago(0), months_ahead=2, months_observed=1)
+    assert [row[-1] for row in rows_of(outlook)] == [0.5, 1.5, 0, 0.25, 1.75, 0]

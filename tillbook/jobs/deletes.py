@@ -45,6 +45,7 @@ def delete_products(
 
 
 def _undecided(draft: Draft, spec: TableSpec, requests: DataFrame) -> DataFrame:
+    requests = requests.select("request_id", spec.key)
     if spec.delete_decisions not in draft:
         return requests
     decided = draft.read(spec.delete_decisions).select("request_id").distinct()
