@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from tillbook.queries.index import QUERIES
@@ -31,11 +31,11 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable] = QUERIES) -> argparse.ArgumentParser:
     """One subcommand per named query, whose options are that query's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="tillbook", description="Order analytics for an online shop.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -53,10 +53,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] = QUERIES) -> int:
     """Run one query. The exit status is 1 if it reports a check that has not `passed`, for schedulers to see."""
-    options = vars(build_parser().parse_args(arguments))
-    query, save, rows = QUERIES[options.pop("query")], options.pop("save"), options.pop("rows")
+    options = vars(build_parser(queries).parse_args(arguments))
+    query, save, rows = queries[options.pop("query")], options.pop("save"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
 
