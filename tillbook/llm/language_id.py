@@ -29,6 +29,10 @@ _LONGEST_SUBWORD = 4
 _BYTES_PER_SLICE = 2 * 2**20
 _CALIBRATION_EVERY = 4
 _EXCERPT_WORDS = (1, 2, 4, 8)
+_MODEL_SCHEMA = (
+    "languages array<string>, embeddings array<float>, weights array<float>, "
+    "sharpness array<double>, half_length array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -79,21 +83,18 @@ def fit_language_model(
     Copies of a text count once. Rows with a null or without a letter teach nothing, and without any
     others the model knows no language.
     """
-    sample = _balanced_sample(labelled, sample_rows, sample_bytes)
-    languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-    texts = sample["text"].combine_chunks()
-    random = np.random.default_rng(0)
-    model = LanguageModel(
-        tuple(languages),
-        np.zeros((_BUCKETS, _DIMENSIONS), np.float32),
-        random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, len(languages))).astype(np.float32),
-    )
-    calibrates = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        calibrates[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
 
-    _descend(model, list(_bags(texts.filter(~calibrates))), labels[~calibrates], epochs, learning_rate, random)
-    return _calibrated(model, texts.filter(calibrates), labels[calibrates], random) if calibrates.any() else model
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := list(batches):
+            model = _fitted(pa.Table.from_batches(sample).sort_by("so_far"), epochs, learning_rate)
+            yield pa.record_batch({name: [np.ravel(value)] for name, value in vars(model).items()})
+
+    # Gradient descent is sequential, so one task holds the bounded sample, and only the model is collected.
+    sample = _balanced_sample(labelled, sample_rows, sample_bytes).coalesce(1)
+    fitted = sample.mapInArrow(fit, _MODEL_SCHEMA).toArrow()
+    languages, embeddings, weights, *calibration = (pc.list_flatten(column).to_numpy() for column in fitted.columns)
+    shaped = embeddings.reshape(-1, _DIMENSIONS), weights.reshape(_DIMENSIONS, -1)
+    return LanguageModel(tuple(languages), *shaped, *np.concatenate(calibration))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
@@ -119,7 +120,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
     return with_outputs(found, {"lang_pred": F.col("found.language"), "score": score, "rejected": score < min_score})
 
 
-def _balanced_sample(labelled: DataFrame, rows: int, max_bytes: int) -> pa.Table:
+def _balanced_sample(labelled: DataFrame, rows: int, max_bytes: int) -> DataFrame:
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna(subset="lang")
     sizes, languages = stage_and_count(usable.groupBy("lang").count())
     if languages > MAX_LANGUAGES:
@@ -131,7 +132,24 @@ def _balanced_sample(labelled: DataFrame, rows: int, max_bytes: int) -> pa.Table
     order = ["turn", "lang", "text"]
     chosen = drawn.where((F.col("turn") * languages <= rows) & fits).distinct().orderBy(order).limit(rows)
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy(order))
-    return chosen.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).toArrow().sort_by("so_far")
+    return chosen.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+
+
+def _fitted(sample: pa.Table, epochs: int, learning_rate: float) -> LanguageModel:
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    texts = sample["text"].combine_chunks()
+    random = np.random.default_rng(0)
+    model = LanguageModel(
+        tuple(languages),
+        np.zeros((_BUCKETS, _DIMENSIONS), np.float32),
+        random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, len(languages))).astype(np.float32),
+    )
+    calibrates = np.zeros(len(labels), bool)
+    for label in range(len(languages)):
+        calibrates[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
+
+    _descend(model, list(_bags(texts.filter(~calibrates))), labels[~calibrates], epochs, learning_rate, random)
+    return _calibrated(model, texts.filter(calibrates), labels[calibrates], random) if calibrates.any() else model
 
 
 def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
