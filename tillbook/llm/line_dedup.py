@@ -1,9 +1,9 @@
 """Deleting later copies of repeated runs of lines, with a suffix array over line ids.
 
-Each line that occurs more than once gets an id; the others can be in no repeat and only separate
-them. In the suffix array of the documents' id sequences, the suffixes that open with the same long
-enough run are neighbours: they form an interval of the longest-common-prefix array. The earliest suffix
-of an interval is the original. Every other is a copy for as far as it agrees with that one.
+Each line that occurs more than once gets an id. The others can be in no repeat, and cut the documents
+into stretches of ids, of which equal ones are indexed once. In their suffix array, the suffixes that open
+with the same long enough run are neighbours: they form an interval of the longest-common-prefix array.
+The earliest suffix of an interval is the original. Every other is a copy for as far as it agrees with that.
 
 Only DataFrame functions are used. Texts are shuffled once, to meet their deletions, and no window or
 list is larger than one document.
@@ -12,6 +12,7 @@ list is larger than one document.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import any_of
 from tillbook.llm.documents import DOCUMENT, comparable, identified, whole_row, with_outputs
 from tillbook.llm.suffix_array import SuffixArray, ranks_of, suffix
 from tillbook.plans.joins import lookup
@@ -19,6 +20,7 @@ from tillbook.plans.ordering import accumulate
 from tillbook.plans.staging import Stage, stage, temporary_stages
 
 _PADDING = " \t\v\f\r"
+_DIGEST = ("high", "low")
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
@@ -41,7 +43,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: i
         .drop("text")
         .join(runs, DOCUMENT, "left")
         .withColumn("lines", F.split(text, "\n"))
-        .withColumn("filled", F.when(touched, F.filter(numbers, lambda number: _trimmed(lines[number]) != "")))
+        .withColumn("filled", F.when(touched, F.filter(numbers, lambda number: _unindented(lines[number]) != "")))
         .withColumn("kept", F.when(touched, F.array_except(numbers, deleted)))
     )
     shortened = F.array_join(F.transform("kept", lambda number: lines[number]), "\n")
@@ -66,33 +68,45 @@ def repeated_runs(documents: DataFrame, min_lines: int = 1, min_chars: int = 50)
     `new_from` are also in the one before.
     """
     with temporary_stages(documents.sparkSession) as hold:
-        array = SuffixArray(_with_opening(_repeated_lines(comparable(documents), hold), min_lines, min_chars), hold)
-        opens_interval = F.when(F.col("lcp") >= F.col("opening"), 0).otherwise(1)
-        long_enough = array.rows.where("opening <= length")
-        members = hold(accumulate(long_enough, ["rank"], sums={"interval": opens_interval}).drop("rank", "opening"))
-        sources = members.groupBy("interval").agg(F.min(suffix()).alias("source"))
-        copies = lookup(members, sources, "interval", spread="sequence").where(suffix() != F.col("source"))
-        return stage(_outermost(array.with_common_prefix(copies, F.col("source"))))
+        stretches = hold(_stretches(_repeated_lines(comparable(documents), hold)))
+        firsts = hold(stretches.groupBy(*_DIGEST).agg(F.min("place").alias("first")))
+        placed = hold(lookup(stretches, firsts, _DIGEST, spread="place").drop(*_DIGEST))
+        indexed = placed.where("place = first").select("place.sequence", F.inline("lines"))
+        matches = _matches(SuffixArray(_with_opening(indexed, min_lines, min_chars), hold, enough="opening"), hold)
+        return stage(_outermost(placed.drop("lines").join(matches, "first")))
+
+
+def _unindented(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_PADDING))
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    # Trimming the end walks the whole line, so it is done only where there is something to trim.
+    is_padded = any_of(line.endswith(character) for character in _PADDING)
+    return _unindented(F.when(is_padded, F.rtrim(line, F.lit(_PADDING))).otherwise(line))
+
+
+def _digest(value: str) -> list[Column]:
+    return [F.xxhash64(F.lit(half), value).alias(half) for half in _DIGEST]
 
 
 def _repeated_lines(texts: DataFrame, hold: Stage) -> DataFrame:
     """The lines that occur more than once, as (sequence, position, symbol, chars), told apart by 128 bits."""
     filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
-    digest = ["high", "low"]
-    lines = hold(
-        texts.select(F.struct(*DOCUMENT).alias("sequence"), F.posexplode(filled).alias("position", "line")).select(
-            "sequence",
-            "position",
-            F.length("line").alias("chars"),
-            *(F.xxhash64(F.lit(half), "line").alias(half) for half in digest),
-        )
-    )
-    ids = ranks_of(lines.groupBy(digest).count().where("count > 1").select(digest), "symbol")
-    return lookup(lines, ids, digest, spread="sequence").drop(*digest).repartition("sequence").distinct()
+    exploded = texts.select(*DOCUMENT, F.posexplode(filled).alias("position", "line"))
+    lines = hold(exploded.select(*DOCUMENT, "position", F.length("line").alias("chars"), *_digest("line")))
+    ids = ranks_of(lines.groupBy(*_DIGEST).count().where("count > 1").select(*_DIGEST), "symbol")
+    repeated = lookup(lines, ids, _DIGEST, spread="doc_id")
+    return repeated.select(F.struct(*DOCUMENT).alias("sequence"), "position", "symbol", "chars")
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """The `lines` of each stretch without a gap, with their digest and the `place` where they end."""
+    stretch = F.col("position") - F.dense_rank().over(Window.partitionBy("sequence").orderBy("position"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "symbol", "chars"))).alias("lines")
+    place = F.struct("sequence", (F.array_max("lines.position") + 1).alias("end")).alias("place")
+    grouped = lines.withColumn("stretch", stretch).groupBy("sequence", "stretch").agg(in_order)
+    return grouped.select(place, "lines", *_digest("lines.symbol"))
 
 
 def _with_opening(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -104,11 +118,34 @@ def _with_opening(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     return placed.select("sequence", "position", "symbol", opening.alias("opening"))
 
 
-def _outermost(copies: DataFrame) -> DataFrame:
-    runs = copies.select(
-        "sequence.*",
-        F.col("position").alias("start"),
-        (F.col("position") + F.col("lcp")).alias("end"),
+def _matches(array: SuffixArray, hold: Stage) -> DataFrame:
+    """For the stretch at `first`: the `lcp` of a suffix at `position` with the earliest of its interval, its `source`.
+
+    That may be the suffix itself. One that only continues the match of the line before it is left out.
+    """
+    opens_interval = F.when(F.col("lcp") >= F.col("opening"), 0).otherwise(1)
+    numbered = accumulate(array.rows.where("opening <= length"), ["rank"], sums={"interval": opens_interval})
+    members = hold(numbered.drop("rank", "opening", "lcp"))
+    earliest = members.groupBy("interval").agg(F.min(suffix()).alias("other"))
+    source = F.struct("other.sequence", "other.position")
+    continuation = F.struct(F.col("position") + 1, source.withField("position", F.col("other.position") + 1))
+    before = F.lag(continuation).over(Window.partitionBy("sequence").orderBy("position"))
+    leftmost = (
+        lookup(members, earliest, "interval", spread="sequence")
+        .withColumns({"source": source, "continues": before.eqNullSafe(F.struct("position", source))})
+        .where("NOT continues")
+    )
+    first = F.struct("sequence", (F.col("position") + F.col("length")).alias("end")).alias("first")
+    return array.with_common_prefix(leftmost).select(first, "position", "lcp", "source")
+
+
+def _outermost(matches: DataFrame) -> DataFrame:
+    """The matches moved to the `place` of each stretch, without originals and those inside another."""
+    start = F.col("position") + F.col("place.end") - F.col("first.end")
+    runs = matches.where(F.struct("place.sequence", start) != F.col("source")).select(
+        "place.sequence.*",
+        start.alias("start"),
+        (start + F.col("lcp")).alias("end"),
         F.col("source.sequence.doc_id").alias("source_doc_id"),
         F.col("source.position").alias("source_start"),
     )

@@ -6,13 +6,13 @@ until one covers all of it. Names compare as the suffixes do.
 
 Each pass ranks the distinct pairs of half names with one distributed sort. A stretch leaves as soon as
 its names are complete, so the passes, as many as the logarithm of the longest stretch, shrink quickly.
+Both sides of every join are plain shuffles, so adaptive execution splits the rows of a common name.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
-from tillbook.plans.joins import lookup
 from tillbook.plans.ordering import accumulate
 from tillbook.plans.staging import Stage
 
@@ -33,36 +33,38 @@ def suffix() -> Column:
 class SuffixArray:
     """`rows` are the symbols' rows with their suffix's `length`, `name` and `rank` from 1, and `lcp`.
 
-    `lcp` counts the symbols shared with the suffix one rank before. Equal suffixes rank in order of occurrence.
+    `lcp` counts the symbols shared with the suffix one rank before, though counting may stop once it has
+    reached the row's value of `enough`. Equal suffixes rank in order of occurrence.
     """
 
-    def __init__(self, symbols: DataFrame, hold: Stage):
+    def __init__(self, symbols: DataFrame, hold: Stage, enough: str = "length"):
         self._hold = hold
         self._named = _named(symbols, hold)
         order = ["name", "sequence", "position"]
-        in_order = accumulate(self._named, order, sums={"rank": F.lit(1)}, lags={"previous": suffix()})
-        self.rows = self.with_common_prefix(in_order, F.col("previous")).drop("previous")
+        in_order = accumulate(self._named, order, sums={"rank": F.lit(1)}, lags={"other": suffix()})
+        self.rows = self.with_common_prefix(in_order, enough)
 
-    def with_common_prefix(self, suffixes: DataFrame, other: Column) -> DataFrame:
-        """Set `lcp` to the number of symbols that each row's suffix shares with `other`, which may be null.
+    def with_common_prefix(self, suffixes: DataFrame, enough: str = "length") -> DataFrame:
+        """Replace each row's suffix `other`, which may be null, by the `lcp` that the row's own shares with it.
 
         The ranks in which two names agree give the highest bit of that number. Pairs that may share
         more skip so many symbols and compare the names that they find there.
         """
-        pairs = suffixes.withColumns({"left": suffix(), "right": other, "lcp": F.lit(0)})
+        pairs = suffixes.withColumns({"own": suffix(), "lcp": F.lit(0)})
         settled = []
         while True:
-            pairs = self._hold(_compared(pairs))
-            settled.append(pairs.where("NOT unsettled").drop("left", "right", "step", "unsettled"))
-            pairs = pairs.where("unsettled")
-            if pairs.isEmpty():
+            pairs = self._hold(_compared(pairs, enough))
+            settled.append(pairs.where("onward IS NULL").drop("onward"))
+            pairs = pairs.where("onward IS NOT NULL")
+            if not pairs.count():
                 return union_all(settled)
-            pairs = self._skipped(self._skipped(pairs, "left"), "right")
+            pairs = self._looked_up(pairs, "own", F.col("sequence"), F.col("position") + F.col("lcp"))
+            pairs = self._looked_up(pairs, "other", F.col("onward.sequence"), F.col("onward.position"))
 
-    def _skipped(self, pairs: DataFrame, side: str) -> DataFrame:
-        onward = pairs.withColumns({"at": F.col(side).sequence, "to": F.col(side).position + F.col("step")}).drop(side)
-        found = self._named.select(F.col("sequence").alias("at"), F.col("position").alias("to"), suffix().alias(side))
-        return lookup(onward, found, ["at", "to"], spread="sequence").drop("at", "to")
+    def _looked_up(self, pairs: DataFrame, name: str, sequence: Column, position: Column) -> DataFrame:
+        place = {"wanted_sequence": sequence, "wanted_position": position}
+        found = self._named.select("sequence", "position", suffix()).toDF(*place, name)
+        return pairs.withColumns(place).join(found, list(place)).drop(*place)
 
 
 def _named(symbols: DataFrame, hold: Stage) -> DataFrame:
@@ -95,15 +97,20 @@ def _doubled(rows: DataFrame) -> DataFrame:
     """Extend each name by the rank of a prefix twice as long."""
     halves = ["first_half", "second_half"]
     split = rows.withColumn("first_half", F.element_at("name", -1))
-    ranked = lookup(split, ranks_of(split.select(halves).distinct(), "doubled"), halves, spread="sequence")
+    ranked = split.join(ranks_of(split.select(halves).distinct(), "doubled"), halves)
     return ranked.withColumn("name", F.concat("name", F.array("doubled"))).select(rows.columns)
 
 
-def _compared(pairs: DataFrame) -> DataFrame:
-    """Add to `lcp` the `step` that the names prove equal. A pair is `unsettled` if more may follow."""
-    left, right, step = F.col("left"), F.col("right"), F.col("step")
-    agreeing = F.array_position(F.zip_with(left["name"], right["name"], lambda a, b: a.eqNullSafe(b)), False) - 1
-    proven = F.when(agreeing < 0, left.length).when(agreeing > 0, F.pow(2, agreeing - 1).cast("int")).otherwise(0)
-    return pairs.withColumn("step", proven).withColumns(
-        {"lcp": F.col("lcp") + step, "unsettled": (step > 1) & (step < F.least(left.length, right.length))}
+def _compared(pairs: DataFrame, enough: str) -> DataFrame:
+    """Add to `lcp` what the names of `own` and `other` prove equal. If more may follow, `onward` says where."""
+    own, other, step = F.col("own"), F.col("other"), F.col("step")
+    agreeing = F.array_position(F.zip_with(own["name"], other["name"], lambda a, b: a.eqNullSafe(b)), False) - 1
+    proven = F.when(agreeing < 0, own.length).when(agreeing > 0, F.pow(2, agreeing - 1).cast("int")).otherwise(0)
+    unsettled = (step > 1) & (step < F.least(own.length, other.length)) & (F.col("lcp") < F.col(enough))
+    onward = F.struct(other.sequence.alias("sequence"), (other.position + step).alias("position"))
+    return (
+        pairs.withColumn("step", proven)
+        .withColumn("lcp", F.col("lcp") + step)
+        .withColumn("onward", F.when(unsettled, onward))
+        .drop("own", "other", "step")
     )
