@@ -85,7 +85,8 @@ def test_listed_rules_odd_urls_repeated_rows_and_clashing_columns(spark, mined):
 
 def test_urls_with_many_frequent_tokens_do_not_explode(spark):
     path = "/".join(f"word{number}" for number in range(60))
-    rules = mine_url_rules(table(spark, [(f"http://h/{path}/{n}", "block") for n in range(20)], LABELLED), basket_tokens=6)
+    labelled = table(spark, [(f"http://h/{path}/{number}", "block") for number in range(20)], LABELLED)
+    rules = mine_url_rules(labelled, basket_tokens=6)
     assert [len(tokens) for (tokens,) in rows_of(rules, "tokens")] == [1] * 6
 
 
