@@ -1,5 +1,5 @@
 import csv
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -21,8 +21,10 @@ from tests.support import (
 from tillbook.jobs.dashboard import MART_EXPORT, export_mart
 from tillbook.jobs.database import copy_shop, load_constrained, quarantine_of
 from tillbook.operators.mart import customer_order_mart
+from tillbook.queries.customers import customer_spending
 from tillbook.queries.dashboard import customer_order_view
 from tillbook.queries.defaults import AS_OF
+from tillbook.queries.feeds import order_feed_load
 from tillbook.schema import ORDERS, TABLES
 from tillbook.sources.catalog import register_table
 from tillbook.sources.inputs import Inputs
@@ -150,8 +152,8 @@ def test_a_constrained_database_keeps_its_rules_through_reloads(spark, warehouse
         load_constrained(shop_of(spark, [customer(8)], [product(8)], [order(8, 8, 8)]), database, warehouse)
         copied = copy_shop(load_constrained(shop, database, warehouse), database)
         assert [rows_of(table) for table in copied] == [rows_of(table)[:1] for table in shop]
-        for breaking, rule in [(order(1), "primary key"), (order(5, 9), "foreign key"), (order(5, 1, 9), "foreign key")]:
-            with pytest.raises(Exception, match=rule):
+        for breaking, rule in [(order(1), "primary"), (order(5, 9), "foreign"), (order(5, 1, 9), "foreign")]:
+            with pytest.raises(Exception, match=f"{rule} key"):
                 database.append(ORDERS.name, frame(spark, ORDERS, [breaking]), ORDERS.key)
         index = "SELECT COUNT(*) AS n FROM sys.sysconglomerates WHERE conglomeratename = 'ORDERS_BY_ORDER_DATE'"
         assert database.query(index).first()[0] == 1
@@ -160,3 +162,10 @@ def test_a_constrained_database_keeps_its_rules_through_reloads(spark, warehouse
         [(2, "too_long")],
         [(2, "no_customer"), (3, "no_product"), (4, "no_customer")],
     ]
+
+
+def test_a_report_on_a_warehouse_takes_the_tables_that_it_lacks_from_the_loads_input(spark, tmp_path, warehouse):
+    shop = {"shop_customers": [customer(1)], "shop_products": [product(1)], "shop_orders": [order(1)]}
+    feed = [(1, 1, datetime(2026, 1, 2), 2, 1, 1, "2026-01-02", "1", "5")]
+    order_feed_load(spark, write_tables(tmp_path / "input", shop | {"order_feed": feed}), warehouse.root)
+    assert rows_of(customer_spending(spark, warehouse.root), "customer_name", "total_spent") == [("Person 1", 15)]

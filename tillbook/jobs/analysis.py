@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
-from tillbook.functions.dates import month_label
 from tillbook.functions.money import TOTAL, total
 from tillbook.jobs.dashboard import MART_VIEW, expose_shop
+from tillbook.jobs.edits import by_month
 from tillbook.jobs.tables import forget_history, start_over
 from tillbook.operators import churn, sales, spending
 from tillbook.operators.parents import customer_activity, with_parents
-from tillbook.plans.staging import stage
+from tillbook.plans.probing import is_small
 from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, Shop
 from tillbook.sources import catalog
-from tillbook.sources.warehouse import SUBFOLDER, Release, Warehouse
+from tillbook.sources.warehouse import SUBFOLDER, Draft, Release, Warehouse
 
 REJECTED_ORDERS = "rejected_orders"
 
+_ACTIVITY = "customer_activity"
 _KNOWN = ("known_customer", "known_product")
 
 # Each stored output, and the column of money that serves as its control total.
@@ -42,26 +43,36 @@ def run_analysis(warehouse: Warehouse, source: Shop, as_of: date | None, databas
     with warehouse.publishing() as draft:
         start_over(draft, {CUSTOMERS: source.customers, PRODUCTS: source.products})
         linked = with_parents(source.orders, *(draft.read(parent.name) for parent in ORDERS.parents))
-        sound = F.col("known_customer") & F.col("known_product")
-        destination = F.when(sound, month_label("order_date")).otherwise(REJECTED_ORDERS)
-        draft.replace(ORDERS.name, linked.select(*ORDERS.columns, *_KNOWN, destination.alias(SUBFOLDER)))
+        linked = linked.select(*ORDERS.columns, *_KNOWN)
+        aside = F.when(~(F.col("known_customer") & F.col("known_product")), REJECTED_ORDERS)
+        together = linked.withColumn(SUBFOLDER, aside.otherwise("all"))
+        draft.replace(ORDERS.name, together if is_small(source.orders) else by_month(linked, aside))
         draft.split_off(ORDERS.name, REJECTED_ORDERS, own_columns=_KNOWN)
         forget_history(draft, [ORDERS])
-        draft.replace_all(reports(draft.read_shop(), as_of))
+        write_reports(draft, as_of)
         expose_shop(draft, database, as_of)
 
 
-def reports(shop: Shop, as_of: date | None) -> dict[str, DataFrame]:
-    """The six standard reports, by name."""
-    activity = stage(customer_activity(shop.customers.select("customer_id", "customer_name", "email"), shop.orders))
-    return {
-        "table_row_counts": sales.table_row_counts(shop),
-        "sales_kpis": sales.sales_kpis(shop.orders),
-        "customer_churn": churn.churn_report(activity, as_of),
-        "top_spenders": spending.top_spenders_report(activity, shop.customers),
-        "revenue_growth": sales.revenue_growth(shop.orders),
-        "first_orders": sales.first_orders(shop.orders, shop.customers),
-    }
+def write_reports(draft: Draft, as_of: date | None) -> None:
+    """Replace the six standard reports. The two on customers share one pass over the orders."""
+    shop = draft.read_shop()
+    draft.replace_all(
+        {
+            _ACTIVITY: customer_activity(shop.customers.select("customer_id", "customer_name", "email"), shop.orders),
+            "table_row_counts": sales.table_row_counts(shop),
+            "sales_kpis": sales.sales_kpis(shop.orders),
+            "revenue_growth": sales.revenue_growth(shop.orders),
+            "first_orders": sales.first_orders(shop.orders, shop.customers),
+        }
+    )
+    activity = draft.read(_ACTIVITY)
+    draft.drop(_ACTIVITY)
+    draft.replace_all(
+        {
+            "customer_churn": churn.churn_report(activity, as_of),
+            "top_spenders": spending.top_spenders_report(activity, shop.customers),
+        }
+    )
 
 
 def control_totals(release: Release, database: str) -> DataFrame:

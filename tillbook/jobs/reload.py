@@ -12,6 +12,7 @@ from tillbook.operators.maintenance import apply_defaults, assign_keys
 from tillbook.operators.parents import with_parents
 from tillbook.operators.quality import order_faults
 from tillbook.operators.sales import table_row_counts
+from tillbook.plans.probing import is_small
 from tillbook.plans.staging import stage
 from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Shop, TableSpec
 from tillbook.sources.warehouse import Warehouse
@@ -66,7 +67,7 @@ def load_synthetic_shop(
         }
         start_over(draft, {spec: _as_stored(rows, spec, loaded_at) for spec, rows in parents.items()})
         generated = generate_orders(draft.read(CUSTOMERS.name), draft.read(PRODUCTS.name), orders, as_of, seed)
-        start_over(draft, {ORDERS: _as_stored(generated, ORDERS, loaded_at)})
+        start_over(draft, {ORDERS: _as_stored(generated, ORDERS, loaded_at)}, one_folder=is_small(spark.range(orders)))
         sizes = {CUSTOMERS: customers, PRODUCTS: products, ORDERS: orders if customers and products else 0}
         verify_load(draft, sizes)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import union_all
 from tillbook.functions.money import TOTAL, total
 from tillbook.jobs import deletes, feeds
-from tillbook.jobs.analysis import reports
+from tillbook.jobs.analysis import write_reports
 from tillbook.jobs.dashboard import MART_VIEW, expose_shop
 from tillbook.jobs.tables import start_over
 from tillbook.schema import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED, TABLES
@@ -45,7 +45,7 @@ def run_update(warehouse: Warehouse, inputs: Inputs, as_of: date | None, databas
     deletes.delete_customers(warehouse, inputs.customer_deletes)
     deletes.delete_products(warehouse, inputs.product_deletes)
     with warehouse.publishing() as draft:
-        draft.replace_all(reports(draft.read_shop(), as_of))
+        write_reports(draft, as_of)
 
 
 def list_outputs(release: Release, database: str) -> DataFrame:

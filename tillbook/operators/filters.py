@@ -24,25 +24,29 @@ def filtered_orders(
 ) -> DataFrame:
     """Each order of a known customer once per `filter_id` that admits it, with `country` and `churn_status`.
 
-    The status follows from all of the customer's orders, whatever the filter. Country and status are
-    matched once per segment of customers who share both. An order then meets only the filters of its
-    segment, and is tested for product and date.
+    The status follows from all of the customer's orders, whatever the filter. Filters are unfolded into
+    (status, country) selections, and each buyer asks for the two that could admit them: their country
+    and any. An order so meets only the filters that admit its buyer, and is tested for product and date.
     """
-    segment = {"has_country": F.col("country").isNotNull(), "country_name": F.ifnull("country", F.lit(""))}
-    buyers = customer_statuses(customers, orders, as_of, policy).where("total_orders > 0")
-    buyers = stage(buyers.select("customer_id", "country", "churn_status"))
-
+    selection = {"any_country": F.isnull("chosen_country"), "chosen_country": F.ifnull("chosen_country", F.lit(""))}
     statuses = F.array_distinct(F.coalesce("statuses", F.lit(list(STATUSES))))
-    offered = stage(
+    countries = F.coalesce(F.array_distinct(F.array_compact("countries")), F.array(F.lit(None)))
+    offered = (
         filters.withColumn("churn_status", F.explode(statuses))
-        .join(buyers.select("country", "churn_status").distinct(), "churn_status")
-        .where("countries IS NULL OR array_contains(countries, country)")
-        .withColumns({**segment, "chosen_product": F.col("product_id")})
-        .select("filter_id", "chosen_product", "date_from", "date_to", "churn_status", *segment)
+        .withColumn("chosen_country", F.explode(countries))
+        .withColumns({**selection, "chosen_product": F.col("product_id")})
+        .select("filter_id", "chosen_product", "date_from", "date_to", "churn_status", *selection)
+    )
+
+    buyers = customer_statuses(customers, orders, as_of, policy).where("total_orders > 0")
+    asking = (
+        stage(buyers.select("customer_id", "country", "churn_status"))
+        .withColumn("chosen_country", F.explode(F.expr("IF(country IS NULL, array(NULL), array(country, NULL))")))
+        .withColumns(selection)
     )
-    asked = with_customer(orders, buyers, "country", "churn_status").withColumns(segment)
+    asked = with_customer(orders, asking, "country", "churn_status", *selection)
     return (
-        lookup(asked, offered, ["churn_status", *segment])
+        lookup(asked, offered, ["churn_status", *selection])
         .where("chosen_product IS NULL OR chosen_product = product_id")
         .where("order_date BETWEEN coalesce(date_from, order_date) AND coalesce(date_to, order_date)")
         .select("filter_id", *orders.columns, "country", "churn_status")

@@ -13,6 +13,6 @@ AS_OF = date(2025, 12, 31)
 FEEDS_AS_OF = date(2026, 1, 28)
 
 
-def warehouse_at(spark: SparkSession, output: str | None) -> Warehouse:
+def warehouse_at(spark: SparkSession, output: str | None, origin: str | None = None) -> Warehouse:
     """The warehouse in `output`, or a new one that lasts as long as the application."""
-    return Warehouse(spark, output or scratch_folder(spark))
+    return Warehouse(spark, output or scratch_folder(spark), origin)

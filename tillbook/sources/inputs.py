@@ -6,9 +6,9 @@ A warehouse serves as an input folder too, so every report can run on what the l
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.schema import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, FeedSpec, Shop, TableSpec
+from tillbook.schema import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, TABLES, FeedSpec, Shop, TableSpec
 from tillbook.sources.folders import Folder, glob_escaped
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import ORIGIN_NOTE, Release, Warehouse
 
 LOAD_MANIFESTS_SCHEMA = "batch_id bigint, table_name string, expected_rows bigint"
 CUSTOMER_DELETES_SCHEMA = "request_id bigint, customer_id bigint, requested_at timestamp_ntz"
@@ -42,8 +42,8 @@ class Inputs:
     @property
     def shop(self) -> Shop:
         if self.warehouse:
-            stored = self.warehouse.current().read_shop()
-            return Shop(*(rows.select(*spec.columns) for spec, rows in stored.by_spec().items()))
+            release = self.warehouse.current()
+            return Shop(*(self._stored(release, spec) for spec in TABLES))
         return Shop(self.customers, self.products, self.orders)
 
     @property
@@ -71,7 +71,7 @@ class Inputs:
 
     def read(self, spec: TableSpec | FeedSpec) -> DataFrame:
         if self.warehouse and isinstance(spec, TableSpec):
-            return self.warehouse.read(spec.name).select(*spec.columns)
+            return self._stored(self.warehouse.current(), spec)
         return self._read(_file_name(spec), spec.schema)
 
     def stream(self, spec: TableSpec | FeedSpec, files_per_batch: int = 1_000) -> DataFrame:
@@ -81,6 +81,14 @@ class Inputs:
         reader = self._spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{folder}/{{{_file_name(spec)}.parquet}}")
 
+    def _stored(self, release: Release, spec: TableSpec) -> DataFrame:
+        """The warehouse's table, or the one that it would have started from."""
+        if spec.name in release:
+            return release.read(spec.name).select(*spec.columns)
+        if ORIGIN_NOTE in release.notes:
+            return Inputs(self._spark, release.notes[ORIGIN_NOTE]).read(spec)
+        return self._read(_file_name(spec), spec.schema)
+
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
 

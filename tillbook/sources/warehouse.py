@@ -36,6 +36,7 @@ from tillbook.sources.formats import FORMATS, PARQUET, FileFormat
 
 # Rows that have this column are written to a subfolder per value, each of which can be replaced alone.
 SUBFOLDER = "subfolder"
+ORIGIN_NOTE = "origin"
 
 _log = logging.getLogger(__name__)
 
@@ -157,9 +158,7 @@ class Draft(Release):
     def _written(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: FileFormat) -> StoredTable:
         folder = f"{name}-{uuid.uuid4().hex}"
         path, split = f"{self.root}/tables/{folder}", SUBFOLDER in rows.columns
-        # Rebalancing gives each subfolder few files, and still spreads a large one over many tasks.
-        writer = rows.hint("rebalance", SUBFOLDER).write if split else rows.write
-        writer = writer.partitionBy(*[SUBFOLDER] if split else partition_by)
+        writer = rows.write.partitionBy([SUBFOLDER] if split else list(partition_by))
         writer.format(file_format.name).options(**file_format.write_options).save(path)
         folders = [f"{folder}/{child}" for child in Folder(self.spark, path).names()] if split else [folder]
         return StoredTable(folders, rows.drop(SUBFOLDER).schema.jsonValue(), file_format.name)
@@ -176,10 +175,14 @@ class Draft(Release):
 
 
 class Warehouse:
-    """The releases under `root`, which need not exist yet."""
+    """The releases under `root`, which need not exist yet.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `origin` is the input folder that readers are sent to for the shop's tables that no job has written here.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, origin: str | None = None):
         self.spark = spark
+        self._origin = origin and Folder(spark, origin).path
         self._root = Folder(spark, root)
         self._releases = self._root / "releases"
         self._last_seen = 0
@@ -206,6 +209,8 @@ class Warehouse:
         draft = Draft(self.spark, self.root, base.number + 1, *carried)
         yield draft
         if (draft.tables, draft.notes, draft.databases) != (base.tables, base.notes, base.databases):
+            if self._origin not in (None, self.root):
+                draft.notes.setdefault(ORIGIN_NOTE, self._origin)
             tables = {name: asdict(table) for name, table in draft.tables.items()}
             text = json.dumps({"tables": tables, "notes": draft.notes, "databases": draft.databases})
             self._releases.create_text(_file_name(draft.number), text)
