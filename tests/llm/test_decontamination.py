@@ -55,6 +55,12 @@ def test_edited_copies_are_scored_and_located(spark, monkeypatch, bitmap_bits):
     ]
 
 
+def test_a_long_enough_excerpt_of_a_long_item_is_a_match(spark):
+    item = words("long item", 500)
+    documents = table(spark, [(size, " ".join(item[100 : 100 + size])) for size in (24, 25)])
+    assert rows_of(benchmark_matches(documents, table(spark, [(1, " ".join(item))], ITEMS))) == [(25, 1, 0.05, 0, 25)]
+
+
 def test_an_item_in_a_third_of_all_documents_is_found_and_a_stock_phrase_is_not(spark, without_broadcasts):
     phrase = "which of the following is true"
     items = [(item_id, f"{phrase} {prose(-item_id - 1000, 20)}") for item_id in range(5)]

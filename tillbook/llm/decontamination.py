@@ -47,13 +47,19 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 
 def benchmark_matches(
-    documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5, seed_words: int = 3, rare_count: int = 20
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_score: float = 0.5,
+    enough_words: int = 25,
+    seed_words: int = 3,
+    rare_count: int = 20,
 ) -> DataFrame:
     """Each document's best alignment with each item, as (doc_id, item_id, score, start_word, end_word).
 
     `documents` has (doc_id, text) and `benchmark` (item_id, text). Words are runs of letters and
-    digits, lower-cased. The score is the alignment's as a share of a verbatim copy's, and is at least
-    `min_score`; 0.5 is half of the item, or all of it with every third word replaced.
+    digits, lower-cased. The score is the alignment's as a share of a verbatim copy's; 0.5 is half of the
+    item, or all of it with every third word replaced. A match reaches `min_score`, or scores as much as
+    `enough_words` verbatim words do, so that an excerpt of a long item counts too.
 
     A seed is set aside as common if the corpus has it more than `rare_count` times, but never more than
     the commonest quarter of an item's seeds. So an item is found however many documents copy it.
@@ -71,7 +77,7 @@ def benchmark_matches(
         wanted = lookup(passages, items.drop("seeds"), "item", spread="doc_id").groupBy(*DOCUMENT).agg(
             F.collect_list(F.struct("item_id", "start", "end", "words")).alias("passages")
         )
-        aligned = _alignments(narrowed(texts, passages, "doc_id").join(wanted, DOCUMENT), min_score)
+        aligned = _alignments(narrowed(texts, passages, "doc_id").join(wanted, DOCUMENT), min_score, enough_words)
         span = "start_word", "end_word"
         best = F.min_by(F.struct("score", *span), F.struct(-F.col("score"), *span))
         return stage(aligned.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*"))
@@ -168,7 +174,7 @@ def _passages(hits: DataFrame, seed_words: int) -> DataFrame:
     )
 
 
-def _alignments(texts: DataFrame, min_score: float) -> DataFrame:
+def _alignments(texts: DataFrame, min_score: float, enough_words: int) -> DataFrame:
     """Align each of a text's `passages` with its item. A second alignment, backwards, finds where a match starts."""
     schema = pa.schema(
         {"doc_id": "int64", "item_id": "int64", "score": "double", "start_word": "int64", "end_word": "int64"}
@@ -184,7 +190,7 @@ def _alignments(texts: DataFrame, min_score: float) -> DataFrame:
                     item, offset = np.array(wanted["words"]), wanted["start"]
                     passage = text[offset : wanted["end"]]
                     points, item_end, end = smith_waterman(item, passage)
-                    if (score := points / (MATCH * len(item))) >= min_score:
+                    if (score := points / (MATCH * len(item))) >= min_score or points >= MATCH * enough_words:
                         _, _, length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
                         matches.append((doc_id, wanted["item_id"], score, offset + end - length, offset + end))
             if matches:
