@@ -94,5 +94,13 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     ]
 
 
+def test_a_text_of_very_many_lines_is_split_once_whatever_follows(spark):
+    lines = "\n".join(map(str, range(200_000)))
+    result = remove_repeated_lines(table(spark, [(1, "footer"), (2, f"{lines}\nfooter")]), min_chars=1)
+    shortened = result.where("n_removed_lines > 0 AND text != ''").select("text")
+    assert plan_of(shortened).count("split(") == 1
+    assert rows_of(shortened) == [(lines,)]
+
+
 def test_no_rows(spark):
     assert rows_of(remove_repeated_lines(table(spark, []))) == []

@@ -9,6 +9,8 @@ Only DataFrame functions are used. Texts are shuffled once, to meet their deleti
 list is larger than one document.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,27 +35,10 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: i
     """
     found = repeated_runs(documents, min_lines, min_chars)
     runs = found.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("new_from", "end")).alias("runs"))
-    text, lines = F.col("row.text").cast("string"), F.col("lines")
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    filled = F.col("filled")
-    deleted = F.flatten(F.transform("runs", lambda run: F.sequence(filled[run.new_from], filled[run.end - 1])))
-    touched = F.col("runs").isNotNull()
-    judged = (
-        identified(documents, whole_row())
-        .drop("text")
-        .join(runs, DOCUMENT, "left")
-        .withColumn("lines", F.split(text, "\n"))
-        .withColumn("filled", F.when(touched, F.filter(numbers, lambda number: _unindented(lines[number]) != "")))
-        .withColumn("kept", F.when(touched, F.array_except(numbers, deleted)))
-    )
-    shortened = F.array_join(F.transform("kept", lambda number: lines[number]), "\n")
-    outputs = {
-        "text": F.when(touched, shortened).otherwise(text),
-        "n_lines": F.when(text != "", F.size(lines)).otherwise(0).cast("long"),
-        "n_removed_lines": F.when(touched, F.size(lines) - F.size("kept")).otherwise(0).cast("long"),
-        "n_runs": F.when(touched, F.size("runs")).otherwise(0).cast("long"),
-    }
-    return with_outputs(judged, outputs)
+    marked = identified(documents, whole_row()).drop("text").join(runs, DOCUMENT, "left")
+    # The optimiser does not look behind a generator, so a later filter cannot have the text rebuilt once more.
+    cut = marked.select("row", F.inline(F.array(_without_runs(F.col("row.text").cast("string"), F.col("runs")))))
+    return with_outputs(cut, {name: F.col(name) for name in cut.columns[1:]})
 
 
 def repeated_runs(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
@@ -76,6 +61,36 @@ def repeated_runs(documents: DataFrame, min_lines: int = 1, min_chars: int = 50)
         return stage(_outermost(placed.drop("lines").join(matches, "first")))
 
 
+def _without_runs(text: Column, runs: Column) -> Column:
+    """The struct (text, n_lines, n_removed_lines, n_runs). `runs` is null for a text that loses nothing."""
+
+    def kept_of(lines: Column) -> Column:
+        def deleted(filled: Column) -> Column:
+            return F.flatten(F.transform(runs, lambda run: F.sequence(filled[run.new_from], filled[run.end - 1])))
+
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        not_blank = F.filter(numbers, lambda number: _unindented(lines[number]) != "")
+        return F.transform(F.array_except(numbers, _computed_once(not_blank, deleted)), lambda number: lines[number])
+
+    def outcome(lines: Column) -> Column:
+        return _computed_once(
+            F.when(runs.isNull(), lines).otherwise(kept_of(lines)),
+            lambda kept: F.struct(
+                F.array_join(kept, "\n").alias("text"),
+                F.when(text != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+                F.zeroifnull(F.size(lines) - F.size(kept)).cast("long").alias("n_removed_lines"),
+                F.zeroifnull(F.array_size(runs)).cast("long").alias("n_runs"),
+            ),
+        )
+
+    return _computed_once(F.split(text, "\n"), outcome)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As a plain column, `value` could be inlined into a lambda and so computed for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _unindented(line: Column) -> Column:
     return F.ltrim(line, F.lit(_PADDING))
 
