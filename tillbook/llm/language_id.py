@@ -217,7 +217,7 @@ def _calibrated(
     targets = np.full(logits.shape, doubt / len(model.languages))
     targets[np.arange(len(cases)), np.tile(labels, 2)] += 1 - doubt
 
-    grid = product(np.geomspace(0.1, 30, 24), [0, *np.geomspace(2, 1000, 10)])
+    grid = product(np.geomspace(0.1, 30, 24), [0.0, *np.geomspace(2, 1000, 10)])
     options = (replace(model, sharpness=sharpness, half_length=half) for sharpness, half in grid)
     return max(options, key=lambda option: (targets * np.log(option.probabilities(logits, sizes) + 1e-12)).sum())
 
