@@ -4,7 +4,7 @@ A piece of text starts as one symbol per byte, in a linked list. A heap holds th
 can merge, and the one of lowest rank is popped and merged until none is left. The piece's count is
 its initial symbols minus those merges. That takes n log n steps even for a megabyte without a space.
 
-The job is one scan without a shuffle. Within a batch, each distinct word is merged only once.
+The job is one scan without a shuffle. A worker remembers the counts of the words that it has merged.
 """
 
 import json
@@ -20,12 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillbook.llm.vocabularies import broadcast_tokenizer
+from tillbook.llm.vocabularies import WordMemo, once_per_worker, read_definition
 from tillbook.llm.words import NOT_SPACE, group_sums, marked_bytes, text_bytes, text_slices
 
 _BYTES_PER_SLICE = 16 * 2**20
 _REMEMBERED_PIECES = 2**18
 
+# Most words are one piece and perhaps a sign, which is quicker to see than to ask the pre-tokenizer.
+_PLAIN_WORD = r" ([A-Za-z]+)([,.]?)"
+_NOTHING = "(?!)"
+# How byte-level vocabularies write a space.
+_SPACE_SYMBOL = "Ġ"
+
 # The last but one UTF-8 byte of every white space character beyond ASCII.
 _IN_WIDE_SPACE = bytes(byte in b"\x80\x81\x9a\xc2" for byte in range(256))
 
@@ -36,15 +42,15 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     A special token's string in a text counts as one token, and none is added. Null and empty texts
     count 0. Each row is counted by itself, so repeated rows stay and other columns do not matter.
     """
-    definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
-    _require_plain_byte_pairs(json.loads(definition.value))
+    definition = read_definition(tokenizer_path)
+    _require_plain_byte_pairs(json.loads(definition))
+    counter = once_per_worker(documents.sparkSession, definition, _Counter)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _Counter(json.loads(definition.value))
         for texts in batches:
             for rows in text_slices(texts, _BYTES_PER_SLICE):
-                yield pa.array(counter.of_texts(texts[rows]))
+                yield pa.array(counter().of_texts(texts[rows]))
 
     return documents.withColumn("n_tokens", n_tokens(F.col("text").cast("string")))
 
@@ -90,20 +96,29 @@ class MergeTable:
 
 
 class _Counter:
-    def __init__(self, definition: dict):
+    def __init__(self, text: str):
+        definition = json.loads(text)
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._of_piece = lru_cache(_REMEMBERED_PIECES)(MergeTable(merges).count)
-        self._between_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
+        self._between_specials = re.compile("|".join(map(re.escape, specials)) or _NOTHING).split
+        hides_special = any(re.fullmatch(r"[A-Za-z]*[,.]?", special) for special in specials)
+        self._plain_word = re.compile(_NOTHING if hides_special else _PLAIN_WORD).fullmatch
         self._pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._memo = WordMemo(pa.int32())
 
     def of_texts(self, texts: pa.Array) -> np.ndarray:
         words, bounds = _spaced_words(texts)
         encoded = words.dictionary_encode()
-        counts = np.fromiter(map(self._of_word, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        counts = self._memo.values_of(encoded.dictionary, self._of_words).to_numpy().astype(np.int64)
         return group_sums(counts[encoded.indices.to_numpy()], bounds)
 
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self._of_word, words.to_numpy(zero_copy_only=False)), pa.int32())
+
     def _of_word(self, word: str) -> int:
+        if plain := self._plain_word(word):
+            return self._of_piece(_SPACE_SYMBOL + plain[1]) + len(plain[2])
         parts = self._between_specials(word)
         count = len(parts) - 1
         for part in parts:

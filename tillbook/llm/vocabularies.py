@@ -1,21 +1,66 @@
-"""Tokenizer files, read once where the job starts and sent to the executors."""
+"""Tokenizer files, and sparing a tokenizer the words that it has seen before."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 64 * 2**20
 
+Built = TypeVar("Built")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one that `TOKENIZER_DIR` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The JSON text of a `tokenizers` file."""
+def read_definition(path: str) -> str:
+    """The JSON text of a `tokenizers` file, which is small enough to broadcast."""
     if os.path.getsize(path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer file.")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return Path(path).read_text(encoding="utf-8")
+
+
+def once_per_worker(spark: SparkSession, definition: str, build: Callable[[str], Built]) -> Callable[[], Built]:
+    """A function for tasks that returns `build(definition)`. A Python worker keeps that while it serves this job."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["definition"])
+        return shared.value["built"]
+
+    return built
+
+
+class WordMemo:
+    """The values of words seen before. When they outgrow `max_bytes`, only those of the latest call stay."""
+
+    def __init__(self, value_type: pa.DataType, max_bytes: int = 32 * 2**20):
+        self._known = pa.table({"word": pa.array([], pa.string()), "value": pa.array([], value_type)})
+        self._max_bytes = max_bytes
+
+    def values_of(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each of the distinct `words`. `compute` is given those that are new."""
+        words = words.cast(pa.string())
+        places = pc.index_in(self._known["word"], words)
+        old_places, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[old_places] = False
+        new_words = words.filter(is_new)
+        new = pa.table([new_words, compute(new_words)], schema=self._known.schema)
+
+        wanted = pa.concat_tables([self._known.filter(places.is_valid()), new])
+        grown = pa.concat_tables([self._known, new])
+        self._known = grown if grown.nbytes <= self._max_bytes else wanted
+        return wanted["value"].combine_chunks().take(np.argsort(np.concatenate([old_places, np.flatnonzero(is_new)])))
+
+
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    return spark.sparkContext.broadcast(read_definition(path))
