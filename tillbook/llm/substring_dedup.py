@@ -160,7 +160,7 @@ def _path_occurrences(occurrences: DataFrame, ends: DataFrame, window: int) -> D
 
 def _without_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, spans in batches:
-        for rows in text_slices(texts, 2**20):
+        for rows in text_slices(texts):
             yield _cut_out(texts[rows], spans[rows])
 
 

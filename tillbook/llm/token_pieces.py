@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillbook.llm.documents import identified
-from tillbook.llm.vocabularies import broadcast_tokenizer
-from tillbook.llm.words import bounds_of, distinct_words, in_slices
+from tillbook.llm.vocabularies import WordMemo, once_per_worker, read_definition
+from tillbook.llm.words import bounds_of, distinct_words, in_slices, text_slices
 
 TOKEN_ID = np.dtype("<u4")
 
-_BYTES_PER_SLICE = 32 * 2**20
+_BYTES_PER_SLICE = 8 * 2**20
 _WORDS_PER_CALL = 1024
 _PIECES_PER_BATCH = 1024
 _SEPARATOR = "\x01"
@@ -34,21 +34,15 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end
     A null or empty text gives the end id alone. Each row is a document of its own, even if its
     `doc_id` is null or repeated.
     """
-    definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
+    encoder = once_per_worker(documents.sparkSession, read_definition(tokenizer_path), _Encoder)
     schema = pa.schema(
         {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, so the tokenizer must not start a thread for each of the machine's.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = _encode_by_word if _is_indifferent(tokenizer) else _encode_whole
         pieces = []
         for batch in in_slices(batches, _BYTES_PER_SLICE):
-            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(tokenizer, batch["text"])):
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
                 ids = np.append(text_ids, end_id).astype(TOKEN_ID)
                 for number, start in enumerate(range(0, len(ids), max_length)):
                     piece = ids[start : start + max_length]
@@ -56,6 +50,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end
                 if len(pieces) >= _PIECES_PER_BATCH:
                     yield pa.record_batch(list(zip(*pieces)), schema=schema)
                     pieces = []
+            pa.default_memory_pool().release_unused()
         if pieces:
             yield pa.record_batch(list(zip(*pieces)), schema=schema)
 
@@ -63,49 +58,54 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
-def _is_indifferent(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer ignores spacing and case and splits off signs, so a word encodes alike anywhere."""
-    probe = pa.array([_PROBE])
-    return np.array_equal(*_encode_whole(tokenizer, probe), *_encode_by_word(tokenizer, probe))
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    for text in texts:
-        yield np.array(tokenizer.encode(text.as_py() or "", add_special_tokens=False).ids, TOKEN_ID)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Encode each distinct word once, whatever its case and closing signs. That spares the tokenizer most words."""
-    spellings, words, bounds = distinct_words(texts)
-    plain = pc.replace_substring_regex(pc.ascii_lower(spellings), _CLOSING_SIGNS, r"\1 \2")
-    # Case does decide whether a word holds an added token, and whether a letter and its mark compose.
-    added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-    delicate = pc.match_substring_regex(spellings, "|".join([r"\pM", *added]), ignore_case=True)
-    vocabulary, parts, part_bounds = distinct_words(pc.if_else(delicate, spellings, plain))
+class _Encoder:
+    """Encodes word by word if a probe shows that the tokenizer ignores spacing and case and splits off signs."""
 
-    ids, counts = [np.zeros(0, TOKEN_ID)], [np.zeros(0, np.int64)]
-    for start in range(0, len(vocabulary), _WORDS_PER_CALL):
-        some = vocabulary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        some_ids, some_counts = _encode_words(tokenizer, some)
-        ids.append(some_ids)
-        counts.append(some_counts)
-    of_parts = pa.ListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids)).take(parts)
-    ids_of_word = pa.ListArray.from_arrays(of_parts.offsets.take(part_bounds), of_parts.values)
-    for start, end in zip(bounds, bounds[1:]):
-        yield ids_of_word.take(words[start:end]).values.to_numpy()
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all `words` in a row, and how many each has.
-
-    One text with a separator after each word encodes far faster than the words do singly. They are
-    encoded singly only if the separator's id also turns up in a word.
-    """
-    joined = f" {_SEPARATOR} ".join([*words, ""])
-    separator, ids = (each.ids for each in tokenizer.encode_batch_fast([_SEPARATOR, joined], add_special_tokens=False))
-    ids = np.array(ids, TOKEN_ID)
-    ends = np.flatnonzero(np.isin(ids, separator))
-    if len(separator) == 1 and len(ends) == len(words):
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-    singly = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    return np.array(singly.ids, TOKEN_ID), np.bincount(np.array(singly.word_ids, np.int64), minlength=len(words))
+    def __init__(self, definition: str):
+        # A task has one core, so the tokenizer must not start a thread for each of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._memo = WordMemo(pa.list_(pa.uint32()))
+        # Case does decide whether a word holds an added token, and whether a letter and its mark compose.
+        added = (re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._delicate = "|".join([r"\pM", *added])
+        self._words_suffice = np.array_equal(self._ids(_PROBE), *self._by_word(pa.array([_PROBE])))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return self._by_word(texts) if self._words_suffice else (self._ids(text.as_py() or "") for text in texts)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
+
+    def _by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The tokenizer sees a word once, whatever its case and closing signs."""
+        spellings, words, bounds = distinct_words(texts)
+        plain = pc.replace_substring_regex(pc.ascii_lower(spellings), _CLOSING_SIGNS, r"\1 \2")
+        is_delicate = pc.match_substring_regex(spellings, self._delicate, ignore_case=True)
+        vocabulary, parts, part_bounds = distinct_words(pc.if_else(is_delicate, spellings, plain))
+        of_parts = self._memo.values_of(vocabulary, self._of_words).take(parts)
+        of_spellings = pa.ListArray.from_arrays(of_parts.offsets.take(part_bounds), of_parts.values)
+        for rows in text_slices(texts):
+            some = bounds[rows.start : rows.stop + 1]
+            of_words = of_spellings.take(words[some[0] : some[-1]])
+            yield from np.split(of_words.values.to_numpy(), of_words.offsets.to_numpy()[some[1:-1] - some[0]])
+
+    def _of_words(self, words: pa.Array) -> pa.ListArray:
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words) + 1, _WORDS_PER_CALL))
+        ids, counts = zip(*(self._in_a_row(some.to_numpy(zero_copy_only=False).tolist()) for some in calls))
+        return pa.ListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids))
+
+    def _in_a_row(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `words`, and how many each has.
+
+        One text with a separator after each word encodes far faster than the words do singly. They are
+        encoded singly only if the separator's id also turns up in a word.
+        """
+        separator, ids = self._ids(_SEPARATOR), self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) == 1 and len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        singly = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(singly.ids, TOKEN_ID), np.bincount(np.array(singly.word_ids, np.int64), minlength=len(words))

@@ -8,7 +8,6 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 64 * 2**20
@@ -60,7 +59,3 @@ class WordMemo:
         grown = pa.concat_tables([self._known, new])
         self._known = grown if grown.nbytes <= self._max_bytes else wanted
         return wanted["value"].combine_chunks().take(np.argsort(np.concatenate([old_places, np.flatnonzero(is_new)])))
-
-
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    return spark.sparkContext.broadcast(read_definition(path))

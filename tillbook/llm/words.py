@@ -24,7 +24,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _BYTES_PER_SLI
             yield batch[rows]
 
 
-def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+def text_slices(texts: pa.Array, max_bytes: int = _BYTES_PER_SLICE) -> Iterator[slice]:
     """Consecutive ranges of `texts`, each of at most `max_bytes` or of one longer text."""
     _, bounds = text_bytes(texts)
     start = 0
@@ -86,7 +86,7 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     single words at a time.
     """
     vocabularies, indexes, counts = [], [], []
-    for rows in text_slices(texts, _BYTES_PER_SLICE):
+    for rows in text_slices(texts):
         lists = pc.ascii_split_whitespace(texts[rows])
         encoded = lists.flatten().dictionary_encode()
         vocabularies.append(encoded.dictionary)
