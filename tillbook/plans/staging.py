@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import is_local
@@ -34,9 +35,14 @@ def stage(df: DataFrame) -> DataFrame:
 
 def stage_and_count(df: DataFrame) -> tuple[DataFrame, int]:
     """`stage`, along with the number of rows, taken while they are written."""
+    return stage_and_measure(df, F.count("*"))
+
+
+def stage_and_measure(df: DataFrame, aggregate: Column, hold: Stage = stage) -> tuple[DataFrame, Any]:
+    """`hold(df)`, along with an `aggregate` of its rows that costs no job of its own."""
     written = Observation()
-    staged = stage(df.observe(written, F.count("*").alias("rows")))
-    return staged, written.get["rows"]
+    staged = hold(df.observe(written, aggregate.alias("value")))
+    return staged, written.get["value"]
 
 
 @contextmanager
