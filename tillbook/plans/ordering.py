@@ -141,15 +141,18 @@ def _cuts(places: DataFrame) -> list[Row]:
 
 
 def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Count the sorted `cuts` at or before each row's `_place`, by a binary search in generated code."""
-    as_json = json.dumps([cut.asDict() for cut in cuts], default=str)
-    literal = F.from_json(F.lit(as_json), ArrayType(placed.schema["_place"].dataType))
+    """Count the sorted `cuts` at or before each row's `_place`, by a binary search in generated code.
+
+    A step of the search holds only the cuts that it can ask for, so the plan has each of them once.
+    """
+    places = ArrayType(placed.schema["_place"].dataType)
     passed = F.col("_slice")
     sliced = placed.withColumn("_slice", F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
-        further = passed + 2**power
-        reached = F.get(literal, further - 1) <= F.col("_place")
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
+        stride = 2**power
+        as_json = json.dumps([cut.asDict(recursive=True) for cut in cuts[stride - 1 :: 2 * stride]], default=str)
+        reached = F.get(F.from_json(F.lit(as_json), places), F.shiftright(passed, power + 1)) <= F.col("_place")
+        sliced = sliced.withColumn("_slice", F.when(reached, passed + stride).otherwise(passed))
     # The optimiser traces join keys back through projections, which would triple this one's size per
     # step of the search. It does not look behind a generator.
     return sliced.withColumn("_slice", F.explode(F.array(passed)))
