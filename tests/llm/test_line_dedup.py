@@ -33,9 +33,11 @@ def by_brute_force(documents, min_lines, min_chars):
 def test_the_suffix_array_sorts_suffixes_and_measures_their_common_prefixes(spark):
     stretches = [[int(word[1:]) for word in words(seed, 1 + seed, 2)] for seed in range(24)]
     stretches += [[0] * 23, [0] * 15 + [1]]
+    # These end or differ just before, at and just after the lengths at which prefixes are ranked.
+    stretches += [[2] * length + ending for length in (7, 8, 9, 63, 64, 65, 513) for ending in ([], [1], [3, 2])]
     # Two stretches make one sequence, with a gap between them.
     suffixes = [
-        (stretch[at:], number // 2, 100 * (number % 2) + at)
+        (stretch[at:], number // 2, 1000 * (number % 2) + at)
         for number, stretch in enumerate(stretches)
         for at in range(len(stretch))
     ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import any_of
 from tillbook.llm.documents import DOCUMENT, comparable, identified, whole_row, with_outputs
-from tillbook.llm.suffix_array import SuffixArray, ranks_of, suffix
+from tillbook.llm.suffix_array import SuffixArray, suffix
 from tillbook.plans.joins import lookup
 from tillbook.plans.ordering import accumulate
 from tillbook.plans.staging import Stage, stage, temporary_stages
@@ -54,7 +54,7 @@ def repeated_runs(documents: DataFrame, min_lines: int = 1, min_chars: int = 50)
     """
     with temporary_stages(documents.sparkSession) as hold:
         stretches = hold(_stretches(_repeated_lines(comparable(documents), hold)))
-        firsts = hold(stretches.groupBy(*_DIGEST).agg(F.min("place").alias("first")))
+        firsts = stretches.groupBy(*_DIGEST).agg(F.min("place").alias("first"))
         placed = hold(lookup(stretches, firsts, _DIGEST, spread="place").drop(*_DIGEST))
         indexed = placed.where("place = first").select("place.sequence", F.inline("lines"))
         matches = _matches(SuffixArray(_with_opening(indexed, min_lines, min_chars), hold, enough="opening"), hold)
@@ -110,7 +110,9 @@ def _repeated_lines(texts: DataFrame, hold: Stage) -> DataFrame:
     filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
     exploded = texts.select(*DOCUMENT, F.posexplode(filled).alias("position", "line"))
     lines = hold(exploded.select(*DOCUMENT, "position", F.length("line").alias("chars"), *_digest("line")))
-    ids = ranks_of(lines.groupBy(*_DIGEST).count().where("count > 1").select(*_DIGEST), "symbol")
+    digests = lines.groupBy(*_DIGEST).count().where("count > 1").select(*_DIGEST)
+    # Any order of the ids will do. Sorting makes a recomputed partition hand out the same ones again.
+    ids = digests.sortWithinPartitions(*_DIGEST).withColumn("symbol", F.monotonically_increasing_id())
     repeated = lookup(lines, ids, _DIGEST, spread="doc_id")
     return repeated.select(F.struct(*DOCUMENT).alias("sequence"), "position", "symbol", "chars")
 

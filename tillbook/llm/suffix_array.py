@@ -1,28 +1,26 @@
 """A suffix array with its longest common prefixes, by prefix doubling, in DataFrame functions alone.
 
 The input has one row per symbol: (sequence, position, symbol). A suffix runs to the end of its
-stretch of consecutive positions. Its `name` is a list of ranks, of its first 1, 2, 4, ... symbols,
-until one covers all of it. Names compare as the suffixes do.
+stretch of consecutive positions. Its prefix is doubled by appending the prefix that starts where it
+ends. That needs no shuffle, so prefixes are doubled three times before one distributed sort replaces
+them by their ranks (the tupling of Dementiev, Kärkkäinen, Mehnert and Sanders, JEA 2008).
 
-Each pass ranks the distinct pairs of half names with one distributed sort. A stretch leaves as soon as
-its names are complete, so the passes, as many as the logarithm of the longest stretch, shrink quickly.
-Both sides of every join are plain shuffles, so adaptive execution splits the rows of a common name.
+A suffix's `name` lists its first 8 symbols, then the ranks of its next 7 blocks of 8 symbols, of its
+next 7 blocks of 64, and so on to its end. Names compare as the suffixes do.
+
+A stretch leaves as soon as its names are complete, so the passes shrink quickly. Both sides of every
+join are plain shuffles, so adaptive execution splits the rows of a common prefix.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
 from tillbook.plans.ordering import accumulate
-from tillbook.plans.staging import Stage
-
+from tillbook.plans.staging import Stage, stage_and_measure
 
-def ranks_of(distinct_keys: DataFrame, name: str) -> DataFrame:
-    """Add the column `name`, which rises with the keys, with gaps.
-
-    The keys are distinct and sorted, so a recomputed partition hands out the same numbers again.
-    """
-    return distinct_keys.orderBy(distinct_keys.columns).withColumn(name, F.monotonically_increasing_id())
+_DOUBLINGS_PER_SORT = 3
+_GROWTH = 2**_DOUBLINGS_PER_SORT
 
 
 def suffix() -> Column:
@@ -53,11 +51,11 @@ class SuffixArray:
         pairs = suffixes.withColumns({"own": suffix(), "lcp": F.lit(0)})
         settled = []
         while True:
-            pairs = self._hold(_compared(pairs, enough))
+            pairs, unsettled = stage_and_measure(_compared(pairs, enough), F.count("onward"), self._hold)
             settled.append(pairs.where("onward IS NULL").drop("onward"))
-            pairs = pairs.where("onward IS NOT NULL")
-            if not pairs.count():
+            if not unsettled:
                 return union_all(settled)
+            pairs = pairs.where("onward IS NOT NULL")
             pairs = self._looked_up(pairs, "own", F.col("sequence"), F.col("position") + F.col("lcp"))
             pairs = self._looked_up(pairs, "other", F.col("onward.sequence"), F.col("onward.position"))
 
@@ -68,49 +66,60 @@ class SuffixArray:
 
 
 def _named(symbols: DataFrame, hold: Stage) -> DataFrame:
-    in_order = Window.partitionBy("sequence").orderBy("position")
     of_stretch = Window.partitionBy("sequence", "stretch")
-
-    def with_second_half(rows: DataFrame, span: int) -> DataFrame:
-        return rows.withColumn("second_half", F.when(F.col("length") > span, F.lead("name", span).over(in_order)))
-
-    measured = symbols.withColumn("stretch", F.col("position") - F.row_number().over(in_order)).withColumns(
+    measured = symbols.withColumn("stretch", F.col("position") - F.row_number().over(_in_order())).withColumns(
         {
             "length": F.max("position").over(of_stretch) - F.col("position") + 1,
             "stretch_length": F.count("*").over(of_stretch),
             "name": F.array("symbol"),
         }
     )
-    span, finished = 1, []
-    rows = hold(with_second_half(measured.drop("stretch", "symbol"), span))
-    longest = rows.agg(F.max("length")).first()[0] or 0
-    while span < longest:
+    rows, longest = stage_and_measure(_doubled(measured.drop("stretch"), 1), F.max("length"), hold)
+    span, finished = _GROWTH, []
+    while span < (longest or 0):
         finished.append(rows.where(F.col("stretch_length") <= span))
-        complete = rows.where((F.col("stretch_length") > span) & (F.col("length") <= span))
-        doubled = _doubled(rows.where(F.col("length") > span))
-        span *= 2
-        rows = hold(with_second_half(complete.unionByName(doubled), span))
-    return hold(union_all([*finished, rows]).drop("second_half", "stretch_length").hint("rebalance"))
+        longer = rows.where(F.col("stretch_length") > span)
+        rows = hold(_doubled(longer.join(_ranks(longer), "prefix"), span))
+        span *= _GROWTH
+    return union_all([*finished, rows]).drop("prefix", "stretch_length")
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("sequence").orderBy("position")
+
 
+def _doubled(rows: DataFrame, span: int) -> DataFrame:
+    """Grow each `symbol`, which stands for `span` of the input's, into a `prefix`. `name` gets what that gains."""
+    rows = rows.withColumn("prefix", F.array("symbol"))
+    for doubling in range(_DOUBLINGS_PER_SORT):
+        half = span << doubling
+        both_halves = F.concat("prefix", F.lead("prefix", half).over(_in_order()))
+        rows = rows.withColumn("prefix", F.when(F.col("length") > half, both_halves).otherwise(F.col("prefix")))
+    return rows.withColumn("name", F.concat("name", F.slice("prefix", 2, _GROWTH))).drop("symbol")
 
-def _doubled(rows: DataFrame) -> DataFrame:
-    """Extend each name by the rank of a prefix twice as long."""
-    halves = ["first_half", "second_half"]
-    split = rows.withColumn("first_half", F.element_at("name", -1))
-    ranked = split.join(ranks_of(split.select(halves).distinct(), "doubled"), halves)
-    return ranked.withColumn("name", F.concat("name", F.array("doubled"))).select(rows.columns)
+
+def _ranks(rows: DataFrame) -> DataFrame:
+    """A new `symbol` for each `prefix`. It rises with the prefixes, with gaps.
+
+    They are distinct and sorted, so a recomputed partition hands out the same numbers again.
+    """
+    return rows.select("prefix").distinct().orderBy("prefix").withColumn("symbol", F.monotonically_increasing_id())
 
 
 def _compared(pairs: DataFrame, enough: str) -> DataFrame:
     """Add to `lcp` what the names of `own` and `other` prove equal. If more may follow, `onward` says where."""
-    own, other, step = F.col("own"), F.col("other"), F.col("step")
-    agreeing = F.array_position(F.zip_with(own["name"], other["name"], lambda a, b: a.eqNullSafe(b)), False) - 1
-    proven = F.when(agreeing < 0, own.length).when(agreeing > 0, F.pow(2, agreeing - 1).cast("int")).otherwise(0)
-    unsettled = (step > 1) & (step < F.least(own.length, other.length)) & (F.col("lcp") < F.col(enough))
+    own, other, agreeing, step = F.col("own"), F.col("other"), F.col("agreeing"), F.col("step")
+    first_difference = F.array_position(F.zip_with(own["name"], other["name"], lambda a, b: a.eqNullSafe(b)), False)
+    # After its first entry, a name has this many of each block size.
+    per_size = _GROWTH - 1
+    covered = ((agreeing - 1) % per_size + 1) * F.pow(F.lit(_GROWTH), F.floor((agreeing - 1) / per_size))
+    proven = F.when(agreeing < 0, own.length).when(agreeing > 0, covered.cast("int")).otherwise(0)
+    unsettled = (step >= _GROWTH) & (step < F.least(own.length, other.length)) & (F.col("lcp") < F.col(enough))
     onward = F.struct(other.sequence.alias("sequence"), (other.position + step).alias("position"))
     return (
-        pairs.withColumn("step", proven)
+        pairs.withColumn("agreeing", first_difference - 1)
+        .withColumn("step", proven)
         .withColumn("lcp", F.col("lcp") + step)
         .withColumn("onward", F.when(unsettled, onward))
-        .drop("own", "other", "step")
+        .drop("own", "other", "agreeing", "step")
     )
