@@ -100,6 +100,9 @@ def assert_matches_sql(df, folder, statement):
         tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
         for row in _in_order(expected.fetchall())
     ]
+    assert {field.name: _kind(field.dataType.typeName()) for field in df.schema} == {
+        name: _kind(sql_type.id) for name, sql_type in zip(expected.columns, expected.types)
+    }
 
 
 def plan_of(df):
@@ -117,7 +120,8 @@ def with_rows_read(spark, action):
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session forgets skipped stages first, even the newest. They have read nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
     return result, sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
@@ -145,5 +149,12 @@ def stopping(after_publishing):
     return patch.object(Folder, "create_text", stop)
 
 
+def _kind(type_name):
+    """One name for a type of Spark's and its counterpart in DuckDB, whatever their widths."""
+    if type_name in ("integer", "long", "bigint", "hugeint"):
+        return "integer"
+    return {"varchar": "string", "list": "array", "timestamp_ntz": "timestamp"}.get(type_name, type_name)
+
+
 def _in_order(rows):
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])

@@ -1,7 +1,9 @@
 """The skew-safe plan shapes give the results of their plain forms, and really spread a hot key."""
 
 import random
+import re
 import time
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -68,6 +70,14 @@ def test_a_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, facts):
     assert narrowed(facts, spark.range(10**9).toDF("order_id"), "order_id") is facts
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_plan_does_not_repeat_its_cuts_for_every_step_of_the_search(spark):
+    labels = spark.range(5000).selectExpr("format_string('label-%04d', id) AS label")
+    mentions = Counter(re.findall(r"label-\d{4}", plan_of(number_rows(labels, "number", ["label"]))))
+    # The rows are sliced once for the windows and once for their summaries.
+    assert len(mentions) > 32 and max(mentions.values()) <= 2
+
+
 @pytest.mark.parametrize("groups", [[], ["key"]])
 @pytest.mark.usefixtures("many_partitions")
 def test_accumulate_equals_the_plain_window_and_spreads_the_work(facts, groups):
