@@ -20,6 +20,7 @@ def test_alignment_scores_match_the_full_table(item, passage):
             cells[row + 1, column + 1] = max(0, paired, cells[row, column + 1] + GAP, cells[row + 1, column] + GAP)
     score, item_end, passage_end = smith_waterman(np.array(item), np.array(passage))
     assert score == cells.max() == cells[item_end, passage_end]
+    assert score <= decontamination.score_bound(np.array(item), np.array(passage))
 
 
 def test_exactly_the_sample_documents_that_hold_an_item_are_flagged(spark, medium_shop):
@@ -61,6 +62,23 @@ def test_a_long_enough_excerpt_of_a_long_item_is_a_match(spark):
     assert rows_of(benchmark_matches(documents, table(spark, [(1, " ".join(item))], ITEMS))) == [(25, 1, 0.05, 0, 25)]
 
 
+@pytest.mark.parametrize("count", [21, 1000])
+def test_edited_copies_and_excerpts_are_found_however_many_documents_hold_them(spark, count):
+    items = [words("item", 40), words("long item", 500), words("reworded item", 40)]
+    copies = [
+        (["other" if at % 4 == 1 else word for at, word in enumerate(items[0])], (60 - 10) / 80),
+        (items[1][100:200], 0.2),
+        # Only the first four words stay together, so the two intact seeds overlap.
+        (["other" if at > 3 and at % 3 == 1 else word for at, word in enumerate(items[2])], (56 - 12) / 80),
+    ]
+    documents, expected = [], []
+    for doc_id, (copy, score) in enumerate(copies * count):
+        documents.append((doc_id, " ".join([*words(doc_id, doc_id % 2), *copy])))
+        expected.append((doc_id, doc_id % 3, score, doc_id % 2, doc_id % 2 + len(copy)))
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    assert rows_of(benchmark_matches(table(spark, documents), benchmark)) == expected
+
+
 def test_an_item_in_a_third_of_all_documents_is_found_and_a_stock_phrase_is_not(spark, without_broadcasts):
     phrase = "which of the following is true"
     items = [(item_id, f"{phrase} {prose(-item_id - 1000, 20)}") for item_id in range(5)]

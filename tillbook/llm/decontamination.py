@@ -1,14 +1,16 @@
 """Finding copies of benchmark items in training documents, also edited or partly reworded ones.
 
 Seeds are the items' word n-grams. One scan finds them in the corpus, behind a bitmap of bounded
-size that may let other n-grams through but stops no seed. Those that are rare in the corpus join
-documents to items. Where two of an item's seeds lie close together, the passage around them is
-aligned with the item by the Smith-Waterman algorithm.
+size that may let other n-grams through but stops no seed. They join documents to items. Where two of an
+item's seeds lie close together, the passage around them is aligned with the item by the Smith-Waterman
+algorithm, unless it has too few of the item's words to match, as around a mere stock phrase.
 
 The benchmark is only ever joined, so it may be of any size.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 _BITS_PER_SEED = 1024
 _MAX_BITMAP_BITS = 2**28
+_REMEMBERED_PASSAGES = 256
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 
@@ -52,7 +55,6 @@ def benchmark_matches(
     min_score: float = 0.5,
     enough_words: int = 25,
     seed_words: int = 3,
-    rare_count: int = 20,
 ) -> DataFrame:
     """Each document's best alignment with each item, as (doc_id, item_id, score, start_word, end_word).
 
@@ -61,8 +63,8 @@ def benchmark_matches(
     item, or all of it with every third word replaced. A match reaches `min_score`, or scores as much as
     `enough_words` verbatim words do, so that an excerpt of a long item counts too.
 
-    A seed is set aside as common if the corpus has it more than `rare_count` times, but never more than
-    the commonest quarter of an item's seeds. So an item is found however many documents copy it.
+    A copy is aligned if it has two intact seeds, or one of an item no longer than two seeds. Every seed
+    counts, so what is found in a document does not depend on how many others have the same passage.
 
     Rows of either table with a null, or with fewer than `seed_words` words, match nothing. Rows that
     share an id count as one, with the best of their matches, the earliest in a tie.
@@ -72,8 +74,7 @@ def benchmark_matches(
         items = hold(_seeded_items(benchmark, seed_words))
         seeds = items.select("item", F.size("words").alias("size"), F.posexplode("seeds").alias("place", "seed"))
         hits = hold(_seed_hits(texts, _bitmap(seeds), seed_words))
-        rare = hold(_rare_seeds(seeds, hits, rare_count))
-        passages = hold(_passages(lookup(hits, rare, "seed", spread="doc_id"), seed_words))
+        passages = hold(_passages(lookup(hits, hold(seeds), "seed", spread="doc_id"), seed_words))
         wanted = lookup(passages, items.drop("seeds"), "item", spread="doc_id").groupBy(*DOCUMENT).agg(
             F.collect_list(F.struct("item_id", "start", "end", "words")).alias("passages")
         )
@@ -98,6 +99,13 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """No alignment scores more: the best stretch of the item if each word that the passage has were matched."""
+    present = set(passage.tolist())
+    steps = (MATCH if word in present else max(MISMATCH, GAP) for word in item.tolist())
+    return max(accumulate(steps, lambda points, step: max(points + step, 0), initial=0))
+
+
 def _plain_words(texts: pa.Array) -> Words:
     without_wide_signs = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]+", " ")
     return Words.of(pc.utf8_lower(without_wide_signs), _WORD_BYTES)
@@ -148,14 +156,6 @@ def _seed_hits(texts: DataFrame, bitmap: np.ndarray, seed_words: int) -> DataFra
     return texts.mapInArrow(scan, f"{DOCUMENT_SCHEMA}, position int, seed long")
 
 
-def _rare_seeds(seeds: DataFrame, hits: DataFrame, rare_count: int) -> DataFrame:
-    counted = lookup(seeds, hits.groupBy("seed").count(), "seed", "left", spread="item")
-    of_item = Window.partitionBy("item")
-    rank = F.row_number().over(of_item.orderBy(F.desc("count"), "seed", "place"))
-    common = (F.col("count") > rare_count) & (4 * rank <= F.count("*").over(of_item))
-    return counted.withColumn("common", common).where("count > 0 AND NOT common").select(seeds.columns)
-
-
 def _passages(hits: DataFrame, seed_words: int) -> DataFrame:
     """The words from `start` up to `end` around each chain of two or more hits within an item's length."""
     size, diagonal = F.col("size"), F.col("position") - F.col("place")
@@ -180,19 +180,31 @@ def _alignments(texts: DataFrame, min_score: float, enough_words: int) -> DataFr
         {"doc_id": "int64", "item_id": "int64", "score": "double", "start_word": "int64", "end_word": "int64"}
     )
 
+    def suffices(points: int, item: np.ndarray) -> bool:
+        return points / (MATCH * len(item)) >= min_score or points >= MATCH * enough_words
+
+    def match(item_bytes: bytes, passage_bytes: bytes) -> tuple[float, int, int] | None:
+        item, passage = np.frombuffer(item_bytes, np.int64), np.frombuffer(passage_bytes, np.int64)
+        if not suffices(score_bound(item, passage), item):
+            return None
+        points, item_end, end = smith_waterman(item, passage)
+        if not suffices(points, item):
+            return None
+        _, _, length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
+        return points / (MATCH * len(item)), end - length, end
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered_match = lru_cache(_REMEMBERED_PASSAGES)(match)
         for batch in in_slices(batches):
             words = _plain_words(batch["text"])
             of_text = np.split(words.hashes().view(np.int64), words.bounds[1:-1])
             matches = []
             for doc_id, text, passages in zip(batch["doc_id"].to_pylist(), of_text, batch["passages"]):
                 for wanted in passages.as_py():
-                    item, offset = np.array(wanted["words"]), wanted["start"]
-                    passage = text[offset : wanted["end"]]
-                    points, item_end, end = smith_waterman(item, passage)
-                    if (score := points / (MATCH * len(item))) >= min_score or points >= MATCH * enough_words:
-                        _, _, length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
-                        matches.append((doc_id, wanted["item_id"], score, offset + end - length, offset + end))
+                    item, offset = np.array(wanted["words"], np.int64), wanted["start"]
+                    if found := remembered_match(item.tobytes(), text[offset : wanted["end"]].tobytes()):
+                        score, start, end = found
+                        matches.append((doc_id, wanted["item_id"], score, offset + start, offset + end))
             if matches:
                 yield pa.record_batch(list(zip(*matches)), schema=schema)
 
