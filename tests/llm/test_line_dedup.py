@@ -1,5 +1,7 @@
 import os
 import re
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -16,16 +18,21 @@ def shared(one, other):
 
 
 def by_brute_force(documents, min_lines, min_chars):
-    first_seen = {}
+    stripped = ({line.strip(" \t\v\f\r") for line in (text or "").split("\n")} for _, text in documents)
+    holders = Counter(line for lines in stripped for line in lines)
+    earlier = defaultdict(list)
     for doc_id, text in documents:
         lines = (text or "").split("\n")
         numbers = [number for number, line in enumerate(lines) if line.strip(" \t\v\f\r")]
         filled, deleted = [lines[number].strip(" \t\v\f\r") for number in numbers], set()
         for start in range(len(filled)):
             rest = filled[start:]
-            size = next((n for n in range(min_lines, len(rest) + 1) if len("".join(rest[:n])) >= min_chars), None)
-            if size and (source := first_seen.setdefault(tuple(rest[:size]), rest)) is not rest:
-                deleted.update(range(numbers[start], numbers[start + shared(source, rest) - 1] + 1))
+            chars = accumulate(len(line) * max(holders[line] - 1, 1) for line in rest)
+            size = next((n for n, total in enumerate(chars, 1) if n >= min_lines and total >= min_chars), None)
+            longest = max((shared(source, rest) for source in earlier[rest[0]]), default=0)
+            if size and longest >= size:
+                deleted.update(range(numbers[start], numbers[start + longest - 1] + 1))
+            earlier[rest[0]].append(rest)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
         yield doc_id, text and kept, len(deleted)
 
@@ -57,7 +64,7 @@ def test_the_sample_documents_match_brute_force_without_python(spark, small_shop
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(3, 9)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(3, 9), (1, 500)])
 def test_nested_overlapping_periodic_and_very_common_runs(spark, without_broadcasts, min_lines, min_chars):
     lines = ["a", "bb", " bb\r", "cccccccc", "", " \t"]
     tangled = ["\n".join(lines[int(word[1:])] for word in words(seed, 30, len(lines))) for seed in range(40)]
@@ -81,6 +88,23 @@ def test_runs_are_maximal_and_name_their_first_occurrence(spark):
     assert rows_of(runs.drop("variant", "new_from")) == [(2, 1, 3, 1, 1), (3, 1, 5, 2, 0)]
 
 
+def test_short_boilerplate_goes_and_a_coincidence_stays(spark):
+    documents = [(doc_id, f"page {doc_id}\nAll rights reserved.") for doc_id in range(20)]
+    by_chance = [(20, "one\nThank you."), *[(21, "two\nThank you.")] * 10]
+    result = remove_repeated_lines(table(spark, documents + by_chance))
+    cleaned = [(doc_id, f"page {doc_id}") for doc_id in range(1, 20)]
+    assert rows_of(result, "doc_id", "text") == [documents[0], *cleaned, *by_chance]
+
+
+def test_a_copy_reaches_as_far_as_its_longest_earlier_match(spark):
+    lines, sizes = words("growing", 150), [3, 4, 7, 20, 21, 70, 85, 88, 89, 150, 150]
+    documents = [(doc_id, "\n".join(lines[:size])) for doc_id, size in enumerate(sizes)]
+    runs = repeated_runs(table(spark, documents), min_lines=3, min_chars=0)
+    assert rows_of(runs.drop("variant", "new_from")) == [
+        (source + 1, 0, size, source, 0) for source, size in enumerate(sizes[:-1])
+    ]
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (2, "a\nc"), (2, "d\n\nb"), (3, "a\nb"), (4, None), (5, ""), (None, "a\nb")]
     result = remove_repeated_lines(with_clashes(table(spark, rows)), min_chars=1)

@@ -3,7 +3,7 @@
 Each line that occurs more than once gets an id. The others can be in no repeat, and cut the documents
 into stretches of ids, of which equal ones are indexed once. In their suffix array, the suffixes that open
 with the same long enough run are neighbours: they form an interval of the longest-common-prefix array.
-The earliest suffix of an interval is the original. Every other is a copy for as far as it agrees with that.
+The earliest suffix of an interval is the original. Every other is a copy for as far as any earlier one agrees.
 
 Only DataFrame functions are used. Texts are shuffled once, to meet their deletions, and no window or
 list is larger than one document.
@@ -44,21 +44,24 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: i
 def repeated_runs(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """The maximal later copies, as (doc_id, variant, start, end, new_from, source_doc_id, source_start).
 
-    A copy opens with the fewest lines that make `min_lines` lines and `min_chars` characters, if these
-    occur earlier, in a document with a smaller `doc_id` or further up. It goes on while it agrees with
-    that first occurrence, its source. The size in characters spares short lines that recur by chance.
+    A copy is a run of at least `min_lines` lines and `min_chars` characters that occurs earlier, in a
+    document with a smaller `doc_id` or further up. Its source is the first occurrence of the whole run.
+
+    The size in characters spares short lines that recur by chance. That gets less likely with every
+    document, so a line's characters count once for each document after the first that has it, and at
+    least once. By default a line of 20 characters is thus a copy on its own if four documents have it.
 
     Lines are compared without the white space around them. Blank ones are skipped, and `start` and
     `end` count the others from 0. No run lies within another; where two overlap, the lines before
     `new_from` are also in the one before.
     """
     with temporary_stages(documents.sparkSession) as hold:
-        stretches = hold(_stretches(_repeated_lines(comparable(documents), hold)))
+        stretches = hold(_stretches(_repeated_lines(comparable(documents), min_chars, hold)))
         firsts = stretches.groupBy(*_DIGEST).agg(F.min("place").alias("first"))
         placed = hold(lookup(stretches, firsts, _DIGEST, spread="place").drop(*_DIGEST))
         indexed = placed.where("place = first").select("place.sequence", F.inline("lines"))
         matches = _matches(SuffixArray(_with_opening(indexed, min_lines, min_chars), hold, enough="opening"), hold)
-        return stage(_outermost(placed.drop("lines").join(matches, "first")))
+        return stage(_outermost(_copies(placed, hold(matches))))
 
 
 def _without_runs(text: Column, runs: Column) -> Column:
@@ -105,16 +108,22 @@ def _digest(value: str) -> list[Column]:
     return [F.xxhash64(F.lit(half), value).alias(half) for half in _DIGEST]
 
 
-def _repeated_lines(texts: DataFrame, hold: Stage) -> DataFrame:
-    """The lines that occur more than once, as (sequence, position, symbol, chars), told apart by 128 bits."""
+def _repeated_lines(texts: DataFrame, min_chars: int, hold: Stage) -> DataFrame:
+    """The lines that occur more than once, as (sequence, position, symbol, chars), told apart by 128 bits.
+
+    `chars` is what a line counts towards `min_chars`. Only for shorter lines does the number of documents matter.
+    """
     filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
     exploded = texts.select(*DOCUMENT, F.posexplode(filled).alias("position", "line"))
     lines = hold(exploded.select(*DOCUMENT, "position", F.length("line").alias("chars"), *_digest("line")))
-    digests = lines.groupBy(*_DIGEST).count().where("count > 1").select(*_DIGEST)
+    later_documents = (F.count_distinct(*DOCUMENT) - 1).alias("later")
+    short = lines.where(F.col("chars") < min_chars).groupBy(*_DIGEST).agg(later_documents).where("later > 1")
+    digests = lines.groupBy(*_DIGEST).count().where("count > 1").select(*_DIGEST).join(short, list(_DIGEST), "left")
     # Any order of the ids will do. Sorting makes a recomputed partition hand out the same ones again.
     ids = digests.sortWithinPartitions(*_DIGEST).withColumn("symbol", F.monotonically_increasing_id())
-    repeated = lookup(lines, ids, _DIGEST, spread="doc_id")
-    return repeated.select(F.struct(*DOCUMENT).alias("sequence"), "position", "symbol", "chars")
+    repeated = lookup(lines, hold(ids), _DIGEST, spread="doc_id")
+    chars = (F.col("chars") * F.coalesce("later", F.lit(1))).alias("chars")
+    return repeated.select(F.struct(*DOCUMENT).alias("sequence"), "position", "symbol", chars)
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
@@ -136,33 +145,37 @@ def _with_opening(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
 
 
 def _matches(array: SuffixArray, hold: Stage) -> DataFrame:
-    """For the stretch at `first`: the `lcp` of a suffix at `position` with the earliest of its interval, its `source`.
-
-    That may be the suffix itself. One that only continues the match of the line before it is left out.
-    """
+    """Each long enough suffix's longest match: its `source` and their `lcp`. An original is its own source."""
     opens_interval = F.when(F.col("lcp") >= F.col("opening"), 0).otherwise(1)
     numbered = accumulate(array.rows.where("opening <= length"), ["rank"], sums={"interval": opens_interval})
     members = hold(numbered.drop("rank", "opening", "lcp"))
     earliest = members.groupBy("interval").agg(F.min(suffix()).alias("other"))
     source = F.struct("other.sequence", "other.position")
-    continuation = F.struct(F.col("position") + 1, source.withField("position", F.col("other.position") + 1))
-    before = F.lag(continuation).over(Window.partitionBy("sequence").orderBy("position"))
-    leftmost = (
-        lookup(members, earliest, "interval", spread="sequence")
-        .withColumns({"source": source, "continues": before.eqNullSafe(F.struct("position", source))})
-        .where("NOT continues")
+    paired = lookup(members, earliest, "interval", spread="sequence").drop("interval").withColumn("source", source)
+    return array.longest_matches(array.with_common_prefix(paired))
+
+
+def _copies(stretches: DataFrame, matches: DataFrame) -> DataFrame:
+    """The matches without the originals, and one for the whole of each stretch that equals an earlier, its `first`."""
+    own, length = F.struct("sequence", "position"), F.col("length")
+    to_the_end = matches.select(
+        F.struct("sequence", (F.col("position") + length).alias("end")).alias("first"),
+        "length",
+        F.when(F.col("lcp") == length, F.col("source")).otherwise(own).alias("source"),
+    )
+    later = stretches.where("place != first").select("place", "first", F.size("lines").alias("length"))
+    whole = later.join(to_the_end, ["first", "length"]).select(
+        "place.sequence", (F.col("place.end") - length).alias("position"), length.alias("lcp"), "source"
     )
-    first = F.struct("sequence", (F.col("position") + F.col("length")).alias("end")).alias("first")
-    return array.with_common_prefix(leftmost).select(first, "position", "lcp", "source")
+    return whole.union(matches.where(own != F.col("source")).select(whole.columns))
 
 
-def _outermost(matches: DataFrame) -> DataFrame:
-    """The matches moved to the `place` of each stretch, without originals and those inside another."""
-    start = F.col("position") + F.col("place.end") - F.col("first.end")
-    runs = matches.where(F.struct("place.sequence", start) != F.col("source")).select(
-        "place.sequence.*",
-        start.alias("start"),
-        (start + F.col("lcp")).alias("end"),
+def _outermost(copies: DataFrame) -> DataFrame:
+    """The copies as runs, without those inside another."""
+    runs = copies.select(
+        "sequence.*",
+        F.col("position").alias("start"),
+        (F.col("position") + F.col("lcp")).alias("end"),
         F.col("source.sequence.doc_id").alias("source_doc_id"),
         F.col("source.position").alias("source_start"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import union_all
+from tillbook.plans.joins import lookup
 from tillbook.plans.ordering import accumulate
 from tillbook.plans.staging import Stage, stage_and_measure
 
@@ -59,6 +60,45 @@ class SuffixArray:
             pairs = self._looked_up(pairs, "own", F.col("sequence"), F.col("position") + F.col("lcp"))
             pairs = self._looked_up(pairs, "other", F.col("onward.sequence"), F.col("onward.position"))
 
+    def longest_matches(self, matches: DataFrame) -> DataFrame:
+        """Move each (sequence, position, length, lcp, source) on to the first earlier suffix that shares the most.
+
+        `source` starts as the place of the earliest suffix in an interval, all of which must be given. A longer
+        match parts from that source at the same symbol, so the suffixes that do so compare the names that they
+        find there. Each pass leaves less to gain than the last block that agreed, so there are few.
+        """
+        columns = ["sequence", "position", "length", "lcp", "source"]
+        found, unsettled = [matches.select(columns)], True
+        skipped, branch = F.col("skipped"), ["source", "skipped", "beginning"]
+        beginnings = F.transform("name", lambda _, at: F.slice("name", 1, at + 1))
+        while unsettled:
+            parting = matches.where("lcp < length").selectExpr(
+                "sequence", "position + lcp AS position", "lcp AS skipped", "source"
+            )
+            named = parting.join(self._named, ["sequence", "position"])
+            branches = self._hold(named.withColumn("beginning", F.explode(beginnings)))
+            earliest = branches.groupBy(branch).agg(F.min(suffix()).alias("other"), F.count("*").alias("members"))
+            later = lookup(branches, earliest.where("members > 1"), branch, spread="sequence")
+            furthest = (
+                later.where(F.col("other") < suffix())
+                .groupBy("sequence", "position", "length", "name", "skipped")
+                .agg(F.max_by("other", F.size("beginning")).alias("other"), F.max(F.size("beginning")).alias("entries"))
+            )
+            pairs, unsettled = stage_and_measure(furthest, F.count_if(F.col("entries") >= _GROWTH), self._hold)
+            longer = self.with_common_prefix(pairs.withColumn("source", F.col("other"))).withColumns(
+                {
+                    "position": F.col("position") - skipped,
+                    "length": F.col("length") + skipped,
+                    "lcp": F.col("lcp") + skipped,
+                    "source": F.struct("source.sequence", (F.col("source.position") - skipped).alias("position")),
+                }
+            )
+            found.append(longer.select(columns))
+            matches = longer.where(F.col("entries") >= _GROWTH)
+        longest_first = Window.partitionBy("sequence").orderBy("position", F.desc("lcp"))
+        outdone = F.lag("position").over(longest_first).eqNullSafe(F.col("position"))
+        return union_all(found).withColumn("outdone", outdone).where("NOT outdone").select(columns)
+
     def _looked_up(self, pairs: DataFrame, name: str, sequence: Column, position: Column) -> DataFrame:
         place = {"wanted_sequence": sequence, "wanted_position": position}
         found = self._named.select("sequence", "position", suffix()).toDF(*place, name)
