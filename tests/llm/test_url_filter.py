@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -86,8 +87,46 @@ def test_listed_rules_odd_urls_repeated_rows_and_clashing_columns(spark, mined):
 def test_urls_with_many_frequent_tokens_do_not_explode(spark):
     path = "/".join(f"word{number}" for number in range(60))
     labelled = table(spark, [(f"http://h/{path}/{number}", "block") for number in range(20)], LABELLED)
-    rules = mine_url_rules(labelled, basket_tokens=6)
-    assert [len(tokens) for (tokens,) in rows_of(rules, "tokens")] == [1] * 6
+    rules = mine_url_rules(labelled)
+    assert [len(tokens) for (tokens,) in rows_of(rules, "tokens")] == [1] * 61
+
+
+def test_tokens_that_tell_only_together_are_mined_behind_a_long_template(spark):
+    # Made-up URLs. Each of a, b, x and y is blocked half of the time, and so tells less than the template does.
+    template = "/".join(f"word{number}" for number in range(60))
+    verdicts = {"a/x": "block", "b/y": "block", "a/y": "allow", "b/x": "allow", "": "block"}
+    labelled = [(f"http://h/{template}/{end}/{n}", verdict) for end, verdict in verdicts.items() for n in range(10)]
+    labelled += [(f"http://h/{n}", "allow") for n in range(10)]
+    assert rows_of(mine_url_rules(table(spark, labelled, LABELLED)), "tokens", "verdict") == sorted(
+        ([f"path:{word}" for word in end.split("/")], verdict) for end, verdict in verdicts.items() if end
+    )
+
+
+def test_rules_from_urls_of_over_ten_frequent_tokens_match_brute_force(spark):
+    # Made-up URLs of 11 to 13 tokens, some of which always come together. A tenth are mislabelled.
+    draw, labelled, right = random.Random(3), [], Counter()
+    for number in range(150):
+        path = "/".join(["s/t/u/v/w", *draw.sample(["a", "b", "c", "d", "e", "f", "g/i", "j/k"], 5)])
+        verdict = "block" if ("a" in path and "g" in path) != (draw.random() < 0.1) else "allow"
+        labelled.append((f"http://h/{path}/{number}", verdict))
+        tokens = sorted(["host:h", *(f"path:{word}" for word in path.split("/"))])
+        right.update((some, verdict) for size in range(len(tokens)) for some in combinations(tokens, size + 1))
+
+    def confidence(some, verdict):
+        return right[some, verdict] / (right[some, "allow"] + right[some, "block"])
+
+    def is_outdone(some, verdict):
+        parts = (fewer for size in range(1, len(some)) for fewer in combinations(some, size))
+        return any(confidence(fewer, verdict) >= confidence(some, verdict) for fewer in parts)
+
+    expected = [
+        (list(some), verdict, count / len(labelled), confidence(some, verdict))
+        for (some, verdict), count in right.items()
+        if count >= 10 and confidence(some, verdict) >= 0.8 and not is_outdone(some, verdict)
+    ]
+    assert any(len(tokens) > 2 for tokens, *_ in expected)
+    rules = mine_url_rules(table(spark, labelled, LABELLED))
+    assert rows_of(rules, "tokens", "verdict", "support", "confidence") == sorted(expected)
 
 
 def test_no_labels_and_no_pages(spark):

@@ -1,8 +1,8 @@
 """Allowing or blocking URLs by listed rules and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that often occur with a verdict. Each is filed in an
+Pattern growth finds the combinations of URL tokens that often occur with a verdict. Each is filed in an
 inverted index under its rarest token, so a URL meets only rules that have a fair chance to fit it.
-Everything runs in DataFrame functions and MLlib. Rules are tables, broadcast only while they are small;
+Everything runs in DataFrame functions. Rules are tables, broadcast only while they are small;
 beyond that, the joins on a common host or token are salted.
 """
 
@@ -10,14 +10,14 @@ import math
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import union_all
 from tillbook.llm.documents import whole_row, with_outputs
 from tillbook.plans.joins import lookup
 from tillbook.plans.probing import shuffle_partitions
-from tillbook.plans.staging import stage, temporary_stages
+from tillbook.plans.staging import Stage, stage, stage_and_measure, temporary_stages
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -52,15 +52,14 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    basket_tokens: int = 10,
 ) -> DataFrame:
     """Rules (tokens, verdict, support, confidence, index_token) from all rows of `labelled` (url, verdict).
 
     A rule is right for at least `min_count` URLs, `min_support` of all and `min_confidence` of those
     that have its tokens. It is dropped if fewer of its tokens give that verdict as confidently.
 
-    A URL of n frequent tokens has 2**n combinations, so it proposes only those of its `basket_tokens`
-    most telling ones. Support and confidence are then counted on whole URLs. Repeated rows count once,
+    All tokens of a URL take part. Those that occur in just the same URLs, as told by 128 bits, are mined
+    as one, and a combination grows only while that can lead to a rule. Repeated rows count once,
     and rows with a null or another verdict than `allow` or `block` not at all. No rows give no rules.
     """
     usable = labelled.select(F.col("url").cast("string"), "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
@@ -69,21 +68,16 @@ def mine_url_rules(
         total = max(examples.count(), 1)
         needed = max(min_count, math.ceil(min_support * total), 1)
         tokens = examples.select("url", "verdict", F.explode("tokens").alias("token"))
-        blocked = F.avg((F.col("verdict") == BLOCK).cast("int")).alias("blocked")
-        frequent = hold(tokens.groupBy("token").agg(F.count("*").alias("urls"), blocked).where(F.col("urls") >= needed))
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "url", "verdict")) for half in range(2))).alias("digest")
+        frequent = hold(tokens.groupBy("token").agg(F.count("*").alias("urls"), digest).where(F.col("urls") >= needed))
+        alike = F.min("token").alias("token"), F.collect_list("token").alias("alike")
+        merged = hold(frequent.groupBy("urls", "digest").agg(*alike))
 
-        telling = F.struct(F.abs(F.col("blocked") - F.lit(examples.agg(blocked).first()[0] or 0)), "token")
-        best = F.slice(F.sort_array(F.collect_list(telling), asc=False).token, 1, basket_tokens)
-        items = F.array_append(best, F.col("verdict")).alias("items")
-        baskets = lookup(tokens, frequent, "token", spread="url").groupBy("url", "verdict").agg(items)
-        proposed = _frequent_combinations(hold(baskets), needed)
-
-        right = F.count_if(F.col("verdict") == F.col("rule.verdict"))
-        measured = _matches(examples, hold(_indexed(proposed, frequent)), "url").groupBy("rule").agg(
-            (right / total).alias("support"), (right / F.count("*")).alias("confidence")
-        )
-        confident = measured.where(F.col("confidence") >= min_confidence)
-        return stage(_most_general(hold(confident.select("rule.*", "support", "confidence"))))
+        by_size = _combinations(hold(_baskets(tokens, merged)), needed, min_confidence, hold)
+        confidence, support = F.col("confidence"), (F.col("right") / total).alias("support")
+        rules = union_all(by_size).where((confidence >= min_confidence) & (confidence > F.col("rival")))
+        spelled = _spelled_out(rules.select("tokens", "verdict", support, "confidence"), merged, len(by_size))
+        return stage(_indexed(spelled, frequent))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -114,15 +108,74 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: s
     return with_outputs(rows.join(decided, "url", "left"), outputs)
 
 
-def _frequent_combinations(baskets: DataFrame, needed: int) -> DataFrame:
-    """The (tokens, verdict) that at least `needed` baskets hold."""
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    found = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets).freqItemsets
-    verdicts = F.lit([ALLOW, BLOCK])
-    return found.where((F.col("freq") >= needed) & (F.size("items") > 1)).select(
-        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
+def _baskets(tokens: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each distinct list of merged `tokens`, the rarest first, with how many `urls` have it and are `blocked`."""
+    known = lookup(tokens, merged.select("token", "urls"), "token", spread="url")
+    rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token"))).token.alias("tokens")
+    counts = F.count("*").alias("urls"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+    return known.groupBy("url", "verdict").agg(rarest_first).groupBy("tokens").agg(*counts)
+
+
+def _combinations(baskets: DataFrame, needed: int, min_confidence: float, hold: Stage) -> list[DataFrame]:
+    """For each size, the `_counted` combinations that may be in a rule. `rival` is the best confidence of a part."""
+    verdicts = baskets.withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+    singles = verdicts.withColumn("token", F.explode("tokens")).withColumn("tokens", F.array("token"))
+    level, by_size = _counted(singles, needed).withColumn("rival", F.lit(0.0)), []
+    can_gain = (F.col("ceiling") >= min_confidence) & (F.col("ceiling") > F.greatest("confidence", "rival"))
+    following = F.slice("tokens", F.array_position("tokens", F.element_at("rule.tokens", -1)) + 1, F.size("tokens"))
+    # A basket is far more work than its bytes suggest, so its partitions are not left to be merged by size.
+    dealt = baskets.repartition(shuffle_partitions(baskets), "tokens")
+    while True:
+        level, unsettled = stage_and_measure(level, F.count_if(can_gain), hold)
+        by_size.append(level)
+        if not unsettled:
+            return by_size
+        growing = level.where(can_gain)
+        index = growing.select("tokens", "verdict", F.col("tokens")[0].alias("index_token"))
+        met = _matches(dealt, index, "tokens").withColumn("token", F.explode(following))
+        longer = F.array_append("rule.tokens", F.col("token")).alias("tokens")
+        grown = met.select(longer, "rule.verdict", "urls", "blocked")
+        level = _without_idle_tokens(_counted(grown, needed), growing)
+
+
+def _counted(occurrences: DataFrame, needed: int) -> DataFrame:
+    """The (tokens, verdict) that are `right` for `needed` URLs. Their best basket is the `ceiling` for growth."""
+    urls = F.col("urls")
+    right = F.when(F.col("verdict") == BLOCK, F.col("blocked")).otherwise(urls - F.col("blocked"))
+    counted = occurrences.groupBy("tokens", "verdict").agg(
+        F.sum(right).alias("right"),
+        F.sum(urls - right).alias("wrong"),
+        (F.sum(right) / F.sum(urls)).alias("confidence"),
+        F.max(right / urls).alias("ceiling"),
+    )
+    return counted.where(F.col("right") >= needed)
+
+
+def _without_idle_tokens(grown: DataFrame, growing: DataFrame) -> DataFrame:
+    """The `grown` combinations that, less any one token, are `growing` and wrong more often. Adds their `rival`.
+
+    A token that rules out no wrong URL adds no confidence, here or in any longer combination.
+    """
+    parts = growing.select(
+        F.col("tokens").alias("part"),
+        "verdict",
+        F.col("wrong").alias("part_wrong"),
+        F.greatest("confidence", "rival").alias("rival"),
     )
+    less_one = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    met = grown.withColumn("part", less_one).join(parts, ["part", "verdict"]).where("wrong < part_wrong")
+    judged = met.groupBy(grown.columns).agg(F.max("rival").alias("rival"), F.count("*").alias("parts"))
+    return judged.where("parts = size(tokens)").drop("parts")
+
+
+def _spelled_out(rules: DataFrame, merged: DataFrame, longest: int) -> DataFrame:
+    """Each rule once for every choice among the tokens that are `alike`."""
+    members = rules.withColumn("token", F.explode("tokens")).join(merged, "token")
+    chosen = members.groupBy(rules.columns).agg(F.collect_list("alike").alias("choices"))
+    names = [f"choice_{place}" for place in range(longest)]
+    for place, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", place)))
+    return chosen.withColumn("tokens", F.sort_array(F.array_compact(F.array(*names)))).select(rules.columns)
 
 
 def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
