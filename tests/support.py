@@ -111,6 +111,12 @@ def plan_of(df):
 
 def with_rows_read(spark, action):
     """The result of `action`, and how many rows its tasks took from scans."""
+    result, stages = with_stages(spark, action)
+    return result, sum(stage.inputRecords() for stage in stages)
+
+
+def with_stages(spark, action):
+    """The result of `action`, and Spark's metrics for each of its stages."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -122,7 +128,12 @@ def with_rows_read(spark, action):
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     # A long session forgets skipped stages first, even the newest. They have read nothing.
     stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
-    return result, sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return result, [core.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def widest_shuffle(stages):
+    """The most tasks over which a shuffle's rows were spread."""
+    return max(stage.numTasks() for stage in stages if stage.shuffleReadRecords())
 
 
 @contextmanager

@@ -2,13 +2,25 @@
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, customer, days_ago, order, rows_of, stopping, write_tables
+from tests.support import (
+    assert_matches_sql,
+    customer,
+    days_ago,
+    order,
+    rows_of,
+    stopping,
+    widest_shuffle,
+    with_stages,
+    write_tables,
+)
+from tillbook.plans import probing
 from tillbook.queries import streams
 from tillbook.queries.defaults import AS_OF
 from tillbook.queries.index import QUERIES, statement_of
@@ -123,3 +135,12 @@ def test_merging_keeps_the_content_and_bounds_the_folders(spark, warehouse):
     assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
     assert rows_of(log.read(warehouse.current())) == sorted(rows)
     assert rows_of(totals.read(warehouse.current())) == [(0, 341, "8"), (1, 682, None)]
+
+
+def test_more_sales_are_ranked_in_more_tasks_rather_than_larger_ones(spark, tmp_path):
+    placed = [order(key, 1, key, days_ago(key % 20), amount=str(key % 97)) for key in range(2000)]
+    folder = write_tables(tmp_path, {"shop_orders": placed})
+    with patch.object(probing, "ROWS_PER_TASK", 1000):
+        leaders, stages = with_stages(spark, lambda: streams.stream_trending_products(spark, folder))
+    assert widest_shuffle(stages) >= 7 * len(placed) / 1000
+    assert_matches_sql(leaders, folder, statement_of("stream_trending_products"))

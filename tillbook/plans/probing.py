@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_PROBE_ROWS = 200_000
+ROWS_PER_TASK = 1_000_000
 
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(df: DataFrame, copies: int = 1) -> int:
+    """Enough partitions for a task to hold about `ROWS_PER_TASK` rows once each row of `df` has become `copies`.
+
+    Spark sizes partitions by what is shuffled, and cannot know that the rows multiply afterwards.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.count() * copies // ROWS_PER_TASK + 1)
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,6 +7,7 @@ from tillbook.functions.money import from_cents, ratio, to_cents, total
 from tillbook.operators.parents import with_customer
 from tillbook.operators.products import best_sellers
 from tillbook.operators.sales import growth_report, monthly_revenue
+from tillbook.plans.probing import partitions_for
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Draft, Release, Warehouse
 from tillbook.streaming.live import LiveJob
@@ -88,11 +89,10 @@ class TrendingProducts(LiveJob):
         around = F.sequence(F.date_sub("order_date", self._reach), F.date_add("order_date", self._reach))
         needed_days = batch.select("order_date").distinct().select(F.explode(around)).distinct().collect()
         needed = ", ".join(f"DATE '{day}'" for (day,) in needed_days)
+        daily = draft.read(self.SALES.name).where(f"order_date IN ({needed or 'NULL'})")
         sales = (
-            draft.read(self.SALES.name)
-            .where(f"order_date IN ({needed or 'NULL'})")
             # Shuffling a day's sales before they are copied into their periods moves a seventh of the rows.
-            .repartition("product_id")
+            daily.repartition(partitions_for(daily, copies=self._reach + 1), "product_id")
             .select(period_end, "product_id", "orders", "cents")
             .join(touched, "period_end", "left_semi")
             .groupBy("period_end", "product_id")
