@@ -1,15 +1,17 @@
 """Results worked out by hand: for a shop of eight customers, and for the edge of each rule."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import customer, days_ago, frame, order, product, rows_of, shop_of
+from tests.support import customer, days_ago, frame, order, product, rows_of, shop_of, widest_shuffle, with_stages
 from tillbook.operators import churn, dashboard, maintenance, quality, sales, spending
 from tillbook.operators.flow import product_flow_rank
 from tillbook.operators.mart import customer_order_mart
 from tillbook.operators.products import implied_price_history
 from tillbook.operators.revenue import revenue_bridge
+from tillbook.plans import probing
 from tillbook.schema import ORDERS
 
 TODAY = date(2024, 5, 10)
@@ -257,3 +259,13 @@ def test_the_outlook_applies_the_observed_moves_month_after_month(spark):
     customers, _, orders = shop_of(spark, [customer(1), customer(2)], orders=placed)
     outlook = churn.churn_outlook(customers, orders, days_ago(0), months_ahead=2, months_observed=1)
     assert [row[-1] for row in rows_of(outlook)] == [0.5, 1.5, 0, 0.25, 1.75, 0]
+
+
+def test_more_orders_are_cubed_in_more_tasks_rather_than_larger_ones(spark):
+    placed = [order(key, key % 500) for key in range(3000)]
+    shop = shop_of(spark, [customer(key) for key in range(500)], [product(1)], placed)
+    with patch.object(probing, "ROWS_PER_TASK", 1000):
+        cube = dashboard.revenue_cube(shop.customers, shop.orders, shop.products)
+    totals, stages = with_stages(spark, lambda: rows_of(cube, "orders", "buyers", "revenue"))
+    assert widest_shuffle(stages) >= 4 * len(placed) / 1000
+    assert totals == [(3000, 500, 30_000)] * 8

@@ -18,6 +18,7 @@ from tillbook.operators.parents import customer_activity, with_customer, with_kn
 from tillbook.operators.products import best_sellers
 from tillbook.operators.sales import monthly_revenue, with_growth
 from tillbook.plans.joins import lookup
+from tillbook.plans.probing import partitions_for
 from tillbook.plans.staging import stage
 
 DATASETS = ("overview", "country", "status", "month", "product")
@@ -90,13 +91,17 @@ def revenue_cube(customers: DataFrame, orders: DataFrame, products: DataFrame) -
 
     A customer has one country, so buyers add up across countries. Only the four subsets of month and
     category are therefore worked out per customer, and inside the partitions of the customer join.
+    The partitions grow in number with the orders, so that they do not grow in size.
     """
     sums = F.sum("orders").alias("orders"), F.sum("cents").alias("cents")
+    cell, partitions = ["customer_id", "month", "category"], partitions_for(orders, copies=4)
     cells = (
         with_product(orders, products, "category", how="left")
-        .groupBy("customer_id", month_of("order_date").alias("month"), "category")
+        .withColumn("month", month_of("order_date"))
+        .repartition(partitions, *cell)
+        .groupBy(*cell)
         .agg(F.count("*").alias("orders"), F.sum(to_cents("total_amount")).alias("cents"))
-        .repartition("customer_id")
+        .repartition(partitions, "customer_id")
         .join(customers.select("customer_id", "country"), "customer_id")
     )
     subset = ["by_month", "by_category", "month", "country", "category"]
