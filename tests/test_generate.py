@@ -1,14 +1,18 @@
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import customer, days_ago, product, rows_of, settings, shop_of
+from tests.support import customer, days_ago, order, plan_of, product, rows_of, settings, shop_of
 from tillbook.jobs.reload import load_synthetic_shop
 from tillbook.operators.generate import COUNTRIES, generate_customers, generate_orders, generate_products
-from tillbook.operators.quality import quality_report
+from tillbook.operators.parents import with_parents
+from tillbook.operators.quality import order_report, quality_report
+from tillbook.plans.staging import stage
 from tillbook.queries import loads
 from tillbook.queries.defaults import AS_OF
+from tillbook.schema import Shop
 from tillbook.sources.inputs import Inputs
 
 
@@ -61,3 +65,27 @@ def test_a_synthetic_shop_has_the_input_size_and_passes_every_check(spark, small
 def test_no_orders_are_made_without_products(warehouse):
     load_synthetic_shop(warehouse, AS_OF, customers=5, products=0, orders=9)
     assert [table.count() for table in warehouse.current().read_shop()] == [5, 0, 0]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_load_carries_no_column_through_a_shuffle_that_can_do_without_it(spark):
+    def shuffles_with(column, rows):
+        return sum(f"{column}#" in carried for carried in re.findall(r"\) Exchange\nInput (.*)", plan_of(rows)))
+
+    shop = Shop(*map(stage, shop_of(spark, [customer(1)], [product(1)], [order(1)])))
+    assert shuffles_with("product_seat", generate_orders(shop.customers, shop.products, 9, AS_OF)) == 1
+    assert [shuffles_with(column, order_report(shop)) for column in ("order_date", "total_amount")] == [1, 1]
+    listed = with_parents(shop.orders, shop.customers, shop.products, ["customer_name", "email"], ["category"])
+    assert shuffles_with("email", listed) == 1
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_an_order_is_checked_against_every_row_of_its_parents(spark, copies):
+    placed = [order(1, amount="9.99"), order(2, 9), order(3, 1, 9), order(4, day=date(2021, 1, 1)), order(5)]
+    report = order_report(shop_of(spark, [customer(1)] * copies, [product(1)], placed))
+    assert dict(rows_of(report, "check_name", "violations")) == {
+        "unknown_customer": 1,
+        "unknown_product": copies,
+        "order_before_registration": copies,
+        "wrong_total": copies,
+    }

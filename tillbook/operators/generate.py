@@ -78,16 +78,11 @@ def generate_orders(
     buyers, buyer_seats = _seated(customers.select("customer_id", "registration_date"), "customer_seat")
     goods, good_seats = _seated(products.select("product_id", "price"), "product_seat")
     draws = Draws(seed, "order_id")
-    orders = _keys(customers.sparkSession, count if buyer_seats and good_seats else 0, "order_id").withColumns(
-        {
-            "customer_seat": draws.between("customer", 1, max(buyer_seats, 1)),
-            "product_seat": draws.between("product", 1, max(good_seats, 1)),
-        }
-    )
-    # Uniform draws leave no key hot, so plain joins do.
+    orders = _keys(customers.sparkSession, count if buyer_seats and good_seats else 0, "order_id")
+    # Uniform draws leave no key hot, so plain joins do. A seat drawn inside its join is never shuffled.
     return (
-        orders.join(buyers, "customer_seat")
-        .join(goods, "product_seat")
+        orders.join(buyers, draws.between("customer", 1, max(buyer_seats, 1)) == F.col("customer_seat"))
+        .join(goods, draws.between("product", 1, max(good_seats, 1)) == F.col("product_seat"))
         .withColumn("order_date", draws.day("order day", F.col("registration_date"), F.lit(as_of)))
         .withColumn("quantity", draws.between("quantity", *ORDER_UNITS).cast("int"))
         .withColumn("total_amount", list_total())
