@@ -10,7 +10,19 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, customer, frame, order, product, rows_of, shop_of, stopping, write_tables
+from tests.support import (
+    assert_matches_sql,
+    customer,
+    frame,
+    order,
+    product,
+    rows_of,
+    settings,
+    shop_of,
+    stopping,
+    with_stages,
+    write_tables,
+)
 from tillbook.jobs import churn_state, feeds, reload, tables
 from tillbook.jobs.dashboard import read_dashboard, refresh_dashboard
 from tillbook.jobs.deletes import delete_customers
@@ -263,3 +275,16 @@ def test_a_monthly_refresh_does_not_need_the_earlier_orders(spark, tmp_path, war
     assert refresh(date(2026, 2, 28), in_a_skipped_month) == [("At Risk", "Active")]
     with pytest.raises(ValueError, match="as of 2026-02-28"):
         refresh(date(2026, 1, 31), [])
+
+
+def test_a_merge_too_large_to_broadcast_shuffles_the_stored_orders_only_into_their_months(spark, tmp_path):
+    placed = [order(key) for key in range(20_000)]
+    lines = [(key, 1, datetime(2026, 1, 2), key, 1, 1, "2025-02-02", "1", "10") for key in range(0, 24_000, 80)]
+    shop = {"shop_customers": [customer(1)], "shop_products": [product(1)], "shop_orders": placed}
+    folder, merge = write_tables(tmp_path, {**shop, "order_feed": lines}), QUERIES["order_corrections_merge"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "800"}):
+        _, stages = with_stages(
+            spark, lambda: assert_matches_sql(merge(spark, folder), folder, statement_of("order_corrections_merge"))
+        )
+    # Once as whole rows, and once as bare keys.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * len(placed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, settings, with_rows_read
 from tillbook.plans.components import connected_components
-from tillbook.plans.joins import SALT, lookup, narrowed
+from tillbook.plans.joins import SALT, lookup, narrowed, sparse_lookup
 from tillbook.plans.ordering import accumulate, dense_ranks, number_rows
 from tillbook.plans.staging import stage, stage_and_count, temporary_stages
 from tillbook.queries.index import QUERIES
@@ -160,3 +160,13 @@ def test_both_parents_cost_one_probe_of_the_orders(spark, small_shop):
     customers, products, orders = (table.count() for table in Inputs(spark, small_shop).shop)
     _, read = with_rows_read(spark, lambda: rows_of(revenue_reconciliation(spark, small_shop)))
     assert read <= 2 * orders + customers + products
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["long", "int"])
+def test_a_sparse_lookup_equals_the_plain_join_even_with_a_crowded_sieve(spark, facts, how, key_type):
+    keys = [None, 7, 7, -1, *range(0, 400, 5)]
+    dimension = stage(spark.createDataFrame(list(enumerate(keys)), f"label long, key {key_type}"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32"}):
+        sparse = sparse_lookup(facts, dimension, "key", how, spread="order_id")
+        assert rows_of(sparse) == rows_of(facts.join(dimension, "key", how))
