@@ -2,12 +2,14 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import customer, days_ago, duckdb_over, order, product, rows_of, shop_of
+from tests.support import customer, days_ago, duckdb_over, order, product, rows_of, shop_of, with_stages
+from tillbook.models import recommendations
 from tillbook.models.anomalies import score_orders
 from tillbook.models.buyers import predict_churn, predict_value
 from tillbook.models.categories import predict_categories
@@ -203,6 +205,21 @@ def test_an_account_that_has_nearly_everything_gets_the_rest(spark):
     assert rows_of(recommended) == [(1, 1, 10_001), (1, 2, 10_002)]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_ordinary_buyers_get_the_same_products_without_a_shuffle_of_their_candidates(spark):
+    draws = np.random.default_rng(5).integers([300, 30], size=(1200, 2)).tolist()
+    items = [product(key, category="Garden" if key < 22 else None) for key in range(30)]
+    shop = shop_of(spark, map(customer, range(300)), items, [order(key, *drawn) for key, drawn in enumerate(draws)])
+
+    def recommend():
+        return rows_of(recommend_products(shop.orders, shop.customers, shop.products, AS_OF))
+
+    recommended, stages = with_stages(spark, recommend)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(recommended)
+    with patch.object(recommendations, "_PRODUCTS_IN_ONE_ROW", 0):
+        assert recommend() == recommended
+
+
 def test_segments_are_compact_and_ordered_by_spend(spark, medium_shop):
     buyers = predictions.customer_segments(spark, medium_shop).toPandas().sort_values(["total_spent", "customer_id"])
     spend = np.log1p(buyers.total_spent.astype(float).clip(lower=0))

@@ -9,6 +9,9 @@ A product's score is the stronger of two reasons, each measured as an expected n
 Both are learned from every purchase, and each is a ranked list of products. For a buyer who has n of a
 list's products, its first n + 10 include the best ten that are new to them. Looking that far finds the
 exact top ten without scoring every product for everyone.
+
+An ordinary buyer is one row, which holds their products and meets the heads of their two lists. Only an
+account with too many products for that is spread over a row per product and place.
 """
 
 from datetime import date
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import union_all
 from tillbook.operators.flow import purchase_links
 from tillbook.operators.parents import with_known_parents
-from tillbook.plans.joins import lookup
+from tillbook.plans.joins import lookup, narrowed
 from tillbook.plans.ordering import number_rows
 from tillbook.plans.probing import shuffle_partitions
 from tillbook.plans.staging import stage
@@ -30,6 +33,7 @@ _LINK_DISCOUNT = 0.9
 _PRIOR_LINKS = 20
 _WHOLE_SHOP = "shop"
 _PLACES_PER_BLOCK = 10_000
+_PRODUCTS_IN_ONE_ROW = 100
 
 
 def recommend_products(
@@ -40,66 +44,111 @@ def recommend_products(
     shelf = F.concat_ws(":", F.lit("category"), "category").alias("shelf")
     history = stage(known.select("order_id", "order_date", "customer_id", "product_id", shelf))
     owned = stage(history.select("customer_id", "product_id", "shelf").distinct())
+    habits, link_totals = _habits(history)
+    offers, sizes = _offers(owned)
+    latest = F.max_by("product_id", F.struct("order_date", "order_id")).alias("latest")
+    buyers = stage(_shelves(owned, sizes, count).join(history.groupBy("customer_id").agg(latest), "customer_id"))
+
+    fits_a_row = F.col("bought_in_all") <= _PRODUCTS_IN_ONE_ROW
+    large = stage(lookup(buyers.where(~fits_a_row), link_totals, "latest", "left", spread="customer_id"))
+    of_ordinary, of_large = (
+        lookup(owned, large.select("customer_id"), "customer_id", how, spread="product_id")
+        for how in ("left_anti", "left_semi")
+    )
+    baskets = of_ordinary.groupBy("customer_id").agg(F.collect_list("product_id").alias("basket"))
+    return union_all(
+        [
+            _chosen_in_one_row(buyers.where(fits_a_row), baskets, habits, link_totals, offers, count),
+            _chosen_over_many_rows(large, of_large, habits, offers, count),
+        ]
+    )
+
+
+def _chosen_in_one_row(
+    buyers: DataFrame, baskets: DataFrame, habits: DataFrame, link_totals: DataFrame, offers: DataFrame, count: int
+) -> DataFrame:
+    def heads(lists: DataFrame, key: str, measure: str, name: str) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("place", "product_id", measure))).alias(name)
+        return lists.where(F.col("place") <= _PRODUCTS_IN_ONE_ROW + count).groupBy(key).agg(entries)
+
+    def sortable(entry: Column, score: Column) -> Column:
+        return F.struct((-score).alias("best_first"), entry["product_id"].alias("product_id"))
+
+    habit_heads = heads(habits, "latest", "weight", "habits").join(link_totals, "latest")
+    offer_heads = stage(heads(offers, "shelf", "share", "offers"))
+    listed = buyers.join(baskets, "customer_id")
+    for lists, key in (habit_heads, "latest"), (offer_heads, "shelf"):
+        listed = lookup(listed, lists, key, "left", spread="customer_id", skew_of=buyers)
+
+    by_habit = F.transform(
+        F.slice(F.coalesce("habits", F.array()), 1, (F.col("bought_in_all") + count).cast("int")),
+        lambda entry: sortable(entry, _habit(entry["weight"])),
+    )
+    by_popularity = F.transform(
+        F.slice("offers", 1, (F.col("bought") + count).cast("int")),
+        lambda entry: sortable(entry, _popularity(entry["share"])),
+    )
+    # `array_except` keeps the first of a product's entries, which is its stronger reason.
+    new = F.array_except(F.sort_array(F.concat(by_habit, by_popularity))["product_id"], "basket")
+    return listed.select("customer_id", F.posexplode(F.slice(new, 1, count))).select(
+        "customer_id", (F.col("pos") + 1).alias("recommendation_rank"), F.col("col").alias("product_id")
+    )
+
+
+def _chosen_over_many_rows(
+    buyers: DataFrame, owned: DataFrame, habits: DataFrame, offers: DataFrame, count: int
+) -> DataFrame:
+    def browsed(lists: DataFrame, key: str, bought: str) -> DataFrame:
+        places = _places(buyers, F.col(bought) + count)
+        return lookup(places, narrowed(lists, buyers, key), [key, "place"], spread="customer_id")
+
+    pair = ["customer_id", "product_id"]
     evidence = [
-        _by_habit(owned, history, count),
-        _by_popularity(owned, count),
-        owned.select("customer_id", "product_id", F.lit(True).alias("owned")),
+        browsed(habits, "latest", "bought_in_all").select(*pair, _habit(F.col("weight")).alias("score")),
+        browsed(offers, "shelf", "bought").select(*pair, _popularity(F.col("share")).alias("score")),
+        owned.select(*pair, F.lit(True).alias("owned")),
     ]
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         union_all(evidence)
-        .groupBy("customer_id", "product_id")
-        .agg(F.greatest(F.sum("habit"), F.max("popularity")).alias("score"), F.max("owned").alias("owned"))
+        .groupBy(*pair)
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where(F.col("owned").isNull())
         .select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id")
         .where(F.col("recommendation_rank") <= count)
     )
 
 
-def _by_habit(owned: DataFrame, history: DataFrame, count: int) -> DataFrame:
-    both_ways = F.expr("stack(2, source, target, target, source) AS (product_id, neighbour)")
+def _habits(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each product as the `latest` purchase, its neighbours by `place`, and `all_weight` of its links."""
+    both_ways = F.expr("stack(2, source, target, target, source) AS (latest, product_id)")
     links = stage(
         purchase_links(history)
         .select(both_ways, "weight")
-        .groupBy("product_id", "neighbour")
+        .groupBy("latest", "product_id")
         .agg(F.sum("weight").alias("weight"))
     )
-    totals = links.groupBy("product_id").agg(F.sum("weight").alias("all_weight"))
-    share = (F.col("weight") - _LINK_DISCOUNT) / (F.col("all_weight") + _PRIOR_LINKS)
-    placed = number_rows(links, "place", [-F.col("weight"), "neighbour"], partition_by=["product_id"])
-    habits = lookup(placed, totals, "product_id", spread="neighbour", skew_of=links).select(
-        "product_id", "place", "neighbour", _as_score(share).alias("habit")
-    )
+    placed = number_rows(links, "place", [-F.col("weight"), "product_id"], partition_by=["latest"])
+    return stage(placed), stage(links.groupBy("latest").agg(F.sum("weight").alias("all_weight")))
 
-    latest = F.max_by("product_id", F.struct("order_date", "order_id")).alias("product_id")
-    buyers = history.groupBy("customer_id").agg(latest)
-    bought = owned.groupBy("customer_id").agg(F.count("*").alias("bought"))
-    browsed = _places(stage(buyers.join(bought, "customer_id")), count)
-    followed = lookup(browsed, stage(habits), ["product_id", "place"], spread="customer_id")
-    return followed.select("customer_id", F.col("neighbour").alias("product_id"), "habit")
 
-
-def _by_popularity(owned: DataFrame, count: int) -> DataFrame:
+def _offers(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each shelf's products by `place` with their `share` of its purchases, and the sizes of the shelves."""
     stocked = stage(
         owned.groupBy("product_id", "shelf")
         .agg(F.count("*").alias("buyers"))
         .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
     )
-    sizes = stocked.groupBy("shelf").agg(F.count("*").alias("products"), F.sum("buyers").alias("purchases"))
+    sizes = stage(stocked.groupBy("shelf").agg(F.count("*").alias("products"), F.sum("buyers").alias("purchases")))
     placed = number_rows(stocked, "place", [-F.col("buyers"), "product_id"], partition_by=["shelf"])
     offers = lookup(placed, sizes, "shelf", spread="product_id", skew_of=stocked).select(
         "shelf", "place", "product_id", (F.col("buyers") / F.col("purchases")).alias("share")
     )
-
-    browsed = _places(_shelves(owned, sizes, count), count)
-    return lookup(browsed, stage(offers), ["shelf", "place"], spread="customer_id").select(
-        "customer_id", "product_id", _as_score(F.col("bought") * F.col("share")).alias("popularity")
-    )
+    return stage(offers), sizes
 
 
-def _places(buyers: DataFrame, count: int) -> DataFrame:
-    """Each buyer once for every `place` of a list that can hold one of their best `count` new products."""
-    depth = F.col("bought") + count
+def _places(buyers: DataFrame, depth: Column) -> DataFrame:
+    """Each buyer once for every `place` of a list down to their `depth`."""
     # A very large account's places are listed in blocks, which are spread over the tasks.
     return (
         buyers.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
@@ -109,7 +158,7 @@ def _places(buyers: DataFrame, count: int) -> DataFrame:
 
 
 def _shelves(owned: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """Each buyer's `shelf` and how many of its products they have `bought`."""
+    """Each buyer's `shelf` and how many of its products they have `bought`, of those `bought_in_all`."""
     favourites = (
         owned.groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("bought"))
@@ -122,9 +171,18 @@ def _shelves(owned: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
         "customer_id",
         F.when(runs_short, _WHOLE_SHOP).otherwise(F.col("shelf")).alias("shelf"),
         F.when(runs_short, F.col("bought_in_all")).otherwise(F.col("bought")).alias("bought"),
+        "bought_in_all",
     )
 
 
+def _habit(weight: Column) -> Column:
+    return _as_score((weight - _LINK_DISCOUNT) / (F.col("all_weight") + _PRIOR_LINKS))
+
+
+def _popularity(share: Column) -> Column:
+    return _as_score(F.col("bought") * share)
+
+
 def _as_score(purchases: Column) -> Column:
     """Whole billionths, so that sums and ties come out the same in any order."""
     return (purchases * 1e9).cast("long")
