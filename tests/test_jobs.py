@@ -288,3 +288,16 @@ def test_a_merge_too_large_to_broadcast_shuffles_the_stored_orders_only_into_the
         )
     # Once as whole rows, and once as bare keys.
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * len(placed)
+
+
+def test_an_erasure_does_not_shuffle_the_orders_that_stay(spark, warehouse):
+    placed = [order(key, key % 100, day=date(2025, 1 + key % 3, 1)) for key in range(6000)]
+    shop = shop_of(spark, [customer(key) for key in range(100)], [product(1)], placed)
+    with warehouse.publishing() as draft:
+        tables.start_over(draft, shop.by_spec())
+    request = spark.sql("SELECT 1L AS request_id, 7L AS customer_id")
+    _, stages = with_stages(spark, lambda: delete_customers(warehouse, request))
+
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(placed) / 10
+    months = [rows_of(spark.read.parquet(folder)) for folder in warehouse.current().folders(ORDERS.name)]
+    assert months == [[row for row in placed[month::3] if row[1] != 7] for month in range(3)]
